@@ -1,0 +1,116 @@
+"""The record of which Parquet folders make up a table.
+
+Overwriting partitions in place has a moment at which the old files are gone and the new ones are
+not yet there. So jobs only ever write new folders, and then publish a new list of the folders
+that count. The list also carries the job's progress, which makes data and progress one commit.
+"""
+
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Mapping
+from dataclasses import dataclass, field, replace
+from datetime import date
+from typing import Any
+
+from tickbook.errors import ConcurrentWriteError
+
+Chunk = tuple[date, int | None]
+
+
+@dataclass(frozen=True)
+class Part:
+    """The rows that one write put into one chunk: a UTC day and, for some tables, a fund slot."""
+
+    source: str
+    """The id of the write, or the path of the files if they are ``attached``."""
+    day: date
+    slot: int | None
+    first_version: int = 0
+    """The table version that added the oldest of these rows."""
+    last_version: int = 0
+    """The table version that last changed these rows."""
+    bytes_before: int | None = None
+    """The size of the files that compaction replaced with this part."""
+    attached: bool = False
+
+    @property
+    def chunk(self) -> Chunk:
+        return self.day, self.slot
+
+    @property
+    def compacted(self) -> bool:
+        return self.bytes_before is not None
+
+
+@dataclass(frozen=True)
+class Manifest:
+    """One version of a table. It has an entry per part, never per file or row."""
+
+    version: int = 0
+    parts: tuple[Part, ...] = ()
+    progress: Mapping[str, Any] = field(default_factory=dict)
+
+    @property
+    def days(self) -> list[date]:
+        return days_of(self.parts)
+
+    def between(self, start: date | None = None, end: date | None = None) -> list[Part]:
+        """The parts with ``start <= day < end``; either bound may be left out."""
+        start, end = start or date.min, end or date.max
+        return [part for part in self.parts if start <= part.day < end]
+
+    def on_days(self, days: Iterable[date]) -> list[Part]:
+        days = set(days)
+        return [part for part in self.parts if part.day in days]
+
+    def in_chunks(self, chunks: Iterable[Chunk]) -> list[Part]:
+        chunks = set(chunks)
+        return [part for part in self.parts if part.chunk in chunks]
+
+    def successor(
+        self,
+        base: "Manifest",
+        added: Collection[Part],
+        removed: Collection[Part],
+        progress: Mapping[str, Any],
+    ) -> "Manifest":
+        """Apply a change that was worked out from ``base``, which may be an older version.
+
+        Commits in between do no harm unless they replaced the same parts or did the same job.
+        """
+        gone = set(removed)
+        same_job = any(self.progress.get(key) != base.progress.get(key) for key in progress)
+        if same_job or not gone.issubset(self.parts):
+            raise ConcurrentWriteError(
+                f"the change conflicts with versions {base.version + 1} to {self.version}"
+            )
+        version = self.version + 1
+        replaced = defaultdict(list)
+        for part in gone:
+            replaced[part.chunk].append(part)
+        kept = (part for part in self.parts if part not in gone)
+        new = (_with_versions(part, replaced[part.chunk], version) for part in added)
+        return Manifest(version, (*kept, *new), {**self.progress, **progress})
+
+    def to_json(self) -> dict[str, Any]:
+        parts = [{**vars(part), "day": part.day.isoformat()} for part in self.parts]
+        return {"version": self.version, "progress": self.progress, "parts": parts}
+
+    @classmethod
+    def from_json(cls, document: Mapping[str, Any]) -> "Manifest":
+        parts = (
+            Part(**{**entry, "day": date.fromisoformat(entry["day"])})
+            for entry in document["parts"]
+        )
+        return cls(document["version"], tuple(parts), document["progress"])
+
+
+def days_of(parts: Iterable[Part]) -> list[date]:
+    """The days that the parts lie on, ascending."""
+    return sorted({part.day for part in parts})
+
+
+def _with_versions(part: Part, replaced: list[Part], version: int) -> Part:
+    """Compaction changes no row, so it must not make rollups look stale."""
+    first = min((old.first_version for old in replaced), default=version)
+    last = max(old.last_version for old in replaced) if part.compacted else version
+    return replace(part, first_version=first, last_version=last)
