@@ -1,66 +1,66 @@
 """The trading calendar as expressions on a date, so that no job joins a holiday table."""
 
 from calendar import FRIDAY, MONDAY, SATURDAY, THURSDAY
-from functools import reduce
-from operator import or_
+from collections.abc import Iterator
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tickbook.functions.numeric import ColumnOrName, column, floor_div
 
+ALWAYS = 0
+
 # US federal holidays on a fixed date: month, day, first year.
 FIXED_HOLIDAYS = {
-    "New Year's Day": (1, 1, None),
+    "New Year's Day": (1, 1, ALWAYS),
     "Juneteenth": (6, 19, 2021),
-    "Independence Day": (7, 4, None),
-    "Veterans Day": (11, 11, None),
-    "Christmas Day": (12, 25, None),
+    "Independence Day": (7, 4, ALWAYS),
+    "Veterans Day": (11, 11, ALWAYS),
+    "Christmas Day": (12, 25, ALWAYS),
 }
 
 # US federal holidays on a weekday: month, weekday, earliest day of the month, first year.
 WEEKDAY_HOLIDAYS = {
     "Martin Luther King Jr. Day": (1, MONDAY, 15, 1986),
-    "Washington's Birthday": (2, MONDAY, 15, None),
-    "Memorial Day": (5, MONDAY, 25, None),
-    "Labor Day": (9, MONDAY, 1, None),
-    "Columbus Day": (10, MONDAY, 8, None),
-    "Thanksgiving Day": (11, THURSDAY, 22, None),
+    "Washington's Birthday": (2, MONDAY, 15, ALWAYS),
+    "Memorial Day": (5, MONDAY, 25, ALWAYS),
+    "Labor Day": (9, MONDAY, 1, ALWAYS),
+    "Columbus Day": (10, MONDAY, 8, ALWAYS),
+    "Thanksgiving Day": (11, THURSDAY, 22, ALWAYS),
 }
 
 WEEKS_PER_YEAR = 52
 
 
-def _since(rule: Column, day: Column, first_year: int | None) -> Column:
-    return rule if first_year is None else rule & (F.year(day) >= first_year)
-
+def _observances() -> Iterator[tuple[int, int, int, int, int]]:
+    """Month, day and weekday of each way to observe a holiday, its shift, and its first year.
 
-def _month_and_day(day: Column) -> Column:
-    return F.month(day) * 100 + F.dayofmonth(day)
+    A holiday on a Saturday is observed the Friday before, one on a Sunday the Monday after.
+    """
+    for month, day, first_year in FIXED_HOLIDAYS.values():
+        unshifted = ((weekday, 0) for weekday in range(MONDAY, SATURDAY))
+        for weekday, shift in (*unshifted, (FRIDAY, -1), (MONDAY, 1)):
+            observed = date(2001, month, day) + timedelta(days=shift)
+            yield observed.month, observed.day, weekday, shift, first_year
+    for month, weekday, earliest, first_year in WEEKDAY_HOLIDAYS.values():
+        for day in range(earliest, earliest + 7):
+            yield month, day, weekday, 0, first_year
 
 
-def _is_fixed_holiday(day: Column) -> Column:
-    month_and_day = _month_and_day(day)
-    rules = (
-        _since(month_and_day == month * 100 + day_of_month, day, first_year)
-        for month, day_of_month, first_year in FIXED_HOLIDAYS.values()
-    )
-    return reduce(or_, rules)
+def _day_code[N: (int, Column)](month: N, day: N, weekday: N) -> N:
+    return month * 1000 + day * 10 + weekday
 
 
-def _is_weekday_holiday(day: Column) -> Column:
-    month_and_day = _month_and_day(day)
-    rules = []
-    for month, weekday, earliest, first_year in WEEKDAY_HOLIDAYS.values():
-        first = month * 100 + earliest
-        rule = falls_on(day, weekday) & month_and_day.between(first, first + 6)
-        rules.append(_since(rule, day, first_year))
-    return reduce(or_, rules)
+_OBSERVANCES = ", ".join(
+    f"{_day_code(month, day, weekday)}, struct({shift} AS shift, {first_year} AS first_year)"
+    for month, day, weekday, shift, first_year in _observances()
+)
 
 
-def falls_on(day: ColumnOrName, weekday: int) -> Column:
-    """Whether the date is that day of the week, Monday being 0."""
-    return F.weekday(day) == int(weekday)
+def _observance(day: ColumnOrName) -> Column:
+    code = _day_code(F.month(day), F.dayofmonth(day), F.weekday(day))
+    return F.try_element_at(F.expr(f"map({_OBSERVANCES})"), code)
 
 
 def is_weekend(day: ColumnOrName) -> Column:
@@ -68,24 +68,14 @@ def is_weekend(day: ColumnOrName) -> Column:
     return F.weekday(day) >= int(SATURDAY)
 
 
-def nominal_holiday(day: ColumnOrName) -> Column:
-    """The holiday observed on a date, as its date before any weekend shift; null if none.
-
-    A holiday on a Saturday is observed the Friday before, one on a Sunday the Monday after.
-    """
-    day = column(day)
-    tomorrow, yesterday = F.date_add(day, 1), F.date_sub(day, 1)
-    return (
-        F.when(is_weekend(day), F.lit(None))
-        .when(_is_fixed_holiday(day) | _is_weekday_holiday(day), day)
-        .when(falls_on(day, FRIDAY) & _is_fixed_holiday(tomorrow), tomorrow)
-        .when(falls_on(day, MONDAY) & _is_fixed_holiday(yesterday), yesterday)
-    )
-
-
 def is_holiday(day: ColumnOrName) -> Column:
     """Whether a US federal holiday is observed on the date."""
-    return nominal_holiday(day).isNotNull()
+    return F.coalesce(F.year(day) >= _observance(day)["first_year"], F.lit(False))
+
+
+def nominal_holiday(day: ColumnOrName) -> Column:
+    """The holiday observed on a date, as its date before any weekend shift; null if none."""
+    return F.when(is_holiday(day), F.date_sub(day, _observance(day)["shift"]))
 
 
 def is_trading_day(day: ColumnOrName) -> Column:

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from tickbook.conventions import OPTION_KINDS
 from tickbook.schema import TICK_COLUMNS
 
+_OTHER_KIND = f"(option_kind IS NOT NULL AND option_kind NOT IN {OPTION_KINDS})"
+
 
 class Rule(NamedTuple):
     """A constraint on one column, with the SQL condition under which a row breaks it."""
@@ -23,7 +25,7 @@ class Rule(NamedTuple):
 def _rules_of(name: str) -> list[Rule]:
     rules = [Rule(name, "not_null", f"`{name}` IS NULL")]
     if name == "option_kind":
-        rules.append(Rule(name, "call_or_put", f"(option_kind NOT IN {OPTION_KINDS}) IS TRUE"))
+        rules.append(Rule(name, "call_or_put", _OTHER_KIND))
     return rules
 
 
@@ -31,7 +33,11 @@ RULES = tuple(rule for name in TICK_COLUMNS for rule in _rules_of(name))
 
 
 def is_valid() -> Column:
-    """Whether the tick table accepts the row. Never null."""
+    """Whether the tick table accepts the row. Never null.
+
+    Parquet can answer its negation from null counts and dictionaries, so looking for bad rows in
+    clean files reads no data.
+    """
     return ~F.expr(" OR ".join(rule.broken for rule in RULES))
 
 
@@ -50,7 +56,12 @@ def faulty_columns(mask: Column) -> Column:
     return F.array_join(F.filter(names, lambda _, bit: F.getbit(mask, bit) == 1), ",")
 
 
+def bad_columns() -> Column:
+    """The names of a row's columns at fault, in table order, joined by commas."""
+    names = (f"if({rule.broken}, '{rule.column}', NULL)" for rule in RULES)
+    return F.expr(f"concat_ws(',', {', '.join(names)})")
+
+
 def violation() -> Column:
     """Why the tick table refuses the row; null if it doesn't."""
-    reason = F.concat(F.lit("null or invalid "), faulty_columns(fault_mask()))
-    return F.when(~is_valid(), reason)
+    return F.when(~is_valid(), F.concat(F.lit("null or invalid "), bad_columns()))

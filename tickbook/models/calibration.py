@@ -87,7 +87,8 @@ def _fit_shape(points: DataFrame) -> DataFrame:
 
     eta = F.sqrt(F.col("a") * F.col("a") + 4 * F.col("b"))
     rho = MAX_RHO * F.coalesce(F.try_divide("a", eta), F.lit(0.0))
-    return points.withColumns({"skew_rho": rho, "wing_eta": F.least(eta, 2 / F.sqrt(1 + F.abs(rho)))})
+    steepest = 2 / F.sqrt(1 + F.abs(rho))
+    return points.withColumns({"skew_rho": rho, "wing_eta": F.least(eta, steepest)})
 
 
 def _fit_levels(points: DataFrame) -> DataFrame:

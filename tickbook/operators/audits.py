@@ -24,7 +24,7 @@ def level_constancy(ticks: DataFrame) -> DataFrame:
     """Per fund and column, in how many of its groups the column has more than one value.
 
     The ticks are read once. Each level is aggregated from the one below, carrying the value
-    ranges of columns still to be judged and the tallies of those already judged.
+    ranges of columns still to be checked and the tallies of those already checked.
     """
     scopes = {name: scope for scope, _, names in LEVELS for name in names}
 
@@ -46,12 +46,12 @@ def level_constancy(ticks: DataFrame) -> DataFrame:
         ]
 
     ends = (f"{name} AS {end}_{name}" for name in scopes for end in ("low", "high"))
-    groups, judged = ticks.selectExpr("*", *ends), set()
+    groups, checked = ticks.selectExpr("*", *ends), set()
     for _, keys, names in LEVELS:
-        carried = (tallies(name) if name in judged else ranges(name) for name in scopes)
+        carried = (tallies(name) if name in checked else ranges(name) for name in scopes)
         groups = groups.groupBy(*keys).agg(*(F.expr(text) for texts in carried for text in texts))
         groups = groups.selectExpr("*", *(text for name in names for text in verdict(name)))
-        judged.update(names)
+        checked.update(names)
 
     lines = ", ".join(
         f"struct('{name}' AS column_name, '{scope}' AS scope, sum(groups_{name}) AS group_count,"
@@ -135,12 +135,12 @@ def _count_wrong(name: str, expected: Column, *inputs: str) -> Column:
 
 def feature_findings(ticks: DataFrame) -> DataFrame:
     """Per fund and UTC day, how many rows hold a derived value that its formula does not give."""
-    years = features.calendar_years(features.seconds_to_expiry("time", "expiry_date", "expiry_time"))
+    seconds = features.seconds_to_expiry("time", "expiry_date", "expiry_time")
     of_strike = ("forward", "strike", "vola_time_to_expiry")
     of_basevol = ("strike_moneyness", "base_volatility")
     return ticks.groupBy("fund", utc_day().alias("chunk_day")).agg(
         F.count("*").alias("row_count"),
-        _count_wrong("time_to_expiry", years),
+        _count_wrong("time_to_expiry", features.calendar_years(seconds)),
         _count_wrong("strike_moneyness", features.strike_moneyness(*of_strike), *of_strike),
         _count_wrong("basevol_moneyness", features.basevol_moneyness(*of_basevol), *of_basevol),
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickbook.functions.constraints import RULES, fault_mask, faulty_columns, is_valid
+from tickbook.functions.constraints import RULES, bad_columns, fault_mask, faulty_columns, is_valid
 from tickbook.schema import FEED_SCHEMA
 from tickbook.sources.writing import require_columns
 
@@ -21,7 +21,7 @@ def valid_rows(feed: DataFrame) -> DataFrame:
 
 def with_bad_columns(feed: DataFrame) -> DataFrame:
     """Add ``bad_columns``, the names of the columns at fault."""
-    return feed.withColumn("bad_columns", faulty_columns(fault_mask()))
+    return feed.withColumn("bad_columns", bad_columns())
 
 
 def refused_rows(feed: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ def refused_rows(feed: DataFrame) -> DataFrame:
 
 
 def _verdicts(feed: DataFrame, *columns: str) -> DataFrame:
-    """Judge rows before removing repeats, so that only a few narrow columns are shuffled."""
+    """Check rows before removing repeats, so that only a few narrow columns are shuffled."""
     require_columns(feed.columns, FEED_SCHEMA.names)
     return feed.select("row_id", "batch_id", *columns, fault_mask().alias("faults")).distinct()
 

@@ -37,6 +37,11 @@ class LoadRequest:
     num_strikes: int = conventions.NUM_STRIKES
     request_id: int = 0
 
+    @property
+    def load_id(self) -> str:
+        """A name that is the same whenever the same request is run."""
+        return "/".join(map(str, asdict(self).values()))
+
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """The request as a table of one row."""
         values = (F.lit(value).alias(name) for name, value in asdict(self).items())

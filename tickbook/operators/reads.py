@@ -60,7 +60,8 @@ def open_data_daily(
     Both instants are included: of the end date, only a tick exactly at midnight counts. For UTC
     dates, the stored opening-row rollup serves as a much smaller ``source`` than the ticks.
     """
-    return opening_rows(scan(source, fund, as_utc(start, zone), as_utc(end, zone) + ONE_MICROSECOND))
+    first, last = as_utc(start, zone), as_utc(end, zone)
+    return opening_rows(scan(source, fund, first, last + ONE_MICROSECOND))
 
 
 def snapshot(

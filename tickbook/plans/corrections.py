@@ -29,7 +29,8 @@ def _replace_matching(table: ChunkTable, rows: DataFrame, keys: Sequence[str]) -
     delivered = materialize(conform(rows, TICK_SCHEMA), "delivered")
     base = table.manifest()
     touched = base.in_chunks(table.chunks_of(delivered))
-    new, old = (side.withColumn("chunk_day", utc_day()) for side in (delivered, table.read(touched)))
+    new = delivered.withColumn("chunk_day", utc_day())
+    old = table.read(touched).withColumn("chunk_day", utc_day())
     new_keys = materialize(new.select(*keys).distinct(), "delivered-keys")
     table.commit(base, table.stage(old.join(new_keys, keys, "left_anti").unionByName(new)), touched)
 

@@ -4,7 +4,6 @@ from urllib.parse import urlparse
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickbook.functions.clock import utc_day
 from tickbook.operators import marks

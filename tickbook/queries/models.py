@@ -68,6 +68,6 @@ def volatility_regimes(
 def bad_quote_detection(
     spark: SparkSession, data_dir: str, model_path: str | None = None
 ) -> DataFrame:
-    """Learn what normal rows look like, and flag spikes, stale values and unfitting sensitivities."""
+    """Learn what is normal, and flag spikes, stale values and inconsistent sensitivities."""
     ticks = read_ticks(spark, data_dir)
     return _saved(spark, QuoteModel.fit(ticks), model_path).flag(ticks)

@@ -106,7 +106,8 @@ SELECT {QUOTE}, price,
            AS fitted_price
 FROM (
     SELECT *, row_number() OVER curve AS n,
-           list(sign * p) OVER (curve ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS ps
+           list(sign * p)
+               OVER (curve ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS ps
     FROM (SELECT *, if(option_kind = 'call', -1, 1) AS sign FROM {CURVE_POINTS})
     WINDOW curve AS (PARTITION BY {CURVE} ORDER BY strike)
 )
@@ -117,7 +118,8 @@ WITH usable AS (
     SELECT *, {BUCKET} AS bucket FROM {QUOTES}
     WHERE {finite("price", "forward", "volatility", "delta", "gamma", "vega", "theta")}
 ), moves AS (
-    SELECT *, lead(price::DOUBLE) OVER day - price AS dp, lead(forward::DOUBLE) OVER day - forward AS df,
+    SELECT *, lead(price::DOUBLE) OVER day - price AS dp,
+           lead(forward::DOUBLE) OVER day - forward AS df,
            lead(volatility::DOUBLE) OVER day - volatility AS dv,
            (epoch_us(lead(time) OVER day) - epoch_us(time)) / 86400e6 AS dt
     FROM usable WINDOW day AS (PARTITION BY {OPTION}, bucket ORDER BY time)

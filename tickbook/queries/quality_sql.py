@@ -15,7 +15,8 @@ from tickbook.schema import EXPIRY_MEASURES, TICK_COLUMNS
 
 def _rule(column: str, rule: str, broken: str) -> str:
     return f"""
-        SELECT '{column}' AS column_name, '{rule}' AS rule, count(*) FILTER ({broken}) AS violations,
+        SELECT '{column}' AS column_name, '{rule}' AS rule,
+               count(*) FILTER ({broken}) AS violations,
                count(DISTINCT batch_id) FILTER ({broken}) AS batches, count(*) AS rows_checked
         FROM feed"""
 

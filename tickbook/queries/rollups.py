@@ -7,7 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tickbook.operators import bars, sketches
 from tickbook.plans import refresh, sql
 from tickbook.plans.maintenance import run_maintenance
-from tickbook.queries.workspace import feed_of, store_over_history, store_with_copy, valid_feed_of
+from tickbook.queries.workspace import (
+    feed_of,
+    store_over_history,
+    store_with_copy,
+    store_with_rollup,
+    valid_feed_of,
+)
 from tickbook.sources.inputs import read_ticks
 from tickbook.store import TickStore
 from tickbook.tables import (
@@ -33,7 +39,7 @@ def _backfilled(
 
 
 def _stored(spark: SparkSession, data_dir: str, rollup: Rollup) -> DataFrame:
-    return _backfilled(spark, data_dir, rollup).table(rollup.layout).read()
+    return store_with_rollup(spark, data_dir, rollup).table(rollup.layout).read()
 
 
 def daily_ohlc(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from tickbook.plans.compaction import compact, read_with_state
 from tickbook.plans.inventory import daily_inventory
 from tickbook.plans.parallel import side_by_side
 from tickbook.plans.refresh import refresh
-from tickbook.queries.workspace import store_over_history, store_with_copy
+from tickbook.queries.workspace import store_with_copy, store_with_rollup
 from tickbook.sources.inputs import read_input
 from tickbook.sources.table import fund_slot
 from tickbook.tables import DAILY_OHLC, DAILY_OPEN_DATA, TICKS
@@ -39,9 +39,7 @@ def compact_ohlc_rollup(
     spark: SparkSession, data_dir: str, as_of: datetime = COMPACTION_TIME
 ) -> DataFrame:
     """Compact the daily price bars older than seven days, and return them all with their state."""
-    store = store_over_history(spark, data_dir)
-    refresh(store, DAILY_OHLC)
-    table = store.table(DAILY_OHLC.layout)
+    table = store_with_rollup(spark, data_dir, DAILY_OHLC).table(DAILY_OHLC.layout)
     compact(table, as_of, DAILY_OHLC.compact_after)
     return read_with_state(table)
 

@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickbook.plans.refresh import refresh
-from tickbook.queries.workspace import empty_store, store_over_history
+from tickbook.queries.workspace import empty_store, store_with_rollup
 from tickbook.sources.inputs import input_path, stream_files, stream_input
 from tickbook.streaming import ingest, live, marks, rollups
 from tickbook.tables import (
@@ -29,8 +28,7 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_ohlc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily price bars current from the arriving feed, up to 14 days late."""
-    store = store_over_history(spark, data_dir)
-    refresh(store, DAILY_OHLC)
+    store = store_with_rollup(spark, data_dir, DAILY_OHLC)
     rollups.follow_daily_bars(store, _feed(spark, data_dir)).awaitTermination()
     return store.table(DAILY_OHLC.layout).read()
 

@@ -6,7 +6,7 @@ from tickbook.operators.feed import valid_rows
 from tickbook.sources.inputs import input_path, read_feed, read_ticks
 from tickbook.sources.scratch import scratch_folder
 from tickbook.store import TickStore
-from tickbook.tables import TICKS
+from tickbook.tables import TICKS, Rollup
 
 
 def feed_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +30,13 @@ def store_over_history(spark: SparkSession, data_dir: str) -> TickStore:
     return TickStore.create(spark, scratch_folder(spark, "store"), history)
 
 
+def store_with_rollup(spark: SparkSession, data_dir: str, rollup: Rollup) -> TickStore:
+    """A new store with just one rollup, built in a single pass over the folder's ticks."""
+    store = TickStore(spark, scratch_folder(spark, "store"))
+    store.table(rollup.layout).append(rollup.build(read_ticks(spark, data_dir)))
+    return store
+
+
 def store_with_copy(spark: SparkSession, data_dir: str) -> TickStore:
     """A new store with the folder's ticks written into its own days and fund slots."""
     store = empty_store(spark)

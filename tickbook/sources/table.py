@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 
 from tickbook.errors import ConstraintError
 from tickbook.functions.clock import EPOCH, ONE_DAY, in_range, utc_day
+from tickbook.functions.constraints import is_valid, violation
 from tickbook.session import session_settings
 from tickbook.sources import files
 from tickbook.sources.manifest import Chunk, Manifest, Part, days_of
@@ -56,8 +57,8 @@ class Layout:
     """Row order inside files; filters on its first columns skip row groups and pages."""
     by_fund: bool = False
     """Whether days are split further into fund slots."""
-    violation: Callable[[], Column] | None = None
-    """Gives the reason to refuse a row, or null."""
+    checked: bool = False
+    """Whether rows must meet the tick table's constraints."""
 
     @property
     def partition_columns(self) -> tuple[str, ...]:
@@ -171,8 +172,8 @@ class ChunkTable:
         if key in base.progress:
             return
         history = self.spark.read.schema(self.layout.schema).parquet(path)
-        if self.layout.violation:
-            refused = history.select(self.layout.violation()).dropna().first()
+        if self.layout.checked:
+            refused = history.where(~is_valid()).select(violation()).first()
             if refused:
                 raise ConstraintError(f"{self.layout.name} {REFUSAL}{refused[0]}")
         parts = [Part(path, day, slot, attached=True) for day, slot in self.chunks_of(history)]
@@ -226,11 +227,9 @@ class ChunkTable:
     def _with_chunks(self, rows: DataFrame) -> DataFrame:
         """Add the partition columns. Bad rows fail here, ahead of the shuffle and of any file."""
         day = utc_day(self.layout.time_column)
-        if self.layout.violation:
-            reason = self.layout.violation()
-            day = F.when(reason.isNull(), day).otherwise(
-                F.raise_error(F.concat(F.lit(REFUSAL), reason))
-            )
+        if self.layout.checked:
+            refuse = F.raise_error(F.concat(F.lit(REFUSAL), violation()))
+            day = F.when(is_valid(), day).otherwise(refuse)
         placed = conform(rows, self.layout.schema).withColumn("chunk_day", day)
         return placed.withColumn("fund_slot", fund_slot()) if self.layout.by_fund else placed
 

@@ -28,12 +28,25 @@ WRITE_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16kb",
 }
 
+TEXT_OPTIONS = {
+    "header": True,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
+
 
 def write_settings(spark: SparkSession) -> AbstractContextManager[None]:
     """The settings under which Parquet is written."""
     return session_settings(spark, WRITE_SETTINGS)
 
 
+def write_rows(rows: DataFrame, path: str, file_format: str) -> None:
+    """Write rows to a new folder as Parquet, JSON or CSV, without losing spaces or microseconds."""
+    with write_settings(rows.sparkSession):
+        rows.write.options(**TEXT_OPTIONS).save(path, file_format)
+
+
 def write_parquet(rows: DataFrame, path: str, *partition_columns: str) -> DataFrame:
     """Write rows to a new folder and return them read back. An existing folder is an error."""
     spark = rows.sparkSession

@@ -32,7 +32,8 @@ def _merge_bars(batch: MicroBatch) -> None:
     store = batch.store
     with batch.first_seen(batch.rows, "row_id", "sent_at") as rows:
         if not batch.is_in(store.table(DAILY_OHLC.layout)):
-            counts = verdict_counts(store) + Counter(dict(rows.groupBy("verdict").count().collect()))
+            counts = verdict_counts(store)
+            counts.update(dict(rows.groupBy("verdict").count().collect()))
             accepted = rows.where(F.col("verdict") == "accepted")
             fold_in(store, DAILY_OHLC, accepted, {**batch.progress, VERDICTS: counts})
 
@@ -43,15 +44,15 @@ def follow_daily_bars(
     every: str | None = None,
     max_lateness: timedelta = MAX_LATENESS,
 ) -> StreamingQuery:
-    """Keep ``daily_ohlc`` current. Lateness is judged by ``sent_at``, never by arrival order."""
+    """Keep ``daily_ohlc`` current. Lateness goes by ``sent_at``, never by arrival order."""
     lateness = F.unix_micros("sent_at") - F.unix_micros("time")
     verdict = (
         F.when(~is_valid(), "invalid")
         .when(lateness > max_lateness // ONE_MICROSECOND, "too_late")
         .otherwise("accepted")
     )
-    judged = feed.select("row_id", "sent_at", *TICK_KEY, "base_price", verdict.alias("verdict"))
-    return for_each_batch(store, DAILY_OHLC.name, judged, _merge_bars, every)
+    checked = feed.select("row_id", "sent_at", *TICK_KEY, "base_price", verdict.alias("verdict"))
+    return for_each_batch(store, DAILY_OHLC.name, checked, _merge_bars, every)
 
 
 def verdict_counts(store: TickStore) -> Counter[str]:
@@ -105,7 +106,8 @@ def emit_closed_bars(
         .withColumn("bucket", F.col("window.start"))
         .select(*BAR_SCHEMA.names)
     )
-    writer = configured(bars.writeStream.format("parquet"), stream_folder(store, CLOSED_BARS), every)
+    folder = stream_folder(store, CLOSED_BARS)
+    writer = configured(bars.writeStream.format("parquet"), folder, every)
     with write_settings(store.spark):
         return writer.start(f"{store.path}/{CLOSED_BARS}")
 

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tickbook.functions.clock import ONE_DAY, ONE_MICROSECOND, as_utc
-from tickbook.functions.constraints import violation
 from tickbook.operators.bars import daily_bars, merge_bars
 from tickbook.operators.rollups import opening_rows
 from tickbook.operators.sessions import SESSION_SCHEMA
@@ -71,7 +70,7 @@ TICKS = Layout(
     time_column="time",
     sort_by=("fund", "expiry_date", "time", "strike"),
     by_fund=True,
-    violation=violation,
+    checked=True,
 )
 
 DAILY_OHLC = Rollup(
