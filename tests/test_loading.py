@@ -5,7 +5,7 @@ import math
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import NAN, arrow_table, at, feed_frame, frame, on, sent, tick, write_file
+from tests.builders import NAN, arrow_table, feed_frame, frame, on, sent, tick, write_file
 from tests.compare import assert_same_rows, records
 from tests.faults import stopping_at
 from tickbook import LoadRequest, TickStore

@@ -18,6 +18,7 @@ from tickbook.tables import (
     DAILY_OPEN_DATA,
     LIVE_CHAINS,
     LIVE_EXPIRIES,
+    MATCHED_MARKS,
     QUARANTINE,
     TICK_SESSIONS,
     TICKS,
@@ -121,20 +122,17 @@ def test_a_bar_is_emitted_once_when_its_day_closes(spark, store, tmp_path):
     assert run(tick("11-01 12:00"), tick("11-16 01:00")) == ([(at("11-01"), 2)], 2)
 
 
-def test_marks_match_once_whichever_side_comes_first(spark, store, tmp_path, awkward_dir):
+@pytest.mark.parametrize("stop", [("matched_marks", 0, True), ("seen_prices", 0, False)])
+def test_marks_match_once_whichever_side_comes_first(spark, store, tmp_path, awkward_dir, stop):
     tables = awkward_tables()
     inboxes = [Inbox(spark, tmp_path, name) for name in ("option_marks", "underlying_marks")]
-    for half in (0, 1):
+
+    def run(half):
         sides = (inbox.deliver(tables[inbox.name][half::2]) for inbox in inboxes)
         marks.match_marks(store, *sides).awaitTermination()
-    expected = run_duckdb(awkward_dir, streams_sql.STREAM_JOIN_MARKS)
-    assert_same_rows(marks.matched_marks(store), expected)
-
 
-def test_a_delay_limit_frees_the_state_of_old_marks(spark, store, tmp_path):
-    rows = [tick("11-01", mark_id=1), tick("11-20", mark_id=2)]
-    sides = (Inbox(spark, tmp_path, n).deliver(rows) for n in ("option_marks", "underlying_marks"))
-    query = marks.match_marks(store, *sides, max_delay="14 days", spread=1)
-    query.awaitTermination()
-    assert marks.matched_marks(store).count() == 2
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 2
+    with stopping_at(*stop):
+        run(0)
+    run(1)
+    expected = run_duckdb(awkward_dir, streams_sql.STREAM_JOIN_MARKS)
+    assert_same_rows(store.table(MATCHED_MARKS).read(), expected)

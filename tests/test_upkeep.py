@@ -15,7 +15,7 @@ from tickbook import TickStore
 from tickbook.functions.sizes import readable_size
 from tickbook.operators import storage
 from tickbook.plans import inventory
-from tickbook.plans.compaction import compact
+from tickbook.plans.compaction import compact, compact_crowded
 from tickbook.plans.maintenance import run_maintenance
 from tickbook.plans.refresh import refresh
 from tickbook.sources.table import slot_of
@@ -75,6 +75,29 @@ def test_a_late_row_brings_back_only_its_own_chunk(store):
     assert table.read().count() == 3
 
 
+def test_a_few_late_rows_do_not_rewrite_a_large_chunk(store):
+    strikes = F.explode(F.sequence(F.lit(1), F.lit(50_000)).cast("array<float>"))
+    store.ticks.append(frame([tick()]).withColumn("strike", strikes))
+    compact(store.ticks, at("12-01"))
+    (large,) = store.ticks.manifest().parts
+    for _ in range(2):
+        store.ticks.append(frame([tick("11-06 20:00")]))
+        compact(store.ticks, at("12-01"))
+    first, late = store.ticks.manifest().parts
+    assert first == large
+    assert late.compacted
+    assert store.ticks.read([late]).count() == 2
+
+
+def test_many_small_writes_are_packed_whatever_their_age(store):
+    rows = append_chain(store.ticks, "11-06") + append_chain(store.ticks, "11-07")
+    assert compact_crowded(store.ticks, limit=2) == set()
+    rows += append_chain(store.ticks, "11-06")
+    assert compact_crowded(store.ticks, limit=2) == {OLD_CHUNK}
+    assert len(store.ticks.manifest().parts) == 2
+    assert_same_rows(store.ticks.read(), frame(rows))
+
+
 def test_the_opening_rows_can_be_compacted_on_demand(store):
     append_chain(store.ticks, "11-06")
     refresh(store, DAILY_OPEN_DATA)

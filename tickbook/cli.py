@@ -9,6 +9,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date, datetime, time, timedelta
+from functools import partial
 from typing import Any
 from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
 
@@ -25,7 +26,7 @@ from tickbook.sources.inputs import read_feed, read_files, stream_files
 from tickbook.sources.writing import write_rows
 from tickbook.store import TickStore
 from tickbook.streaming import ingest, live, rollups
-from tickbook.tables import ROLLUPS, TICKS
+from tickbook.tables import MAINTAINED_ROLLUPS, ROLLUPS, TICKS
 
 Option = tuple[str, dict[str, Any]]
 Handler = Callable[..., object]
@@ -34,6 +35,7 @@ COMMANDS: dict[str, tuple[Handler, tuple[Option, ...]]] = {}
 LAYOUTS = {TICKS.name: TICKS} | {name: rollup.layout for name, rollup in ROLLUPS.items()}
 FEED_STREAMS = {
     "ingest": ingest.ingest,
+    "ingest-and-refresh": partial(ingest.ingest, rollups=MAINTAINED_ROLLUPS),
     "daily_ohlc": rollups.follow_daily_bars,
     "daily_open_data": rollups.follow_opening_rows,
     "live_expiries": rollups.follow_expiries,

@@ -5,12 +5,13 @@ Parquet enforces neither, so they are stated once here for writers, reports and
 
 from typing import NamedTuple
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickbook.conventions import OPTION_KINDS
 from tickbook.schema import TICK_COLUMNS
 
+_AT_FAULT = "null or invalid "
 _OTHER_KIND = f"(option_kind IS NOT NULL AND option_kind NOT IN {OPTION_KINDS})"
 
 
@@ -33,11 +34,7 @@ RULES = tuple(rule for name in TICK_COLUMNS for rule in _rules_of(name))
 
 
 def is_valid() -> Column:
-    """Whether the tick table accepts the row. Never null.
-
-    Parquet can answer its negation from null counts and dictionaries, so looking for bad rows in
-    clean files reads no data.
-    """
+    """Whether the tick table accepts the row. Never null."""
     return ~F.expr(" OR ".join(rule.broken for rule in RULES))
 
 
@@ -64,4 +61,16 @@ def bad_columns() -> Column:
 
 def violation() -> Column:
     """Why the tick table refuses the row; null if it doesn't."""
-    return F.when(~is_valid(), F.concat(F.lit("null or invalid "), bad_columns()))
+    return F.when(~is_valid(), F.concat(F.lit(_AT_FAULT), bad_columns()))
+
+
+def first_violation(rows: DataFrame) -> str | None:
+    """Why the tick table would refuse one of the rows, if it would.
+
+    Nulls are sought on their own, because Parquet rules them out from its statistics. Of clean
+    files, only ``option_kind`` is then read.
+    """
+    has_null = " OR ".join(rule.broken for rule in RULES if rule.name == "not_null")
+    nulls = rows.where(has_null).select(violation())
+    kinds = rows.where(_OTHER_KIND).select(F.lit(f"{_AT_FAULT}option_kind"))
+    return nulls.union(kinds).toDF("reason").agg(F.min("reason")).first()[0]

@@ -15,7 +15,7 @@ from tickbook.functions.black import ROOT_TWO_PI, normal_cdf
 from tickbook.functions.clock import day_bucket
 from tickbook.functions.numeric import INFINITY, double, finite_or_null, is_finite, is_positive
 from tickbook.models.saving import SavedModel
-from tickbook.operators.picks import quotes
+from tickbook.operators.picks import first_rows
 from tickbook.schema import MEASURES, OPTION_KEY, QUOTE_KEY
 
 # The smallest margin of each check, so that coarsely stored values raise no alarm.
@@ -111,25 +111,20 @@ class QuoteModel(SavedModel):
 
     def _inconsistent(self, ticks: DataFrame) -> DataFrame:
         scores = {check: self._score(check, F.col(check)) for check in self.fences}
-        scores["impossible_value"] = F.lit(None).cast("double")
-        is_impossible = ~F.col("possible") & (F.col("finding") == "impossible_value")
-        named = (F.struct(F.lit(c).alias("finding"), s.alias("score")) for c, s in scores.items())
-        return (
-            _residuals(ticks)
-            .select(*QUOTE_KEY, "possible", F.inline(F.array(*named)))
-            .where((F.col("score") > 1) | is_impossible)
-            .drop("possible")
-        )
+        by_check = F.map_from_arrays(F.lit(list(scores)), F.array(*scores))
+        impossible = F.create_map(F.lit("impossible_value"), F.lit(None))
+        findings = F.when(~F.col("possible"), impossible).when(F.greatest(*scores) > 1, by_check)
+        scored = _residuals(ticks).withColumns(scores)
+        flagged = scored.select(*QUOTE_KEY, F.explode(findings).alias("finding", "score"))
+        return flagged.where(F.col("score").isNull() | (F.col("score") > 1))
 
     def _stale(self, ticks: DataFrame) -> DataFrame:
         """Quotes that stood still although the forward's move should clearly have moved them."""
         needed = ("price", "volatility", "delta", "forward", "market_width")
         in_order = Window.partitionBy(*OPTION_KEY, day_bucket()).orderBy("time")
-        moves = (
-            quotes(ticks, *needed)
-            .where(is_finite(*needed) & is_positive("market_width"))
-            .withColumn("earlier", F.lag(F.struct(*needed)).over(in_order))
-        )
+        usable = ticks.where(is_finite(*needed) & is_positive("market_width"))
+        earlier = F.lag(F.struct(*needed)).over(in_order)
+        moves = first_rows(usable, QUOTE_KEY, needed).withColumn("earlier", earlier)
         unchanged = F.expr("price = earlier.price AND volatility = earlier.volatility")
         missed = double("earlier.delta") * (double("forward") - double("earlier.forward"))
         score = self._score("price", F.try_divide(-missed, double("market_width"))).alias("score")

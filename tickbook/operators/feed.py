@@ -1,8 +1,9 @@
 """Checking a delivered feed before it is loaded. A row that was sent twice counts once."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickbook.functions.clock import utc_day
 from tickbook.functions.constraints import RULES, bad_columns, fault_mask, faulty_columns, is_valid
 from tickbook.schema import FEED_SCHEMA
 from tickbook.sources.writing import require_columns
@@ -76,3 +77,16 @@ def constraint_report(feed: DataFrame) -> DataFrame:
         f"array({lines}) AS lines", "coalesce(sum(row_count), 0) AS rows_checked"
     )
     return totals.select(F.inline("lines"), "rows_checked")
+
+
+def lateness_profile(feed: DataFrame) -> DataFrame:
+    """Each fund's valid rows by how many UTC days after their own they were sent.
+
+    ``share_by_then`` is the share of the fund's rows that were at most that late, which tells how
+    far back a refresh has to reach.
+    """
+    days_late = F.date_diff(utc_day("sent_at"), utc_day("time")).alias("days_late")
+    delays = valid_rows(feed).groupBy("fund", days_late).agg(F.count("*").alias("row_count"))
+    fund = Window.partitionBy("fund")
+    share = F.sum("row_count").over(fund.orderBy("days_late")) / F.sum("row_count").over(fund)
+    return delays.withColumn("share_by_then", share)

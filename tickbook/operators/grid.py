@@ -18,7 +18,7 @@ from tickbook.functions.calendar import (
     weekly_expiries,
 )
 from tickbook.functions.clock import SECOND, instant_of, midnight, time_of_day, wall_clock
-from tickbook.functions.numeric import floor_div
+from tickbook.functions.numeric import ColumnOrName
 from tickbook.session import task_count
 
 
@@ -72,9 +72,14 @@ def sessions(requests: DataFrame) -> DataFrame:
     return _deal_out(trading_days(requests), "request_id", "trade_date")
 
 
-def with_expiries(days: DataFrame) -> DataFrame:
-    """Add the array of the ``expiries`` quoted in each session, nearest first."""
-    return days.withColumn("expiries", weekly_expiries("trade_date", "num_expiries", "end_date"))
+def with_expiries(days: DataFrame, holiday_horizon: ColumnOrName = "end_date") -> DataFrame:
+    """Add the array of the ``expiries`` quoted in each session, nearest first.
+
+    By the table's convention a load knows holidays only up to its own end, so later holiday
+    Fridays stay listed. A later ``holiday_horizon`` skips them too.
+    """
+    expiries = weekly_expiries("trade_date", "num_expiries", holiday_horizon)
+    return days.withColumn("expiries", expiries)
 
 
 def expiry_ladder(requests: DataFrame) -> DataFrame:
@@ -83,34 +88,31 @@ def expiry_ladder(requests: DataFrame) -> DataFrame:
     return with_expiries(sessions(requests)).select("*", ladder).drop("expiries")
 
 
-def _step() -> Column:
-    return F.col("freq_seconds").cast("long") * SECOND
-
-
-def _session_length() -> Column:
-    return time_of_day("close_time") - time_of_day("open_time")
-
-
-def _session_start() -> Column:
-    return midnight("trade_date") + time_of_day("open_time")
-
-
 def with_ticks(days: DataFrame, keep_empty_days: bool = False) -> DataFrame:
-    """One row per tick of each session: ``tick_index`` from 0 and ``time`` as an instant."""
-    has_ticks = (F.col("freq_seconds") >= 1) & (_session_length() >= 0)
-    last = floor_div(_session_length(), F.greatest(_step(), F.lit(1))).cast("int")
-    explode = F.explode_outer if keep_empty_days else F.explode
-    ticks = days.withColumn("tick_index", explode(F.when(has_ticks, F.sequence(F.lit(0), last))))
-    wall = _session_start() + F.col("tick_index") * _step()
-    return ticks.withColumn("time", instant_of(wall, F.col("tz")))
+    """One row per tick of each session: ``tick_index`` from 0 and ``time`` as an instant.
+
+    The session's wall clocks ``opens`` and ``closes`` and its ``step`` come along, in microseconds.
+    """
+    days = days.withColumns(
+        {
+            "opens": midnight("trade_date") + time_of_day("open_time"),
+            "closes": midnight("trade_date") + time_of_day("close_time"),
+            "step": F.col("freq_seconds").cast("long") * SECOND,
+        }
+    )
+    has_ticks = (F.col("step") > 0) & (F.col("opens") <= F.col("closes"))
+    walls = F.when(has_ticks, F.sequence("opens", "closes", "step"))
+    explode = F.posexplode_outer if keep_empty_days else F.posexplode
+    ticks = days.select("*", explode(walls).alias("tick_index", "wall"))
+    return ticks.withColumn("time", instant_of(F.col("wall"), F.col("tz")))
 
 
 def distinct_instants(ticks: DataFrame) -> DataFrame:
     """Drop the ticks that a clock change skips and so moves onto a later tick of their session."""
-    shown = wall_clock("time", F.col("tz")) - _session_start()
-    was_moved = shown != F.col("tick_index") * _step()
-    on_grid = (shown <= _session_length()) & (F.try_mod(shown, _step()) == 0)
-    return ticks.where(F.col("time").isNull() | ~(was_moved & on_grid))
+    moved_by = wall_clock("time", F.col("tz")) - F.col("wall")
+    in_session = moved_by.between(1, F.col("closes") - F.col("wall"))
+    is_double = in_session & (F.try_mod(moved_by, "step") == 0)
+    return ticks.where(~F.coalesce(is_double, F.lit(False)))
 
 
 def _highest_strike() -> Column:

@@ -1,8 +1,13 @@
-"""Joining many rows to a summary of themselves, when one key may hold most of the rows."""
+"""Joining many rows to a smaller side whose size is unknown, when one key may hold most rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
+
+MAX_BROADCAST_BYTES = 64 * 1024**2
+WORD_BYTES = 8
 
 
 def join_summary(
@@ -14,3 +19,21 @@ def join_summary(
     that was just grouped by the keys needs none, so it is given one; it is the small side.
     """
     return rows.join(summary.hint("rebalance"), list(keys), how)
+
+
+def broadcast_if_small(side: DataFrame, limit: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Measure a stored join side, and mark it for a broadcast or else for a sort-merge join.
+
+    Spark would go by the size of its files, and keys compress a hundredfold. The sort-merge join
+    spills and has its hot keys split. A session that has turned broadcasts off gets none.
+    """
+    if side.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return side.hint("merge")
+    sizes = [F.count("*") * (WORD_BYTES * (len(side.columns) + 1))]
+    for field in side.schema:
+        if isinstance(field.dataType, StringType):
+            sizes.append(F.sum(F.octet_length(field.name) + WORD_BYTES))
+        elif isinstance(field.dataType, ArrayType):
+            sizes.append(F.sum((F.array_size(field.name) + 2) * WORD_BYTES))
+    size = sum(filter(None, side.agg(*sizes).first()))
+    return side.hint("broadcast" if size <= limit else "merge")

@@ -14,10 +14,11 @@ from tickbook.functions.clock import whole_seconds_between
 from tickbook.functions.constraints import violation
 from tickbook.functions.numeric import finite_or_null, is_positive, positive_or_null
 from tickbook.operators import grid
-from tickbook.operators.joins import join_summary
+from tickbook.operators.joins import broadcast_if_small, join_summary
 from tickbook.operators.picks import last_rows
 from tickbook.operators.timeline import as_of
 from tickbook.schema import TICK_KEY, TICK_SCHEMA
+from tickbook.sources.scratch import materialize
 
 
 def _revised_prices(underlying_marks: DataFrame) -> DataFrame:
@@ -85,7 +86,10 @@ def requested_rows(
     """
     ticks = grid.distinct_instants(grid.with_ticks(grid.with_expiries(grid.sessions(requests))))
     ticks = ticks.select("request_id", "trade_date", *TICK_KEY, "tz", "expiries", "num_strikes")
-    priced = ticks.join(_revised_prices(underlying_marks), list(TICK_KEY), "left")
+    marked = join_summary(ticks, option_marks.select(*TICK_KEY).distinct(), TICK_KEY, "left_semi")
+    priced = marked.join(_revised_prices(underlying_marks), list(TICK_KEY), "left")
+    # The planner cannot see how far requests grow, so these ticks are measured before the join.
+    priced = broadcast_if_small(materialize(priced, "requested-ticks"))
     marks = option_marks.where(F.col("option_kind").isin(*conventions.OPTION_KINDS))
     constants = {
         "expiry_time": F.lit(conventions.EXPIRY_TIME),
@@ -93,7 +97,7 @@ def requested_rows(
         "contract_type": F.lit(conventions.CONTRACT_TYPE),
     }
     on_grid = (
-        join_summary(marks, priced, TICK_KEY)
+        marks.join(priced, list(TICK_KEY))
         .withColumns({"expiry_index": _expiry_index(), **constants})
         .where((F.col("expiry_index") >= 0) & grid.is_listed_strike())
     )

@@ -47,15 +47,16 @@ def quotes(ticks: DataFrame, *wanted: str) -> DataFrame:
 
 def collapse_repeats(ticks: DataFrame) -> DataFrame:
     """One whole row per option and tick, with how many rows and different rows stood for it."""
-    # Grouping turns -0.0 into 0.0, so the values also travel as they are.
+    # Grouping turns -0.0 into 0.0, so the signs of zeros travel beside the values, a bit each.
+    bits = list(enumerate(MEASURES))
+    signs = " | ".join(f"if({name} = 0 AND pow({name}, -1) < 0, {1 << n}, 0)" for n, name in bits)
+    signed = (F.expr(f"if(getbit(signs, {n}) = 1, -{name}, {name}) AS {name}") for n, name in bits)
     versions = ticks.groupBy(*TICK_COLUMNS).agg(
-        F.count("*").alias("copies"), F.struct(*map(F.min, MEASURES)).alias("values")
+        F.count("*").alias("copies"), F.min(F.expr(signs)).alias("signs")
     )
     collapsed = versions.groupBy(*QUOTE_KEY).agg(
-        F.min("values").alias("values"),
+        F.min(F.struct(*MEASURES, "signs")).alias("kept"),
         F.sum("copies").alias("copies"),
         F.count("*").alias("versions"),
     )
-    return collapsed.select(*QUOTE_KEY, "values.*", "copies", "versions").toDF(
-        *TICK_COLUMNS, "copies", "versions"
-    )
+    return collapsed.select("*", "kept.*").select(*QUOTE_KEY, *signed, "copies", "versions")

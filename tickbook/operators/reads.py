@@ -6,7 +6,7 @@ dates are UTC days unless a zone is given.
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickbook.conventions import EXCHANGE_ZONE
@@ -18,10 +18,11 @@ from tickbook.functions.clock import (
     whole_seconds_between,
 )
 from tickbook.functions.numeric import double
+from tickbook.operators.joins import broadcast_if_small
 from tickbook.operators.picks import last_rows
 from tickbook.operators.rollups import newest_ticks, opening_rows
 from tickbook.schema import MEASURES, OPTION_KEY, TICK_COLUMNS, TICK_KEY
-from tickbook.sources.scans import TickSource, scan, scan_around
+from tickbook.sources.scans import TickSource, scan, scan_ticks
 from tickbook.sources.scratch import materialize
 
 DIRECTIONS = {"desc": F.max, "asc": F.min}
@@ -31,9 +32,17 @@ SERIES_START = as_utc(date(1970, 1, 1))
 SERIES_END = as_utc(date(3000, 1, 1))
 
 
-def newest_first(rows: DataFrame) -> DataFrame:
-    """Sort by falling time. Sorting by option too lets Spark split a huge tick between tasks."""
-    return rows.orderBy(F.desc("time"), *OPTION_KEY)
+def _newest_first(
+    source: TickSource,
+    fund: str | None,
+    start: datetime | None = None,
+    end: datetime | None = None,
+    where: Column | None = None,
+) -> DataFrame:
+    """The keys after ``time`` let Spark split a huge tick, even of equal rows, between tasks."""
+    rows = scan(source, fund, start, end, positions=True)
+    rows = rows if where is None else rows.where(where)
+    return rows.orderBy(F.desc("time"), *OPTION_KEY, "position").drop("position")
 
 
 def time_range(
@@ -44,12 +53,12 @@ def time_range(
 ) -> DataFrame:
     """All funds' rows with ``start <= time < end``, newest first."""
     start, end = start and as_utc(start, zone), end and as_utc(end, zone)
-    return newest_first(scan(source, None, start, end))
+    return _newest_first(source, None, start, end)
 
 
 def day_data(source: TickSource, fund: str, day: date, zone: str = "UTC") -> DataFrame:
     """A fund's rows of one day, newest first."""
-    return newest_first(scan(source, fund, as_utc(day, zone), as_utc(day + ONE_DAY, zone)))
+    return _newest_first(source, fund, as_utc(day, zone), as_utc(day + ONE_DAY, zone))
 
 
 def open_data_daily(
@@ -109,13 +118,13 @@ def one_strike_series(
     narrowed = wanted.cast("float")
     # Comparing as floats is what reaches the Parquet scan.
     matches = (F.col("strike") == narrowed) & (F.lit(nearest_float) | (narrowed == wanted))
-    rows = scan(source, fund, as_utc(start, zone), as_utc(end, zone))
-    return newest_first(rows.where((F.col("expiry_date") == expiry) & matches))
+    series = (F.col("expiry_date") == expiry) & matches
+    return _newest_first(source, fund, as_utc(start, zone), as_utc(end, zone), series)
 
 
 def expiry_history(source: TickSource, fund: str, expiry: date) -> DataFrame:
     """The whole life of one fund's expiry date, all strikes and kinds, newest first."""
-    return newest_first(scan(source, fund).where(F.col("expiry_date") == expiry))
+    return _newest_first(source, fund, where=F.col("expiry_date") == expiry)
 
 
 def surface_slice(
@@ -125,9 +134,9 @@ def surface_slice(
 
     The ranges apply to ``basevol_moneyness`` and ``vola_time_to_expiry``, ends included.
     """
-    near = double("basevol_moneyness").between(*moneyness)
-    due = double("vola_time_to_expiry").between(*years)
-    return newest_first(scan(source, fund).where(near & due))
+    near = double("basevol_moneyness").between(*map(float, moneyness))
+    due = double("vola_time_to_expiry").between(*map(float, years))
+    return _newest_first(source, fund, where=near & due)
 
 
 def chains_at(source: TickSource, ticks: DataFrame) -> DataFrame:
@@ -136,7 +145,7 @@ def chains_at(source: TickSource, ticks: DataFrame) -> DataFrame:
     The ticks are settled first, so a short list filters the wide rows without shuffling them.
     """
     wanted = materialize(ticks.select(*TICK_KEY).distinct(), "wanted-ticks")
-    rows = scan_around(source, wanted).join(wanted, list(TICK_KEY), "left_semi")
+    rows = scan_ticks(source, wanted).join(broadcast_if_small(wanted), list(TICK_KEY), "left_semi")
     return rows.select(*TICK_COLUMNS)
 
 

@@ -4,6 +4,8 @@ A listing has one row per data file: ``table_name``, ``chunk_day``, ``fund_slot`
 and ``bytes_before``, which is null unless compaction wrote the file.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,6 +54,30 @@ def compression_stats(listing: DataFrame, table_name: str) -> DataFrame:
     )
 
 
+def upkeep_backlog(
+    listing: DataFrame, views: DataFrame, tick_table: str, compacted_before: date
+) -> DataFrame:
+    """The chunks that upkeep has left behind, with the files and bytes at stake.
+
+    Tick chunks before ``compacted_before`` are ``not_compacted`` if compaction missed them, and
+    have ``late_files`` if rows came afterwards. Chunks of no known table are ``orphaned``.
+    """
+    is_loose = F.col("bytes_before").isNull()
+    is_tick_table = F.col("table_name") == tick_table
+    at_stake = ~is_tick_table | (is_loose & (F.col("chunk_day") < compacted_before))
+    finding = (
+        F.when(~is_tick_table, "orphaned")
+        .when(F.bool_and(is_loose), "not_compacted")
+        .otherwise("late_files")
+    )
+    chunks = listing.groupBy("table_name", "chunk_day", "fund_slot").agg(
+        finding.alias("finding"),
+        F.count_if(at_stake).alias("files"),
+        F.sum(F.when(at_stake, F.col("file_bytes"))).alias("total_bytes"),
+    )
+    return chunks.where(F.col("files") > 0).join(views, "table_name", "left_anti")
+
+
 def row_profile(ticks: DataFrame, *keys: ColumnOrName) -> DataFrame:
     """Row count, time span and price sum per group: enough to see that a rewrite lost nothing."""
     return ticks.groupBy(*keys).agg(

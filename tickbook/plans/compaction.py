@@ -3,27 +3,59 @@
 import math
 from collections import Counter
 from dataclasses import replace
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickbook.functions.clock import as_utc
-from tickbook.sources.manifest import Chunk, Part
+from tickbook.sources.manifest import Chunk, Manifest, Part
 from tickbook.sources.table import ChunkTable
 from tickbook.tables import COMPACT_AFTER
 
-BYTES_PER_TASK = 256 * 1024**2
+MIN_TASK_BYTES = 8 * 1024**2
+MAX_TASK_BYTES = 256 * 1024**2
+MERGE_RATIO = 2
+CROWDED_PARTS = 32
 
 
-def _original_bytes(table: ChunkTable, parts: list[Part]) -> Counter[Chunk]:
-    """The size of each chunk's rows as they were first written."""
-    loose = table.list_files([part for part in parts if not part.compacted])
-    totals = loose.groupBy("chunk_day", "fund_slot").sum("file_bytes").collect()
+def _loose(parts: list[Part]) -> list[Part]:
+    """Attached history is not the table's own, and is left as it is."""
+    return [part for part in parts if not part.compacted and not part.attached]
+
+
+def _task_count(table: ChunkTable, sizes: Counter[Chunk]) -> int:
+    """Use all cores, unless that would cut small chunks up or leave tasks too much to sort."""
+    fewest = math.ceil(sizes.total() / MAX_TASK_BYTES)
+    most = len(sizes) + sizes.total() // MIN_TASK_BYTES
+    return max(fewest, min(most, table.spark.sparkContext.defaultParallelism))
+
+
+def _pack(table: ChunkTable, base: Manifest, loose: list[Part]) -> set[Chunk]:
+    """Rewrite loose parts, together with their chunks' compacted parts of comparable size.
+
+    A few late rows thus never cause a large part to be rewritten, while the number of parts in a
+    chunk grows only with the logarithm of its size.
+    """
+    if not loose:
+        return set()
+    totals = table.list_files(loose).groupBy("chunk_day", "fund_slot").sum("file_bytes").collect()
     sizes = Counter({(day, slot): size for day, slot, size in totals})
-    for part in parts:
-        sizes[part.chunk] += part.bytes_before or 0
-    return sizes
+    parts = list(loose)
+    packed = (part for part in base.in_chunks(sizes) if part.compacted)
+    for part in sorted(packed, key=lambda part: part.bytes_before):
+        if part.bytes_before <= MERGE_RATIO * sizes[part.chunk]:
+            sizes[part.chunk] += part.bytes_before
+            parts.append(part)
+
+    staged = table.stage_clustered(parts, _task_count(table, sizes))
+    table.commit(base, [replace(part, bytes_before=sizes[part.chunk]) for part in staged], parts)
+    return set(sizes)
+
+
+def first_young_day(as_of: datetime, older_than: timedelta = COMPACT_AFTER) -> date:
+    """The first UTC day that had not ended at least ``older_than`` before ``as_of``."""
+    return (as_utc(as_of) - older_than).date()
 
 
 def compact(
@@ -31,21 +63,18 @@ def compact(
 ) -> set[Chunk]:
     """Compact the days that ended at least ``older_than`` before ``as_of``; return the chunks.
 
-    A chunk is rewritten only if it has files that are not compacted yet, so a second run does
-    nothing and a late row brings back just its own chunk. Attached history is left as it is.
+    Only chunks with files that are not compacted yet are touched, so a second run does nothing.
     """
     base = table.manifest()
-    old = base.between(end=(as_utc(as_of) - older_than).date())
-    own = [part for part in old if not part.attached]
-    due = {part.chunk for part in own if not part.compacted}
-    if due:
-        parts = [part for part in own if part.chunk in due]
-        sizes = _original_bytes(table, parts)
-        cores = table.spark.sparkContext.defaultParallelism
-        tasks = max(min(cores, len(due)), math.ceil(sizes.total() / BYTES_PER_TASK))
-        staged = table.stage_clustered(table.read(parts), tasks)
-        table.commit(base, [replace(p, bytes_before=sizes[p.chunk]) for p in staged], parts)
-    return due
+    return _pack(table, base, _loose(base.between(end=first_young_day(as_of, older_than))))
+
+
+def compact_crowded(table: ChunkTable, limit: int = CROWDED_PARTS) -> set[Chunk]:
+    """Compact the chunks, of any age, that ``limit`` or more small writes have added to."""
+    base = table.manifest()
+    loose = _loose(base.between())
+    writes = Counter(part.chunk for part in loose)
+    return _pack(table, base, [part for part in loose if writes[part.chunk] >= limit])
 
 
 def read_with_state(table: ChunkTable) -> DataFrame:

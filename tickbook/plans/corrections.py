@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickbook.functions.clock import utc_day
+from tickbook.operators.joins import broadcast_if_small
 from tickbook.operators.picks import collapse_repeats, last_rows
 from tickbook.schema import MEASURES, QUOTE_KEY, TICK_SCHEMA
 from tickbook.sources.scratch import materialize
@@ -32,9 +33,10 @@ def _replace_matching(table: ChunkTable, rows: DataFrame, keys: Sequence[str]) -
     new = delivered.withColumn("chunk_day", utc_day())
     old = table.read(touched).withColumn("chunk_day", utc_day())
     new_keys = materialize(new.select(*keys).distinct(), "delivered-keys")
-    table.commit(base, table.stage(old.join(new_keys, keys, "left_anti").unionByName(new)), touched)
+    lookup = broadcast_if_small(new_keys)
+    table.commit(base, table.stage(old.join(lookup, keys, "left_anti").unionByName(new)), touched)
 
-    known = old.join(new_keys, keys, "left_semi").select(*keys, F.lit(True).alias("was_stored"))
+    known = old.join(lookup, keys, "left_semi").select(*keys, F.lit(True).alias("was_stored"))
     sightings = new_keys.withColumn("was_stored", F.lit(False)).unionByName(known)
     return sightings.groupBy(*keys).agg(F.max("was_stored").alias("was_stored"))
 
@@ -64,10 +66,11 @@ def remove_repeats(
 ) -> DataFrame:
     """Keep one row per quote, the smallest in table order, on the days in ``[start, end)``.
 
-    Returns the kept rows with the number of ``copies`` and ``versions`` that each stood for.
+    Chunks without repeats are not rewritten. Returns all kept rows with the number of ``copies``
+    and ``versions`` that each stood for.
     """
     base = table.manifest()
-    parts = base.between(start, end)
-    kept = materialize(collapse_repeats(table.read(parts)), "kept-rows")
-    table.commit(base, table.stage(kept), parts)
+    kept = materialize(collapse_repeats(table.read(base.between(start, end))), "kept-rows")
+    if chunks := table.chunks_of(kept.where(F.col("copies") > 1)):
+        table.commit(base, table.stage(table.within(kept, chunks)), base.in_chunks(chunks))
     return kept

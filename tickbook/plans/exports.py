@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from tickbook.functions.clock import midnight, utc_day
 from tickbook.operators.batch_reads import requested_days, resolve_snapshots
+from tickbook.operators.joins import broadcast_if_small
 from tickbook.operators.reads import chains_at
 from tickbook.schema import OPTION_KEY, TICK_COLUMNS
 from tickbook.session import task_count
-from tickbook.sources.scans import TickSource, scan, scan_around
+from tickbook.sources.scans import TickSource, scan, scan_days
 from tickbook.sources.scratch import materialize
 from tickbook.sources.writing import write_parquet
 
@@ -36,11 +37,12 @@ def export_days(source: TickSource, requests: DataFrame, folder: str) -> DataFra
     starts = wanted.select("fund", F.timestamp_micros(midnight("export_day")).alias("time"))
     order = ("export_day", "fund_key", F.desc("time"), *OPTION_KEY)
     rows = (
-        scan_around(source, starts)
+        scan_days(source, starts, positions=True)
         .withColumn("export_day", utc_day())
-        .join(wanted, keys, "left_semi")
-        .select(*TICK_COLUMNS, "export_day", F.md5("fund").alias("fund_key"))
-        .repartitionByRange(task_count(requests.sparkSession), *order)
+        .join(broadcast_if_small(wanted), keys, "left_semi")
+        .withColumn("fund_key", F.md5("fund"))
+        .repartitionByRange(task_count(requests.sparkSession), *order, "position")
+        .select(*TICK_COLUMNS, "export_day", "fund_key")
         .sortWithinPartitions(*order)
     )
     exported = write_parquet(rows, f"{folder}/rows", "export_day", "fund_key")

@@ -65,17 +65,11 @@ def rollup_views(store: TickStore) -> DataFrame:
 
 def _table_inventory(table: ChunkTable) -> DataFrame:
     day = utc_day(table.layout.time_column).alias("chunk_day")
-    rows = table.read(_own_parts(table)).select(day, "_metadata.file_path", "_metadata.file_size")
-    return (
-        rows.groupBy("chunk_day", "file_path", "file_size")
-        .count()
-        .groupBy(F.lit(table.layout.name).alias("table_name"), "chunk_day")
-        .agg(
-            F.sum("count").alias("row_count"),
-            F.count("*").alias("files"),
-            F.sum("file_size").alias("total_bytes"),
-        )
-    )
+    parts = _own_parts(table)
+    rows = table.read(parts).groupBy(day).agg(F.count("*").alias("row_count"))
+    files = table.list_files(parts).groupBy("chunk_day")
+    sizes = files.agg(F.count("*").alias("files"), F.sum("file_bytes").alias("total_bytes"))
+    return rows.join(sizes, "chunk_day").select(F.lit(table.layout.name).alias("table_name"), "*")
 
 
 def daily_inventory(store: TickStore) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickbook.functions.clock import ONE_DAY, in_range, utc_day
-from tickbook.operators import feed as feed_checks
+from tickbook.operators.feed import batch_verdicts, each_once, refused_rows, valid_rows
+from tickbook.operators.joins import broadcast_if_small
 from tickbook.operators.marks import requested_rows
 from tickbook.plans.parallel import side_by_side
 from tickbook.schema import TICK_COLUMNS
@@ -73,9 +74,9 @@ def load_batches(store: TickStore, feed: DataFrame, load_id: str) -> DataFrame:
 
     Returns the verdict on every batch. The rejected ones are also kept in ``rejected_batches``.
     """
-    verdicts = materialize(feed_checks.batch_verdicts(feed), "batch-verdicts")
+    verdicts = materialize(batch_verdicts(feed), "batch-verdicts")
     rejected = verdicts.where(F.col("status") == "rejected")
-    accepted = feed_checks.each_once(feed).join(rejected, "batch_id", "left_anti")
+    accepted = each_once(feed).join(broadcast_if_small(rejected), "batch_id", "left_anti")
     side_by_side(
         store.spark,
         lambda: append_once(store.ticks, accepted, load_id),
@@ -91,8 +92,8 @@ def load_rows(store: TickStore, feed: DataFrame, load_id: str) -> list[date]:
     """
     days, _ = side_by_side(
         store.spark,
-        lambda: append_once(store.ticks, feed_checks.valid_rows(feed), load_id),
-        lambda: append_once(store.table(QUARANTINE), feed_checks.refused_rows(feed), load_id),
+        lambda: append_once(store.ticks, valid_rows(feed), load_id),
+        lambda: append_once(store.table(QUARANTINE), refused_rows(feed), load_id),
     )
     return days
 

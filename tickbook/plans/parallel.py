@@ -13,6 +13,6 @@ from tickbook.sources.writing import write_settings
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps and return their results. A failure is raised once all have ended."""
     # Settings belong to the session, so they are held here, where no step can reset another's.
-    with write_settings(spark), ThreadPoolExecutor(len(steps)) as threads:
+    with write_settings(spark), ThreadPoolExecutor() as threads:
         running = [threads.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

@@ -12,11 +12,12 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickbook.functions.clock import ONE_DAY, day_bucket, in_range
+from tickbook.functions.clock import ONE_DAY, day_bucket, in_range, utc_day
 from tickbook.schema import BAR_SCHEMA
 from tickbook.sources.manifest import Manifest, Part, days_of
-from tickbook.sources.scans import TickSource, scan_around
-from tickbook.sources.scratch import cached, materialize
+from tickbook.sources.scans import TickSource, scan_days
+from tickbook.sources.scratch import materialize
+from tickbook.sources.writing import distinct_days
 from tickbook.store import TickStore
 from tickbook.tables import DAILY_OHLC, DAILY_OPEN_DATA, RefreshPolicy, Rollup, whole_days
 
@@ -97,11 +98,10 @@ def fold_in(
     """
     table = store.table(rollup.layout)
     base = table.manifest()
-    with cached(rollup.build(rows)) as built:
-        days = [day for day, _ in table.chunks_of(built)]
-        touched = base.on_days(days)
-        merged = rollup.merge(built.unionByName(table.read(touched))) if touched else built
-        table.commit(base, table.stage(merged), touched, {**progress, **_reflecting(base, days, 0)})
+    days = distinct_days(rows, utc_day())
+    built, touched = rollup.build(rows), base.on_days(days)
+    merged = rollup.merge(built.unionByName(table.read(touched))) if touched else built
+    table.commit(base, table.stage(merged), touched, {**progress, **_reflecting(base, days, 0)})
 
 
 def read_realtime(store: TickStore, rollup: Rollup) -> DataFrame:
@@ -131,7 +131,7 @@ def changed_buckets(stored: TickSource, feed_rows: DataFrame, as_of: datetime) -
     changed = feed_rows.groupBy("fund", bucket).agg(
         F.count("*").alias("new_rows"), F.max("sent_at").alias("last_sent_at")
     )
-    before = scan_around(stored, feed_rows).groupBy("fund", bucket).count()
+    before = scan_days(stored, feed_rows).groupBy("fund", bucket).count()
     return changed.join(before, BUCKET_KEY, "left").select(
         *changed.columns,
         F.coalesce("count", F.lit(0)).alias("stored_rows"),

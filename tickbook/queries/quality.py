@@ -12,6 +12,11 @@ def constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.constraint_report(feed_of(spark, data_dir))
 
 
+def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days late each fund's rows are sent, to choose the refresh window by."""
+    return feed.lateness_profile(feed_of(spark, data_dir))
+
+
 def level_constancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the values that belong to a tick, an expiry or a strike are constant there."""
     return audits.level_constancy(read_ticks(spark, data_dir))

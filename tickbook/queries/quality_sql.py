@@ -6,6 +6,7 @@ from tickbook.queries.common_sql import (
     OPTION,
     TICK_EXPIRY,
     UTC_DAY,
+    VALID_FEED,
     each_date,
     finite,
     is_trading_day,
@@ -27,6 +28,16 @@ WITH feed AS MATERIALIZED {FEED}
 UNION ALL {_rule("option_kind", "call_or_put", "option_kind NOT IN ('call', 'put')")}
 """
 
+FEED_LATENESS = f"""
+SELECT fund, days_late, count(*) AS row_count, share_by_then
+FROM (
+    SELECT fund, (timezone('UTC', sent_at)::DATE - {UTC_DAY})::INT AS days_late,
+           cume_dist() OVER (PARTITION BY fund ORDER BY days_late) AS share_by_then
+    FROM {VALID_FEED}
+)
+GROUP BY ALL
+"""
+
 
 def _constancy(column: str, scope: str, keys: str) -> str:
     return f"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickbook.functions.clock import utc_day
 from tickbook.operators import storage
-from tickbook.plans.compaction import compact, read_with_state
+from tickbook.plans.compaction import compact, first_young_day, read_with_state
 from tickbook.plans.inventory import daily_inventory
 from tickbook.plans.parallel import side_by_side
 from tickbook.plans.refresh import refresh
@@ -65,3 +65,12 @@ def rollup_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored size of each registered rollup in the file listing."""
     listing = read_input(spark, data_dir, "storage_files")
     return storage.rollup_sizes(listing, read_input(spark, data_dir, "rollup_views"))
+
+
+def upkeep_backlog(
+    spark: SparkSession, data_dir: str, as_of: datetime = COMPACTION_TIME
+) -> DataFrame:
+    """Old tick chunks in the file listing that still need compacting, and files of no table."""
+    listing = read_input(spark, data_dir, "storage_files")
+    views = read_input(spark, data_dir, "rollup_views")
+    return storage.upkeep_backlog(listing, views, TICKS.name, first_young_day(as_of))

@@ -34,6 +34,21 @@ SELECT chunk_day, fund_slot, count(*) AS files, count(bytes_before) AS compacted
 FROM storage_files WHERE table_name = 'raw_pricing' GROUP BY chunk_day, fund_slot
 """
 
+UPKEEP_BACKLOG = """
+SELECT table_name, chunk_day, fund_slot, finding, count(*) AS files,
+       sum(file_bytes)::BIGINT AS total_bytes
+FROM (
+    SELECT *, if(count(bytes_before) OVER (PARTITION BY chunk_day, fund_slot) = 0,
+                 'not_compacted', 'late_files') AS finding
+    FROM storage_files WHERE table_name = 'raw_pricing' AND chunk_day <= DATE '2023-11-17'
+    QUALIFY bytes_before IS NULL
+    UNION ALL
+    SELECT *, 'orphaned' FROM storage_files ANTI JOIN rollup_views USING (table_name)
+    WHERE table_name <> 'raw_pricing'
+)
+GROUP BY ALL
+"""
+
 COMPACT_TICK_TABLE = f"""
 SELECT {UTC_DAY} AS chunk_day, fund, expiry_date, {UTC_DAY} <= DATE '2023-11-17' AS compacted,
        {ROW_SPAN}, {PRICE_SUM}

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickbook.queries.workspace import empty_store, store_with_rollup
+from tickbook.queries.workspace import empty_store, store_over_history, store_with_rollup
 from tickbook.sources.inputs import input_path, stream_files, stream_input
 from tickbook.streaming import ingest, live, marks, rollups
 from tickbook.tables import (
@@ -10,6 +10,8 @@ from tickbook.tables import (
     DAILY_OPEN_DATA,
     LIVE_CHAINS,
     LIVE_EXPIRIES,
+    MAINTAINED_ROLLUPS,
+    MATCHED_MARKS,
     TICK_SESSIONS,
     TICKS,
 )
@@ -26,6 +28,13 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.ticks.read()
 
 
+def stream_rollup_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the arriving feed and refresh both rollups after each batch; return the price bars."""
+    store = store_over_history(spark, data_dir)
+    ingest.ingest(store, _feed(spark, data_dir), rollups=MAINTAINED_ROLLUPS).awaitTermination()
+    return store.table(DAILY_OHLC.layout).read()
+
+
 def stream_daily_ohlc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily price bars current from the arriving feed, up to 14 days late."""
     store = store_with_rollup(spark, data_dir, DAILY_OHLC)
@@ -75,4 +84,4 @@ def stream_join_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     store = empty_store(spark)
     sides = (stream_input(spark, data_dir, name) for name in ("option_marks", "underlying_marks"))
     marks.match_marks(store, *sides).awaitTermination()
-    return marks.matched_marks(store)
+    return store.table(MATCHED_MARKS).read()

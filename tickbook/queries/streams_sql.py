@@ -10,6 +10,8 @@ from tickbook.queries.common_sql import (
     ticks_with_feed,
 )
 
+STREAM_ROLLUP_REFRESH = daily_bars(ticks_with_feed())
+
 STREAM_DAILY_OHLC = daily_bars(ticks_with_feed("sent_at <= time + INTERVAL 336 HOUR"))
 
 STREAM_CLOSED_DAYS = f"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickbook.functions.clock import ONE_DAY, ONE_MICROSECOND, as_utc, in_range
-from tickbook.sources.table import ChunkTable, slot_of
+from tickbook.sources.table import ChunkTable, slot_of, with_position
 
 TickSource = ChunkTable | DataFrame
 
@@ -16,26 +16,38 @@ def scan(
     fund: str | None = None,
     start: datetime | None = None,
     end: datetime | None = None,
+    positions: bool = False,
 ) -> DataFrame:
     """The rows of a fund with ``start <= time < end``; each condition may be left out.
 
-    A stored table is opened only at the days and the slot that can hold such rows.
+    A stored table is opened only at the days and the slot that can hold such rows. ``positions``
+    adds the column of ``with_position``.
     """
-    rows = source
     if isinstance(source, ChunkTable):
         first_day = start and as_utc(start).date()
         end_day = end and (as_utc(end) - ONE_MICROSECOND).date() + ONE_DAY
         parts = source.manifest().between(first_day, end_day)
         if fund is not None:
             parts = [part for part in parts if part.slot in (None, slot_of(fund))]
-        rows = source.read(parts)
+        rows = source.read(parts, positions)
+    else:
+        rows = with_position(source) if positions else source
     if fund is not None:
         rows = rows.where(F.col("fund") == fund)
     return rows.where(in_range("time", start, end))
 
 
-def scan_around(source: TickSource, ticks: DataFrame) -> DataFrame:
+def scan_days(source: TickSource, ticks: DataFrame, positions: bool = False) -> DataFrame:
     """At least the rows on the fund days of ``ticks``; a stored table skips its other chunks."""
     if isinstance(source, ChunkTable):
-        return source.read(source.manifest().in_chunks(source.chunks_of(ticks)))
-    return source
+        return source.read(source.manifest().in_chunks(source.chunks_of(ticks)), positions)
+    return scan(source, positions=positions)
+
+
+def scan_ticks(source: TickSource, ticks: DataFrame) -> DataFrame:
+    """At least the rows of the given ticks. Their span of time reaches the scan as a filter."""
+    if isinstance(source, ChunkTable):
+        return source.read_near(ticks)
+    span = ticks.agg(F.unix_micros(F.min("time")), F.unix_micros(F.max("time"))).first()
+    first, last = (F.timestamp_micros(F.lit(micros).cast("long")) for micros in span)
+    return source.where(F.col("time").between(first, last))

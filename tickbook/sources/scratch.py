@@ -34,11 +34,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute rows once into a scratch table and return them read back.
-
-    Besides cutting the lineage, this gives the planner their true size, so that it broadcasts
-    them only if they really are small.
-    """
+    """Compute rows once into a scratch table and return them read back, without their lineage."""
     return write_parquet(rows, scratch_folder(rows.sparkSession, purpose))
 
 

@@ -15,16 +15,18 @@ from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
+from operator import or_
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickbook.errors import ConstraintError
 from tickbook.functions.clock import EPOCH, ONE_DAY, in_range, utc_day
-from tickbook.functions.constraints import is_valid, violation
+from tickbook.functions.constraints import first_violation, is_valid, violation
 from tickbook.session import session_settings
 from tickbook.sources import files
 from tickbook.sources.manifest import Chunk, Manifest, Part, days_of
@@ -32,6 +34,8 @@ from tickbook.sources.writing import SPARK_FAILURES, conform, with_retries, writ
 
 FUND_SLOTS = 16
 CHUNK_FOLDER = re.compile(r"chunk_day=(?P<day>[\d-]+)(/fund_slot=(?P<slot>\d+))?$")
+FILE_SCHEMA = "path string, modificationTime timestamp_ltz, length bigint, content binary"
+MAX_TIME_SPANS = 32
 REFUSAL = "refused a row: "
 
 
@@ -45,6 +49,19 @@ def slot_of(fund: str) -> int:
     return zlib.crc32(fund.encode()) % FUND_SLOTS
 
 
+def with_position(rows: DataFrame) -> DataFrame:
+    """Add ``position``: a row's place in its file, or 0 if the rows do not come from files.
+
+    As the last sort key it lets Spark split a mass of equal rows between tasks, and unlike a
+    random salt it is the same when a lost task runs again.
+    """
+    try:
+        position = rows.metadataColumn("_metadata")["row_index"]
+        return rows.withColumn("position", position)
+    except AnalysisException:
+        return rows.withColumn("position", F.lit(0).cast("long"))
+
+
 @dataclass(frozen=True)
 class Layout:
     """How a table is declared."""
@@ -95,24 +112,35 @@ class ChunkTable:
         folders = files.glob(self.spark, f"{self.path}/data/write_id={write_id}{levels}")
         return [_part_at(folder) for folder in folders]
 
-    def read(self, parts: Collection[Part] | None = None) -> DataFrame:
+    def read(self, parts: Collection[Part] | None = None, positions: bool = False) -> DataFrame:
         """The committed rows, or those of some parts; other folders are not even listed."""
         parts = self.manifest().parts if parts is None else parts
-        schema = self.layout.schema
         pieces = [
             self._read_attached(path, [part for part in parts if part.source == path])
             for path in sorted({part.source for part in parts if part.attached})
         ]
         own = [part for part in parts if not part.attached]
         if own or not pieces:
-            reader = self.spark.read.format("parquet").schema(schema)
-            pieces.append(self._scan(reader.option("recursiveFileLookup", True), own))
-        return reduce(DataFrame.unionByName, pieces)
+            pieces.append(self._scan("parquet", self.layout.schema, own))
+        return reduce(DataFrame.unionByName, map(with_position, pieces) if positions else pieces)
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """At least the stored rows that share their chunk and their time with one of ``rows``."""
+        manifest, moment = self.manifest(), self.layout.time_column
+        if not manifest.parts:
+            return self.read([])
+        micros = F.unix_micros(moment)
+        found = rows.groupBy(*self._chunk()).agg(F.min(micros), F.max(micros)).collect()
+        near = self.read(manifest.in_chunks((day, slot) for day, slot, _, _ in found))
+        spans = {(first, last) for _, _, first, last in found}
+        if not 0 < len(spans) <= MAX_TIME_SPANS:
+            return near
+        within = "`{}` BETWEEN timestamp_micros({}) AND timestamp_micros({})"
+        return near.where(reduce(or_, (F.expr(within.format(moment, *span)) for span in spans)))
 
     def list_files(self, parts: Collection[Part]) -> DataFrame:
         """Chunk, write, path, size and age of the parts' data files, without opening them."""
-        reader = self.spark.read.format("binaryFile")
-        found = self._scan(reader.option("recursiveFileLookup", True), parts)
+        found = self._scan("binaryFile", StructType.fromDDL(FILE_SCHEMA), parts)
         level = {
             name: F.nullif(F.regexp_extract("path", f".*/{name}=([^/]+)/", 1), F.lit(""))
             for name in ("write_id", "chunk_day", "fund_slot")
@@ -128,19 +156,28 @@ class ChunkTable:
 
     def chunks_of(self, rows: DataFrame) -> set[Chunk]:
         """The chunks that rows belong in: at most 16 for every day of the calendar."""
-        slot = fund_slot() if self.layout.by_fund else F.lit(None)
-        chunks = rows.select(utc_day(self.layout.time_column), slot).distinct()
-        return {(day, slot) for day, slot in chunks.collect()}
+        return {(day, slot) for day, slot in rows.select(*self._chunk()).distinct().collect()}
+
+    def within(self, rows: DataFrame, chunks: Collection[Chunk]) -> DataFrame:
+        """Those of the rows that belong in one of the chunks."""
+        day, slot = self._chunk()
+        number = F.unix_date(day) * FUND_SLOTS + F.coalesce(slot, F.lit(0))
+        wanted = ((day - EPOCH.date()).days * FUND_SLOTS + (slot or 0) for day, slot in chunks)
+        numbered = rows.withColumn("chunk", number)
+        return numbered.where(f"chunk IN ({', '.join(map(str, sorted(wanted)))})").drop("chunk")
 
     def stage(self, rows: DataFrame) -> list[Part]:
         """Write rows where no reader looks yet. A large chunk is spread over many tasks."""
         placed = self._with_chunks(rows)
         return self._write(placed.hint("rebalance", *self.layout.partition_columns), "snappy")
 
-    def stage_clustered(self, rows: DataFrame, tasks: int) -> list[Part]:
-        """Like ``stage``, but compressed harder and in one sort order across a chunk's files."""
-        keys = (*self.layout.partition_columns, *self.layout.sort_by)
-        return self._write(self._with_chunks(rows).repartitionByRange(tasks, *keys), "zstd")
+    def stage_clustered(self, parts: Collection[Part], tasks: int) -> list[Part]:
+        """Stage the rows of parts anew, compressed harder and in one order across their files."""
+        placed = self.read(parts, positions=True).select("*", *self._chunk())
+        keys = (*self.layout.partition_columns, *self.layout.sort_by, "position")
+        spread = placed.repartitionByRange(tasks, *keys)
+        stored = spread.select(*self.layout.schema.names, *self.layout.partition_columns)
+        return self._write(stored, "zstd")
 
     def commit(
         self,
@@ -172,13 +209,15 @@ class ChunkTable:
         if key in base.progress:
             return
         history = self.spark.read.schema(self.layout.schema).parquet(path)
-        if self.layout.checked:
-            refused = history.where(~is_valid()).select(violation()).first()
-            if refused:
-                raise ConstraintError(f"{self.layout.name} {REFUSAL}{refused[0]}")
+        if self.layout.checked and (reason := first_violation(history)):
+            raise ConstraintError(f"{self.layout.name} {REFUSAL}{reason}")
         parts = [Part(path, day, slot, attached=True) for day, slot in self.chunks_of(history)]
         self.commit(base, parts, progress={key: True})
 
+    def _chunk(self) -> tuple[Column, Column]:
+        slot = fund_slot() if self.layout.by_fund else F.lit(None).cast("int")
+        return utc_day(self.layout.time_column).alias("chunk_day"), slot.alias("fund_slot")
+
     def _manifest_path(self, version: int) -> str:
         return f"{self.path}/manifests/{version:010d}.json"
 
@@ -204,25 +243,20 @@ class ChunkTable:
         self._manifest = manifest
         return True
 
-    def _scan(self, reader: DataFrameReader, parts: Collection[Part]) -> DataFrame:
+    def _scan(self, file_format: str, schema: StructType, parts: Collection[Part]) -> DataFrame:
+        if not parts:
+            return _no_rows(self.spark, schema)
+        folders = [self.folder(part) for part in parts]
         # Spark would start one listing task for every folder; one for every core is enough.
         listers = str(self.spark.sparkContext.defaultParallelism)
         setting = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listers}
         with session_settings(self.spark, setting):
-            return reader.load([self.folder(part) for part in parts])
+            return self.spark.read.load(folders, file_format, schema, recursiveFileLookup=True)
 
     def _read_attached(self, path: str, parts: list[Part]) -> DataFrame:
-        days, moment = days_of(parts), self.layout.time_column
-        slot = fund_slot() if self.layout.by_fund else F.lit(0)
-        wanted = ((part.day - EPOCH.date()).days * FUND_SLOTS + (part.slot or 0) for part in parts)
-        return (
-            self.spark.read.schema(self.layout.schema)
-            .parquet(path)
-            .where(in_range(moment, days[0], days[-1] + ONE_DAY))
-            .withColumn("chunk", F.unix_date(utc_day(moment)) * FUND_SLOTS + slot)
-            .where(f"chunk IN ({', '.join(map(str, sorted(wanted)))})")
-            .drop("chunk")
-        )
+        days, history = days_of(parts), self.spark.read.schema(self.layout.schema).parquet(path)
+        near = history.where(in_range(self.layout.time_column, days[0], days[-1] + ONE_DAY))
+        return self.within(near, [part.chunk for part in parts])
 
     def _with_chunks(self, rows: DataFrame) -> DataFrame:
         """Add the partition columns. Bad rows fail here, ahead of the shuffle and of any file."""
@@ -253,6 +287,11 @@ class ChunkTable:
         return with_retries(attempt, f"write to {self.layout.name}")
 
 
+def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty."""
+    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+
+
 def _part_at(folder: str) -> Part:
     write_id = folder.rpartition("write_id=")[2].partition("/")[0]
     chunk = CHUNK_FOLDER.search(folder)

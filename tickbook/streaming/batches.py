@@ -1,13 +1,15 @@
 """Applying each micro-batch to stored tables exactly once, although Spark may deliver it twice."""
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tickbook.errors import ConcurrentWriteError
+from tickbook.plans.compaction import compact_crowded
 from tickbook.schema import FEED_SCHEMA
 from tickbook.sources.scratch import cached
 from tickbook.sources.table import ChunkTable, Layout
@@ -37,10 +39,16 @@ class MicroBatch:
         return table.manifest().progress.get(self.stream_id, -1) >= self.number
 
     def append(self, table: ChunkTable, rows: DataFrame) -> None:
-        """Add rows to a table, unless this batch already has."""
+        """Add rows to a table, unless this batch already has, and keep its small files few."""
         base = table.manifest()
         if not self.is_in(table):
             table.commit(base, table.stage(rows), progress=self.progress)
+        with suppress(ConcurrentWriteError):
+            compact_crowded(table)
+
+    def own_table(self, layout: Layout) -> ChunkTable:
+        """A table that only this stream uses."""
+        return ChunkTable(self.store.spark, f"{self.folder}/{layout.name}", layout)
 
     @contextmanager
     def first_seen(self, rows: DataFrame, key: str, moment: str) -> Iterator[DataFrame]:
@@ -48,16 +56,12 @@ class MicroBatch:
 
         A repeat may come after any delay, so no watermark could ever expire these keys from
         streaming state. They are kept in a ledger table by day, of which a batch reads only the
-        days it has rows for. The ledger is written last, so a replay finds the same rows new.
+        times it has rows for. The ledger is written last, so a replay finds the same rows new.
         """
         keys = [key, moment]
         schema = StructType([FEED_SCHEMA[name] for name in keys])
-        layout = Layout(f"seen_{key}", schema, time_column=moment, sort_by=(moment, key))
-        ledger = ChunkTable(self.store.spark, f"{self.folder}/{layout.name}", layout)
-        fresh, seen = rows.dropDuplicates(keys), ledger.manifest()
-        if seen.parts:
-            earlier = ledger.read(seen.in_chunks(ledger.chunks_of(rows)))
-            fresh = fresh.join(earlier, keys, "left_anti")
+        ledger = self.own_table(Layout(f"seen_{key}", schema, moment, sort_by=(moment, key)))
+        fresh = rows.dropDuplicates(keys).join(ledger.read_near(rows), keys, "left_anti")
         with cached(fresh):
             yield fresh
             self.append(ledger, fresh)

@@ -1,21 +1,38 @@
 """Loading the feed continuously."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tickbook.functions.constraints import is_valid
 from tickbook.operators.feed import with_bad_columns
+from tickbook.plans.parallel import side_by_side
+from tickbook.plans.refresh import refresh
 from tickbook.store import TickStore
 from tickbook.streaming.batches import MicroBatch, for_each_batch
-from tickbook.tables import QUARANTINE
+from tickbook.tables import QUARANTINE, Rollup
 
 
-def _load(batch: MicroBatch) -> None:
+def _load(batch: MicroBatch, rollups: Sequence[Rollup]) -> None:
+    store = batch.store
     with batch.first_seen(batch.rows, "row_id", "sent_at") as rows:
-        batch.append(batch.store.ticks, rows.where(is_valid()))
-        batch.append(batch.store.table(QUARANTINE), with_bad_columns(rows.where(~is_valid())))
+        refused = with_bad_columns(rows.where(~is_valid()))
+        side_by_side(
+            store.spark,
+            partial(batch.append, store.ticks, rows.where(is_valid())),
+            partial(batch.append, store.table(QUARANTINE), refused),
+        )
+    side_by_side(store.spark, *(partial(refresh, store, rollup) for rollup in rollups))
+
 
+def ingest(
+    store: TickStore, feed: DataFrame, every: str | None = None, rollups: Sequence[Rollup] = ()
+) -> StreamingQuery:
+    """Append each valid row to the tick table once, however late, and quarantine the others.
 
-def ingest(store: TickStore, feed: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Append each valid row to the tick table once, however late, and quarantine the others."""
-    return for_each_batch(store, "ingest", feed, _load, every)
+    The given ``rollups`` are refreshed after every micro-batch, so that they always agree with
+    the ticks, today's included, and no row is too late for them.
+    """
+    return for_each_batch(store, "ingest", feed, partial(_load, rollups=rollups), every)

@@ -1,64 +1,57 @@
-"""Matching the stream of option marks with the stream of fund prices."""
+"""Matching the stream of option marks with the stream of fund prices.
+
+Either side may come first, by any delay. A stream-stream join would have to keep every mark in
+state for good, and could not split a tick with very many marks. So marks wait in tables by day,
+and each micro-batch is an ordinary join against just the times that it has rows for.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tickbook.functions.numeric import is_positive
+from tickbook.plans.parallel import side_by_side
 from tickbook.schema import TICK_KEY
-from tickbook.session import session_settings
-from tickbook.sources.writing import WRITE_SETTINGS
+from tickbook.sources.table import Layout
 from tickbook.store import TickStore
-from tickbook.streaming.batches import configured, stream_folder
+from tickbook.streaming.batches import MicroBatch, for_each_batch
+from tickbook.tables import MATCHED_MARKS
 
-MATCHED_MARKS = "matched_marks"
-MATCH_SCHEMA = """
-    mark_id bigint, base_mark_id bigint, fund string, time timestamp_ltz, expiry_date date,
-    option_kind string, strike float, price float, base_price double"""
-OPTION_COLUMNS = (*TICK_KEY, "expiry_date", "option_kind", "strike", "price")
+OPTION_COLUMNS = ("mark_id", *TICK_KEY, "expiry_date", "option_kind", "strike", "price")
+PRICE_COLUMNS = ("base_mark_id", *TICK_KEY, "base_price")
 
-# Waiting marks can outgrow the executors' heaps, so the join keeps them on disk.
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-}
 
+def _waiting(name: str, columns: tuple[str, ...]) -> Layout:
+    schema = StructType([MATCHED_MARKS.schema[column] for column in columns])
+    return Layout(name, schema, time_column="time", sort_by=("time", "fund"))
 
-def match_marks(
-    store: TickStore,
-    option_marks: DataFrame,
-    underlying_marks: DataFrame,
-    every: str | None = None,
-    max_delay: str | None = None,
-    spread: int = 16,
-) -> StreamingQuery:
-    """Append each pair of an option mark and a usable price of the same tick, once.
 
-    Either side may come first, by any delay, so marks wait in state for good. A ``max_delay``
-    such as ``"14 days"`` bounds that state, and gives up on marks that are later.
+def _match(batch: MicroBatch) -> None:
+    seen_options = batch.own_table(_waiting("seen_options", OPTION_COLUMNS))
+    seen_prices = batch.own_table(_waiting("seen_prices", PRICE_COLUMNS))
+    options = batch.rows.dropna(subset="mark_id").select(*OPTION_COLUMNS)
+    prices = batch.rows.dropna(subset="base_mark_id").select(*PRICE_COLUMNS)
 
-    Streaming joins do not split hot keys, so a tick's marks are dealt over ``spread`` keys and
-    its few prices go to all of them. ``spread`` must stay the same for the life of the stream.
-    """
-    if max_delay:
-        option_marks = option_marks.withWatermark("time", max_delay)
-        underlying_marks = underlying_marks.withWatermark("time", max_delay)
-    share = F.pmod(F.hash("mark_id"), F.lit(spread)).alias("share")
-    every_share = F.explode(F.sequence(F.lit(0), F.lit(spread - 1))).alias("share")
-    options = option_marks.select("mark_id", *OPTION_COLUMNS, share)
-    prices = underlying_marks.where(is_positive("base_price")).select(
-        F.col("mark_id").alias("base_mark_id"), *TICK_KEY, "base_price", every_share
+    # A pair is found by the batch that brings its later half.
+    all_prices = prices.unionByName(seen_prices.read_near(options))
+    matches = options.join(all_prices, list(TICK_KEY)).unionByName(
+        seen_options.read_near(prices).join(prices, list(TICK_KEY))
     )
-    matches = options.join(prices, [*TICK_KEY, "share"]).select(
-        "mark_id", "base_mark_id", *OPTION_COLUMNS, "base_price"
+    batch.append(batch.store.table(MATCHED_MARKS), matches)
+    side_by_side(
+        batch.store.spark,
+        lambda: batch.append(seen_options, options),
+        lambda: batch.append(seen_prices, prices),
     )
-    folder = stream_folder(store, MATCHED_MARKS)
-    writer = configured(matches.writeStream.format("parquet"), folder, every)
-    with session_settings(store.spark, WRITE_SETTINGS | STATE_ON_DISK):
-        return writer.start(f"{store.path}/{MATCHED_MARKS}")
 
 
-def matched_marks(store: TickStore) -> DataFrame:
-    """The pairs that ``match_marks`` has found."""
-    return store.spark.read.schema(MATCH_SCHEMA).parquet(f"{store.path}/{MATCHED_MARKS}")
+def match_marks(
+    store: TickStore, option_marks: DataFrame, underlying_marks: DataFrame, every: str | None = None
+) -> StreamingQuery:
+    """Append to ``matched_marks`` each pair of an option mark and a usable price of its tick."""
+    prices = underlying_marks.where(is_positive("base_price")).select(
+        F.col("mark_id").alias("base_mark_id"), *TICK_KEY, "base_price"
+    )
+    both = option_marks.select(*OPTION_COLUMNS).unionByName(prices, allowMissingColumns=True)
+    return for_each_batch(store, MATCHED_MARKS.name, both, _match, every)

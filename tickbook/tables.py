@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from tickbook.functions.clock import ONE_DAY, ONE_MICROSECOND, as_utc
 from tickbook.operators.bars import daily_bars, merge_bars
@@ -136,6 +136,20 @@ DROPPED_MARKS = Layout(
     sort_by=("request_id", "mark_id"),
 )
 
+MATCHED_MARKS = Layout(
+    "matched_marks",
+    StructType(
+        [
+            StructField("mark_id", LongType()),
+            StructField("base_mark_id", LongType()),
+            *(TICK_SCHEMA[n] for n in (*TICK_KEY, "expiry_date", "option_kind", "strike", "price")),
+            StructField("base_price", DoubleType()),
+        ]
+    ),
+    time_column="time",
+    sort_by=TICK_KEY,
+)
+
 LIVE_CHAINS = Layout(
     "live_chains",
     StructType([FEED_SCHEMA["row_id"], *TICK_SCHEMA]),
