@@ -1,6 +1,7 @@
 """The session and the data folders that the tests share."""
 
 import os
+import sys
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -12,6 +13,10 @@ from tests.builders import write_file
 from tickbook import TickStore, start_session
 from tickbook.sources.inputs import INPUT_SCHEMAS
 
+# Without its native library, Hadoop starts a process for every local file that it creates.
+QUICK_PROCESSES = "-Djdk.lang.Process.launchMechanism=vfork" if sys.platform == "linux" else ""
+JAVA_OPTIONS = f"-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m {QUICK_PROCESSES}"
+
 
 @pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -20,7 +25,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder}",
+            "spark.driver.extraJavaOptions": f"{JAVA_OPTIONS} -Dderby.system.home={folder}",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(folder / "checkpoints"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),

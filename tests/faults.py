@@ -1,17 +1,23 @@
-"""Stopping a job at a chosen commit, as a crash would."""
+"""Making jobs fail: at a chosen commit, as a crash would, or often enough to use up retries."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from itertools import count
 from unittest.mock import patch
 
 import pytest
 
+from tickbook.sources import writing
 from tickbook.sources.table import ChunkTable
 
 STOP = "stopped for the test"
 
 
+def without_pauses() -> AbstractContextManager:
+    """Let retries follow each other at once."""
+    return patch.object(writing, "FIRST_PAUSE_SECONDS", 0)
+
+
 @contextmanager
 def stopping_at(table_name: str, commit: int = 0, after: bool = False) -> Iterator[None]:
     """Expect the block to die just before, or just after, the n-th commit to a table."""

@@ -1,5 +1,7 @@
 """Every ready-made query against the DuckDB statement of its result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.compare import assert_same_rows, run_duckdb
@@ -61,17 +63,33 @@ def test_no_query_goes_unchecked():
     assert set(QUERIES) - set(STATEMENTS) == WITHOUT_STATEMENT
 
 
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """Runs the queries of the selected tests a few at a time, each in a session of its own."""
+
+    def run(name, data_dir):
+        rows = QUERIES[name](spark.newSession(), data_dir)
+        return rows.drop(*LAYOUT_COLUMNS.get(name, [])).toArrow()
+
+    selected = (test for test in request.session.items if "results" in test.fixturenames)
+    cases = [(test.callspec.params["name"], test.callspec.params["folder"]) for test in selected]
+    threads = ThreadPoolExecutor(4)
+    yield {
+        (name, folder): threads.submit(run, name, request.getfixturevalue(folder))
+        for name, folder in cases
+    }
+    threads.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_returns_what_its_statement_says(spark, data_dir, name):
-    expected = run_duckdb(data_dir, STATEMENTS[name])
-    assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, data_dir).drop(*LAYOUT_COLUMNS.get(name, [])), expected)
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_copes_with_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir).drop(*LAYOUT_COLUMNS.get(name, []))
-    if name in STATEMENTS:
-        assert_same_rows(result, run_duckdb(empty_dir, STATEMENTS[name]))
-    else:
-        assert result.collect() == []
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
+def test_query_returns_what_its_statement_says(request, results, folder, name):
+    expected = run_duckdb(request.getfixturevalue(folder), STATEMENTS[name])
+    assert expected.num_rows > 0 or folder == "empty_dir"
+    assert_same_rows(results[name, folder].result(), expected)
+
+
+@pytest.mark.parametrize("name", sorted(WITHOUT_STATEMENT))
+@pytest.mark.parametrize("folder", ["empty_dir"])
+def test_nothing_is_estimated_from_empty_tables(results, folder, name):
+    assert results[name, folder].result().num_rows == 0

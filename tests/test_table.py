@@ -12,6 +12,7 @@ from pyspark.sql import DataFrameWriter
 from tests.awkward import FUNDS
 from tests.builders import NAN, at, frame, on, tick, write_file
 from tests.compare import assert_same_rows
+from tests.faults import without_pauses
 from tickbook import TickStore
 from tickbook.errors import ConcurrentWriteError, ConstraintError, WriteFailedError
 from tickbook.plans.inventory import unused_folders
@@ -128,7 +129,7 @@ def test_a_failed_write_is_retried_three_times(store, failures):
         if len(attempts) <= failures:
             raise OSError("the storage went away")
 
-    with patch.object(DataFrameWriter, "parquet", flaky_write), patch("time.sleep"):
+    with patch.object(DataFrameWriter, "parquet", flaky_write), without_pauses():
         if failures == 3:
             store.ticks.append(frame([tick()]))
         else:

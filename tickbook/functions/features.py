@@ -8,23 +8,17 @@ from pyspark.sql import functions as F
 
 from tickbook.conventions import (
     CALENDAR_YEAR_SECONDS,
-    EXCHANGE_ZONE,
     FORWARD_STEP,
     MIN_VOLA_YEARS,
     TRADING_YEAR_SECONDS,
 )
-from tickbook.functions.clock import DAY, SECOND, midnight, time_of_day, wall_clock
+from tickbook.functions.clock import DAY, SECOND, midnight, time_of_day
 from tickbook.functions.numeric import ColumnOrName, double
 
 
-def seconds_to_expiry(
-    moment: ColumnOrName,
-    expiry_date: ColumnOrName,
-    expiry_time: ColumnOrName,
-    zone: Column | str = EXCHANGE_ZONE,
-) -> Column:
-    """Wall-clock seconds until expiry. Clock changes are ignored; expired options are negative."""
-    return (midnight(expiry_date) + time_of_day(expiry_time) - wall_clock(moment, zone)) / SECOND
+def seconds_to_expiry(wall: Column, expiry_date: ColumnOrName, expiry_time: ColumnOrName) -> Column:
+    """Seconds from a wall clock to expiry, ignoring clock changes; negative once expired."""
+    return (midnight(expiry_date) + time_of_day(expiry_time) - wall) / SECOND
 
 
 def forward_price(base_price: ColumnOrName, expiry_index: ColumnOrName) -> Column:

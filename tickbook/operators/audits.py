@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickbook.functions import features
 from tickbook.functions.calendar import is_holiday, is_weekend, trading_days_between
-from tickbook.functions.clock import local_day, utc_day
+from tickbook.functions.clock import local_day, utc_day, wall_clock
 from tickbook.functions.numeric import double, is_finite
 from tickbook.operators.joins import join_summary
 from tickbook.schema import EXPIRY_MEASURES, OPTION_KEY, TICK_EXPIRY_KEY, TICK_KEY
@@ -135,7 +135,7 @@ def _count_wrong(name: str, expected: Column, *inputs: str) -> Column:
 
 def feature_findings(ticks: DataFrame) -> DataFrame:
     """Per fund and UTC day, how many rows hold a derived value that its formula does not give."""
-    seconds = features.seconds_to_expiry("time", "expiry_date", "expiry_time")
+    seconds = features.seconds_to_expiry(wall_clock("time"), "expiry_date", "expiry_time")
     of_strike = ("forward", "strike", "vola_time_to_expiry")
     of_basevol = ("strike_moneyness", "base_volatility")
     return ticks.groupBy("fund", utc_day().alias("chunk_day")).agg(

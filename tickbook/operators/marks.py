@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tickbook import conventions
 from tickbook.functions import features
-from tickbook.functions.clock import whole_seconds_between
+from tickbook.functions.clock import wall_clock, whole_seconds_between
 from tickbook.functions.constraints import violation
 from tickbook.functions.numeric import finite_or_null, is_positive, positive_or_null
 from tickbook.operators import grid
@@ -27,14 +27,15 @@ def _revised_prices(underlying_marks: DataFrame) -> DataFrame:
 
 
 def with_features(
-    rows: DataFrame, zone: Column | str = conventions.EXCHANGE_ZONE, whole_days: bool = False
+    rows: DataFrame, wall: Column | None = None, whole_days: bool = False
 ) -> DataFrame:
     """Add the five derived columns to marks that have ``base_price`` and ``expiry_index``.
 
+    ``wall`` is the wall clock of a row's tick; by default it is the exchange's.
     A column is null if an input it needs is null, not finite, or must be positive and is not.
     """
-    expiry_time = F.lit(conventions.EXPIRY_TIME)
-    seconds = features.seconds_to_expiry("time", "expiry_date", expiry_time, zone)
+    wall = wall_clock("time") if wall is None else wall
+    seconds = features.seconds_to_expiry(wall, "expiry_date", F.lit(conventions.EXPIRY_TIME))
     forward = features.forward_price(positive_or_null("base_price"), "expiry_index")
     vola_years = features.volatility_years(seconds, finite_or_null("vol_clock"), whole_days)
     moneyness = features.strike_moneyness(forward, positive_or_null("strike"), vola_years)
@@ -85,7 +86,8 @@ def requested_rows(
     the work follows the marks and not the far larger grid of options.
     """
     ticks = grid.distinct_instants(grid.with_ticks(grid.with_expiries(grid.sessions(requests))))
-    ticks = ticks.select("request_id", "trade_date", *TICK_KEY, "tz", "expiries", "num_strikes")
+    wall = wall_clock("time", F.col("tz")).alias("wall")
+    ticks = ticks.select("request_id", "trade_date", *TICK_KEY, wall, "expiries", "num_strikes")
     marked = join_summary(ticks, option_marks.select(*TICK_KEY).distinct(), TICK_KEY, "left_semi")
     priced = marked.join(_revised_prices(underlying_marks), list(TICK_KEY), "left")
     # The planner cannot see how far requests grow, so these ticks are measured before the join.
@@ -102,7 +104,7 @@ def requested_rows(
         .where((F.col("expiry_index") >= 0) & grid.is_listed_strike())
     )
     stored = (F.col(field.name).cast(field.dataType) for field in TICK_SCHEMA)
-    return with_features(on_grid, F.col("tz")).select(
+    return with_features(on_grid, F.col("wall")).select(
         "request_id", "mark_id", "trade_date", *stored, _drop_reason().alias("drop_reason")
     )
 

@@ -110,7 +110,7 @@ def read_realtime(store: TickStore, rollup: Rollup) -> DataFrame:
     stored = table.manifest()
     cut = _reach(stored)
     history = table.read(stored.between(end=cut))
-    tail = rollup.build(store.ticks.read(store.ticks.manifest().between(start=cut)))
+    tail = rollup.build(store.ticks.read_days(start=cut))
     return history.withColumn("materialized", F.lit(True)).unionByName(
         tail.withColumn("materialized", F.lit(False))
     )

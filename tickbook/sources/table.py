@@ -124,6 +124,10 @@ class ChunkTable:
             pieces.append(self._scan("parquet", self.layout.schema, own))
         return reduce(DataFrame.unionByName, map(with_position, pieces) if positions else pieces)
 
+    def read_days(self, start: date | None = None, end: date | None = None) -> DataFrame:
+        """The rows of the UTC days in ``[start, end)``; either bound may be left out."""
+        return self.read(self.manifest().between(start, end))
+
     def read_near(self, rows: DataFrame) -> DataFrame:
         """At least the stored rows that share their chunk and their time with one of ``rows``."""
         manifest, moment = self.manifest(), self.layout.time_column

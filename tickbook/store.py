@@ -8,7 +8,7 @@ from tickbook.tables import MAINTAINED_ROLLUPS, TICKS
 
 
 class TickStore:
-    """Use ``create`` or ``open``. Jobs in ``plans`` and ``streaming`` do the rest."""
+    """A handle on a store's tables. The jobs on them are in ``plans`` and ``streaming``."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
