@@ -12,9 +12,12 @@ from pyspark.sql.types import StructType
 
 from tickbook.schema import MEASURES
 from tickbook.sources.inputs import INPUT_SCHEMAS
+from tickbook.sources.table import slot_of
 
 NAN = float("nan")
 INF = float("inf")
+# A fund that shares its slot, and so its files, with the default fund.
+NEIGHBOUR = next(f"N{n}" for n in range(1000) if slot_of(f"N{n}") == slot_of("AAA"))
 
 
 def at(text: str) -> datetime:

@@ -5,17 +5,25 @@ import math
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import NAN, arrow_table, feed_frame, frame, on, sent, tick, write_file
+from tests.builders import (
+    NAN,
+    NEIGHBOUR,
+    arrow_table,
+    feed_frame,
+    frame,
+    on,
+    sent,
+    tick,
+    write_file,
+)
 from tests.compare import assert_same_rows, records
 from tests.faults import stopping_at
 from tickbook import LoadRequest, TickStore
 from tickbook.errors import ConstraintError
 from tickbook.plans import corrections, loading
 from tickbook.sources.inputs import read_feed
-from tickbook.sources.table import slot_of
 from tickbook.tables import DROPPED_MARKS, QUARANTINE, REJECTED_BATCHES
 
-NEIGHBOUR = next(f"N{n}" for n in range(1000) if slot_of(f"N{n}") == slot_of("AAA"))
 DAYS = ("11-06", "11-07", "11-08")
 
 

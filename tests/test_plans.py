@@ -91,7 +91,7 @@ def test_a_ranking_is_cut_down_ahead_of_its_shuffle(spark, sample_dir, plan_of):
 
 def test_a_grid_is_never_broadcast_unmeasured(spark, sample_dir, capsys):
     tables = ("load_requests", "option_marks", "underlying_marks")
-    marks.requested_rows(*(read_input(spark, sample_dir, name) for name in tables)).explain()
+    marks.requested_ticks(*(read_input(spark, sample_dir, name) for name in tables)).explain()
     lines = capsys.readouterr().out.splitlines()
 
     def depth(line):

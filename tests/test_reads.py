@@ -2,7 +2,6 @@
 
 from datetime import datetime, time
 from hashlib import md5
-from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -10,7 +9,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from tests.awkward import FUNDS
-from tests.builders import at, frame, on, tick
+from tests.builders import NEIGHBOUR, at, frame, on, tick
 from tests.compare import assert_same_rows, records
 from tickbook.operators import reads
 from tickbook.plans import exports, sql
@@ -73,6 +72,15 @@ def test_a_snapshot_excludes_its_end_and_knows_two_directions():
         reads.snapshot(ticks, "AAA", start, end, "DESC")
 
 
+@pytest.mark.parametrize(("direction", "day", "opened"), [("desc", "08", 4), ("asc", "01", 1)])
+def test_a_snapshot_opens_only_the_days_near_its_tick(store, direction, day, opened):
+    own = (tick(f"11-0{n}") for n in range(1, 9))
+    store.ticks.append(frame([*own, tick("11-11", NEIGHBOUR), tick("11-12", NEIGHBOUR)]))
+    chain = reads.snapshot(store.ticks, "AAA", at("1990-01-01"), at("2030-01-01"), direction)
+    assert_same_rows(chain, frame([tick(f"11-{day}")]))
+    assert len(chain.inputFiles()) == opened
+
+
 def test_a_strike_that_no_float_equals_matches_only_on_request():
     arguments = (frame([tick(strike=100.1)]), "AAA", on("11-17"), 100.1)
     assert reads.one_strike_series(*arguments).count() == 0
@@ -119,7 +127,7 @@ def test_each_fund_day_is_exported_once_and_newest_first(store, tmp_path):
         exports.export_days(store.ticks, requests, str(folder))
 
 
-def test_a_chain_is_written_once_however_many_calls_find_it(store, tmp_path: Path):
+def test_a_chain_is_written_once_however_many_calls_find_it(store, tmp_path):
     chain = [tick(), tick(), tick(strike=105.0)]
     store.ticks.append(frame([*chain, tick("11-03"), tick(fund="BBB")]))
     call = {"fund": "AAA", "start_time": at("11-06 14:30"), "end_time": at("11-30")}

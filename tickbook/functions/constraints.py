@@ -3,6 +3,7 @@
 Parquet enforces neither, so they are stated once here for writers, reports and quarantine.
 """
 
+from collections.abc import Collection
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from tickbook.conventions import OPTION_KINDS
 from tickbook.schema import TICK_COLUMNS
 
-_AT_FAULT = "null or invalid "
+AT_FAULT = "null or invalid "
 _OTHER_KIND = f"(option_kind IS NOT NULL AND option_kind NOT IN {OPTION_KINDS})"
 
 
@@ -53,15 +54,15 @@ def faulty_columns(mask: Column) -> Column:
     return F.array_join(F.filter(names, lambda _, bit: F.getbit(mask, bit) == 1), ",")
 
 
-def bad_columns() -> Column:
+def bad_columns(among: Collection[str] = TICK_COLUMNS) -> Column:
     """The names of a row's columns at fault, in table order, joined by commas."""
-    names = (f"if({rule.broken}, '{rule.column}', NULL)" for rule in RULES)
+    names = (f"if({rule.broken}, '{rule.column}', NULL)" for rule in RULES if rule.column in among)
     return F.expr(f"concat_ws(',', {', '.join(names)})")
 
 
 def violation() -> Column:
     """Why the tick table refuses the row; null if it doesn't."""
-    return F.when(~is_valid(), F.concat(F.lit(_AT_FAULT), bad_columns()))
+    return F.when(~is_valid(), F.concat(F.lit(AT_FAULT), bad_columns()))
 
 
 def first_violation(rows: DataFrame) -> str | None:
@@ -72,5 +73,5 @@ def first_violation(rows: DataFrame) -> str | None:
     """
     has_null = " OR ".join(rule.broken for rule in RULES if rule.name == "not_null")
     nulls = rows.where(has_null).select(violation())
-    kinds = rows.where(_OTHER_KIND).select(F.lit(f"{_AT_FAULT}option_kind"))
+    kinds = rows.where(_OTHER_KIND).select(F.lit(f"{AT_FAULT}option_kind"))
     return nulls.union(kinds).toDF("reason").agg(F.min("reason")).first()[0]

@@ -21,19 +21,22 @@ def join_summary(
     return rows.join(summary.hint("rebalance"), list(keys), how)
 
 
-def broadcast_if_small(side: DataFrame, limit: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Measure a stored join side, and mark it for a broadcast or else for a sort-merge join.
+def fits_broadcast(side: DataFrame, limit: int = MAX_BROADCAST_BYTES) -> bool:
+    """Measure whether a stored join side is small in memory, unless broadcasts are turned off.
 
-    Spark would go by the size of its files, and keys compress a hundredfold. The sort-merge join
-    spills and has its hot keys split. A session that has turned broadcasts off gets none.
+    Spark would go by the size of its files, and keys compress a hundredfold.
     """
     if side.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return side.hint("merge")
+        return False
     sizes = [F.count("*") * (WORD_BYTES * (len(side.columns) + 1))]
     for field in side.schema:
         if isinstance(field.dataType, StringType):
             sizes.append(F.sum(F.octet_length(field.name) + WORD_BYTES))
         elif isinstance(field.dataType, ArrayType):
             sizes.append(F.sum((F.array_size(field.name) + 2) * WORD_BYTES))
-    size = sum(filter(None, side.agg(*sizes).first()))
-    return side.hint("broadcast" if size <= limit else "merge")
+    return sum(filter(None, side.agg(*sizes).first())) <= limit
+
+
+def broadcast_if_small(side: DataFrame, limit: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Mark a side for a broadcast, or else for a sort-merge join, which spills and splits skew."""
+    return side.hint("broadcast" if fits_broadcast(side, limit) else "merge")

@@ -7,18 +7,21 @@ per tick, and the many option marks are joined to that once.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickbook import conventions
 from tickbook.functions import features
 from tickbook.functions.clock import wall_clock, whole_seconds_between
-from tickbook.functions.constraints import violation
+from tickbook.functions.constraints import AT_FAULT, bad_columns
 from tickbook.functions.numeric import finite_or_null, is_positive, positive_or_null
 from tickbook.operators import grid
 from tickbook.operators.joins import broadcast_if_small, join_summary
 from tickbook.operators.picks import last_rows
 from tickbook.operators.timeline import as_of
 from tickbook.schema import TICK_KEY, TICK_SCHEMA
-from tickbook.sources.scratch import materialize
+from tickbook.sources.inputs import MARK_MEASURES
+
+ORIGIN = ("request_id", "mark_id", "trade_date")
 
 
 def _revised_prices(underlying_marks: DataFrame) -> DataFrame:
@@ -68,45 +71,55 @@ def _expiry_index() -> Column:
     return (F.array_position("expiries", F.col("expiry_date")) - 1).cast("int")
 
 
-def _drop_reason() -> Column:
+def requested_ticks(
+    requests: DataFrame, option_marks: DataFrame, underlying_marks: DataFrame
+) -> DataFrame:
+    """Each request's ticks that have option marks, with their expiries and base price."""
+    ticks = grid.distinct_instants(grid.with_ticks(grid.with_expiries(grid.sessions(requests))))
+    wall = wall_clock("time", F.col("tz")).alias("wall")
+    ticks = ticks.select("request_id", "trade_date", *TICK_KEY, wall, "expiries", "num_strikes")
+    marked = option_marks.select(*TICK_KEY).distinct()
+    priced = marked.join(_revised_prices(underlying_marks), list(TICK_KEY), "left")
+    # The planner cannot see how far requests grow, and must not broadcast their ticks.
+    return join_summary(ticks.hint("merge"), priced, TICK_KEY)
+
+
+def _mark_fault() -> Column:
+    missing = F.expr(" OR ".join(f"{name} IS NULL" for name in MARK_MEASURES))
     return (
-        F.when(positive_or_null("base_price").isNull(), "no usable base_price")
-        .when(positive_or_null("base_volatility").isNull(), "no usable base_volatility")
+        F.when(positive_or_null("base_volatility").isNull(), "no usable base_volatility")
         .when(finite_or_null("vol_clock").isNull(), "no usable vol_clock")
-        .otherwise(violation())
+        .when(missing, F.concat(F.lit(AT_FAULT), bad_columns(MARK_MEASURES)))
     )
 
 
-def requested_rows(
-    requests: DataFrame, option_marks: DataFrame, underlying_marks: DataFrame
-) -> DataFrame:
-    """One tick row per request and mark on its grid, with a ``drop_reason`` if it is unfit.
+def marks_on_grid(ticks: DataFrame, option_marks: DataFrame) -> DataFrame:
+    """One row per request and mark on its grid, with a ``drop_reason`` if it cannot be stored.
 
-    Only the ticks of the grid are spelled out. Expiries and strikes are tested on each mark, so
+    ``ticks`` are the stored ``requested_ticks``. Expiries and strikes are tested on each mark, so
     the work follows the marks and not the far larger grid of options.
     """
-    ticks = grid.distinct_instants(grid.with_ticks(grid.with_expiries(grid.sessions(requests))))
-    wall = wall_clock("time", F.col("tz")).alias("wall")
-    ticks = ticks.select("request_id", "trade_date", *TICK_KEY, wall, "expiries", "num_strikes")
-    marked = join_summary(ticks, option_marks.select(*TICK_KEY).distinct(), TICK_KEY, "left_semi")
-    priced = marked.join(_revised_prices(underlying_marks), list(TICK_KEY), "left")
-    # The planner cannot see how far requests grow, so these ticks are measured before the join.
-    priced = broadcast_if_small(materialize(priced, "requested-ticks"))
     marks = option_marks.where(F.col("option_kind").isin(*conventions.OPTION_KINDS))
+    price_fault = F.when(positive_or_null("base_price").isNull(), "no usable base_price")
+    return (
+        marks.withColumn("mark_fault", _mark_fault())
+        .join(broadcast_if_small(ticks), list(TICK_KEY))
+        .withColumn("expiry_index", _expiry_index())
+        .where((F.col("expiry_index") >= 0) & grid.is_listed_strike())
+        .withColumn("drop_reason", F.coalesce(price_fault, "mark_fault"))
+    )
+
+
+def tick_rows(on_grid: DataFrame) -> DataFrame:
+    """The fit ones of ``marks_on_grid`` as tick rows, with their request, mark and trading day."""
     constants = {
         "expiry_time": F.lit(conventions.EXPIRY_TIME),
         "expiry_cycle": F.lit(conventions.EXPIRY_CYCLE),
         "contract_type": F.lit(conventions.CONTRACT_TYPE),
     }
-    on_grid = (
-        marks.join(priced, list(TICK_KEY))
-        .withColumns({"expiry_index": _expiry_index(), **constants})
-        .where((F.col("expiry_index") >= 0) & grid.is_listed_strike())
-    )
-    stored = (F.col(field.name).cast(field.dataType) for field in TICK_SCHEMA)
-    return with_features(on_grid, F.col("wall")).select(
-        "request_id", "mark_id", "trade_date", *stored, _drop_reason().alias("drop_reason")
-    )
+    fit = on_grid.where(F.col("drop_reason").isNull()).withColumns(constants)
+    rows = with_features(fit, F.col("wall"))
+    return rows.to(StructType([*(rows.schema[name] for name in ORIGIN), *TICK_SCHEMA]))
 
 
 def with_last_base_price(option_marks: DataFrame, underlying_marks: DataFrame) -> DataFrame:

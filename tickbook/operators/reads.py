@@ -19,10 +19,10 @@ from tickbook.functions.clock import (
 )
 from tickbook.functions.numeric import double
 from tickbook.operators.joins import broadcast_if_small
-from tickbook.operators.picks import last_rows
+from tickbook.operators.picks import edge_ticks_only, last_rows
 from tickbook.operators.rollups import newest_ticks, opening_rows
 from tickbook.schema import MEASURES, OPTION_KEY, TICK_COLUMNS, TICK_KEY
-from tickbook.sources.scans import TickSource, scan, scan_ticks
+from tickbook.sources.scans import TickSource, scan, scan_from_edge, scan_ticks
 from tickbook.sources.scratch import materialize
 
 DIRECTIONS = {"desc": F.max, "asc": F.min}
@@ -41,7 +41,9 @@ def _newest_first(
 ) -> DataFrame:
     """The keys after ``time`` let Spark split a huge tick, even of equal rows, between tasks."""
     rows = scan(source, fund, start, end, positions=True)
-    rows = rows if where is None else rows.where(where)
+    if where is not None:
+        # A sort reads its input twice. After a shuffle, that is the few matches and not the table.
+        rows = rows.where(where).hint("rebalance")
     return rows.orderBy(F.desc("time"), *OPTION_KEY, "position").drop("position")
 
 
@@ -83,11 +85,13 @@ def snapshot(
 ) -> DataFrame:
     """A fund's chain at its latest (``desc``) or earliest (``asc``) tick in ``[start, end)``.
 
-    The tick is found from two columns and then pushed into the scan of the whole rows.
+    The tick is found from two columns and then pushed into the scan of the whole rows. A stored
+    table is searched from that end of the range, so a long range costs no more than a short one.
     """
     if direction not in DIRECTIONS:
         raise ValueError(f"direction must be 'asc' or 'desc', not {direction!r}")
-    rows = scan(source, fund, as_utc(start, zone), as_utc(end, zone))
+    start, end = as_utc(start, zone), as_utc(end, zone)
+    rows = scan_from_edge(source, fund, start, end, newest=direction == "desc")
     return rows.where(F.col("time") == rows.select(DIRECTIONS[direction]("time")).scalar())
 
 
@@ -165,4 +169,5 @@ def chain_as_of(source: TickSource, time: datetime, zone: str = EXCHANGE_ZONE) -
     moment = as_utc(time, zone)
     known = scan(source, end=moment + ONE_MICROSECOND).where(F.col("expiry_date") >= moment.date())
     age = whole_seconds_between("time", instant(moment)).alias("age_seconds")
-    return last_rows(known, OPTION_KEY, ("time", *MEASURES)).select(*TICK_COLUMNS, age)
+    latest = last_rows(edge_ticks_only(known, OPTION_KEY, F.max), OPTION_KEY, ("time", *MEASURES))
+    return latest.select(*TICK_COLUMNS, age)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tickbook.functions.clock import day_bucket
 from tickbook.operators.joins import join_summary
-from tickbook.operators.picks import first_rows
+from tickbook.operators.picks import edge_ticks_only, first_rows
 from tickbook.schema import (
     EXPIRY_MEASURES,
     MEASURES,
@@ -26,6 +26,11 @@ def opening_rows(ticks: DataFrame) -> DataFrame:
     return opening.select(*OPENING_SCHEMA.names)
 
 
+def opening_candidates(ticks: DataFrame) -> DataFrame:
+    """The few ticks that ``opening_rows`` takes any row from."""
+    return edge_ticks_only(ticks, (day_bucket(), *OPTION_KEY), F.min)
+
+
 def expiry_values(ticks: DataFrame) -> DataFrame:
     """One row per tick and expiry. Where its options disagree, each value is their greatest."""
     greatest = (F.max(name).alias(name) for name in EXPIRY_MEASURES)

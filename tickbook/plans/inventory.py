@@ -3,6 +3,7 @@
 from collections.abc import Iterable
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +13,10 @@ from tickbook.sources.table import ChunkTable
 from tickbook.store import TickStore
 from tickbook.tables import MAINTAINED_ROLLUPS
 
+PART_SIZES = pa.schema(
+    {"write_id": "string", "chunk_day": "date32", "slot": "int32", "part_bytes_before": "int64"}
+)
+
 
 def _tables(store: TickStore) -> list[ChunkTable]:
     return [store.ticks, *(store.table(rollup.layout) for rollup in MAINTAINED_ROLLUPS)]
@@ -28,10 +33,9 @@ def _union(frames: Iterable[DataFrame]) -> DataFrame:
 def _table_listing(table: ChunkTable) -> DataFrame:
     parts = _own_parts(table)
     part_key = ["write_id", "chunk_day", "slot"]
-    compacted = table.spark.createDataFrame(
-        [(p.source, p.day, p.slot or 0, p.bytes_before) for p in parts if p.compacted],
-        "write_id string, chunk_day date, slot int, part_bytes_before bigint",
-    )
+    sizes = [(p.source, p.day, p.slot or 0, p.bytes_before) for p in parts if p.compacted]
+    records = [dict(zip(PART_SIZES.names, size, strict=True)) for size in sizes]
+    compacted = table.spark.createDataFrame(pa.Table.from_pylist(records, PART_SIZES))
     share = F.col("file_bytes") / F.sum("file_bytes").over(Window.partitionBy(*part_key))
     return (
         table.list_files(parts)
@@ -59,8 +63,8 @@ def file_listing(store: TickStore) -> DataFrame:
 
 def rollup_views(store: TickStore) -> DataFrame:
     """The store's rollups with the names of their tables in the listing."""
-    names = [(rollup.name, rollup.layout.name) for rollup in MAINTAINED_ROLLUPS]
-    return store.spark.createDataFrame(names, "view_name string, table_name string")
+    names = [rollup.name for rollup in MAINTAINED_ROLLUPS]
+    return store.spark.createDataFrame(pa.table({"view_name": names, "table_name": names}))
 
 
 def _table_inventory(table: ChunkTable) -> DataFrame:

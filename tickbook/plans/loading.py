@@ -5,18 +5,19 @@ which days each load has finished, so running a load again only does what is sti
 """
 
 import logging
+from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 from itertools import batched
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickbook.functions.clock import ONE_DAY, in_range, utc_day
 from tickbook.operators.feed import batch_verdicts, each_once, refused_rows, valid_rows
 from tickbook.operators.joins import broadcast_if_small
-from tickbook.operators.marks import requested_rows
+from tickbook.operators.marks import marks_on_grid, requested_ticks, tick_rows
 from tickbook.plans.parallel import side_by_side
-from tickbook.schema import TICK_COLUMNS
 from tickbook.sources.scratch import materialize
 from tickbook.sources.table import ChunkTable
 from tickbook.sources.writing import distinct_days, require_columns
@@ -38,35 +39,41 @@ def committed_days(table: ChunkTable, load_id: str) -> list[date]:
     return sorted(map(date.fromisoformat, days))
 
 
-def append_once(
+def _append_days(
     table: ChunkTable,
-    rows: DataFrame,
+    days: Sequence[date],
+    rows_of: Callable[[Sequence[date]], DataFrame],
     load_id: str,
-    days_per_commit: int = DAYS_PER_COMMIT,
-    day: Column | None = None,
+    days_per_commit: int,
+) -> list[date]:
+    base, key = table.manifest(), _progress_key(load_id)
+    done = set(base.progress.get(key, []))
+    pending = [day for day in days if day.isoformat() not in done]
+    for group in batched(pending, days_per_commit):
+        done.update(day.isoformat() for day in group)
+        base = table.commit(base, table.stage(rows_of(group)), progress={key: sorted(done)})
+        log.info("%s: committed %s to %s in %s", load_id, group[0], group[-1], table.layout.name)
+    return pending
+
+
+def append_once(
+    table: ChunkTable, rows: DataFrame, load_id: str, days_per_commit: int = DAYS_PER_COMMIT
 ) -> list[date]:
-    """Append the days of ``rows`` that this load has not committed yet, and return them.
+    """Append the UTC days of ``rows`` that this load has not committed yet, and return them.
 
     Days are committed whole and in order, several at a time so that the cluster has enough to do;
-    a stop costs at most one such group. They are UTC days unless ``day`` says otherwise.
+    a stop costs at most one such group.
     """
     require_columns(rows.columns, table.layout.schema.names)
-    moment, key = table.layout.time_column, _progress_key(load_id)
-    base = table.manifest()
-    done = set(base.progress.get(key, []))
-    days = distinct_days(rows, utc_day(moment) if day is None else day)
-    pending = [each for each in days if each.isoformat() not in done]
+    moment = table.layout.time_column
 
-    for group in batched(pending, days_per_commit):
-        if day is None:
-            # The range repeats the list of days in a form that reaches the scan.
-            due = in_range(moment, group[0], group[-1] + ONE_DAY) & utc_day(moment).isin(*group)
-        else:
-            due = day.isin(*group)
-        done.update(each.isoformat() for each in group)
-        base = table.commit(base, table.stage(rows.where(due)), progress={key: sorted(done)})
-        log.info("%s: committed %s to %s in %s", load_id, group[0], group[-1], table.layout.name)
-    return pending
+    def rows_of(days: Sequence[date]) -> DataFrame:
+        # The range repeats the list of days in a form that reaches the scan.
+        near = rows.where(in_range(moment, days[0], days[-1] + ONE_DAY))
+        return near.where(utc_day(moment).isin(*days))
+
+    days = distinct_days(rows, utc_day(moment))
+    return _append_days(table, days, rows_of, load_id, days_per_commit)
 
 
 def load_batches(store: TickStore, feed: DataFrame, load_id: str) -> DataFrame:
@@ -104,17 +111,30 @@ def ingest_marks(
     option_marks: DataFrame,
     underlying_marks: DataFrame,
     load_id: str,
+    days_per_commit: int = DAYS_PER_COMMIT,
 ) -> DataFrame:
     """Fill the requested grids from marks, derive the remaining columns and store the rows.
 
     Commits hold whole trading days, also where a session spans two UTC days. Marks that are on
     a grid but unfit go to ``dropped_marks``. Returns the stored rows with request and mark id.
     """
-    rows = materialize(requested_rows(requests, option_marks, underlying_marks), "requested-rows")
-    is_fit = F.col("drop_reason").isNull()
+    ticks = materialize(requested_ticks(requests, option_marks, underlying_marks), "ticks")
+    on_grid = marks_on_grid(ticks, option_marks)
+    rows, dropped = tick_rows(on_grid), on_grid.where(F.col("drop_reason").isNotNull())
+    days = distinct_days(ticks, F.col("trade_date"))
+
+    def append(table: ChunkTable, marks: DataFrame) -> None:
+        _append_days(table, days, partial(_on_trading_days, marks), load_id, days_per_commit)
+
     side_by_side(
         store.spark,
-        lambda: append_once(store.ticks, rows.where(is_fit), load_id, day=F.col("trade_date")),
-        lambda: append_once(store.table(DROPPED_MARKS), rows.where(~is_fit), load_id),
+        partial(append, store.ticks, rows),
+        partial(append, store.table(DROPPED_MARKS), dropped),
     )
-    return rows.where(is_fit).select("request_id", "mark_id", *TICK_COLUMNS)
+    return rows.drop("trade_date")
+
+
+def _on_trading_days(rows: DataFrame, days: Sequence[date]) -> DataFrame:
+    """The range reaches the scan of the marks; no zone is a whole day away from UTC."""
+    near = rows.where(in_range("time", days[0] - ONE_DAY, days[-1] + 2 * ONE_DAY))
+    return near.where(F.col("trade_date").isin(*days))

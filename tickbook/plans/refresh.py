@@ -73,7 +73,7 @@ def refresh(
     appended = [part for part in unseen if part.day not in rebuilt]
     staged = []
     if stale:
-        rows = rollup.build(store.ticks.read(appended + ticks.on_days(rebuilt)))
+        rows = rollup.build_in_bulk(store.ticks.read(appended + ticks.on_days(rebuilt)))
         if appended:
             rows = rollup.merge(rows.unionByName(table.read(base.on_days(days_of(appended)))))
         staged = table.stage(rows)

@@ -31,9 +31,9 @@ def store_over_history(spark: SparkSession, data_dir: str) -> TickStore:
 
 
 def store_with_rollup(spark: SparkSession, data_dir: str, rollup: Rollup) -> TickStore:
-    """A new store with just one rollup, built in a single pass over the folder's ticks."""
+    """A new store with just one rollup, built straight from the folder's ticks."""
     store = TickStore(spark, scratch_folder(spark, "store"))
-    store.table(rollup.layout).append(rollup.build(read_ticks(spark, data_dir)))
+    store.table(rollup.layout).append(rollup.build_in_bulk(read_ticks(spark, data_dir)))
     return store
 
 

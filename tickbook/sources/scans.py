@@ -6,11 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickbook.functions.clock import ONE_DAY, ONE_MICROSECOND, as_utc, in_range
+from tickbook.sources.manifest import Part, days_of
 from tickbook.sources.table import ChunkTable, slot_of, with_position
 
 TickSource = ChunkTable | DataFrame
 
 
+def _parts(
+    table: ChunkTable, fund: str | None, start: datetime | None, end: datetime | None
+) -> list[Part]:
+    first_day = start and as_utc(start).date()
+    end_day = end and (as_utc(end) - ONE_MICROSECOND).date() + ONE_DAY
+    parts = table.manifest().between(first_day, end_day)
+    return parts if fund is None else [p for p in parts if p.slot in (None, slot_of(fund))]
+
+
 def scan(
     source: TickSource,
     fund: str | None = None,
@@ -24,12 +34,7 @@ def scan(
     adds the column of ``with_position``.
     """
     if isinstance(source, ChunkTable):
-        first_day = start and as_utc(start).date()
-        end_day = end and (as_utc(end) - ONE_MICROSECOND).date() + ONE_DAY
-        parts = source.manifest().between(first_day, end_day)
-        if fund is not None:
-            parts = [part for part in parts if part.slot in (None, slot_of(fund))]
-        rows = source.read(parts, positions)
+        rows = source.read(_parts(source, fund, start, end), positions)
     else:
         rows = with_position(source) if positions else source
     if fund is not None:
@@ -37,6 +42,24 @@ def scan(
     return rows.where(in_range("time", start, end))
 
 
+def scan_from_edge(
+    source: TickSource, fund: str, start: datetime, end: datetime, newest: bool
+) -> DataFrame:
+    """Enough of ``scan`` to hold the fund's latest, or else earliest, tick in the range.
+
+    A stored table is tried one day deep, then two, four and so on, until there is a row.
+    """
+    if isinstance(source, ChunkTable):
+        days, depth = days_of(_parts(source, fund, start, end)), 1
+        while depth < len(days):
+            near = (as_utc(days[-depth]), end) if newest else (start, as_utc(days[depth]))
+            rows = scan(source, fund, *near)
+            if rows.count():
+                return rows
+            depth *= 2
+    return scan(source, fund, start, end)
+
+
 def scan_days(source: TickSource, ticks: DataFrame, positions: bool = False) -> DataFrame:
     """At least the rows on the fund days of ``ticks``; a stored table skips its other chunks."""
     if isinstance(source, ChunkTable):

@@ -72,6 +72,8 @@ class Layout:
     """The instant whose UTC day decides a row's chunk."""
     sort_by: tuple[str, ...]
     """Row order inside files; filters on its first columns skip row groups and pages."""
+    compact_by: tuple[str, ...] | None = None
+    """Row order after compaction, if that differs."""
     by_fund: bool = False
     """Whether days are split further into fund slots."""
     checked: bool = False
@@ -172,16 +174,15 @@ class ChunkTable:
 
     def stage(self, rows: DataFrame) -> list[Part]:
         """Write rows where no reader looks yet. A large chunk is spread over many tasks."""
-        placed = self._with_chunks(rows)
-        return self._write(placed.hint("rebalance", *self.layout.partition_columns), "snappy")
+        spread = self._with_chunks(rows).hint("rebalance", *self.layout.partition_columns)
+        return self._write(spread, self.layout.sort_by, "snappy")
 
     def stage_clustered(self, parts: Collection[Part], tasks: int) -> list[Part]:
         """Stage the rows of parts anew, compressed harder and in one order across their files."""
         placed = self.read(parts, positions=True).select("*", *self._chunk())
-        keys = (*self.layout.partition_columns, *self.layout.sort_by, "position")
-        spread = placed.repartitionByRange(tasks, *keys)
-        stored = spread.select(*self.layout.schema.names, *self.layout.partition_columns)
-        return self._write(stored, "zstd")
+        chunk, order = self.layout.partition_columns, self.layout.compact_by or self.layout.sort_by
+        spread = placed.repartitionByRange(tasks, *chunk, *order, "position")
+        return self._write(spread.select(*self.layout.schema.names, *chunk), order, "zstd")
 
     def commit(
         self,
@@ -271,9 +272,9 @@ class ChunkTable:
         placed = conform(rows, self.layout.schema).withColumn("chunk_day", day)
         return placed.withColumn("fund_slot", fund_slot()) if self.layout.by_fund else placed
 
-    def _write(self, placed: DataFrame, codec: str) -> list[Part]:
+    def _write(self, placed: DataFrame, order: tuple[str, ...], codec: str) -> list[Part]:
         partition_columns = self.layout.partition_columns
-        ordered = placed.sortWithinPartitions(*partition_columns, *self.layout.sort_by)
+        ordered = placed.sortWithinPartitions(*partition_columns, *order)
 
         def attempt() -> list[Part]:
             write_id = uuid4().hex

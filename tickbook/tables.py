@@ -9,7 +9,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from tickbook.functions.clock import ONE_DAY, ONE_MICROSECOND, as_utc
 from tickbook.operators.bars import daily_bars, merge_bars
-from tickbook.operators.rollups import opening_rows
+from tickbook.operators.rollups import opening_candidates, opening_rows
 from tickbook.operators.sessions import SESSION_SCHEMA
 from tickbook.operators.sketches import SKETCH_SCHEMA, daily_option_sketches, merge_sketches
 from tickbook.schema import (
@@ -58,17 +58,25 @@ class Rollup:
     """Turns rollup rows built from different ticks into those of all these ticks."""
     policy: RefreshPolicy
     compact_after: timedelta | None = None
+    candidates: Callable[[DataFrame], DataFrame] | None = None
+    """Runs a cheap job that leaves out ticks which cannot matter."""
+
+    def build_in_bulk(self, ticks: DataFrame) -> DataFrame:
+        """The same as ``build``, and faster for whole days of ticks, but not lazy."""
+        return self.build(self.candidates(ticks) if self.candidates else ticks)
 
     @property
     def name(self) -> str:
         return self.layout.name
 
 
+# Young days are mostly read tick by tick, old ones expiry by expiry.
 TICKS = Layout(
     "raw_pricing",
     TICK_SCHEMA,
     time_column="time",
-    sort_by=("fund", "expiry_date", "time", "strike"),
+    sort_by=("fund", "time", "expiry_date", "strike"),
+    compact_by=("fund", "expiry_date", "time", "strike"),
     by_fund=True,
     checked=True,
 )
@@ -86,6 +94,7 @@ DAILY_OPEN_DATA = Rollup(
     build=opening_rows,
     merge=opening_rows,
     policy=RefreshPolicy(start_offset=None, end_offset=timedelta(days=1)),
+    candidates=opening_candidates,
 )
 
 DAILY_OPTION_SKETCHES = Rollup(
