@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from tickbook.schema import MEASURES
 from tickbook.sources.inputs import INPUT_SCHEMAS
-from tickbook.sources.table import slot_of
+from tickbook.sources.layout import slot_of
 
 NAN = float("nan")
 INF = float("inf")

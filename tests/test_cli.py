@@ -41,6 +41,7 @@ def test_ingest_uses_the_default_session_and_reads_use_the_exchange_zone(run, tm
         "one-strike-series --fund AAA --expiry 2023-11-17 --strike 100": 2,
         "expiry-history --fund AAA --expiry 2023-11-17": 2,
         "time-range --start 2023-11-06T12:00": 1,
+        "analyse --job intraday_bars --fund AAA --end 2023-11-06T15:00": 3,
         "chain-as-of --ts 2023-11-08": 1,
         "sql --query 'SELECT * FROM expiry_pricing WHERE fund = :f' --text f=AAA": 2,
     }

@@ -15,13 +15,14 @@ from tests.builders import NAN, at, frame, on, tick
 from tests.compare import records
 from tickbook.models.calibration import calibrate_surfaces, surface_volatility
 from tickbook.models.factors import term_structure_factors
-from tickbook.models.quotes import QuoteModel
+from tickbook.models.quotes import MUST_BE_POSITIVE, QuoteModel
 from tickbook.models.regimes import FEATURES, RegimeModel
 from tickbook.models.smile import fit_smiles
 from tickbook.models.width import PREDICTORS, WidthModel
 from tickbook.queries import models
-from tickbook.schema import QUOTE_KEY, TICK_EXPIRY_KEY
+from tickbook.schema import MEASURES, QUOTE_KEY, TICK_EXPIRY_KEY
 from tickbook.sources.inputs import read_ticks
+from tickbook.sources.scans import scan
 
 
 def test_smiles_agree_with_a_direct_fit(spark, data_dir):
@@ -260,3 +261,28 @@ def test_planted_faults_are_flagged_and_sound_quotes_are_not(spark, tmp_path):
     found = [((row["time"] - at("11-06 14:30")).seconds // 60, row["finding"]) for row in flagged]
     planted = [(minute, finding) for minute, _, _, finding in faults]
     assert sorted(found) == [*planted, (40, "price"), (40, "stale")]
+
+
+def test_faults_on_later_days_are_found_with_few_false_alarms(spark, sample_dir):
+    ticks = read_ticks(spark, sample_dir)
+    model = QuoteModel.fit(scan(ticks, end=models.TRAINING_END))
+    later = scan(ticks, start=models.TRAINING_END).where("abs(delta) BETWEEN 0.1 AND 1")
+    # One quote in ten gets its delta halved on purpose.
+    is_spoiled = F.pmod(F.hash(*QUOTE_KEY), F.lit(10)) == 0
+    spoiled = later.withColumn("delta", F.col("delta") * F.when(is_spoiled, 0.5).otherwise(1))
+
+    def quote_counts(rows):
+        return dict(rows.select(*QUOTE_KEY).distinct().groupBy(is_spoiled).count().collect())
+
+    flagged, quotes = quote_counts(model.flag(spoiled)), quote_counts(spoiled)
+    assert flagged[True] == quotes[True] > 100
+    assert flagged.get(False, 0) < 0.02 * quotes[False]
+
+
+def test_exactly_the_quotes_with_impossible_values_are_called_so(spark, data_dir):
+    ticks = local_ticks(data_dir)
+    sound = positive(finite(ticks[ticks["price"] >= 0], *MEASURES), *MUST_BE_POSITIVE)
+    expected = ticks.drop(sound.index).drop_duplicates(list(QUOTE_KEY))
+    found = local(models.bad_quote_detection(spark, data_dir).where("score IS NULL"))
+    assert set(found["finding"]) == {"impossible_value"}
+    assert len(found) == len(expected) == len(found.merge(expected, on=list(QUOTE_KEY)))

@@ -1,7 +1,9 @@
 """Streams end in the same tables however their input is cut, ordered or interrupted."""
 
 import random
+from functools import partial
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
@@ -9,10 +11,11 @@ from tests.awkward import awkward_tables
 from tests.builders import at, sent, tick, write_file
 from tests.compare import assert_same_rows, records, run_duckdb
 from tests.faults import stopping_at
+from tickbook.plans.compaction import compact_crowded
 from tickbook.plans.refresh import refresh
 from tickbook.queries import loading_sql, streams_sql
 from tickbook.sources.inputs import input_path, stream_files
-from tickbook.streaming import ingest, live, marks, rollups
+from tickbook.streaming import batches, ingest, live, marks, rollups
 from tickbook.tables import (
     DAILY_OHLC,
     DAILY_OPEN_DATA,
@@ -77,6 +80,16 @@ def test_ingest_quarantines_each_bad_row_once(store, inbox, stop):
     assert [row.bad_columns for row in store.table(QUARANTINE).read().collect()] == ["time"]
 
 
+def test_a_stream_packs_its_small_files_and_still_knows_its_rows(store, inbox):
+    rows = [sent(row_id, tick()) for row_id in range(3)]
+    with patch.object(batches, "compact_crowded", partial(compact_crowded, limit=2)):
+        ingest.ingest(store, inbox.deliver(rows[:1], rows[1:2])).awaitTermination()
+    assert [part.compacted for part in store.ticks.manifest().parts] == [True]
+    ingest.ingest(store, inbox.deliver(rows), rollups=[DAILY_OHLC]).awaitTermination()
+    assert store.ticks.read().count() == 3
+    assert store.table(DAILY_OHLC.layout).read().first().observations == 3
+
+
 def test_a_running_stream_picks_up_new_files(store, inbox):
     query = ingest.ingest(store, inbox.deliver(), every="100 milliseconds")
     try:

@@ -18,8 +18,9 @@ from tickbook.errors import ConcurrentWriteError, ConstraintError, WriteFailedEr
 from tickbook.plans.inventory import unused_folders
 from tickbook.schema import BAR_SCHEMA, TICK_COLUMNS, TICK_SCHEMA
 from tickbook.sources import scratch
+from tickbook.sources.layout import fund_slot, slot_of
 from tickbook.sources.scans import scan
-from tickbook.sources.table import ChunkTable, fund_slot, slot_of
+from tickbook.sources.table import ChunkTable
 from tickbook.sources.writing import WRITE_SETTINGS
 from tickbook.tables import DAILY_OHLC, TICKS
 
@@ -34,6 +35,8 @@ def test_a_new_store_is_empty_and_has_its_schemas(spark, store):
 def test_a_wrong_path_or_layout_is_an_error(spark, store):
     with pytest.raises(FileNotFoundError):
         TickStore.open(spark, f"{store.path}-mistyped")
+    with pytest.raises(ValueError, match="as a pattern"):
+        TickStore.create(spark, f"{store.path}[1]")
     with pytest.raises(ConstraintError, match="other columns"):
         ChunkTable(spark, store.ticks.path, replace(TICKS, schema=BAR_SCHEMA))
 

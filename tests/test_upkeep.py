@@ -18,7 +18,7 @@ from tickbook.plans import inventory
 from tickbook.plans.compaction import compact, compact_crowded
 from tickbook.plans.maintenance import run_maintenance
 from tickbook.plans.refresh import refresh
-from tickbook.sources.table import slot_of
+from tickbook.sources.layout import slot_of
 from tickbook.tables import DAILY_OHLC, DAILY_OPEN_DATA, MAINTAINED_ROLLUPS, QUARANTINE
 
 OLD_CHUNK = (on("11-06"), slot_of("AAA"))

@@ -1,325 +1,18 @@
-"""The command line: one subcommand for every job and read of a store.
-
-Options that are left out are not passed on, so the library's own defaults apply.
-"""
+"""The command line: one subcommand for every job and read of a store."""
 
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
-from dataclasses import replace
-from datetime import date, datetime, time, timedelta
-from functools import partial
-from typing import Any
-from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
+from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from tickbook.operators import reads, storage
-from tickbook.operators.feed import valid_rows
-from tickbook.operators.grid import LoadRequest
-from tickbook.plans import compaction, corrections, inventory, loading, maintenance, refresh, sql
-from tickbook.queries.catalog import QUERIES
+from tickbook.commands import database, jobs, reads
 from tickbook.session import start_session
-from tickbook.sources.inputs import read_feed, read_files, stream_files
 from tickbook.sources.writing import write_rows
 from tickbook.store import TickStore
-from tickbook.streaming import ingest, live, rollups
-from tickbook.tables import MAINTAINED_ROLLUPS, ROLLUPS, TICKS
-
-Option = tuple[str, dict[str, Any]]
-Handler = Callable[..., object]
-
-COMMANDS: dict[str, tuple[Handler, tuple[Option, ...]]] = {}
-LAYOUTS = {TICKS.name: TICKS} | {name: rollup.layout for name, rollup in ROLLUPS.items()}
-FEED_STREAMS = {
-    "ingest": ingest.ingest,
-    "ingest-and-refresh": partial(ingest.ingest, rollups=MAINTAINED_ROLLUPS),
-    "daily_ohlc": rollups.follow_daily_bars,
-    "daily_open_data": rollups.follow_opening_rows,
-    "live_expiries": rollups.follow_expiries,
-    "live_chains": live.follow_chains,
-    "tick_sessions": live.follow_sessions,
-}
-
-
-def day(text: str) -> date:
-    return date.fromisoformat(text)
-
-
-def moment(text: str) -> datetime:
-    return datetime.fromisoformat(text)
-
-
-def clock(text: str) -> str:
-    return time.fromisoformat(text).isoformat("seconds")
-
-
-def duration(text: str) -> timedelta:
-    return pd.Timedelta(text).to_pytimedelta()
-
-
-def seconds(text: str) -> int:
-    whole, rest = divmod(duration(text), timedelta(seconds=1))
-    if rest or whole < 1:
-        raise ValueError(text)
-    return whole
-
-
-def zone(text: str) -> str:
-    try:
-        return ZoneInfo(text).key
-    except ZoneInfoNotFoundError as unknown:
-        raise ValueError(text) from unknown
-
-
-def required(flag: str, parse: Callable[[str], Any] = str, **details: Any) -> Option:
-    return flag, {"type": parse, "required": True, **details}
-
-
-def optional(flag: str, parse: Callable[[str], Any] = str, **details: Any) -> Option:
-    return flag, {"type": parse, "default": argparse.SUPPRESS, **details}
-
-
-def switch(flag: str, meaning: str) -> Option:
-    return flag, {"action": "store_true", "help": meaning}
-
-
-def command(name: str, *options: Option) -> Callable[[Handler], Handler]:
-    """Register a handler. It gets an opened store if ``STORE`` is an option, else the session."""
-
-    def register(handler: Handler) -> Handler:
-        COMMANDS[name] = handler, options
-        return handler
-
-    return register
-
-
-STORE = required("--store", help="the folder of the store")
-FUND = required("--fund")
-FEED = required("--feed", help="Parquet files of feed rows")
-LOAD_ID = required("--load-id", help="names the load; running it again only finishes it")
-AS_OF = required("--as-of", moment, help="the time of the run; UTC unless it has an offset")
-ROLLUP = required("--rollup", choices=ROLLUPS)
-TABLE = optional("--table", choices=LAYOUTS, default=TICKS.name)
-ZONE = optional("--tz", zone, dest="zone", help="the zone of dates and of times without an offset")
-BOUNDS = (optional("--start", moment), optional("--end", moment))
-
-
-@command("create", required("--store", dest="path"), optional("--history"))
-def _create(spark: SparkSession, **options: str) -> None:
-    """Create an empty store, or one over existing Parquet history."""
-    TickStore.create(spark, **options)
-
-
-@command(
-    "ingest",
-    STORE,
-    required("--option-marks"),
-    required("--underlying-marks"),
-    FUND,
-    required("--start", day, dest="start_date"),
-    required("--end", day, dest="end_date"),
-    optional("--open", clock, dest="open_time"),
-    optional("--close", clock, dest="close_time"),
-    optional("--freq", seconds, dest="freq_seconds", help="the step between ticks, such as 5min"),
-    optional("--tz", zone),
-    optional("--num-expiries", int),
-    optional("--num-strikes", int),
-    optional("--load-id", default=None, help="by default the request itself names the load"),
-)
-def _ingest(
-    store: TickStore, option_marks: str, underlying_marks: str, load_id: str | None, **grid: Any
-) -> str:
-    """Load one fund's date range from option marks and fund prices."""
-    request = LoadRequest(**grid)
-    rows = loading.ingest_marks(
-        store,
-        request.to_frame(store.spark),
-        read_files(store.spark, option_marks, "option_marks"),
-        read_files(store.spark, underlying_marks, "underlying_marks"),
-        load_id or request.load_id,
-    )
-    return f"the load holds {rows.count()} rows"
-
-
-@command("load", STORE, FEED, LOAD_ID)
-def _load(store: TickStore, feed: str, load_id: str) -> DataFrame:
-    """Load a feed by batches, and show the batches that were rejected."""
-    verdicts = loading.load_batches(store, read_feed(store.spark, feed), load_id)
-    return verdicts.where("status = 'rejected'").orderBy("batch_id")
-
-
-@command("load-rows", STORE, FEED, LOAD_ID)
-def _load_rows(store: TickStore, feed: str, load_id: str) -> str:
-    """Load a feed's valid rows and quarantine the others."""
-    return f"loaded {len(loading.load_rows(store, read_feed(store.spark, feed), load_id))} days"
-
-
-@command("reload", STORE, FEED)
-def _reload(store: TickStore, feed: str) -> DataFrame:
-    """Let each fund day of a feed replace the stored one."""
-    return corrections.reload_fund_days(store.ticks, valid_rows(read_feed(store.spark, feed)))
-
-
-@command("upsert", STORE, FEED)
-def _upsert(store: TickStore, feed: str) -> DataFrame:
-    """Let the newest delivery of each quote replace what is stored."""
-    outcomes = corrections.upsert_quotes(store.ticks, valid_rows(read_feed(store.spark, feed)))
-    return outcomes.groupBy("outcome").count()
-
-
-@command("remove-repeats", STORE, optional("--start", day), optional("--end", day))
-def _remove_repeats(store: TickStore, **days: date) -> DataFrame:
-    """Keep one row per option and tick."""
-    kept = corrections.remove_repeats(store.ticks, **days)
-    return kept.selectExpr("count(*) AS kept", "coalesce(sum(copies - 1), 0) AS removed")
-
-
-@command("refresh", STORE, ROLLUP, *BOUNDS)
-def _refresh(store: TickStore, rollup: str, **bounds: datetime) -> str:
-    """Refresh a rollup's whole days between two UTC times; by default all of them."""
-    return f"refreshed {len(refresh.refresh(store, ROLLUPS[rollup], **bounds))} days"
-
-
-@command(
-    "apply-policy",
-    STORE,
-    ROLLUP,
-    AS_OF,
-    optional("--start-offset", duration),
-    optional("--end-offset", duration),
-)
-def _apply_policy(store: TickStore, rollup: str, as_of: datetime, **offsets: timedelta) -> str:
-    """Refresh the days that a rollup's policy covers."""
-    policy = replace(ROLLUPS[rollup].policy, **offsets)
-    return f"refreshed {len(refresh.apply_policy(store, ROLLUPS[rollup], as_of, policy))} days"
-
-
-@command("repair", STORE, AS_OF, switch("--every-day", "also compare days without newer ticks"))
-def _repair(store: TickStore, **options: Any) -> DataFrame:
-    """Repair the price bars whose rows came too late for the refresh window."""
-    return refresh.repair_drift(store, **options)
-
-
-@command("compact", STORE, TABLE, AS_OF, optional("--older-than", duration))
-def _compact(store: TickStore, table: str, **options: Any) -> str:
-    """Compact the old chunks of a table."""
-    return f"compacted {len(compaction.compact(store.table(LAYOUTS[table]), **options))} chunks"
-
-
-@command("maintain", STORE, FEED, AS_OF)
-def _maintain(store: TickStore, feed: str, as_of: datetime) -> maintenance.MaintenanceReport:
-    """Do one upkeep run: load what has arrived, refresh both rollups and compact."""
-    return maintenance.run_maintenance(store, read_feed(store.spark, feed), as_of)
-
-
-@command("stream", STORE, FEED, required("--job", choices=FEED_STREAMS), optional("--every"))
-def _stream(store: TickStore, feed: str, job: str, **trigger: str) -> None:
-    """Follow a folder of feed files; without --every, stop once they are worked off."""
-    arriving = stream_files(store.spark, feed, "pricing_feed")
-    FEED_STREAMS[job](store, arriving, **trigger).awaitTermination()
-
-
-@command("size", STORE, TABLE)
-def _size(store: TickStore, table: str) -> DataFrame:
-    """Show the stored size of the tick table."""
-    return storage.table_size(inventory.file_listing(store), table)
-
-
-@command("compression-stats", STORE, TABLE)
-def _compression_stats(store: TickStore, table: str) -> DataFrame:
-    """Show for every chunk whether it is compressed and what that saved."""
-    stats = storage.compression_stats(inventory.file_listing(store), table)
-    return stats.orderBy("chunk_day", "fund_slot")
-
-
-@command("rollup-sizes", STORE)
-def _rollup_sizes(store: TickStore) -> DataFrame:
-    """Show the stored size of each rollup."""
-    sizes = storage.rollup_sizes(inventory.file_listing(store), inventory.rollup_views(store))
-    return sizes.orderBy("view_name")
-
-
-@command("unused-folders", STORE, TABLE)
-def _unused_folders(store: TickStore, table: str) -> str:
-    """List the folders that a table no longer uses."""
-    return "\n".join(inventory.unused_folders(store.table(LAYOUTS[table])))
-
-
-def _read_command(name: str, read: Callable[..., DataFrame], *options: Option) -> None:
-    def handler(store: TickStore, **arguments: Any) -> DataFrame:
-        return read(store.ticks, **arguments)
-
-    handler.__doc__ = read.__doc__
-    command(name, STORE, *options)(handler)
-
-
-_read_command("day-data", reads.day_data, FUND, required("--day", day), ZONE)
-_read_command(
-    "open-data-daily",
-    reads.open_data_daily,
-    FUND,
-    required("--start", day),
-    required("--end", day),
-    ZONE,
-)
-_read_command(
-    "snapshot",
-    reads.snapshot,
-    FUND,
-    required("--start", moment),
-    required("--end", moment),
-    optional("--dir", dest="direction", choices=reads.DIRECTIONS),
-    ZONE,
-)
-_read_command(
-    "exact-snapshot", reads.exact_snapshot, FUND, required("--ts", moment, dest="time"), ZONE
-)
-_read_command(
-    "one-strike-series",
-    reads.one_strike_series,
-    FUND,
-    required("--expiry", day),
-    required("--strike", float),
-    *BOUNDS,
-    ZONE,
-    switch("--nearest-float", "narrow the strike to 32 bits before comparing"),
-)
-_read_command("expiry-history", reads.expiry_history, FUND, required("--expiry", day))
-_read_command("time-range", reads.time_range, *BOUNDS, ZONE)
-_read_command("chain-as-of", reads.chain_as_of, required("--ts", moment, dest="time"), ZONE)
-
-
-def _parameter(flag: str, parse: Callable[[str], Any]) -> Option:
-    def named_value(text: str) -> tuple[str, Any]:
-        name, value = text.split("=", 1)
-        return name, parse(value)
-
-    return optional(flag, named_value, dest="values", action="append", metavar="NAME=VALUE")
-
-
-@command(
-    "sql",
-    STORE,
-    required("--query", help="SQL text with :name markers"),
-    _parameter("--text", str),
-    _parameter("--integer", int),
-    _parameter("--number", float),
-    _parameter("--date", day),
-    _parameter("--time", moment),
-    ZONE,
-)
-def _sql(store: TickStore, query: str, values: Sequence = (), **options: str) -> DataFrame:
-    """Run SQL over raw_pricing, daily_ohlc, daily_open_data and expiry_pricing."""
-    return sql.run_sql(store, query, dict(values), **options)
-
 
-@command("run", required("--query", choices=QUERIES, metavar="NAME"), required("--data"))
-def _run(spark: SparkSession, query: str, data: str) -> DataFrame:
-    """Run a ready-made query on a folder of input tables."""
-    return QUERIES[query](spark, data)
+COMMANDS = {**jobs.COMMANDS, **reads.COMMANDS, **database.COMMANDS}
 
 
 def build_parser() -> argparse.ArgumentParser:

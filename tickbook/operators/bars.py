@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from tickbook.functions.clock import MINUTE, day_bucket, time_bucket, week_bucket
 from tickbook.schema import OPTION_KEY, TICK_KEY
 
+WIDTHS_MINUTES = (15, 60, 240)
+
 
 def _tick_ranges(ticks: DataFrame) -> DataFrame:
     """One row per tick. With ties gone, bars need only hash aggregates and never sort."""
@@ -51,7 +53,7 @@ def daily_bars(ticks: DataFrame) -> DataFrame:
     return _bars_of_ticks(_tick_ranges(ticks).withColumn("bucket", day_bucket()), "fund", "bucket")
 
 
-def intraday_bars(ticks: DataFrame, widths_minutes: Sequence[int]) -> DataFrame:
+def intraday_bars(ticks: DataFrame, widths_minutes: Sequence[int] = WIDTHS_MINUTES) -> DataFrame:
     """Bars of the base price at several widths, from one pass over the ticks."""
     widths = F.explode(F.lit(list(widths_minutes)))
     bucket = time_bucket("time", F.col("width_minutes").cast("long") * MINUTE)

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickbook.functions.clock import as_utc
-from tickbook.sources.manifest import Chunk, Manifest, Part
+from tickbook.sources.layout import Chunk
+from tickbook.sources.manifest import Manifest, Part
 from tickbook.sources.table import ChunkTable
 from tickbook.tables import COMPACT_AFTER
 

@@ -29,7 +29,7 @@ def _replace_matching(table: ChunkTable, rows: DataFrame, keys: Sequence[str]) -
     keys = list(keys)
     delivered = materialize(conform(rows, TICK_SCHEMA), "delivered")
     base = table.manifest()
-    touched = base.in_chunks(table.chunks_of(delivered))
+    touched = base.in_chunks(table.layout.chunks_of(delivered))
     new = delivered.withColumn("chunk_day", utc_day())
     old = table.read(touched).withColumn("chunk_day", utc_day())
     new_keys = materialize(new.select(*keys).distinct(), "delivered-keys")
@@ -71,6 +71,6 @@ def remove_repeats(
     """
     base = table.manifest()
     kept = materialize(collapse_repeats(table.read(base.between(start, end))), "kept-rows")
-    if chunks := table.chunks_of(kept.where(F.col("copies") > 1)):
-        table.commit(base, table.stage(table.within(kept, chunks)), base.in_chunks(chunks))
+    if chunks := table.layout.chunks_of(kept.where(F.col("copies") > 1)):
+        table.commit(base, table.stage(table.layout.within(kept, chunks)), base.in_chunks(chunks))
     return kept

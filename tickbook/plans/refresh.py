@@ -170,7 +170,7 @@ def repair_drift(store: TickStore, as_of: datetime, every_day: bool = False) ->
     true_bars = DAILY_OHLC.build(store.ticks.read(ticks.on_days(days)))
     drift = materialize(_drift(true_bars, table.read(base.on_days(days))), "drift")
     if days:
-        wrong = base.in_chunks(table.chunks_of(drift))
+        wrong = base.in_chunks(table.layout.chunks_of(drift))
         right = table.read(wrong).join(drift, BUCKET_KEY, "left_anti")
         repaired = right.unionByName(drift.select(*BAR_SCHEMA.names))
         table.commit(base, table.stage(repaired), wrong, _reflecting(base, days, ticks.version))

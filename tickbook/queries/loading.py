@@ -14,6 +14,7 @@ from tickbook.queries.workspace import empty_store, feed_of, store_over_history,
 from tickbook.schema import QUOTE_KEY
 from tickbook.session import runs_in_one_process
 from tickbook.sources.database import TickDatabase
+from tickbook.sources.files import java_class
 from tickbook.sources.inputs import read_input, read_ticks
 from tickbook.sources.scratch import materialize, scratch_folder
 from tickbook.sources.writing import distinct_days
@@ -117,7 +118,9 @@ def _database_url(spark: SparkSession) -> str:
         return url
     if not runs_in_one_process(spark):
         raise RuntimeError(f"set {DATABASE_SETTING} to a JDBC URL that all executors can reach")
-    return f"jdbc:derby:{urlparse(scratch_folder(spark, 'database')).path};create=true"
+    folder = urlparse(scratch_folder(spark, "database")).path
+    java_class(spark, "java.lang.System").setProperty("derby.stream.error.file", f"{folder}.log")
+    return f"jdbc:derby:{folder};create=true"
 
 
 def database_transfer(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from tickbook.sources.inputs import read_ticks
 
 
 def intraday_bars(
-    spark: SparkSession, data_dir: str, widths_minutes: Sequence[int] = (15, 60, 240)
+    spark: SparkSession, data_dir: str, widths_minutes: Sequence[int] = bars.WIDTHS_MINUTES
 ) -> DataFrame:
     """Open, high, low and close of each fund's base price at widths finer than a day."""
     return bars.intraday_bars(read_ticks(spark, data_dir), widths_minutes)

@@ -12,7 +12,7 @@ from tickbook.plans.parallel import side_by_side
 from tickbook.plans.refresh import refresh
 from tickbook.queries.workspace import store_with_copy, store_with_rollup
 from tickbook.sources.inputs import read_input
-from tickbook.sources.table import fund_slot
+from tickbook.sources.layout import fund_slot
 from tickbook.tables import DAILY_OHLC, DAILY_OPEN_DATA, TICKS
 
 COMPACTION_TIME = datetime(2023, 11, 25, 6, tzinfo=UTC)

@@ -12,8 +12,7 @@ from datetime import date
 from typing import Any
 
 from tickbook.errors import ConcurrentWriteError
-
-Chunk = tuple[date, int | None]
+from tickbook.sources.layout import Chunk
 
 
 @dataclass(frozen=True)

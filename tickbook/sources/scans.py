@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickbook.functions.clock import ONE_DAY, ONE_MICROSECOND, as_utc, in_range
+from tickbook.sources.layout import slot_of
 from tickbook.sources.manifest import Part, days_of
-from tickbook.sources.table import ChunkTable, slot_of, with_position
+from tickbook.sources.table import ChunkTable, with_position
 
 TickSource = ChunkTable | DataFrame
 
@@ -63,7 +64,7 @@ def scan_from_edge(
 def scan_days(source: TickSource, ticks: DataFrame, positions: bool = False) -> DataFrame:
     """At least the rows on the fund days of ``ticks``; a stored table skips its other chunks."""
     if isinstance(source, ChunkTable):
-        return source.read(source.manifest().in_chunks(source.chunks_of(ticks)), positions)
+        return source.read(source.manifest().in_chunks(source.layout.chunks_of(ticks)), positions)
     return scan(source, positions=positions)
 
 

@@ -10,9 +10,7 @@ any moment, and a running read keeps the version it started with.
 """
 
 import re
-import zlib
 from collections.abc import Callable, Collection, Mapping
-from dataclasses import dataclass
 from datetime import date
 from functools import reduce
 from operator import or_
@@ -20,35 +18,26 @@ from typing import Any
 from uuid import uuid4
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickbook.errors import ConstraintError
-from tickbook.functions.clock import EPOCH, ONE_DAY, in_range, utc_day
-from tickbook.functions.constraints import first_violation, is_valid, violation
+from tickbook.functions.clock import ONE_DAY, in_range, utc_day
+from tickbook.functions.constraints import AT_FAULT, first_violation, is_valid, violation
 from tickbook.session import session_settings
 from tickbook.sources import files
-from tickbook.sources.manifest import Chunk, Manifest, Part, days_of
+from tickbook.sources.layout import Layout, fund_slot
+from tickbook.sources.manifest import Manifest, Part, days_of
 from tickbook.sources.writing import SPARK_FAILURES, conform, with_retries, write_settings
 
-FUND_SLOTS = 16
 CHUNK_FOLDER = re.compile(r"chunk_day=(?P<day>[\d-]+)(/fund_slot=(?P<slot>\d+))?$")
 FILE_SCHEMA = "path string, modificationTime timestamp_ltz, length bigint, content binary"
 MAX_TIME_SPANS = 32
+PATTERN_CHARACTERS = frozenset("*?[]{}\\")
 REFUSAL = "refused a row: "
 
 
-def fund_slot() -> Column:
-    """The slot of a row's fund. It depends on the name alone, whatever characters that holds."""
-    return (F.crc32(F.col("fund").cast("binary")) % FUND_SLOTS).cast("int")
-
-
-def slot_of(fund: str) -> int:
-    """``fund_slot`` for a parameter, so that a read can choose its folders beforehand."""
-    return zlib.crc32(fund.encode()) % FUND_SLOTS
-
-
 def with_position(rows: DataFrame) -> DataFrame:
     """Add ``position``: a row's place in its file, or 0 if the rows do not come from files.
 
@@ -62,32 +51,12 @@ def with_position(rows: DataFrame) -> DataFrame:
         return rows.withColumn("position", F.lit(0).cast("long"))
 
 
-@dataclass(frozen=True)
-class Layout:
-    """How a table is declared."""
-
-    name: str
-    schema: StructType
-    time_column: str
-    """The instant whose UTC day decides a row's chunk."""
-    sort_by: tuple[str, ...]
-    """Row order inside files; filters on its first columns skip row groups and pages."""
-    compact_by: tuple[str, ...] | None = None
-    """Row order after compaction, if that differs."""
-    by_fund: bool = False
-    """Whether days are split further into fund slots."""
-    checked: bool = False
-    """Whether rows must meet the tick table's constraints."""
-
-    @property
-    def partition_columns(self) -> tuple[str, ...]:
-        return ("chunk_day", "fund_slot") if self.by_fund else ("chunk_day",)
-
-
 class ChunkTable:
     """A stored table. Opening it creates it, empty, if it does not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout) -> None:
+        if PATTERN_CHARACTERS.intersection(path):
+            raise ValueError(f"Spark would read {path} as a pattern; choose a plainer path")
         self.spark = spark
         self.path = path.rstrip("/")
         self.layout = layout
@@ -136,7 +105,8 @@ class ChunkTable:
         if not manifest.parts:
             return self.read([])
         micros = F.unix_micros(moment)
-        found = rows.groupBy(*self._chunk()).agg(F.min(micros), F.max(micros)).collect()
+        by_chunk = rows.groupBy(*self.layout.chunk_columns())
+        found = by_chunk.agg(F.min(micros), F.max(micros)).collect()
         near = self.read(manifest.in_chunks((day, slot) for day, slot, _, _ in found))
         spans = {(first, last) for _, _, first, last in found}
         if not 0 < len(spans) <= MAX_TIME_SPANS:
@@ -160,18 +130,6 @@ class ChunkTable:
             F.col("modificationTime").alias("written_at"),
         )
 
-    def chunks_of(self, rows: DataFrame) -> set[Chunk]:
-        """The chunks that rows belong in: at most 16 for every day of the calendar."""
-        return {(day, slot) for day, slot in rows.select(*self._chunk()).distinct().collect()}
-
-    def within(self, rows: DataFrame, chunks: Collection[Chunk]) -> DataFrame:
-        """Those of the rows that belong in one of the chunks."""
-        day, slot = self._chunk()
-        number = F.unix_date(day) * FUND_SLOTS + F.coalesce(slot, F.lit(0))
-        wanted = ((day - EPOCH.date()).days * FUND_SLOTS + (slot or 0) for day, slot in chunks)
-        numbered = rows.withColumn("chunk", number)
-        return numbered.where(f"chunk IN ({', '.join(map(str, sorted(wanted)))})").drop("chunk")
-
     def stage(self, rows: DataFrame) -> list[Part]:
         """Write rows where no reader looks yet. A large chunk is spread over many tasks."""
         spread = self._with_chunks(rows).hint("rebalance", *self.layout.partition_columns)
@@ -179,7 +137,7 @@ class ChunkTable:
 
     def stage_clustered(self, parts: Collection[Part], tasks: int) -> list[Part]:
         """Stage the rows of parts anew, compressed harder and in one order across their files."""
-        placed = self.read(parts, positions=True).select("*", *self._chunk())
+        placed = self.read(parts, positions=True).select("*", *self.layout.chunk_columns())
         chunk, order = self.layout.partition_columns, self.layout.compact_by or self.layout.sort_by
         spread = placed.repartitionByRange(tasks, *chunk, *order, "position")
         return self._write(spread.select(*self.layout.schema.names, *chunk), order, "zstd")
@@ -216,13 +174,9 @@ class ChunkTable:
         history = self.spark.read.schema(self.layout.schema).parquet(path)
         if self.layout.checked and (reason := first_violation(history)):
             raise ConstraintError(f"{self.layout.name} {REFUSAL}{reason}")
-        parts = [Part(path, day, slot, attached=True) for day, slot in self.chunks_of(history)]
+        parts = [Part(path, *chunk, attached=True) for chunk in self.layout.chunks_of(history)]
         self.commit(base, parts, progress={key: True})
 
-    def _chunk(self) -> tuple[Column, Column]:
-        slot = fund_slot() if self.layout.by_fund else F.lit(None).cast("int")
-        return utc_day(self.layout.time_column).alias("chunk_day"), slot.alias("fund_slot")
-
     def _manifest_path(self, version: int) -> str:
         return f"{self.path}/manifests/{version:010d}.json"
 
@@ -261,7 +215,7 @@ class ChunkTable:
     def _read_attached(self, path: str, parts: list[Part]) -> DataFrame:
         days, history = days_of(parts), self.spark.read.schema(self.layout.schema).parquet(path)
         near = history.where(in_range(self.layout.time_column, days[0], days[-1] + ONE_DAY))
-        return self.within(near, [part.chunk for part in parts])
+        return self.layout.within(near, [part.chunk for part in parts])
 
     def _with_chunks(self, rows: DataFrame) -> DataFrame:
         """Add the partition columns. Bad rows fail here, ahead of the shuffle and of any file."""
@@ -283,7 +237,7 @@ class ChunkTable:
                 with write_settings(self.spark):
                     writer.parquet(f"{self.path}/data/write_id={write_id}", compression=codec)
             except SPARK_FAILURES as failure:
-                refusal = re.search(f"{REFUSAL}[a-z_, ]*[a-z_]", str(failure))
+                refusal = re.search(f"{REFUSAL}{AT_FAULT}[a-z_,]+", str(failure))
                 if refusal:
                     raise ConstraintError(f"{self.layout.name} {refusal[0]}") from None
                 raise

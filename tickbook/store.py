@@ -3,7 +3,8 @@
 from pyspark.sql import SparkSession
 
 from tickbook.sources import files
-from tickbook.sources.table import ChunkTable, Layout
+from tickbook.sources.layout import Layout
+from tickbook.sources.table import ChunkTable
 from tickbook.tables import MAINTAINED_ROLLUPS, TICKS
 
 

@@ -11,8 +11,9 @@ from pyspark.sql.types import StructType
 from tickbook.errors import ConcurrentWriteError
 from tickbook.plans.compaction import compact_crowded
 from tickbook.schema import FEED_SCHEMA
+from tickbook.sources.layout import Layout
 from tickbook.sources.scratch import cached
-from tickbook.sources.table import ChunkTable, Layout
+from tickbook.sources.table import ChunkTable
 from tickbook.store import TickStore
 
 QUERY_ID = "sql.streaming.queryId"

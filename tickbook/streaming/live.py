@@ -24,7 +24,7 @@ def _merge_chains(batch: MicroBatch) -> None:
     base = table.manifest()
     if batch.is_in(table):
         return
-    slots = {slot for _, slot in table.chunks_of(batch.rows)}
+    slots = {slot for _, slot in table.layout.chunks_of(batch.rows)}
     touched = [part for part in base.parts if part.slot in slots]
     chains = each_once(newest_chains(batch.rows.unionByName(table.read(touched))))
     table.commit(base, table.stage(chains), touched, batch.progress)

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from tickbook.functions.numeric import is_positive
 from tickbook.plans.parallel import side_by_side
 from tickbook.schema import TICK_KEY
-from tickbook.sources.table import Layout
+from tickbook.sources.layout import Layout
 from tickbook.store import TickStore
 from tickbook.streaming.batches import MicroBatch, for_each_batch
 from tickbook.tables import MATCHED_MARKS

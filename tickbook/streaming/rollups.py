@@ -78,7 +78,7 @@ def _merge_expiries(batch: MicroBatch) -> None:
     base = table.manifest()
     if batch.is_in(table):
         return
-    touched = base.in_chunks(table.chunks_of(batch.rows))
+    touched = base.in_chunks(table.layout.chunks_of(batch.rows))
     merged = expiry_values(batch.rows.unionByName(table.read(touched)))
     table.commit(base, table.stage(merged), touched, batch.progress)
 

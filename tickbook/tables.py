@@ -21,7 +21,7 @@ from tickbook.schema import (
     TICK_KEY,
     TICK_SCHEMA,
 )
-from tickbook.sources.table import Layout
+from tickbook.sources.layout import Layout
 
 COMPACT_AFTER = timedelta(days=7)
 MAINTENANCE_INTERVAL = timedelta(hours=12)
