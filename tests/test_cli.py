@@ -30,10 +30,12 @@ def test_ingest_uses_the_default_session_and_reads_use_the_exchange_zone(run, tm
     options = write_file(tmp_path / "options", marks, "option_marks")
     prices = write_file(tmp_path / "prices", marks, "underlying_marks")
     sources = f"--option-marks {options} --underlying-marks {prices}"
-    for _ in range(2):
-        assert "2 rows" in run(f"ingest {sources} --fund AAA --start 2023-11-06 --end 2023-11-06")
+    for expected in ("loaded 1 trading days", "loaded 0 trading days"):
+        assert expected in run(f"ingest {sources} --fund AAA --start 2023-11-06 --end 2023-11-06")
 
     reads = {
+        "show --start 2023-11-06": 2,
+        "show --table dropped_marks": 0,
         "day-data --fund AAA --day 2023-11-06": 2,
         "open-data-daily --fund AAA --start 2023-11-06 --end 2023-11-07": 1,
         "exact-snapshot --fund AAA --ts 2023-11-06T08:30": 1,

@@ -109,6 +109,15 @@ def test_views_follow_the_store(spark, store):
     assert [spark.table(name).count() for name in names] == [6, 2, 3, 4]
 
 
+def test_sql_can_be_limited_to_some_days(store):
+    store.ticks.append(frame(tick(f"11-0{day}") for day in range(1, 6)))
+    refresh(store, DAILY_OHLC, end=on("11-03"))
+    for source in (store, store.ticks.read()):
+        bars = sql.run_sql(source, "SELECT * FROM daily_ohlc", start=on("11-02"), end=on("11-04"))
+        assert sorted(bar["bucket"] for bar in records(bars)) == [at("11-02"), at("11-03")]
+        assert len(bars.inputFiles()) == (2 if source is store else 5)
+
+
 def test_each_fund_day_is_exported_once_and_newest_first(store, tmp_path):
     hours = [f"11-06 {hour:02}:00" for hour in (3, 23, 0, 12)]
     store.ticks.append(frame(tick(time, fund) for fund in FUNDS for time in (*hours, "11-07")))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickbook.commands.options import (
     BOUNDS,
     FUND,
-    LAYOUTS,
+    SOME_DAYS,
     STORE,
     TABLE,
     Commands,
@@ -30,7 +30,7 @@ from tickbook.plans import compaction, corrections, loading, maintenance, refres
 from tickbook.sources.inputs import read_feed, read_files, stream_files
 from tickbook.store import TickStore
 from tickbook.streaming import ingest, live, rollups
-from tickbook.tables import MAINTAINED_ROLLUPS, ROLLUPS
+from tickbook.tables import LAYOUTS, MAINTAINED_ROLLUPS, ROLLUPS
 
 COMMANDS = Commands()
 
@@ -77,14 +77,17 @@ def _ingest(
 ) -> str:
     """Load one fund's date range from option marks and fund prices."""
     request = LoadRequest(**grid)
-    rows = loading.ingest_marks(
+    load_id = load_id or request.load_id
+    earlier = len(loading.committed_days(store.ticks, load_id))
+    loading.ingest_marks(
         store,
         request.to_frame(store.spark),
         read_files(store.spark, option_marks, "option_marks"),
         read_files(store.spark, underlying_marks, "underlying_marks"),
-        load_id or request.load_id,
+        load_id,
     )
-    return f"the load holds {rows.count()} rows"
+    loaded = len(loading.committed_days(store.ticks, load_id)) - earlier
+    return f"loaded {loaded} trading days; earlier runs of this load had committed {earlier}"
 
 
 @COMMANDS.add("load", STORE, FEED, LOAD_ID)
@@ -113,7 +116,7 @@ def _upsert(store: TickStore, feed: str) -> DataFrame:
     return outcomes.groupBy("outcome").count()
 
 
-@COMMANDS.add("remove-repeats", STORE, optional("--start", day), optional("--end", day))
+@COMMANDS.add("remove-repeats", STORE, *SOME_DAYS)
 def _remove_repeats(store: TickStore, **days: date) -> DataFrame:
     """Keep one row per option and tick."""
     kept = corrections.remove_repeats(store.ticks, **days)

@@ -11,13 +11,11 @@ from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
 
 import pandas as pd
 
-from tickbook.tables import ROLLUPS, TICKS
+from tickbook.tables import LAYOUTS, TICKS
 
 Option = tuple[str, dict[str, Any]]
 Handler = Callable[..., object]
 
-LAYOUTS = {TICKS.name: TICKS} | {name: rollup.layout for name, rollup in ROLLUPS.items()}
-
 
 class Commands(dict[str, tuple[Handler, tuple[Option, ...]]]):
     """Handlers and their options by command name."""
@@ -88,4 +86,5 @@ STORE = required("--store", help="the folder of the store")
 FUND = required("--fund")
 TABLE = optional("--table", choices=LAYOUTS, default=TICKS.name)
 DAYS = (required("--start", day), required("--end", day))
+SOME_DAYS = (optional("--start", day), optional("--end", day, help="the first day left out"))
 BOUNDS = (optional("--start", moment), optional("--end", moment))

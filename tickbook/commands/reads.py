@@ -1,6 +1,7 @@
 """Commands that only read."""
 
 from collections.abc import Callable, Sequence
+from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from tickbook.commands.options import (
     BOUNDS,
     DAYS,
     FUND,
-    LAYOUTS,
+    SOME_DAYS,
     STORE,
     TABLE,
     Commands,
@@ -30,6 +31,7 @@ from tickbook.plans import inventory, sql
 from tickbook.queries.catalog import QUERIES
 from tickbook.sources.scans import scan
 from tickbook.store import TickStore
+from tickbook.tables import LAYOUTS, TICKS
 
 COMMANDS = Commands()
 
@@ -65,16 +67,16 @@ ANALYSES = {
 ZONE = optional("--tz", zone, dest="zone", help="the zone of dates and of times without an offset")
 
 
-@COMMANDS.add("size", STORE, TABLE)
-def _size(store: TickStore, table: str) -> DataFrame:
+@COMMANDS.add("size", STORE)
+def _size(store: TickStore) -> DataFrame:
     """Show the stored size of the tick table."""
-    return storage.table_size(inventory.file_listing(store), table)
+    return storage.table_size(inventory.file_listing(store), TICKS.name)
 
 
-@COMMANDS.add("compression-stats", STORE, TABLE)
-def _compression_stats(store: TickStore, table: str) -> DataFrame:
-    """Show for every chunk whether it is compressed and what that saved."""
-    stats = storage.compression_stats(inventory.file_listing(store), table)
+@COMMANDS.add("compression-stats", STORE)
+def _compression_stats(store: TickStore) -> DataFrame:
+    """Show for every tick chunk whether it is compressed and what that saved."""
+    stats = storage.compression_stats(inventory.file_listing(store), TICKS.name)
     return stats.orderBy("chunk_day", "fund_slot")
 
 
@@ -85,6 +87,12 @@ def _rollup_sizes(store: TickStore) -> DataFrame:
     return sizes.orderBy("view_name")
 
 
+@COMMANDS.add("show", STORE, TABLE, *SOME_DAYS)
+def _show(store: TickStore, table: str, **days: date) -> DataFrame:
+    """Show the UTC days from start up to end of any stored table, such as the quarantine."""
+    return store.table(LAYOUTS[table]).read_days(**days)
+
+
 @COMMANDS.add("unused-folders", STORE, TABLE)
 def _unused_folders(store: TickStore, table: str) -> str:
     """List the folders that a table no longer uses."""
@@ -138,8 +146,9 @@ _read_command("chain-as-of", reads.chain_as_of, required("--ts", moment, dest="t
     named("--date", day),
     named("--time", moment),
     ZONE,
+    *SOME_DAYS,
 )
-def _sql(store: TickStore, query: str, values: Sequence = (), **options: str) -> DataFrame:
+def _sql(store: TickStore, query: str, values: Sequence = (), **options: Any) -> DataFrame:
     """Run SQL over raw_pricing, daily_ohlc, daily_open_data and expiry_pricing."""
     return sql.run_sql(store, query, dict(values), **options)
 

@@ -2,6 +2,7 @@
 
 A load has an id that its caller chooses. The table records, in the same commit as the rows,
 which days each load has finished, so running a load again only does what is still missing.
+An id therefore stands for one fixed input: rows that turn up later need a load of their own.
 """
 
 import logging
@@ -49,6 +50,8 @@ def _append_days(
     base, key = table.manifest(), _progress_key(load_id)
     done = set(base.progress.get(key, []))
     pending = [day for day in days if day.isoformat() not in done]
+    if skipped := len(days) - len(pending):
+        log.info("%s: %d days are already in %s", load_id, skipped, table.layout.name)
     for group in batched(pending, days_per_commit):
         done.update(day.isoformat() for day in group)
         base = table.commit(base, table.stage(rows_of(group)), progress={key: sorted(done)})

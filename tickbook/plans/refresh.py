@@ -104,13 +104,15 @@ def fold_in(
     table.commit(base, table.stage(merged), touched, {**progress, **_reflecting(base, days, 0)})
 
 
-def read_realtime(store: TickStore, rollup: Rollup) -> DataFrame:
-    """The stored days before the cut, and later days straight from the ticks. Writes nothing."""
+def read_realtime(
+    store: TickStore, rollup: Rollup, start: date | None = None, end: date | None = None
+) -> DataFrame:
+    """The UTC days in ``[start, end)``: stored ones before the cut, later ones from the ticks."""
     table = store.table(rollup.layout)
     stored = table.manifest()
     cut = _reach(stored)
-    history = table.read(stored.between(end=cut))
-    tail = rollup.build(store.ticks.read_days(start=cut))
+    history = table.read(stored.between(start, min(cut, end or cut)))
+    tail = rollup.build(store.ticks.read_days(max(cut, start or cut), end))
     return history.withColumn("materialized", F.lit(True)).unionByName(
         tail.withColumn("materialized", F.lit(False))
     )

@@ -5,7 +5,7 @@ from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickbook.functions.clock import as_utc
+from tickbook.functions.clock import as_utc, in_range
 from tickbook.plans.refresh import read_realtime
 from tickbook.schema import EXPIRY_MEASURES, TICK_EXPIRY_KEY
 from tickbook.session import session_settings
@@ -32,16 +32,23 @@ def offer_ticks(ticks: DataFrame) -> None:
     ticks.sparkSession.sql(CREATE_EXPIRY_VIEW)
 
 
-def offer_views(source: TickStore | DataFrame) -> SparkSession:
+def offer_views(
+    source: TickStore | DataFrame, start: date | None = None, end: date | None = None
+) -> SparkSession:
     """Offer all four names as they stand now, and return the session that has them.
 
     A store's rollups are stored history plus a live tail; a DataFrame's are computed when read.
+    A filter in SQL skips row groups but still lists and opens every file, so for a large store,
+    ``start`` and ``end`` limit the names to a half-open range of UTC days.
     """
-    is_store = isinstance(source, TickStore)
-    ticks = source.ticks.read() if is_store else source
+    if isinstance(source, TickStore):
+        ticks = source.ticks.read_days(start, end)
+        rollups = [read_realtime(source, rollup, start, end) for rollup in MAINTAINED_ROLLUPS]
+    else:
+        ticks = source.where(in_range("time", start, end))
+        rollups = [rollup.build(ticks) for rollup in MAINTAINED_ROLLUPS]
     offer_ticks(ticks)
-    for rollup in MAINTAINED_ROLLUPS:
-        rows = read_realtime(source, rollup) if is_store else rollup.build(ticks)
+    for rollup, rows in zip(MAINTAINED_ROLLUPS, rollups, strict=True):
         rows.drop("materialized").createOrReplaceTempView(rollup.name)
     return ticks.sparkSession
 
@@ -64,14 +71,16 @@ def run_sql(
     text: str,
     parameters: Mapping[str, Parameter] | None = None,
     zone: str = "UTC",
+    start: date | None = None,
+    end: date | None = None,
 ) -> DataFrame:
-    """Run SQL with ``:name`` markers over the newest state of the source.
+    """Run SQL with ``:name`` markers over the source as it stands, or its days from start to end.
 
     Parameters are bound as values, never pasted into the text. Datetimes without a zone are read
     in ``zone``, and a ``time`` becomes ``HH:mm:ss`` text like ``expiry_time``. The SQL itself is
     read in UTC: in a zone with clock changes, Spark would bind the doubled hour wrongly.
     """
-    spark = offer_views(source)
+    spark = offer_views(source, start, end)
     values = {name: _bound(value, zone) for name, value in (parameters or {}).items()}
     with session_settings(spark, {"spark.sql.session.timeZone": "UTC"}):
         return spark.sql(text, args=values)

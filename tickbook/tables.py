@@ -172,3 +172,13 @@ LIVE_EXPIRIES = Layout("live_expiries", EXPIRY_SCHEMA, time_column="time", sort_
 TICK_SESSIONS = Layout(
     "tick_sessions", SESSION_SCHEMA, time_column="last_time", sort_by=("fund", "first_time")
 )
+
+LAYOUTS = {
+    layout.name: layout
+    for layout in (
+        TICKS,
+        *(rollup.layout for rollup in ROLLUPS.values()),
+        *(QUARANTINE, REJECTED_BATCHES, DROPPED_MARKS),
+        *(MATCHED_MARKS, LIVE_CHAINS, LIVE_EXPIRIES, TICK_SESSIONS),
+    )
+}
