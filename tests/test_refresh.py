@@ -1,9 +1,12 @@
 """Rollups stay equal to a full rebuild, while only what changed is read and rewritten."""
 
+from dataclasses import replace
 from datetime import date, timedelta
 from unittest.mock import patch
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.builders import NAN, at, frame, on, tick
 from tests.compare import assert_same_rows, records
@@ -12,6 +15,7 @@ from tickbook.operators.sketches import distinct_options
 from tickbook.plans import refresh
 from tickbook.plans.compaction import compact
 from tickbook.plans.corrections import reload_fund_days
+from tickbook.sources.manifest import Manifest, Part
 from tickbook.tables import DAILY_OHLC, DAILY_OPTION_SKETCHES, MAINTAINED_ROLLUPS, RefreshPolicy
 
 
@@ -61,6 +65,35 @@ def test_a_refresh_equals_a_rebuild_after_any_change(store, rollup):
         assert_same_rows(store.table(rollup.layout).read(), rollup.build(ticks.read()))
 
 
+STEPS = st.tuples(
+    st.sampled_from(["append", "rewrite", "compact", "refresh"]), st.integers(0, 1), st.randoms()
+)
+
+
+@settings(database=None, deadline=None, max_examples=500)
+@given(st.lists(STEPS, max_size=25))
+def test_every_row_is_counted_once_after_any_sequence_of_commits(steps):
+    day, ticks, rollup = on("11-06"), Manifest(), Manifest()
+    rows_in, counted = {}, []
+
+    def rows_of(parts):
+        return [row for part in parts for row in rows_in[part.source]]
+
+    for number, (step, slot, rng) in enumerate(steps):
+        if step == "refresh":
+            appended, rebuilt = refresh.pending_work(rollup, ticks.between())
+            counted = rows_of(rebuilt) if rebuilt else counted + rows_of(appended)
+            rollup = Manifest(progress={refresh.REFLECTS: {day.isoformat(): ticks.version}})
+            assert sorted(counted) == sorted(rows_of(ticks.parts))
+            continue
+        old = [] if step == "append" else ticks.in_chunks([(day, slot)])
+        new, rows_in[str(number)] = Part(str(number), day, slot), [number]
+        if step == "compact" and old:
+            old = rng.sample(old, rng.randint(1, len(old)))
+            new, rows_in[new.source] = replace(new, bytes_before=1), rows_of(old)
+        ticks = Manifest.from_json(ticks.successor(ticks, [new], old, {}).to_json())
+
+
 def test_a_late_row_is_merged_without_reading_its_day_again(store):
     store.ticks.append(frame([tick("11-06"), tick("11-07")]))
     refresh.refresh(store, DAILY_OHLC)

@@ -56,6 +56,14 @@ def _reach_after(rollup: Manifest, ticks: Manifest, first: date | None, end: dat
     return max(current, end or max((day + ONE_DAY for day in ticks.days), default=current))
 
 
+def pending_work(rollup: Manifest, tick_parts: list[Part]) -> tuple[list[Part], list[Part]]:
+    """The tick parts to merge into their stored days, and those to rebuild their days from."""
+    unseen = _unseen(rollup, tick_parts)
+    # A part can be merged only if its day is stored and none of its rows is in there already.
+    rebuilt = {p.day for p in unseen if not 0 < _reflected(rollup, p.day) < p.first_version}
+    return [p for p in unseen if p.day not in rebuilt], [p for p in tick_parts if p.day in rebuilt]
+
+
 def refresh(
     store: TickStore, rollup: Rollup, start: date | None = None, end: date | None = None
 ) -> list[date]:
@@ -63,17 +71,15 @@ def refresh(
     first_day, end_day = whole_days(start, end)
     table = store.table(rollup.layout)
     base, ticks = table.manifest(), store.ticks.manifest()
-    unseen = _unseen(base, ticks.between(first_day, end_day))
-    stale = days_of(unseen)
+    appended, rebuilt = pending_work(base, ticks.between(first_day, end_day))
+    stale = days_of(appended + rebuilt)
     cut = _reach_after(base, ticks, first_day, end_day)
     if not stale and cut == _reach(base):
         return []
 
-    rebuilt = {p.day for p in unseen if not 0 < _reflected(base, p.day) < p.first_version}
-    appended = [part for part in unseen if part.day not in rebuilt]
     staged = []
     if stale:
-        rows = rollup.build_in_bulk(store.ticks.read(appended + ticks.on_days(rebuilt)))
+        rows = rollup.build_in_bulk(store.ticks.read(appended + rebuilt))
         if appended:
             rows = rollup.merge(rows.unionByName(table.read(base.on_days(days_of(appended)))))
         staged = table.stage(rows)

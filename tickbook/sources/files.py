@@ -31,6 +31,13 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in found)
 
 
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The last path of ``glob``, without fetching the others from the JVM."""
+    file_system, location = _locate(spark, pattern)
+    found = file_system.globStatus(location)
+    return found[-1].getPath().toString() if found else None
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read a document written by ``publish_json``."""
     file_system, location = _locate(spark, path)

@@ -181,10 +181,10 @@ class ChunkTable:
         return f"{self.path}/manifests/{version:010d}.json"
 
     def _open(self) -> Manifest:
-        while not (versions := files.glob(self.spark, f"{self.path}/manifests/*.json")):
+        while not (newest := files.last_match(self.spark, f"{self.path}/manifests/*.json")):
             if self._publish(Manifest()):
                 return self._manifest
-        return self._load(versions[-1])
+        return self._load(newest)
 
     def _load(self, path: str) -> Manifest:
         document = files.read_json(self.spark, path)

@@ -24,9 +24,9 @@ class MicroBatch:
     """The rows of one trigger, with the store as the stream's own session sees it."""
 
     store: TickStore
+    own: TickStore
+    """The tables that only this stream uses, kept beside its checkpoint."""
     rows: DataFrame
-    folder: str
-    """Where the stream keeps its checkpoint and its ledgers."""
     stream_id: str
     number: int
 
@@ -47,10 +47,6 @@ class MicroBatch:
         with suppress(ConcurrentWriteError):
             compact_crowded(table)
 
-    def own_table(self, layout: Layout) -> ChunkTable:
-        """A table that only this stream uses."""
-        return ChunkTable(self.store.spark, f"{self.folder}/{layout.name}", layout)
-
     @contextmanager
     def first_seen(self, rows: DataFrame, key: str, moment: str) -> Iterator[DataFrame]:
         """One row for each pair of ``key`` and ``moment`` that no earlier batch has had.
@@ -61,7 +57,7 @@ class MicroBatch:
         """
         keys = [key, moment]
         schema = StructType([FEED_SCHEMA[name] for name in keys])
-        ledger = self.own_table(Layout(f"seen_{key}", schema, moment, sort_by=(moment, key)))
+        ledger = self.own.table(Layout(f"seen_{key}", schema, moment, sort_by=(moment, key)))
         fresh = rows.dropDuplicates(keys).join(ledger.read_near(rows), keys, "left_anti")
         with cached(fresh):
             yield fresh
@@ -88,12 +84,15 @@ def for_each_batch(
 ) -> StreamingQuery:
     """Start the store's stream ``name``, or continue it, handing each micro-batch to ``apply``."""
     folder = stream_folder(store, name)
+    stores: list[TickStore] = []
 
     def handle(rows: DataFrame, number: int) -> None:
         session = rows.sparkSession
+        if not stores:
+            stores.extend(TickStore(session, path) for path in (store.path, folder))
         # Batch numbers restart with a new checkpoint, and so does the query's id.
         stream_id = f"stream:{name}:{session.sparkContext.getLocalProperty(QUERY_ID)}"
         with cached(rows):
-            apply(MicroBatch(TickStore(session, store.path), rows, folder, stream_id, number))
+            apply(MicroBatch(*stores, rows, stream_id, number))
 
     return configured(stream.writeStream.foreachBatch(handle), folder, every).start()

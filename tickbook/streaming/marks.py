@@ -28,8 +28,8 @@ def _waiting(name: str, columns: tuple[str, ...]) -> Layout:
 
 
 def _match(batch: MicroBatch) -> None:
-    seen_options = batch.own_table(_waiting("seen_options", OPTION_COLUMNS))
-    seen_prices = batch.own_table(_waiting("seen_prices", PRICE_COLUMNS))
+    seen_options = batch.own.table(_waiting("seen_options", OPTION_COLUMNS))
+    seen_prices = batch.own.table(_waiting("seen_prices", PRICE_COLUMNS))
     options = batch.rows.dropna(subset="mark_id").select(*OPTION_COLUMNS)
     prices = batch.rows.dropna(subset="base_mark_id").select(*PRICE_COLUMNS)
 
