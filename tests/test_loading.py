@@ -1,6 +1,7 @@
 """Loads and corrections: every row exactly once, whenever a run stops."""
 
 import math
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -21,6 +22,7 @@ from tests.faults import stopping_at
 from tickbook import LoadRequest, TickStore
 from tickbook.errors import ConstraintError
 from tickbook.plans import corrections, loading
+from tickbook.session import session_settings
 from tickbook.sources.inputs import read_feed
 from tickbook.tables import DROPPED_MARKS, QUARANTINE, REJECTED_BATCHES
 
@@ -85,6 +87,21 @@ def test_each_row_is_either_loaded_or_quarantined_once(store):
     assert reasons == {4: "option_kind,vega", 5: "time"}
 
 
+def test_each_group_of_days_reads_only_its_own_part_of_the_feed(spark, store, tmp_path, capsys):
+    rows = [sent(row_id, tick(day)) for row_id, day in enumerate(DAYS)]
+    feed = read_feed(spark, write_file(tmp_path / "feed", rows * 2, "pricing_feed"))
+    with (
+        patch.object(loading, "DAYS_PER_COMMIT", 2),
+        patch.object(store.ticks, "stage", wraps=store.ticks.stage) as stage,
+    ):
+        loading.load_rows(store, feed, "feed")
+    assert_same_rows(store.ticks.read(), frame(rows))
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "5000"}):
+        stage.call_args.args[0].explain()
+    assert "GreaterThanOrEqual(time,2023-11-0" in capsys.readouterr().out
+    assert stage.call_count == 2
+
+
 def test_a_delivery_that_lacks_a_column_is_refused(spark, tmp_path):
     pq.write_table(arrow_table(FEED, "pricing_feed").drop_columns("theta"), tmp_path / "feed")
     with pytest.raises(ConstraintError, match="lacks the columns theta"):

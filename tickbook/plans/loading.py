@@ -19,6 +19,7 @@ from tickbook.operators.feed import batch_verdicts, each_once, refused_rows, val
 from tickbook.operators.joins import broadcast_if_small
 from tickbook.operators.marks import marks_on_grid, requested_ticks, tick_rows
 from tickbook.plans.parallel import side_by_side
+from tickbook.schema import FEED_SCHEMA
 from tickbook.sources.scratch import materialize
 from tickbook.sources.table import ChunkTable
 from tickbook.sources.writing import distinct_days, require_columns
@@ -59,6 +60,12 @@ def _append_days(
     return pending
 
 
+def _on_utc_days(rows: DataFrame, moment: str, days: Sequence[date]) -> DataFrame:
+    """The range repeats the list of days in a form that reaches the scan."""
+    near = rows.where(in_range(moment, days[0], days[-1] + ONE_DAY))
+    return near.where(utc_day(moment).isin(*days))
+
+
 def append_once(
     table: ChunkTable, rows: DataFrame, load_id: str, days_per_commit: int = DAYS_PER_COMMIT
 ) -> list[date]:
@@ -69,14 +76,26 @@ def append_once(
     """
     require_columns(rows.columns, table.layout.schema.names)
     moment = table.layout.time_column
+    days = distinct_days(rows, utc_day(moment))
+    return _append_days(table, days, partial(_on_utc_days, rows, moment), load_id, days_per_commit)
+
+
+def _append_of_feed(
+    table: ChunkTable, feed: DataFrame, choose: Callable[[DataFrame], DataFrame], load_id: str
+) -> list[date]:
+    """``append_once`` for the rows that ``choose`` picks from a feed.
+
+    Choosing shuffles, and Spark cannot move a filter on time below that. So it is done for each
+    group of days by itself; a row's deliveries share their times, and always fall together.
+    """
+    require_columns(feed.columns, FEED_SCHEMA.names)
+    moment = table.layout.time_column
 
     def rows_of(days: Sequence[date]) -> DataFrame:
-        # The range repeats the list of days in a form that reaches the scan.
-        near = rows.where(in_range(moment, days[0], days[-1] + ONE_DAY))
-        return near.where(utc_day(moment).isin(*days))
+        return choose(_on_utc_days(feed, moment, days))
 
-    days = distinct_days(rows, utc_day(moment))
-    return _append_days(table, days, rows_of, load_id, days_per_commit)
+    days = distinct_days(feed.dropna(subset=moment), utc_day(moment))
+    return _append_days(table, days, rows_of, load_id, DAYS_PER_COMMIT)
 
 
 def load_batches(store: TickStore, feed: DataFrame, load_id: str) -> DataFrame:
@@ -86,11 +105,15 @@ def load_batches(store: TickStore, feed: DataFrame, load_id: str) -> DataFrame:
     """
     verdicts = materialize(batch_verdicts(feed), "batch-verdicts")
     rejected = verdicts.where(F.col("status") == "rejected")
-    accepted = each_once(feed).join(broadcast_if_small(rejected), "batch_id", "left_anti")
+    rejected_ids = broadcast_if_small(rejected.select("batch_id"))
+
+    def accepted(rows: DataFrame) -> DataFrame:
+        return each_once(rows).join(rejected_ids, "batch_id", "left_anti")
+
     side_by_side(
         store.spark,
-        lambda: append_once(store.ticks, accepted, load_id),
-        lambda: append_once(store.table(REJECTED_BATCHES), rejected, load_id),
+        partial(_append_of_feed, store.ticks, feed, accepted, load_id),
+        partial(append_once, store.table(REJECTED_BATCHES), rejected, load_id),
     )
     return verdicts
 
@@ -98,12 +121,12 @@ def load_batches(store: TickStore, feed: DataFrame, load_id: str) -> DataFrame:
 def load_rows(store: TickStore, feed: DataFrame, load_id: str) -> list[date]:
     """Load a feed row by row: bad rows go to ``quarantine``, whole and with their reasons.
 
-    Returns the days that this run added to the tick table.
+    Returns the days that this run committed to the tick table.
     """
     days, _ = side_by_side(
         store.spark,
-        lambda: append_once(store.ticks, valid_rows(feed), load_id),
-        lambda: append_once(store.table(QUARANTINE), refused_rows(feed), load_id),
+        partial(_append_of_feed, store.ticks, feed, valid_rows, load_id),
+        partial(_append_of_feed, store.table(QUARANTINE), feed, refused_rows, load_id),
     )
     return days
 

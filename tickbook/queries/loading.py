@@ -1,5 +1,6 @@
 """Getting marks and feed rows into the tick table, and ticks into a SQL database."""
 
+from datetime import datetime
 from urllib.parse import urlparse
 from uuid import uuid4
 
@@ -123,13 +124,21 @@ def _database_url(spark: SparkSession) -> str:
     return f"jdbc:derby:{folder};create=true"
 
 
-def database_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy the ticks into a new table of a SQL database, a week at a time, and read them back.
+def database_transfer(
+    spark: SparkSession,
+    data_dir: str,
+    fund: str | None = None,
+    start: datetime | None = None,
+    end: datetime | None = None,
+) -> DataFrame:
+    """Copy the ticks into a new table of a SQL database, day by day, and read them back.
+
+    ``fund``, ``start`` and ``end`` narrow what is read back; by default it is everything.
 
     The database is the JDBC URL in ``spark.tickbook.database.url``. A session that runs in one
     process may leave that out, and then uses the embedded Derby that comes with Spark.
     """
     database = TickDatabase(spark, _database_url(spark), table=f"ticks_{uuid4().hex[:12]}")
     database.create()
-    database.copy(read_ticks(spark, data_dir), "history", days_per_commit=7)
-    return database.read()
+    database.copy(read_ticks(spark, data_dir), "history")
+    return database.read(fund, start, end)
