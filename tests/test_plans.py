@@ -2,13 +2,16 @@
 
 import re
 from itertools import takewhile
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import frame, on, tick
+from tests.compare import assert_same_rows, run_duckdb
+from tests.test_queries import STATEMENTS
 from tickbook import LoadRequest
-from tickbook.operators import bars, grid, marks, reads
+from tickbook.operators import bars, batch_reads, grid, marks, reads
 from tickbook.operators.joins import broadcast_if_small
 from tickbook.queries.catalog import QUERIES
 from tickbook.schema import TICK_SCHEMA
@@ -110,6 +113,23 @@ def test_a_side_is_broadcast_only_if_its_bytes_are_few(plan_of, name_length, joi
     assert f"{join}Join" in plan_of(ticks.join(side, "fund", "left_semi"))
 
 
+@pytest.mark.parametrize(
+    "name", ["batch_strike_series", "chain_as_of", "snapshot_all_funds", "ingest_pricing"]
+)
+def test_results_are_the_same_when_nothing_can_be_broadcast(spark, awkward_dir, plan_of, name):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        rows = QUERIES[name](spark, awkward_dir)
+        assert "Broadcast" not in plan_of(rows)
+        assert_same_rows(rows, run_duckdb(awkward_dir, STATEMENTS[name]))
+
+
+def test_many_calls_for_few_series_filter_the_ticks_first(spark, awkward_dir, plan_of):
+    with patch.object(batch_reads, "fits_broadcast", return_value=False):
+        rows = QUERIES["batch_strike_series"](spark, awkward_dir)
+    assert re.search("SortMergeJoin.*BroadcastHashJoin.*LeftSemi", plan_of(rows), re.DOTALL)
+    assert_same_rows(rows, run_duckdb(awkward_dir, STATEMENTS["batch_strike_series"]))
+
+
 def test_one_request_is_expanded_by_many_tasks(spark):
     request = LoadRequest("AAA", on("11-06"), on("11-06"), num_strikes=30).to_frame(spark)
     shares = grid.contract_grid(request).groupBy(F.spark_partition_id()).count().collect()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickbook.functions.calendar import dates_between
 from tickbook.functions.clock import instant, utc_day
 from tickbook.functions.numeric import double, finite_sum
-from tickbook.operators.joins import join_summary
+from tickbook.operators.joins import fits_broadcast, join_summary, prefilter
 from tickbook.operators.reads import DIRECTIONS, SERIES_END, SERIES_START
 from tickbook.operators.timeline import as_of
 from tickbook.schema import TICK_COLUMNS, TICK_KEY
@@ -69,7 +69,11 @@ def resolve_snapshots(requests: DataFrame, ticks: DataFrame) -> DataFrame:
 
 
 def strike_series(requests: DataFrame, ticks: DataFrame) -> DataFrame:
-    """For every single-strike call, its ``request_id`` with each stored row it asks for."""
+    """For every single-strike call, its ``request_id`` with each stored row it asks for.
+
+    If the calls are too many to broadcast, the series they name may still be few enough to filter
+    the wide rows before those are shuffled.
+    """
     calls = _calls(requests, "one_strike_series").select(
         "request_id",
         "fund",
@@ -78,12 +82,14 @@ def strike_series(requests: DataFrame, ticks: DataFrame) -> DataFrame:
         F.coalesce("start_time", instant(SERIES_START)).alias("start_time"),
         F.coalesce("end_time", instant(SERIES_END)).alias("end_time"),
     )
-    return (
-        ticks.withColumn("exact_strike", double("strike"))
-        .join(calls, ["fund", "expiry_date", "exact_strike"])
-        .where((F.col("time") >= F.col("start_time")) & (F.col("time") < F.col("end_time")))
-        .select("request_id", *TICK_COLUMNS)
-    )
+    series = ["fund", "expiry_date", "exact_strike"]
+    rows = ticks.withColumn("exact_strike", double("strike"))
+    if fits_broadcast(calls):
+        matched = rows.join(F.broadcast(calls), series)
+    else:
+        matched = prefilter(rows, calls, series).join(calls.hint("merge"), series)
+    in_range = (F.col("time") >= F.col("start_time")) & (F.col("time") < F.col("end_time"))
+    return matched.where(in_range).select("request_id", *TICK_COLUMNS)
 
 
 def opening_summaries(requests: DataFrame, opening: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
+from tickbook.sources.scratch import materialize
+
 MAX_BROADCAST_BYTES = 64 * 1024**2
 WORD_BYTES = 8
 
@@ -40,3 +42,15 @@ def fits_broadcast(side: DataFrame, limit: int = MAX_BROADCAST_BYTES) -> bool:
 def broadcast_if_small(side: DataFrame, limit: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Mark a side for a broadcast, or else for a sort-merge join, which spills and splits skew."""
     return side.hint("broadcast" if fits_broadcast(side, limit) else "merge")
+
+
+def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Leave out the rows whose keys are not in ``wanted``, if that needs no shuffle of the rows.
+
+    Where the distinct keys are too many to broadcast, all rows stay. So this only saves work, and
+    what follows must give the same result either way.
+    """
+    distinct = materialize(wanted.select(*keys).distinct(), "wanted-keys")
+    if not fits_broadcast(distinct):
+        return rows
+    return rows.join(F.broadcast(distinct), list(keys), "left_semi")

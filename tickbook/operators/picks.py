@@ -10,9 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickbook.functions.numeric import ColumnOrName
-from tickbook.operators.joins import fits_broadcast
+from tickbook.operators.joins import prefilter
 from tickbook.schema import MEASURES, QUOTE_KEY, TICK_COLUMNS, TICK_KEY
-from tickbook.sources.scratch import materialize
 
 
 def _pick(
@@ -38,14 +37,9 @@ def edge_ticks_only(
     """Leave out the ticks at which no group has its first (``F.min``) or last (``F.max``) time.
 
     Picking whole rows sorts them, and nearly all options start and end on a handful of ticks. One
-    pass over the keys finds those. If they are too many to broadcast, nothing is left out, since
-    the sort costs less than a shuffle would.
+    pass over the keys finds those.
     """
-    edges = ticks.groupBy(*keys).agg(edge("time").alias("time")).select(*TICK_KEY).distinct()
-    edges = materialize(edges, "edge-ticks")
-    if not fits_broadcast(edges):
-        return ticks
-    return ticks.join(F.broadcast(edges), list(TICK_KEY), "left_semi")
+    return prefilter(ticks, ticks.groupBy(*keys).agg(edge("time").alias("time")), TICK_KEY)
 
 
 def deciding_measures(*wanted: str) -> tuple[str, ...]:
