@@ -10,6 +10,7 @@ from itertools import count
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickbook.errors import ConstraintError, WriteFailedError
@@ -55,6 +56,20 @@ def write_parquet(rows: DataFrame, path: str, *partition_columns: str) -> DataFr
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def file_position(rows: DataFrame) -> Column:
+    """A row's place in its file, or 0 if the rows do not come from files.
+
+    As the last sort key it lets Spark split a mass of equal rows between tasks, and unlike a
+    random salt it is the same when a lost task runs again.
+    """
+    try:
+        position = rows.metadataColumn("_metadata")["row_index"]
+        rows.select(position)
+    except AnalysisException:
+        return F.lit(0).cast("long")
+    return position
+
+
 def distinct_days(rows: DataFrame, day: Column) -> list[date]:
     """The days that rows fall on, ascending. The calendar bounds how many there are."""
     days = [found for (found,) in rows.select(day).distinct().collect()]
