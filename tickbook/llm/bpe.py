@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickbook.llm.batches import BatchFunction, batched, list_array
-from tickbook.llm.columns import whole_text, with_fields
+from tickbook.llm.columns import valid_text, with_fields
 from tickbook.llm.transducers import StreamingDecoder, StreamingEncoder
 from tickbook.llm.vocabulary import Vocabulary, broadcast_vocabulary
 
@@ -41,7 +41,7 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         encoder = StreamingEncoder(Vocabulary(**tables.value))
         return lambda texts: (_encode_all(encoder, texts),)
 
-    return with_fields(docs, batched(start_task, TOKEN_IDS, F.make_valid_utf8(whole_text())))
+    return with_fields(docs, batched(start_task, TOKEN_IDS, valid_text()))
 
 
 def decode(rows: DataFrame, tokenizer_path: str, readable: bool = False) -> DataFrame:
@@ -59,7 +59,7 @@ def decode(rows: DataFrame, tokenizer_path: str, readable: bool = False) -> Data
 
 
 def encode_and_decode(docs: DataFrame, tokenizer_path: str, readable: bool = False) -> DataFrame:
-    """``encode`` and then ``decode`` in one pass, which shows what a model would see of each text."""
+    """``encode`` and then ``decode`` in one pass, to show what a model sees of each text."""
     tables = broadcast_vocabulary(docs.sparkSession, tokenizer_path)
 
     def start_task() -> BatchFunction:
@@ -73,4 +73,4 @@ def encode_and_decode(docs: DataFrame, tokenizer_path: str, readable: bool = Fal
         return convert
 
     fields = f"{TOKEN_IDS}, {DECODED}"
-    return with_fields(docs, batched(start_task, fields, F.make_valid_utf8(whole_text())))
+    return with_fields(docs, batched(start_task, fields, valid_text()))

@@ -20,7 +20,8 @@ ROWS_AT_ONCE = 1024
 STANDARD_COSTS = TokenCosts()
 
 PART_TYPE = """struct<
-    kind: string, text: string, uri: string, width: int, height: int, seconds: double, pages: int>"""
+    kind: string, text: string, uri: string,
+    width: int, height: int, seconds: double, pages: int>"""
 SEGMENTS = """
     block bigint, piece int, n_turns bigint, text string,
     loss_spans array<struct<start: bigint, end: bigint>>,

@@ -18,6 +18,11 @@ def whole_text() -> Column:
     return F.coalesce("text", F.lit(""))
 
 
+def valid_text() -> Column:
+    """``whole_text`` with U+FFFD for bytes that are not UTF-8, so that Python can decode it."""
+    return F.make_valid_utf8(whole_text())
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z and nothing else."""
     plain = F.octet_length(text) == F.length(text)
@@ -57,6 +62,11 @@ def keyed(docs: DataFrame) -> DataFrame:
     return docs.select(document_key(), F.struct("*").alias("document"))
 
 
+def unpacked(rows: DataFrame, record: Column) -> DataFrame:
+    """The fields of a struct as the only columns."""
+    return rows.select(record.alias("record")).select("record.*")
+
+
 def join_side(rows: DataFrame, purpose: str) -> DataFrame:
     """Store the smaller side of a join, and broadcast it only if it measures small.
 

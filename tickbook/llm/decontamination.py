@@ -18,11 +18,11 @@ from math import ceil, log
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickbook.llm.batches import batched, list_array
-from tickbook.llm.columns import document_key, join_side, keyed, whole_text, with_fields
+from tickbook.llm.columns import document_key, join_side, keyed, valid_text, with_fields
 from tickbook.llm.shingles import hash_all, shingles
 from tickbook.sources.scratch import materialize
 
@@ -43,7 +43,7 @@ class Search:
     miss_rate: float = 1e-9
 
     def __post_init__(self) -> None:
-        if not (self.shingle_words > 0 and 0 < self.min_containment <= 1 and 0 < self.miss_rate < 1):
+        if self.shingle_words < 1 or not (0 < self.min_containment <= 1 and 0 < self.miss_rate < 1):
             raise ValueError("shingles need words, and both shares must lie between 0 and 1")
 
     def multipliers(self, partition: int) -> np.ndarray:
@@ -63,10 +63,6 @@ class Search:
 STANDARD_SEARCH = Search()
 
 
-def _valid_text() -> Column:
-    return F.make_valid_utf8(whole_text())
-
-
 def _signed_items(benchmark: DataFrame, search: Search) -> DataFrame:
     """Each distinct item with words: its size partition and its signature, as bucket keys."""
 
@@ -80,7 +76,7 @@ def _signed_items(benchmark: DataFrame, search: Search) -> DataFrame:
             signatures.append(np.array(minima, np.uint64).view(np.int64))
         return partitions, signatures
 
-    items = benchmark.groupBy(_valid_text().alias("text")).agg(F.min("item_id").alias("item_id"))
+    items = benchmark.groupBy(valid_text().alias("text")).agg(F.min("item_id").alias("item_id"))
     signed = batched(lambda: sign, "partition int, buckets array<bigint>", F.col("text"))
     return with_fields(items, signed).where("partition >= 0").withColumn("item", F.xxhash64("text"))
 
@@ -138,7 +134,7 @@ def _document_buckets(
         owners, keys = np.unique(np.concatenate(hits), axis=0).T
         return (list_array(np.bincount(owners, minlength=len(runs)), keys),)
 
-    probed = batched(lambda: probe, "buckets array<bigint>", _valid_text())
+    probed = batched(lambda: probe, "buckets array<bigint>", valid_text())
     listed = docs.select(document_key(), probed["buckets"].alias("buckets"))
     return listed.select("key", F.explode_outer("buckets").alias("bucket")).dropna(subset="bucket")
 
@@ -165,8 +161,9 @@ def _verified(docs: DataFrame, candidates: DataFrame, search: Search) -> DataFra
     suspects = join_side(candidates.select("key").distinct(), "suspect-documents")
     paired = texts.join(suspects, "key", "left_semi").join(join_side(checks, "leak-checks"), "key")
     fields = "item_shingles array<bigint>, shared_shingles array<bigint>"
-    counted = with_fields(paired, batched(lambda: compare, fields, _valid_text(), F.col("items.text")))
-    pairs = counted.select("key", F.inline(F.arrays_zip("items", "item_shingles", "shared_shingles")))
+    counts = batched(lambda: compare, fields, valid_text(), F.col("items.text"))
+    each_item = F.inline(F.arrays_zip("items", "item_shingles", "shared_shingles"))
+    pairs = with_fields(paired, counts).select("key", each_item)
     return (
         pairs.select("key", "items.item_id", "items.item", "item_shingles", "shared_shingles")
         .withColumn("containment", F.col("shared_shingles") / F.col("item_shingles"))
@@ -184,7 +181,9 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, search: Search) -> DataFrame:
     return _verified(docs, pairs.join(item_texts, "item"), search)
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = STANDARD_SEARCH) -> DataFrame:
+def find_leaks(
+    docs: DataFrame, benchmark: DataFrame, search: Search = STANDARD_SEARCH
+) -> DataFrame:
     """One row for each document and each benchmark item that it contains.
 
     The columns are ``doc_id``, ``item_id``, ``item_shingles`` (distinct), ``shared_shingles`` and
@@ -198,7 +197,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = STANDARD_
     return found.select("key.doc_id", "item_id", "item_shingles", "shared_shingles", "containment")
 
 
-def drop_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = STANDARD_SEARCH) -> DataFrame:
+def drop_leaks(
+    docs: DataFrame, benchmark: DataFrame, search: Search = STANDARD_SEARCH
+) -> DataFrame:
     """The rows, with all their columns, in which ``find_leaks`` finds no item."""
     leaked = join_side(_leaks(docs, benchmark, search).select("key").distinct(), "leaked-documents")
     return keyed(docs).join(leaked, "key", "left_anti").select("document.*")

@@ -68,7 +68,9 @@ def _training_sample(docs: DataFrame, budget: int) -> DataFrame:
     return ranked.where(F.col("before") < budget).select("lang", F.col("text").cast("binary"))
 
 
-def train(docs: DataFrame, order: int = ORDER, training_bytes: int = TRAINING_BYTES) -> LanguageModel:
+def train(
+    docs: DataFrame, order: int = ORDER, training_bytes: int = TRAINING_BYTES
+) -> LanguageModel:
     """Count the grams of labelled documents, from ``text`` and ``lang`` alone.
 
     Each language learns from whole, distinct texts until they reach ``training_bytes``; which ones
@@ -152,7 +154,7 @@ def keep_identified(
 ) -> DataFrame:
     """The rows, unchanged, that are clearly in one of ``languages``, by default any learned one."""
     wanted = list(model.counts if languages is None else languages)
-    judged = docs.select(F.struct("*").alias("document"), F.inline(F.array(_prediction(docs, model))))
+    judged = identify(docs.select("text", F.struct("*").alias("document")), model)
     return judged.where(
         F.col("lang_pred").isin(wanted)
         & (F.col("score") >= min_score)

@@ -10,7 +10,7 @@ from tickbook.llm.columns import (
     join_side,
     keyed,
     let,
-    whole_text,
+    unpacked,
 )
 from tickbook.sources.scratch import materialize
 
@@ -26,7 +26,7 @@ def _lines(text: Column) -> Column:
 
 def line_hashes(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """One narrow row per line that is long enough: its document, position and normalised hash."""
-    lines = docs.select(document_key(), _lines(whole_text()).alias("lines"))
+    lines = docs.select(document_key(), _lines(F.col("text")).alias("lines"))
     lines = lines.select("key", F.posexplode("lines").alias("position", "line"))
     lines = lines.withColumn("line", F.btrim("line", F.lit(WHITE_SPACE)))
     lines = lines.where(F.length("line") >= min_chars).withColumn(
@@ -50,16 +50,17 @@ def shared_lines(hashes: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataF
 
 
 def _reassembled(document: Column, dropped: Column) -> Column:
-    def rebuild(lines: Column) -> Column:
+    def rejoined(lines: Column) -> Column:
         positions = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped)
-        kept = F.array_join(F.transform(positions, lambda position: lines[position]), "\n")
-        return (
-            document.withField("text", F.when(dropped.isNull(), document["text"]).otherwise(kept))
-            .withField("n_lines", F.size(lines).cast("long"))
-            .withField("n_dropped", F.coalesce(F.array_size(dropped), F.lit(0)).cast("long"))
-        )
-
-    return let(_lines(document["text"]), rebuild)
+        return F.array_join(F.transform(positions, lambda position: lines[position]), "\n")
+
+    text = document["text"]
+    kept = F.when(dropped.isNull(), text).otherwise(let(_lines(text), rejoined))
+    return (
+        document.withField("text", kept)
+        .withField("n_lines", F.size(_lines(text)).cast("long"))
+        .withField("n_dropped", F.coalesce(F.array_size(dropped), F.lit(0)).cast("long"))
+    )
 
 
 def drop_shared_lines(
@@ -80,4 +81,4 @@ def drop_shared_lines(
     surplus = hashes.join(shared, LINE_HASH).where(~F.col("key.doc_id").eqNullSafe(F.col("keeper")))
     dropped = surplus.groupBy("key").agg(F.collect_set("position").alias("dropped"))
     marked = keyed(docs).join(join_side(dropped, "dropped-lines"), "key", "left")
-    return marked.select(F.inline(F.array(_reassembled(F.col("document"), F.col("dropped")))))
+    return unpacked(marked, _reassembled(F.col("document"), F.col("dropped")))

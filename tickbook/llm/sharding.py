@@ -11,7 +11,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickbook.llm.columns import long_array
+from tickbook.llm.columns import long_array, unpacked
 from tickbook.llm.hilbert import hilbert_index
 from tickbook.sources.scratch import materialize
 from tickbook.sources.writing import file_position, write_parquet
@@ -99,7 +99,7 @@ def assign_shards(
         .withField("shard", shard.cast("int"))
         .withField("slot", rank - first)
     )
-    return runs.select(placed.alias("row")).select("row.*")
+    return unpacked(runs, placed)
 
 
 def write_shards(placed: DataFrame, path: str, dimensions: Sequence[str]) -> DataFrame:

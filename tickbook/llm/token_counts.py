@@ -1,10 +1,9 @@
 """Exact token counts, without building any list of token ids."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tickbook.llm.batches import BatchFunction, batched
-from tickbook.llm.columns import whole_text, with_fields
+from tickbook.llm.columns import valid_text, with_fields
 from tickbook.llm.merging import Merger
 from tickbook.llm.pieces import PieceCache, Splitter
 from tickbook.llm.vocabulary import Vocabulary, broadcast_vocabulary
@@ -44,4 +43,4 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         counter = TokenCounter(Vocabulary(**tables.value))
         return lambda texts: (list(map(counter.count, texts.to_pylist())),)
 
-    return with_fields(docs, batched(start_task, "n_tokens bigint", F.make_valid_utf8(whole_text())))
+    return with_fields(docs, batched(start_task, "n_tokens bigint", valid_text()))

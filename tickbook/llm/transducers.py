@@ -140,7 +140,7 @@ class StreamingDecoder:
                 return f" {spelling}".encode()
             if spelling in vocabulary.special_ids:
                 return spelling.encode()
-            stem = spelling if vocabulary.decodes_bytes else spelling.removesuffix(vocabulary.word_end)
+            stem = spelling.removesuffix(vocabulary.word_end) if readable else spelling
             return stem.translate(to_byte).encode("latin-1") + (b"" if stem == spelling else b" ")
 
         self._tokens = pa.array(map(token_bytes, vocabulary.spellings), pa.large_binary())

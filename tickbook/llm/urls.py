@@ -10,7 +10,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tickbook.llm.columns import ascii_lower, join_side, long_array
+from tickbook.llm.columns import ascii_lower, join_side, long_array, unpacked
 
 VERDICTS = ("allow", "block")
 HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
@@ -116,4 +116,4 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
         .withField("verdict", F.coalesce("winner.verdict", F.lit(default)))
     )
     marked = targets.join(join_side(winners, "url-verdicts"), ["host", "path"], "left")
-    return marked.select(judged.alias("page")).select("page.*")
+    return unpacked(marked, judged)

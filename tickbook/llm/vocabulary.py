@@ -94,7 +94,7 @@ def _split_pattern(spec: dict) -> str:
 
 
 def load_vocabulary(path: str) -> Vocabulary:
-    """Read a ``tokenizers`` JSON file. One that could not be followed exactly is a ``ValueError``."""
+    """Read a ``tokenizers`` JSON file. One that cannot be followed exactly is refused."""
     spec = json.loads(Path(path).read_text(encoding="utf-8"))
     model, added, decoder = spec["model"], spec["added_tokens"], spec["decoder"]
     if (
