@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickbook.llm import bpe, decontamination, language, lines, simhash
+from tickbook.llm.columns import unpacked
 from tickbook.llm.queries import ENCODING_TOKENIZER, encoding_digests, read_table
 from tickbook.llm.vocabulary import tokenizer_path
 from tickbook.sources.scratch import materialize
@@ -22,7 +23,7 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     if "n_chars" in docs.columns:
         length = F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("others.n_chars"))
         document = document.withField("n_chars", length)
-    return cleaned.select(F.inline(F.array(document)))
+    return unpacked(cleaned, document)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,7 +53,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, through tables in ``spark.checkpoint.dir``."""
+    """Apply the stages to the folder's ``documents``, storing each in ``spark.checkpoint.dir``."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
