@@ -1,5 +1,6 @@
 """Small tables built in place. All funds and values in the tests are made up."""
 
+import zlib
 from collections.abc import Iterable
 from datetime import UTC, date, datetime
 from pathlib import Path
@@ -12,12 +13,18 @@ from pyspark.sql.types import StructType
 
 from tickbook.schema import MEASURES
 from tickbook.sources.inputs import INPUT_SCHEMAS
-from tickbook.sources.layout import slot_of
+from tickbook.sources.layout import FUND_SLOTS
+
+
+def slot_of(fund: str) -> int:
+    return zlib.crc32(fund.encode()) % FUND_SLOTS
+
 
 NAN = float("nan")
 INF = float("inf")
-# A fund that shares its slot, and so its files, with the default fund.
+# A fund that shares its slot, and so its files, with the default fund, and one that does not.
 NEIGHBOUR = next(f"N{n}" for n in range(1000) if slot_of(f"N{n}") == slot_of("AAA"))
+STRANGER = next(f"S{n}" for n in range(1000) if slot_of(f"S{n}") != slot_of("AAA"))
 
 
 def at(text: str) -> datetime:

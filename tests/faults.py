@@ -24,7 +24,8 @@ def stopping_at(table_name: str, commit: int = 0, after: bool = False) -> Iterat
     real_commit, commits = ChunkTable.commit, count()
 
     def failing_commit(table: ChunkTable, *args: object, **kwargs: object) -> object:
-        if table.layout.name != table_name or next(commits) != commit:
+        is_creation = not args[0].commits
+        if is_creation or table.layout.name != table_name or next(commits) != commit:
             return real_commit(table, *args, **kwargs)
         if after:
             real_commit(table, *args, **kwargs)

@@ -21,7 +21,7 @@ def run(tmp_path, capsys):
 
 
 def shown_rows(output: str) -> int:
-    return output.count("\n|") - 1
+    return output.count("\n") - 1
 
 
 def test_ingest_uses_the_default_session_and_reads_use_the_exchange_zone(run, tmp_path):
@@ -30,7 +30,7 @@ def test_ingest_uses_the_default_session_and_reads_use_the_exchange_zone(run, tm
     options = write_file(tmp_path / "options", marks, "option_marks")
     prices = write_file(tmp_path / "prices", marks, "underlying_marks")
     sources = f"--option-marks {options} --underlying-marks {prices}"
-    for expected in ("loaded 1 trading days", "loaded 0 trading days"):
+    for expected in ("loaded 2 new rows", "loaded 0 new rows"):
         assert expected in run(f"ingest {sources} --fund AAA --start 2023-11-06 --end 2023-11-06")
 
     reads = {
@@ -57,24 +57,30 @@ def test_a_feed_is_loaded_corrected_rolled_up_and_measured(run, tmp_path):
     rows = [sent(1, tick()), sent(2, tick()), sent(3, tick(rho=None), batch_id=2)]
     feed = f"--feed {write_file(tmp_path / 'feed', rows, 'pricing_feed')}"
     as_of = "--as-of 2023-11-29T06:00"
-    assert "|rho" in run(f"load {feed} --load-id first")
-    assert "loaded 1 days" in run(f"load-rows {feed} --load-id second")
-    assert "|1   |3" in run("remove-repeats")
+    assert "|rho" in run(f"load {feed}")
+    assert "loaded 0 days" in run(f"load-rows {feed}")
+    assert "|1|1|" in run("remove-repeats")
     assert "replaced" in run(f"reload {feed}")
     assert "updated" in run(f"upsert {feed}")
     assert "refreshed 0" in run(f"apply-policy --rollup daily_ohlc {as_of}")
     assert "refreshed 1" in run(f"apply-policy --rollup daily_ohlc {as_of} --start-offset 30D")
     assert "refreshed 1" in run("refresh --rollup daily_open_data --end 2023-11-28")
+    feed = f"--feed {write_file(tmp_path / 'more', [*rows, sent(4, tick())], 'pricing_feed')}"
     run(f"stream {feed} --job ingest")
     assert shown_rows(run(f"repair {as_of}")) == 1
     assert "compacted 1" in run(f"compact {as_of}")
-    assert "loaded_days=1" in run(f"maintain {feed} {as_of}")
+    assert "loaded_days=0" in run(f"maintain {feed} {as_of}")
     assert " bytes|" in run("size") or " kB|" in run("size")
     assert "|Compressed" in run("compression-stats")
     assert shown_rows(run("rollup-sizes")) == 2
     assert "chunk_day=2023-11-06" in run("unused-folders")
 
 
+def test_every_row_is_printed_unless_a_limit_is_given(run, tmp_path):
+    run(f"adopt --history {write_file(tmp_path / 'history', [tick()] * 1500)}")
+    assert (shown_rows(run("show")), shown_rows(run("show --show 7"))) == (1500, 7)
+
+
 def test_a_ready_made_query_can_be_written_as_text(sample_dir, tmp_path):
     output = f"--output {tmp_path}/out --format json"
     main(f"run --query tick_table_size --data {sample_dir} {output}".split())

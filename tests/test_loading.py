@@ -14,15 +14,20 @@ from tests.builders import (
     frame,
     on,
     sent,
+    slot_of,
     tick,
     write_file,
 )
 from tests.compare import assert_same_rows, records
 from tests.faults import stopping_at
+from tests.plans import wide_shuffles
 from tickbook import LoadRequest, TickStore
 from tickbook.errors import ConstraintError
+from tickbook.operators.picks import collapse_repeats
 from tickbook.plans import corrections, loading
 from tickbook.session import session_settings
+from tickbook.sources import ledger
+from tickbook.sources.history import adopt
 from tickbook.sources.inputs import read_feed
 from tickbook.tables import DROPPED_MARKS, QUARANTINE, REJECTED_BATCHES
 
@@ -36,16 +41,16 @@ def test_a_stopped_load_resumes_as_if_unbroken(spark, store, commit, after):
         loading.append_once(store.ticks, rows, "load", days_per_commit=1)
 
     table = TickStore.open(spark, store.path).ticks
-    done, kept = [on(day) for day in DAYS[: commit + after]], table.manifest().parts
-    assert loading.committed_days(table, "load") == done
+    done, kept = [on(day) for day in DAYS[: commit + after]], table.log().live
+    assert list(loading.committed_days(table, "load")) == done
     assert table.read().count() == 2 * len(done)
 
     assert done + loading.append_once(table, rows, "load") == [on(day) for day in DAYS]
     assert_same_rows(table.read(), rows)
-    finished = table.manifest()
-    assert set(kept) <= set(finished.parts)
+    finished = table.log()
+    assert set(kept) <= set(finished.live)
     assert loading.append_once(table, rows, "load") == []
-    assert table.manifest() == finished
+    assert table.log() == finished
 
 
 def test_another_load_may_add_to_a_committed_day(store):
@@ -54,6 +59,13 @@ def test_another_load_may_add_to_a_committed_day(store):
     assert store.ticks.read().count() == 2
 
 
+def test_rows_without_ids_must_not_grow_under_one_load_id(store):
+    loading.append_once(store.ticks, frame([tick()]), "load")
+    with pytest.raises(ConstraintError, match="has changed since it loaded 2023-11-06"):
+        loading.append_once(store.ticks, frame([tick(), tick(), tick("11-07")]), "load")
+    assert store.ticks.read().count() == 1
+
+
 FEED = [
     sent(1, tick(price=NAN), batch_id=1),
     sent(1, tick(price=NAN), batch_id=1),
@@ -67,7 +79,7 @@ FEED = [
 
 def test_a_batch_with_a_bad_row_is_rejected_whole_and_reported(store):
     for _ in range(2):
-        verdicts = loading.load_batches(store, feed_frame(FEED), "feed")
+        verdicts = loading.load_batches(store, feed_frame(FEED))
     assert_same_rows(store.ticks.read(), frame([tick(price=NAN)] * 2))
     assert sum(row.loaded_rows for row in verdicts.collect()) == 2
     (report,) = store.table(REJECTED_BATCHES).read().collect()
@@ -77,9 +89,9 @@ def test_a_batch_with_a_bad_row_is_rejected_whole_and_reported(store):
 
 def test_each_row_is_either_loaded_or_quarantined_once(store):
     with stopping_at("quarantine"):
-        loading.load_rows(store, feed_frame(FEED), "feed")
+        loading.load_rows(store, feed_frame(FEED))
     for _ in range(2):
-        loading.load_rows(store, feed_frame(FEED), "feed")
+        loading.load_rows(store, feed_frame(FEED))
     assert_same_rows(store.ticks.read(), frame(FEED[1:4]))
     quarantine = store.table(QUARANTINE).read()
     assert_same_rows(quarantine.drop("bad_columns"), feed_frame(FEED[5:]))
@@ -90,11 +102,8 @@ def test_each_row_is_either_loaded_or_quarantined_once(store):
 def test_each_group_of_days_reads_only_its_own_part_of_the_feed(spark, store, tmp_path, capsys):
     rows = [sent(row_id, tick(day)) for row_id, day in enumerate(DAYS)]
     feed = read_feed(spark, write_file(tmp_path / "feed", rows * 2, "pricing_feed"))
-    with (
-        patch.object(loading, "DAYS_PER_COMMIT", 2),
-        patch.object(store.ticks, "stage", wraps=store.ticks.stage) as stage,
-    ):
-        loading.load_rows(store, feed, "feed")
+    with patch.object(store.ticks, "write", wraps=store.ticks.write) as stage:
+        loading.load_rows(store, feed, days_per_commit=2)
     assert_same_rows(store.ticks.read(), frame(rows))
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "5000"}):
         stage.call_args.args[0].explain()
@@ -102,6 +111,25 @@ def test_each_group_of_days_reads_only_its_own_part_of_the_feed(spark, store, tm
     assert stage.call_count == 2
 
 
+def test_a_grown_feed_adds_just_its_new_rows_whichever_loader_runs(store):
+    loading.load_batches(store, feed_frame(FEED[:1]))
+    loading.load_batches(store, feed_frame(FEED[:3]))
+    assert loading.load_rows(store, feed_frame(FEED)) == [on("11-06")]
+    assert_same_rows(store.ticks.read(), frame(FEED[1:4]))
+
+
+def test_a_crowded_chunk_is_written_by_several_tasks_after_one_shuffle(store):
+    rows = [sent(row_id, tick()) for row_id in range(200)]
+    with (
+        patch.object(ledger, "ROWS_PER_TASK", 50),
+        patch.object(store.ticks, "write", wraps=store.ticks.write) as write,
+    ):
+        loading.load_batches(store, feed_frame(rows * 2))
+    assert wide_shuffles(write.call_args.args[0]) == [400]
+    assert len(store.ticks.read().inputFiles()) > 2
+    assert_same_rows(store.ticks.read(), frame(rows))
+
+
 def test_a_delivery_that_lacks_a_column_is_refused(spark, tmp_path):
     pq.write_table(arrow_table(FEED, "pricing_feed").drop_columns("theta"), tmp_path / "feed")
     with pytest.raises(ConstraintError, match="lacks the columns theta"):
@@ -112,7 +140,7 @@ def _mark(mark_id, time, **values):
     return tick(time, **{"mark_id": mark_id, "vol_clock": 1.0, "base_volatility": 20.0, **values})
 
 
-def _ingest(store, request, marks, prices):
+def _ingest(store, request, marks, prices, **switches):
     prices = [tick(time, mark_id=n, base_price=price) for n, (time, price) in enumerate(prices)]
     return loading.ingest_marks(
         store,
@@ -120,6 +148,7 @@ def _ingest(store, request, marks, prices):
         frame(marks, "option_marks"),
         frame(prices, "underlying_marks"),
         request.load_id,
+        **switches,
     )
 
 
@@ -135,8 +164,10 @@ def test_ingest_derives_columns_and_reports_unfit_marks(store):
         _mark(7, "11-03 13:35"),
     ]
     request = LoadRequest("AAA", on("11-03"), on("11-03"))
-    for _ in range(2):
-        loaded = _ingest(store, request, marks, [(opening, 1.0), (opening, 3000.0)])
+    prices = [(opening, 1.0), (opening, 3000.0)]
+    loaded = _ingest(store, request, marks, prices)
+    assert _ingest(store, request, marks, prices).count() == 0
+    assert loaded.inputFiles() == store.ticks.read().inputFiles()
 
     assert_same_rows(store.ticks.read(), loaded.drop("request_id", "mark_id"))
     (row,) = loaded.collect()
@@ -159,19 +190,36 @@ def test_a_session_across_utc_midnight_is_one_committed_day(store):
     times = ("11-05 23:30", "11-06 06:00")
     request = LoadRequest("AAA", on("11-06"), on("11-06"), tz="Asia/Tokyo")
     _ingest(store, request, map(_mark, (1, 2), times), [(time, 100.0) for time in times])
-    assert store.ticks.manifest().days == [on("11-05"), on("11-06")]
-    assert loading.committed_days(store.ticks, request.load_id) == [on("11-06")]
+    (chunks,) = store.ticks.log().live.values()
+    assert {day for day, _ in chunks} == {on("11-05"), on("11-06")}
+
+
+def test_a_rerun_of_an_ingest_adds_the_marks_that_came_late(store):
+    opening, request = "11-03 13:30", LoadRequest("AAA", on("11-03"), on("11-03"))
+    marks = [_mark(1, opening), _mark(2, opening, strike=105.0)]
+    _ingest(store, request, marks[:1], [(opening, 100.0)])
+    assert _ingest(store, request, marks, [(opening, 100.0)]).first().mark_id == 2
+    assert store.ticks.read().count() == 2
+
+
+def test_an_ingest_can_count_whole_days_and_later_holidays(store):
+    opening, request = "11-03 13:30", LoadRequest("AAA", on("11-03"), on("11-03"))
+    marks = [_mark(1, opening), _mark(2, opening, expiry_date=on("11-10"))]
+    switches = {"whole_days": True, "holiday_horizon": on("12-31")}
+    (row,) = _ingest(store, request, marks, [(opening, 3000.0)], **switches).collect()
+    assert row.forward == 3000
+    assert row.vola_time_to_expiry == pytest.approx((14 * 24 + 7) / (252 * 24))
 
 
 STORED = [tick(), tick(), tick(strike=105.0), tick(fund=NEIGHBOUR), tick("11-07")]
 
 
-@pytest.fixture(params=["written", "attached"])
+@pytest.fixture(params=["written", "adopted"])
 def table(request, store, tmp_path):
     if request.param == "written":
         store.ticks.append(frame(STORED))
     else:
-        store.ticks.attach(write_file(tmp_path / "history.parquet", STORED))
+        adopt(store.ticks, write_file(tmp_path / "history.parquet", STORED))
     return store.ticks
 
 
@@ -195,12 +243,12 @@ def test_an_upsert_takes_the_newest_delivery_and_leaves_other_days(table):
         sent(2, tick(price=3.0), sent_at="11-28"),
         sent(3, tick(strike=NAN)),
     ]
-    untouched = table.manifest().on_days([on("11-07")])
+    untouched = table.log().holding([(on("11-07"), slot_of("AAA"))])
     outcomes = corrections.upsert_quotes(table, feed_frame(feed))
     corrections.upsert_quotes(table, feed_frame(feed))
     assert_same_rows(table.read(), frame(STORED[2:] + feed[2:]))
     assert sorted(row.outcome for row in outcomes.collect()) == ["inserted", "updated"]
-    assert table.manifest().on_days([on("11-07")]) == untouched
+    assert table.log().holding([(on("11-07"), slot_of("AAA"))]) == untouched
 
 
 def test_a_correction_with_a_bad_row_changes_nothing(table):
@@ -216,3 +264,14 @@ def test_removing_repeats_keeps_one_whole_row_and_is_final(store):
     assert (kept.copies, kept.versions, math.copysign(1, kept.delta)) == (3, 2, -1)
     assert_same_rows(store.ticks.read(), frame([smallest, tick("11-07")]))
     assert [row.copies for row in corrections.remove_repeats(store.ticks).collect()] == [1, 1]
+
+
+def test_only_repeated_quotes_are_collapsed(store):
+    store.ticks.append(frame([tick(), *(tick(strike=100.0 + step) for step in range(100))]))
+    with (
+        patch.object(corrections, "collapse_repeats", wraps=collapse_repeats) as collapse,
+        patch.object(store.ticks, "write", wraps=store.ticks.write) as write,
+    ):
+        assert corrections.remove_repeats(store.ticks).count() == 100
+    assert collapse.call_args.args[0].count() == 2
+    assert wide_shuffles(write.call_args.args[0]) == [100]

@@ -138,7 +138,7 @@ def test_regimes_are_tight_ordered_and_repeatable(spark, data_dir):
     np.testing.assert_allclose(first[list(FEATURES)], expected)
 
 
-def test_regimes_of_more_days_than_the_summary_holds(spark):
+def test_regimes_of_many_days_with_a_few_far_outliers(spark):
     rng = np.random.default_rng(2)
     points = np.vstack([rng.normal(size=(30_000, 3)), rng.normal(60, size=(12, 3))])
     days = spark.createDataFrame(pd.DataFrame(points, columns=FEATURES))
@@ -263,6 +263,28 @@ def test_planted_faults_are_flagged_and_sound_quotes_are_not(spark, tmp_path):
     assert sorted(found) == [*planted, (40, "price"), (40, "stale")]
 
 
+@pytest.mark.parametrize(
+    ("strikes", "clock_runs", "first_flag"), [((95.0, 100.0), False, 21), ((100.0,), True, 23)]
+)
+def test_a_frozen_chain_and_a_frozen_option_are_stale(strikes, clock_runs, first_flag):
+    rng = random.Random(5)
+    rows = {
+        (minute, strike): sound_quote(minute, strike, "call", 100.0, rng)
+        | {"time_to_expiry": 0.1 - minute / 525_600}
+        for minute, strike in product(range(100), (95.0, 100.0))
+    }
+    # These quotes are frozen on purpose, while the forward stands still too.
+    for minute, strike in product(range(21, 40), strikes):
+        moving = ("time", "time_to_expiry") if clock_runs else ("time",)
+        rows[minute, strike] = rows[20, strike] | {n: rows[minute, strike][n] for n in moving}
+    ticks = frame(rows.values())
+    flagged = records(QuoteModel.fit(ticks).flag(ticks))
+    expected = product(range(first_flag, 40), strikes)
+    assert {(row["time"], row["strike"], row["finding"]) for row in flagged} == {
+        (rows[key]["time"], key[1], "stale") for key in expected
+    }
+
+
 def test_faults_on_later_days_are_found_with_few_false_alarms(spark, sample_dir):
     ticks = read_ticks(spark, sample_dir)
     model = QuoteModel.fit(scan(ticks, end=models.TRAINING_END))

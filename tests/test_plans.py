@@ -9,14 +9,18 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame, on, tick
 from tests.compare import assert_same_rows, run_duckdb
+from tests.plans import executed, wide_shuffles
 from tests.test_queries import STATEMENTS
 from tickbook import LoadRequest
-from tickbook.operators import bars, batch_reads, grid, marks, reads
+from tickbook.operators import bars, grid, joins, marks, reads
 from tickbook.operators.joins import broadcast_if_small
+from tickbook.operators.rollups import opening_candidates, opening_rows
+from tickbook.plans.compaction import stage_clustered
 from tickbook.queries.catalog import QUERIES
 from tickbook.schema import TICK_SCHEMA
 from tickbook.session import session_settings
 from tickbook.sources.inputs import read_input, read_ticks
+from tickbook.sources.table import ChunkTable
 
 # Shrinks Spark's idea of a large partition to the size of test data.
 AS_IF_LARGE = {
@@ -123,11 +127,31 @@ def test_results_are_the_same_when_nothing_can_be_broadcast(spark, awkward_dir,
         assert_same_rows(rows, run_duckdb(awkward_dir, STATEMENTS[name]))
 
 
-def test_many_calls_for_few_series_filter_the_ticks_first(spark, awkward_dir, plan_of):
-    with patch.object(batch_reads, "fits_broadcast", return_value=False):
-        rows = QUERIES["batch_strike_series"](spark, awkward_dir)
-    assert re.search("SortMergeJoin.*BroadcastHashJoin.*LeftSemi", plan_of(rows), re.DOTALL)
-    assert_same_rows(rows, run_duckdb(awkward_dir, STATEMENTS["batch_strike_series"]))
+def test_strike_calls_filter_the_ticks_first_and_then_join_by_day(spark, awkward_dir, plan_of):
+    plan = plan_of(QUERIES["batch_strike_series"](spark, awkward_dir))
+    assert re.search(r"SortMergeJoin[^\n]*day#.*BroadcastHashJoin.*LeftSemi", plan, re.DOTALL)
+
+
+def test_opening_rows_are_narrowed_down_however_many_ticks_open(spark, sample_dir):
+    ticks = read_ticks(spark, sample_dir)
+    with patch.object(joins, "fits_broadcast", return_value=False):
+        candidates = opening_candidates(ticks)
+    assert wide_shuffles(candidates) == []
+    assert candidates.count() < ticks.count() / 2
+    with patch.object(joins, "FILTER_BITS", 64):
+        assert_same_rows(opening_rows(opening_candidates(ticks)), opening_rows(ticks))
+
+
+def test_an_ingest_joins_its_marks_once(spark, awkward_dir):
+    real_write, joined = ChunkTable.write, []
+
+    def write(table, placed, *options):
+        joined.extend(executed(placed, "SortMergeJoin"))
+        return real_write(table, placed, *options)
+
+    with session_settings(spark, AS_IF_LARGE), patch.object(ChunkTable, "write", write):
+        stored = QUERIES["ingest_pricing"](spark, awkward_dir)
+    assert joined == wide_shuffles(stored) == []
 
 
 def test_one_request_is_expanded_by_many_tasks(spark):
@@ -153,5 +177,6 @@ def test_a_mass_of_equal_rows_is_written_sorted_and_compacted_by_many_tasks(spar
         sizes = newest_first.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
         assert max(sizes) < COPIES / 3
 
-        packed = store.ticks.read(store.ticks.stage_clustered(store.ticks.manifest().parts, 4))
+        staged = stage_clustered(store.ticks, store.ticks.log().live, 4)
+        packed = store.ticks.read({staged: staged.chunks})
         assert (len(packed.inputFiles()), packed.count()) == (4, COPIES)

@@ -41,9 +41,14 @@ STATEMENTS = {
     "stream_ingest": loading_sql.VALID_FEED_ROWS,
     "database_transfer": loading_sql.ALL_TICKS,
     "create_tick_table": storage_sql.ROWS_PER_FUND_DAY,
+    "adopt_tick_history": storage_sql.ADOPTED_DAYS,
     "file_inventory": storage_sql.ROWS_PER_TABLE_DAY,
 }
-LAYOUT_COLUMNS = {"create_tick_table": ["fund_slot"], "file_inventory": ["files", "total_bytes"]}
+LAYOUT_COLUMNS = {
+    "create_tick_table": ["fund_slot"],
+    "adopt_tick_history": ["compacted_bytes"],
+    "file_inventory": ["files", "total_bytes"],
+}
 
 # Estimates and fits, which test_estimates, test_models and test_valuation check in other ways.
 WITHOUT_STATEMENT = {

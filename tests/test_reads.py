@@ -9,15 +9,19 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from tests.awkward import FUNDS
-from tests.builders import NEIGHBOUR, at, frame, on, tick
+from tests.builders import NEIGHBOUR, STRANGER, at, frame, on, tick, write_file
 from tests.compare import assert_same_rows, records
+from tests.plans import files_read
+from tickbook import TickStore
 from tickbook.operators import reads
 from tickbook.plans import exports, sql
+from tickbook.plans.compaction import compact
 from tickbook.plans.refresh import refresh
 from tickbook.queries.catalog import QUERIES
 from tickbook.queries.workspace import store_with_copy
+from tickbook.sources.history import adopt
 from tickbook.sources.inputs import read_ticks
-from tickbook.tables import DAILY_OHLC, DAILY_OPEN_DATA
+from tickbook.tables import DAILY_OHLC, DAILY_OPEN_DATA, MAINTAINED_ROLLUPS
 
 
 @pytest.fixture(scope="module")
@@ -78,7 +82,7 @@ def test_a_snapshot_opens_only_the_days_near_its_tick(store, direction, day, ope
     store.ticks.append(frame([*own, tick("11-11", NEIGHBOUR), tick("11-12", NEIGHBOUR)]))
     chain = reads.snapshot(store.ticks, "AAA", at("1990-01-01"), at("2030-01-01"), direction)
     assert_same_rows(chain, frame([tick(f"11-{day}")]))
-    assert len(chain.inputFiles()) == opened
+    assert files_read(chain) == opened
 
 
 def test_a_strike_that_no_float_equals_matches_only_on_request():
@@ -99,14 +103,43 @@ def test_sql_parameters_are_values_of_their_own_type():
     assert_same_rows(found, frame([tick(doubled, fund)]))
 
 
-def test_views_follow_the_store(spark, store):
+def test_views_follow_whatever_any_handle_commits(spark, store, tmp_path):
     names = ("raw_pricing", "daily_ohlc", "daily_open_data", "expiry_pricing")
-    sql.keep_views_current(store)
+    sql.offer_views(store)
     assert [spark.table(name).count() for name in names] == [0, 0, 0, 0]
-    store.ticks.append(frame([tick(), tick(), tick(strike=105.0)]))
-    refresh(store, DAILY_OHLC)
-    store.ticks.append(frame([tick("11-07"), tick("11-07 01:00"), tick("11-07 02:00")]))
+    adopt(store.ticks, write_file(tmp_path / "history.parquet", [tick(), tick("11-07")]))
+    sql.offer_views(store)
+
+    other = TickStore.open(spark.newSession(), store.path)
+    other.ticks.append(frame([tick(base_price=2.0), tick(strike=105.0)]))
+    for rollup in MAINTAINED_ROLLUPS:
+        refresh(other, rollup, end=on("11-07"))
+    compact(other.ticks, at("11-14"))
+    other.ticks.append(frame([tick("11-07 01:00", base_price=3.0), tick("11-07 02:00")]))
+    other.ticks.stage(frame([tick()]))
     assert [spark.table(name).count() for name in names] == [6, 2, 3, 4]
+    for rollup in MAINTAINED_ROLLUPS:
+        assert_same_rows(spark.table(rollup.name), rollup.build(store.ticks.read()))
+
+
+def test_the_expiry_view_sees_files_that_arrive_later(spark, tmp_path):
+    write_file(tmp_path / "raw_pricing.parquet" / "first.parquet", [tick()])
+    assert QUERIES["expiry_pricing"](spark, str(tmp_path)).count() == 1
+    write_file(tmp_path / "raw_pricing.parquet" / "second.parquet", [tick("11-07")])
+    assert spark.table("expiry_pricing").count() == 2
+
+
+@pytest.mark.parametrize(
+    "source", ["raw_pricing WHERE chunk_day = :day", "daily_open_data WHERE bucket = :start"]
+)
+def test_sql_for_one_fund_and_day_reads_one_file(store, source):
+    days = ("11-06", "11-07", "11-08")
+    store.ticks.append(frame(tick(day, fund) for day in days for fund in ("AAA", STRANGER)))
+    refresh(store, DAILY_OPEN_DATA)
+    compact(store.ticks, at("12-01"))
+    values = {"fund": "AAA", "day": on("11-07"), "start": at("11-07")}
+    rows = sql.run_sql(store, f"SELECT * FROM {source} AND fund = :fund", values)
+    assert (files_read(rows), rows.count()) == (1, 1)
 
 
 def test_sql_can_be_limited_to_some_days(store):
@@ -115,7 +148,7 @@ def test_sql_can_be_limited_to_some_days(store):
     for source in (store, store.ticks.read()):
         bars = sql.run_sql(source, "SELECT * FROM daily_ohlc", start=on("11-02"), end=on("11-04"))
         assert sorted(bar["bucket"] for bar in records(bars)) == [at("11-02"), at("11-03")]
-        assert len(bars.inputFiles()) == (2 if source is store else 5)
+        assert files_read(bars) == (2 if source is store else 5)
 
 
 def test_each_fund_day_is_exported_once_and_newest_first(store, tmp_path):
@@ -138,7 +171,7 @@ def test_each_fund_day_is_exported_once_and_newest_first(store, tmp_path):
 
 def test_a_chain_is_written_once_however_many_calls_find_it(store, tmp_path):
     chain = [tick(), tick(), tick(strike=105.0)]
-    store.ticks.append(frame([*chain, tick("11-03"), tick(fund="BBB")]))
+    store.ticks.append(frame([*chain, tick("11-03"), tick(fund=STRANGER)]))
     call = {"fund": "AAA", "start_time": at("11-06 14:30"), "end_time": at("11-30")}
     kinds = (("snapshot", "asc"), ("snapshot", None), ("exact_snapshot", None))
     calls = [

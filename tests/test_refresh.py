@@ -8,15 +8,24 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.builders import NAN, at, frame, on, tick
+from tests.builders import NAN, STRANGER, at, feed_frame, frame, on, slot_of, tick
 from tests.compare import assert_same_rows, records
 from tests.faults import stopping_at
+from tickbook.errors import KeptByStreamError
 from tickbook.operators.sketches import distinct_options
 from tickbook.plans import refresh
 from tickbook.plans.compaction import compact
 from tickbook.plans.corrections import reload_fund_days
-from tickbook.sources.manifest import Manifest, Part
-from tickbook.tables import DAILY_OHLC, DAILY_OPTION_SKETCHES, MAINTAINED_ROLLUPS, RefreshPolicy
+from tickbook.plans.maintenance import run_maintenance
+from tickbook.plans.sql import run_sql
+from tickbook.sources.commits import Commit, CommitLog
+from tickbook.tables import (
+    DAILY_OHLC,
+    DAILY_OPEN_DATA,
+    DAILY_OPTION_SKETCHES,
+    MAINTAINED_ROLLUPS,
+    RefreshPolicy,
+)
 
 
 def observations(bars):
@@ -53,7 +62,7 @@ def test_a_refresh_equals_a_rebuild_after_any_change(store, rollup):
         reload_fund_days(ticks, frame([tick("11-06 16:00", base_price=3.0)]))
 
     histories = [
-        [append(tick(), tick(base_price=2.0), tick("11-07"), tick(fund="BBB"))],
+        [append(tick(), tick(base_price=2.0), tick("11-07"), tick(fund=STRANGER))],
         [append(tick("11-06 09:00", base_price=NAN)), append(tick("11-08"), tick(price=0.5))],
         [append(tick("11-06 08:00", base_price=9.0)), pack],
         [reload, append(tick("11-07", price=0.5))],
@@ -65,56 +74,78 @@ def test_a_refresh_equals_a_rebuild_after_any_change(store, rollup):
         assert_same_rows(store.table(rollup.layout).read(), rollup.build(ticks.read()))
 
 
-STEPS = st.tuples(
-    st.sampled_from(["append", "rewrite", "compact", "refresh"]), st.integers(0, 1), st.randoms()
-)
+STEPS = st.tuples(st.sampled_from(["append", "rewrite", "compact", "refresh"]), st.integers(0, 1))
 
 
 @settings(database=None, deadline=None, max_examples=500)
-@given(st.lists(STEPS, max_size=25))
-def test_every_row_is_counted_once_after_any_sequence_of_commits(steps):
-    day, ticks, rollup = on("11-06"), Manifest(), Manifest()
+@given(st.lists(STEPS, max_size=25), st.booleans())
+def test_every_row_is_counted_once_after_any_sequence_of_commits(steps, by_fund):
+    day, ticks, rollup = on("11-06"), CommitLog(), CommitLog()
     rows_in, counted = {}, []
 
-    def rows_of(parts):
-        return [row for part in parts for row in rows_in[part.source]]
+    def rows_of(holdings):
+        return [row for write in holdings for row in rows_in[write.write_id]]
 
-    for number, (step, slot, rng) in enumerate(steps):
+    for number, (step, slot) in enumerate(steps):
         if step == "refresh":
-            appended, rebuilt = refresh.pending_work(rollup, ticks.between())
-            counted = rows_of(rebuilt) if rebuilt else counted + rows_of(appended)
-            rollup = Manifest(progress={refresh.REFLECTS: {day.isoformat(): ticks.version}})
-            assert sorted(counted) == sorted(rows_of(ticks.parts))
+            stale, rewritten = refresh.stale_chunks(rollup, ticks)
+            unread, _, rebuilt = refresh.pending_work(rollup, ticks, stale, rewritten, by_fund)
+            kept = [row for row in counted if (day, row[0] if by_fund else None) not in rebuilt]
+            counted = kept + rows_of(unread)
+            rollup = CommitLog((Commit(progress=refresh.reflecting([day], ticks.version)),))
+            assert sorted(counted) == sorted(rows_of(ticks.live))
             continue
-        old = [] if step == "append" else ticks.in_chunks([(day, slot)])
-        new, rows_in[str(number)] = Part(str(number), day, slot), [number]
-        if step == "compact" and old:
-            old = rng.sample(old, rng.randint(1, len(old)))
-            new, rows_in[new.source] = replace(new, bytes_before=1), rows_of(old)
-        ticks = Manifest.from_json(ticks.successor(ticks, [new], old, {}).to_json())
+        chunk = frozenset([(day, slot)])
+        commit = Commit(str(number), chunk, frozenset() if step == "append" else chunk)
+        rows_in[commit.write_id] = [(slot, number)]
+        if step == "compact" and (old := ticks.holding(chunk)):
+            commit = replace(commit, bytes_before={(day, slot): 1})
+            rows_in[commit.write_id] = rows_of(old)
+        ticks = CommitLog((*ticks.commits, Commit.from_json(commit.to_json())))
 
 
 def test_a_late_row_is_merged_without_reading_its_day_again(store):
     store.ticks.append(frame([tick("11-06"), tick("11-07")]))
     refresh.refresh(store, DAILY_OHLC)
-    bars, known = store.table(DAILY_OHLC.layout), store.ticks.manifest().parts
-    untouched = bars.manifest().on_days([on("11-07")])
+    bars, known = store.table(DAILY_OHLC.layout), store.ticks.log().live
 
     store.ticks.append(frame([tick("11-06 10:00")]))
     with patch.object(store.ticks, "read", wraps=store.ticks.read) as read:
         assert refresh.refresh(store, DAILY_OHLC) == [on("11-06")]
     assert set(read.call_args.args[0]).isdisjoint(known)
     assert stored_observations(store) == {"11-06": 2, "11-07": 1}
-    assert bars.manifest().on_days([on("11-07")]) == untouched
+    assert bars.log().commits[-1].replaces == {(on("11-06"), None)}
+
+
+def test_a_late_row_leaves_the_opening_rows_of_other_slots_untouched(store):
+    store.ticks.append(frame([tick(), tick(fund=STRANGER)]))
+    refresh.refresh(store, DAILY_OPEN_DATA)
+    table = store.table(DAILY_OPEN_DATA.layout)
+    store.ticks.append(frame([tick("11-06 09:00")]))
+    refresh.refresh(store, DAILY_OPEN_DATA)
+    assert table.log().commits[-1].replaces == {(on("11-06"), slot_of("AAA"))}
+
+    arrived = frame([tick("11-06 20:00"), tick("11-06", STRANGER)])
+    refresh.fold_in(store, DAILY_OPEN_DATA, arrived, {})
+    assert table.log().commits[-1].replaces == {(on("11-06"), slot_of(STRANGER))}
+
+
+def test_a_stopped_backfill_keeps_its_finished_days(store):
+    store.ticks.append(frame(tick(day) for day in ("11-06", "11-07", "11-08")))
+    with stopping_at("daily_ohlc", commit=2):
+        refresh.refresh(store, DAILY_OHLC, days_per_commit=1)
+    assert refresh.reach(store, DAILY_OHLC) == on("11-08")
+    assert refresh.refresh(store, DAILY_OHLC) == [on("11-08")]
+    assert stored_observations(store) == {"11-06": 1, "11-07": 1, "11-08": 1}
 
 
 def test_compaction_makes_no_day_stale(store):
     store.ticks.append(frame([tick()]))
     refresh.refresh(store, DAILY_OHLC)
-    version = store.table(DAILY_OHLC.layout).manifest().version
+    version = store.table(DAILY_OHLC.layout).log().version
     compact(store.ticks, at("12-01"))
     assert refresh.refresh(store, DAILY_OHLC) == []
-    assert store.table(DAILY_OHLC.layout).manifest().version == version
+    assert store.table(DAILY_OHLC.layout).log().version == version
 
 
 @pytest.mark.parametrize("after", [False, True])
@@ -128,12 +159,18 @@ def test_a_stopped_refresh_counts_nothing_twice(store, after):
     assert stored_observations(store) == {"11-06": 2}
 
 
-def test_rows_that_a_stream_folded_in_are_not_counted_again_by_a_refresh(store):
+def test_a_refresh_cannot_erase_what_a_stream_folded_in(store):
     store.ticks.append(frame([tick()]))
     refresh.refresh(store, DAILY_OHLC)
-    late = frame([tick("11-06 20:00")])
-    refresh.fold_in(store, DAILY_OHLC, late, {})
-    store.ticks.append(late)
+    refresh.fold_in(store, DAILY_OHLC, frame([tick("11-06 20:00"), tick("11-07")]), {})
+    store.ticks.append(frame([tick("11-06 20:00")]))
+    with pytest.raises(KeptByStreamError):
+        refresh.refresh(store, DAILY_OHLC)
+    run_maintenance(store, feed_frame([]), at("11-10"))
+    served = (refresh.read_realtime(store, DAILY_OHLC), run_sql(store, "SELECT * FROM daily_ohlc"))
+    assert list(map(observations, served)) == [{"11-06": 2, "11-07": 1}] * 2
+
+    refresh.reset(store, DAILY_OHLC)
     refresh.refresh(store, DAILY_OHLC)
     assert stored_observations(store) == {"11-06": 2}
 
@@ -149,25 +186,25 @@ def test_a_realtime_read_covers_days_that_refreshes_have_skipped(store):
     backfill = RefreshPolicy(None, timedelta(days=1))
     assert refresh.apply_policy(store, DAILY_OHLC, at("12-01 06:00"), backfill) == [on("11-01")]
     assert refresh.reach(store, DAILY_OHLC) == on("11-30")
-    version = store.table(DAILY_OHLC.layout).manifest().version
+    version = store.table(DAILY_OHLC.layout).log().version
     bars = refresh.read_realtime(store, DAILY_OHLC)
     assert observations(bars) == everything
     assert observations(bars.where("NOT materialized")) == {"11-30": 1}
-    assert store.table(DAILY_OHLC.layout).manifest().version == version
+    assert store.table(DAILY_OHLC.layout).log().version == version
 
 
 def test_drift_behind_the_window_is_repaired_once(store):
-    store.ticks.append(frame([tick("11-01"), tick("11-01", "BBB"), tick("11-02")]))
+    store.ticks.append(frame([tick("11-01"), tick("11-01", STRANGER), tick("11-02")]))
     refresh.refresh(store, DAILY_OHLC)
     bars = store.table(DAILY_OHLC.layout)
-    untouched = bars.manifest().on_days([on("11-02")])
+    untouched = bars.log().holding([(on("11-02"), None)])
     store.ticks.append(frame([tick("11-01"), tick("11-03")]))
     assert refresh.apply_policy(store, DAILY_OHLC, at("12-01")) == []
 
     drift = refresh.repair_drift(store, at("12-01")).orderBy("bucket").collect()
     assert [(b.stored_observations, b.prices_changed) for b in drift] == [(1, False), (0, True)]
     assert_same_rows(bars.read(), DAILY_OHLC.build(store.ticks.read()))
-    assert bars.manifest().on_days([on("11-02")]) == untouched
+    assert bars.log().holding([(on("11-02"), None)]) == untouched
     assert refresh.repair_drift(store, at("12-01"), every_day=True).count() == 0
 
 

@@ -3,7 +3,7 @@
 import random
 from functools import partial
 from pathlib import Path
-from unittest.mock import patch
+from unittest.mock import Mock, patch
 
 import pytest
 
@@ -14,8 +14,10 @@ from tests.faults import stopping_at
 from tickbook.plans.compaction import compact_crowded
 from tickbook.plans.refresh import refresh
 from tickbook.queries import loading_sql, streams_sql
-from tickbook.sources.inputs import input_path, stream_files
-from tickbook.streaming import batches, ingest, live, marks, rollups
+from tickbook.sources import files
+from tickbook.sources.history import adopt
+from tickbook.sources.inputs import input_path, read_files, stream_files
+from tickbook.streaming import closed_days, ingest, live, marks, rollups
 from tickbook.tables import (
     DAILY_OHLC,
     DAILY_OPEN_DATA,
@@ -59,7 +61,7 @@ FEED_JOBS = [
 @pytest.mark.parametrize(("job", "layout", "sql"), FEED_JOBS, ids=[j[1].name for j in FEED_JOBS])
 def test_shuffled_batches_and_a_replay_change_nothing(store, inbox, awkward_dir, job, layout, sql):
     if layout is DAILY_OHLC.layout:
-        store.ticks.attach(input_path(awkward_dir, TICKS.name))
+        adopt(store.ticks, input_path(awkward_dir, TICKS.name))
         refresh(store, DAILY_OHLC)
     feed = awkward_tables()["pricing_feed"]
     random.Random(7).shuffle(feed)
@@ -70,7 +72,7 @@ def test_shuffled_batches_and_a_replay_change_nothing(store, inbox, awkward_dir,
     assert_same_rows(store.table(layout).read(), run_duckdb(awkward_dir, sql))
 
 
-@pytest.mark.parametrize("stop", [("quarantine", 0, False), ("seen_row_id", 0, True)])
+@pytest.mark.parametrize("stop", [("quarantine", 0, False), ("raw_pricing", 0, True)])
 def test_ingest_quarantines_each_bad_row_once(store, inbox, stop):
     rows = [sent(1, tick()), sent(2, tick() | {"time": None})]
     with stopping_at(*stop):
@@ -82,9 +84,9 @@ def test_ingest_quarantines_each_bad_row_once(store, inbox, stop):
 
 def test_a_stream_packs_its_small_files_and_still_knows_its_rows(store, inbox):
     rows = [sent(row_id, tick()) for row_id in range(3)]
-    with patch.object(batches, "compact_crowded", partial(compact_crowded, limit=2)):
+    with patch.object(ingest, "compact_crowded", partial(compact_crowded, limit=2)):
         ingest.ingest(store, inbox.deliver(rows[:1], rows[1:2])).awaitTermination()
-    assert [part.compacted for part in store.ticks.manifest().parts] == [True]
+    assert [bool(write.bytes_before) for write in store.ticks.log().live] == [True]
     ingest.ingest(store, inbox.deliver(rows), rollups=[DAILY_OHLC]).awaitTermination()
     assert store.ticks.read().count() == 3
     assert store.table(DAILY_OHLC.layout).read().first().observations == 3
@@ -125,9 +127,9 @@ def test_a_bar_is_emitted_once_when_its_day_closes(spark, store, tmp_path):
     inbox = Inbox(spark, tmp_path, TICKS.name)
 
     def run(*rows):
-        query = rollups.emit_closed_bars(store, inbox.deliver(rows))
+        query = closed_days.emit_closed_bars(store, inbox.deliver(rows))
         query.awaitTermination()
-        bars = [(bar["bucket"], bar["observations"]) for bar in records(rollups.closed_bars(store))]
+        bars = [(b["bucket"], b["observations"]) for b in records(closed_days.closed_bars(store))]
         return bars, query.lastProgress.stateOperators[0].numRowsTotal
 
     assert run(tick("11-01 10:00"), tick("11-15 23:59:59.999999")) == ([], 2)
@@ -135,6 +137,21 @@ def test_a_bar_is_emitted_once_when_its_day_closes(spark, store, tmp_path):
     assert run(tick("11-01 12:00"), tick("11-16 01:00")) == ([(at("11-01"), 2)], 2)
 
 
+def test_unordered_history_gives_every_bar_despite_a_stop(spark, store, tmp_path, awkward_dir):
+    rows = awkward_tables()[TICKS.name]
+    random.Random(3).shuffle(rows)
+    for number in range(4):
+        write_file(tmp_path / "history" / f"{number}.parquet", rows[number::4])
+    history = read_files(spark, str(tmp_path / "history"), TICKS.name)
+    steps = iter([files.move, Mock(side_effect=OSError("stopped"))])
+    with patch.object(files, "move", lambda *where: next(steps)(*where)), pytest.raises(OSError):
+        closed_days.replay_history(store, history, max_bytes=1)
+    closed_days.replay_history(store, history, max_bytes=1)
+    expected = run_duckdb(awkward_dir, streams_sql.STREAM_CLOSED_DAYS)
+    assert_same_rows(closed_days.closed_bars(store), expected)
+    assert len(list(Path(store.path).glob("streams/closed_bars/checkpoint/sources/0/[0-9]*"))) > 2
+
+
 @pytest.mark.parametrize("stop", [("matched_marks", 0, True), ("seen_prices", 0, False)])
 def test_marks_match_once_whichever_side_comes_first(spark, store, tmp_path, awkward_dir, stop):
     tables = awkward_tables()

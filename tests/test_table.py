@@ -1,4 +1,4 @@
-"""Stored tables: layout, constraints, commits and attached history."""
+"""Stored tables: layout, constraints, commits and adopted history."""
 
 from dataclasses import replace
 from pathlib import Path
@@ -10,15 +10,17 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests.awkward import FUNDS
-from tests.builders import NAN, at, frame, on, tick, write_file
+from tests.builders import NAN, STRANGER, at, frame, on, slot_of, tick, write_file
 from tests.compare import assert_same_rows
 from tests.faults import without_pauses
+from tests.plans import executed, files_read
 from tickbook import TickStore
 from tickbook.errors import ConcurrentWriteError, ConstraintError, WriteFailedError
 from tickbook.plans.inventory import unused_folders
 from tickbook.schema import BAR_SCHEMA, TICK_COLUMNS, TICK_SCHEMA
 from tickbook.sources import scratch
-from tickbook.sources.layout import fund_slot, slot_of
+from tickbook.sources.history import adopt
+from tickbook.sources.layout import fund_slot
 from tickbook.sources.scans import scan
 from tickbook.sources.table import ChunkTable
 from tickbook.sources.writing import WRITE_SETTINGS
@@ -47,17 +49,18 @@ def test_rows_come_back_whatever_the_fund_name_or_column_order(store):
     assert_same_rows(store.ticks.read(), rows)
 
 
-def test_slots_are_the_same_in_spark_and_in_python():
+def test_a_slot_is_the_checksum_of_the_name():
     slots = frame([tick(fund=fund) for fund in FUNDS]).select("fund", fund_slot())
     assert dict(slots.collect()) == {fund: slot_of(fund) for fund in FUNDS}
 
 
 def test_a_scan_opens_only_its_days_and_its_slot(store):
     times = ("11-05 23:59:59.999999", "11-06", "11-06 23:59:59.999999", "11-07")
-    store.ticks.append(frame(tick(time, fund) for time in times for fund in ("AAA", "BBB")))
+    store.ticks.append(frame(tick(time, fund) for time in times for fund in ("AAA", STRANGER)))
     rows = scan(store.ticks, "AAA", at("11-06"), at("11-07"))
-    (opened,) = rows.inputFiles()
-    assert f"chunk_day=2023-11-06/fund_slot={slot_of('AAA')}/" in opened
+    (node,) = executed(rows, "Scan parquet")
+    assert all(name in node.partitionFilters().toString() for name in ("chunk_day", "fund_slot"))
+    assert files_read(rows) == 1
     assert rows.count() == 2
 
 
@@ -79,7 +82,7 @@ def test_times_are_written_with_statistics_and_settings_are_restored(spark, stor
 def test_a_bad_row_fails_the_whole_append(store, fault, reason):
     with pytest.raises(ConstraintError, match=f"null or invalid {reason}$"):
         store.ticks.append(frame([tick(), tick() | fault]))
-    assert store.ticks.manifest().version == 0
+    assert not store.ticks.log().live
     assert not list(Path(store.path).rglob("*.parquet"))
 
 
@@ -91,32 +94,39 @@ def test_a_missing_column_is_refused(store):
 def test_staged_rows_are_invisible_until_committed(store):
     staged = store.ticks.stage(frame([tick()]))
     assert store.ticks.read().count() == 0
-    assert unused_folders(store.ticks) == [store.ticks.folder(part) for part in staged]
-    store.ticks.commit(store.ticks.manifest(), staged)
+    assert unused_folders(store.ticks) == list(store.ticks.chunk_folders(staged.write_id))
+    store.ticks.commit(store.ticks.log(), staged)
     assert store.ticks.read().count() == 1
     assert unused_folders(store.ticks) == []
 
 
 def test_a_read_keeps_the_version_it_started_with(store):
     store.ticks.append(frame([tick(price=1.0)]))
-    base, earlier = store.ticks.manifest(), store.ticks.read()
-    store.ticks.commit(base, store.ticks.stage(frame([tick(price=2.0)])), base.parts)
+    base, earlier = store.ticks.log(), store.ticks.read()
+    store.ticks.commit(base, store.ticks.stage(frame([tick(price=2.0)])), base.chunks)
     assert (earlier.first().price, store.ticks.read().first().price) == (1.0, 2.0)
 
 
-def test_an_append_survives_a_rewrite_but_two_rewrites_conflict(spark, store):
+def test_a_rewrite_cannot_undo_the_append_of_a_second_writer(spark, store):
     store.ticks.append(frame([tick(price=1.0)]))
-    base, other = store.ticks.manifest(), TickStore.open(spark, store.path).ticks
+    base, other = store.ticks.log(), TickStore.open(spark, store.path).ticks
     rewritten = store.ticks.stage(frame([tick(price=2.0)]))
     other.append(frame([tick(price=3.0)]))
-    store.ticks.commit(base, rewritten, base.parts)
     with pytest.raises(ConcurrentWriteError):
-        other.commit(base, [], base.parts)
-    assert sorted(row.price for row in other.read().collect()) == [2.0, 3.0]
+        store.ticks.commit(base, rewritten, base.chunks)
+    assert sorted(row.price for row in store.ticks.read().collect()) == [1.0, 3.0]
+
+
+def test_a_commit_does_not_grow_with_the_table(store):
+    many = [tick(f"11-{day:02}", fund) for day in range(1, 11) for fund in FUNDS]
+    for rows in ([tick()], many, [tick()]):
+        store.ticks.append(frame(rows))
+    _, first, _, last = sorted(Path(store.ticks.path).glob("commits/*.json"))
+    assert first.stat().st_size == last.stat().st_size
 
 
 def test_two_runs_of_one_job_conflict(store):
-    base = store.ticks.manifest()
+    base = store.ticks.log()
     store.ticks.commit(base, progress={"job": 1})
     with pytest.raises(ConcurrentWriteError):
         store.ticks.commit(base, progress={"job": 1})
@@ -142,22 +152,22 @@ def test_a_failed_write_is_retried_three_times(store, failures):
     assert store.ticks.read().count() == 4 - failures
 
 
-def test_history_is_attached_once_and_never_copied(spark, tmp_path):
-    rows = [tick("11-01"), tick("11-02"), tick("11-02", "BBB"), tick("11-03")]
+def test_history_is_adopted_once_and_never_copied(spark, tmp_path):
+    rows = [tick("11-01"), tick("11-02"), tick("11-02", STRANGER), tick("11-03")]
     history = write_file(tmp_path / "history.parquet", rows)
     for _ in range(2):
         store = TickStore.create(spark, str(tmp_path / "store"), history)
-    assert not list(Path(store.path).rglob("*.parquet"))
+    assert not Path(store.ticks.path, "data").exists()
     assert_same_rows(store.ticks.read(), frame(rows))
-    outer_days = store.ticks.manifest().on_days([on("11-01"), on("11-03")])
+    outer_days = store.ticks.log().holding((on(day), slot_of("AAA")) for day in ("11-01", "11-03"))
     assert_same_rows(store.ticks.read(outer_days), frame([rows[0], rows[3]]))
 
 
 @pytest.mark.parametrize("fault", [{"rho": None}, {"option_kind": ""}])
 def test_history_with_a_bad_row_is_refused(store, tmp_path, fault):
     with pytest.raises(ConstraintError, match=next(iter(fault))):
-        store.ticks.attach(write_file(tmp_path / "history.parquet", [tick(), tick() | fault]))
-    assert store.ticks.manifest().parts == ()
+        adopt(store.ticks, write_file(tmp_path / "history.parquet", [tick(), tick() | fault]))
+    assert not store.ticks.log().live
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):

@@ -3,12 +3,13 @@
 from datetime import timedelta
 from itertools import groupby
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import at, feed_frame, frame, on, sent, tick
+from tests.builders import STRANGER, at, feed_frame, frame, on, sent, slot_of, tick, write_file
 from tests.compare import assert_same_rows
 from tests.faults import stopping_at
 from tickbook import TickStore
@@ -16,17 +17,23 @@ from tickbook.functions.sizes import readable_size
 from tickbook.operators import storage
 from tickbook.plans import inventory
 from tickbook.plans.compaction import compact, compact_crowded
+from tickbook.plans.loading import load_rows
 from tickbook.plans.maintenance import run_maintenance
 from tickbook.plans.refresh import refresh
-from tickbook.sources.layout import slot_of
+from tickbook.sources.history import adopt
 from tickbook.tables import DAILY_OHLC, DAILY_OPEN_DATA, MAINTAINED_ROLLUPS, QUARANTINE
 
 OLD_CHUNK = (on("11-06"), slot_of("AAA"))
 
 
 def data_files(table, day):
-    parts = table.manifest().on_days([on(day)])
-    return [file for part in parts for file in Path(table.folder(part)).glob("*.parquet")]
+    return [
+        file
+        for write, chunks in table.log().live.items()
+        for folder, chunk in table.chunk_folders(write.write_id).items()
+        if chunk in chunks and chunk[0] == on(day)
+        for file in Path(urlparse(folder).path).glob("*.parquet")
+    ]
 
 
 def bytes_of(table, day):
@@ -61,32 +68,47 @@ def test_compaction_packs_old_chunks_and_changes_no_row(store):
     old, new = stats.orderBy("chunk_day").collect()
     assert (old.before_bytes, old.after_bytes) == (size, packed.stat().st_size)
     assert (old.compression_status, new.compression_status) == ("Compressed", "Uncompressed")
+    assert inventory.unused_bytes(table) == size + packed.stat().st_size
 
 
 def test_a_late_row_brings_back_only_its_own_chunk(store):
     table = store.ticks
-    table.append(frame([tick(), tick(fund="BBB")]))
+    table.append(frame([tick(), tick(fund=STRANGER)]))
     compact(table, at("12-01"))
-    (before,) = table.manifest().in_chunks([OLD_CHUNK])
+    (before,) = table.log().holding([OLD_CHUNK])
     table.append(frame([tick("11-06 20:00")]))
     assert compact(table, at("12-01")) == {OLD_CHUNK}
-    (after,) = table.manifest().in_chunks([OLD_CHUNK])
-    assert after.bytes_before > before.bytes_before
+    (after,) = table.log().holding([OLD_CHUNK])
+    assert after.bytes_before[OLD_CHUNK] > before.bytes_before[OLD_CHUNK]
     assert table.read().count() == 3
 
 
-def test_a_few_late_rows_do_not_rewrite_a_large_chunk(store):
-    strikes = F.explode(F.sequence(F.lit(1), F.lit(50_000)).cast("array<float>"))
-    store.ticks.append(frame([tick()]).withColumn("strike", strikes))
-    compact(store.ticks, at("12-01"))
-    (large,) = store.ticks.manifest().parts
-    for _ in range(2):
-        store.ticks.append(frame([tick("11-06 20:00")]))
-        compact(store.ticks, at("12-01"))
-    first, late = store.ticks.manifest().parts
-    assert first == large
-    assert late.compacted
-    assert store.ticks.read([late]).count() == 2
+def test_a_stopped_compaction_keeps_its_finished_days(store):
+    rows = [tick(day) for day in ("11-06", "11-07", "11-08")]
+    store.ticks.append(frame(rows))
+    with stopping_at("raw_pricing", commit=2):
+        compact(store.ticks, at("12-01"), days_per_commit=1)
+    assert compact(store.ticks, at("12-01")) == {(on("11-08"), slot_of("AAA"))}
+    assert_same_rows(store.ticks.read(), frame(rows))
+
+
+def test_adopted_history_is_measured_and_compacted_but_never_changed(store, tmp_path):
+    rows = [tick("11-06"), tick("11-06", STRANGER), tick("11-30")]
+    history = Path(write_file(tmp_path / "history.parquet", rows))
+    content = history.read_bytes()
+    adopt(store.ticks, str(history))
+    size = storage.table_size(inventory.file_listing(store), "raw_pricing")
+    assert size.first().total_bytes == len(content)
+
+    store.ticks.append(frame(rows[:1]))
+    assert len(compact(store.ticks, at("12-01"))) == 2
+    assert compact(store.ticks, at("12-01")) == set()
+    assert_same_rows(store.ticks.read(), frame(rows + rows[:1]))
+    assert history.read_bytes() == content
+    assert sorted(map(tuple, inventory.day_report(store.ticks).collect())) == [
+        (on("11-06"), 2, 3, 2, 3.0, True, bytes_of(store.ticks, "11-06")),
+        (on("11-30"), 1, 1, 1, 1.0, False, None),
+    ]
 
 
 def test_many_small_writes_are_packed_whatever_their_age(store):
@@ -94,7 +116,7 @@ def test_many_small_writes_are_packed_whatever_their_age(store):
     assert compact_crowded(store.ticks, limit=2) == set()
     rows += append_chain(store.ticks, "11-06")
     assert compact_crowded(store.ticks, limit=2) == {OLD_CHUNK}
-    assert len(store.ticks.manifest().parts) == 2
+    assert len(store.ticks.log().live) == 2
     assert_same_rows(store.ticks.read(), frame(rows))
 
 
@@ -103,7 +125,7 @@ def test_the_opening_rows_can_be_compacted_on_demand(store):
     refresh(store, DAILY_OPEN_DATA)
     table = store.table(DAILY_OPEN_DATA.layout)
     before = table.read()
-    assert compact(table, at("11-08"), timedelta(days=1)) == {(on("11-06"), None)}
+    assert compact(table, at("11-08"), timedelta(days=1)) == {OLD_CHUNK}
     assert_same_rows(table.read(), before)
 
 
@@ -168,9 +190,9 @@ def test_maintenance_loads_refreshes_and_compacts(store):
     assert store.ticks.read().count() == 3
     assert_rollups_are_current(store)
 
-    version = store.ticks.manifest().version
+    version = store.ticks.log().version
     assert run_maintenance(store, feed_frame(FEED), at("11-29 06:00")) == first
-    assert store.ticks.manifest().version == version
+    assert store.ticks.log().version == version
 
 
 @pytest.mark.parametrize("stop", [("quarantine", 0), ("daily_ohlc", 0), ("raw_pricing", 1)])
@@ -180,5 +202,18 @@ def test_maintenance_resumes_after_a_stop(spark, store, stop):
     run_maintenance(TickStore.open(spark, store.path), feed_frame(FEED), at("11-29 06:00"))
     assert_same_rows(store.ticks.read(), frame(FEED[1:3]))
     assert store.table(QUARANTINE).read().count() == 1
-    assert all(part.compacted for part in store.ticks.manifest().on_days([on("11-20")]))
+    assert compact(store.ticks, at("11-29 06:00")) == set()
     assert_rollups_are_current(store)
+
+
+def test_a_file_that_lands_after_a_run_is_loaded_by_the_next(store):
+    run_maintenance(store, feed_frame(FEED[:1]), at("11-29 06:00"))
+    run_maintenance(store, feed_frame(FEED), at("11-29 18:00"))
+    assert_same_rows(store.ticks.read(), frame([*FEED[1:3], FEED[4]]))
+
+
+def test_maintenance_doubles_nothing_that_another_loader_has_stored(store):
+    load_rows(store, feed_frame(FEED))
+    assert run_maintenance(store, feed_frame(FEED), at("11-29 18:00")).loaded_days == 0
+    assert load_rows(store, feed_frame(FEED)) == []
+    assert (store.ticks.read().count(), store.table(QUARANTINE).read().count()) == (3, 1)

@@ -26,10 +26,19 @@ def build_parser() -> argparse.ArgumentParser:
         if inspect.signature(handler).return_annotation is DataFrame:
             subparser.add_argument("--output", help="write all rows to this new folder")
             subparser.add_argument("--format", choices=("parquet", "csv", "json"))
-            subparser.add_argument("--show", type=int, default=1000, help="rows to print otherwise")
+            subparser.add_argument("--show", type=int, help="print only this many rows")
     return parser
 
 
+def print_rows(rows: DataFrame) -> None:
+    """Print a header and every row, holding one partition at a time."""
+    print("", *rows.columns, "", sep="|")
+    numbered = rows.toDF(*(f"column{place}" for place in range(len(rows.columns))))
+    texts = numbered.selectExpr(*(f"coalesce(string({name}), 'NULL')" for name in numbered.columns))
+    for row in texts.toLocalIterator(prefetchPartitions=True):
+        print("", *row, "", sep="|")
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(argv))
     handler, _ = COMMANDS[options.pop("command")]
@@ -43,6 +52,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     if output:
         write_rows(result, output, file_format or "parquet")
     elif isinstance(result, DataFrame):
-        result.show(shown, truncate=False)
+        print_rows(result if shown is None else result.limit(shown))
     elif result:
         print(result)

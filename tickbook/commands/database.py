@@ -4,37 +4,64 @@ from collections.abc import Sequence
 from datetime import date
 from typing import Any
 
-from tickbook.commands.options import DAYS, STORE, Commands, named, optional, required, switch
+from pyspark.sql import DataFrame, SparkSession
+
+from tickbook.commands.options import (
+    DAYS,
+    SQL_WITH_VALUES,
+    STORE,
+    Commands,
+    named,
+    optional,
+    required,
+    switch,
+)
 from tickbook.plans.loading import append_once
-from tickbook.sources.database import TickDatabase
+from tickbook.sources.database import NativeTickTable, TickDatabase
+from tickbook.sources.jdbc import Database
 from tickbook.store import TickStore
 
 COMMANDS = Commands()
 
 DATABASE = (
     required("--url", help="a JDBC URL"),
-    named("--property"),
+    named("--property", dest="properties"),
     optional("--table"),
     optional("--connections", int),
-    required("--load-id", help="names the copy; running it again only finishes it"),
 )
+LOAD_ID = required("--load-id", help="names the copy; running it again only finishes it")
+
+
+def _connect[D: Database](
+    kind: type[D], spark: SparkSession, properties: Sequence = (), **options: Any
+) -> D:
+    return kind(spark, properties=dict(properties), **options)
 
 
-@COMMANDS.add("load-from-database", STORE, *DATABASE, *DAYS)
-def _load(
-    store: TickStore, load_id: str, start: date, end: date, values: Sequence = (), **options: Any
-) -> str:
+@COMMANDS.add("load-from-database", STORE, *DATABASE, LOAD_ID, *DAYS)
+def _load(store: TickStore, load_id: str, start: date, end: date, **options: Any) -> str:
     """Load the UTC days from start up to end of a database's own tick table."""
-    history = TickDatabase(store.spark, properties=dict(values), **options).read_native(start, end)
+    history = _connect(NativeTickTable, store.spark, **options).read(start, end)
     return f"loaded {len(append_once(store.ticks, history, load_id))} days"
 
 
-@COMMANDS.add("copy-to-database", STORE, *DATABASE, switch("--create", "create the tables first"))
-def _copy(
-    store: TickStore, load_id: str, create: bool, values: Sequence = (), **options: Any
-) -> str:
+@COMMANDS.add(
+    "copy-to-database",
+    STORE,
+    *DATABASE,
+    LOAD_ID,
+    switch("--native", "append to the database's own, existing tick table"),
+    switch("--create", "first create the tables that copying needs"),
+)
+def _copy(store: TickStore, load_id: str, native: bool, create: bool, **options: Any) -> str:
     """Copy the ticks to a SQL database, committing day by day."""
-    database = TickDatabase(store.spark, properties=dict(values), **options)
+    database = _connect(NativeTickTable if native else TickDatabase, store.spark, **options)
     if create:
         database.create()
     return f"copied {len(database.copy(store.ticks, load_id))} days"
+
+
+@COMMANDS.add("database-sql", *DATABASE, *SQL_WITH_VALUES)
+def _sql(spark: SparkSession, query: str, values: Sequence = (), **options: Any) -> DataFrame:
+    """Have a database run SQL with bound values."""
+    return _connect(Database, spark, **options).query(query, dict(values))

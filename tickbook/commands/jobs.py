@@ -27,6 +27,7 @@ from tickbook.commands.options import (
 from tickbook.operators.feed import valid_rows
 from tickbook.operators.grid import LoadRequest
 from tickbook.plans import compaction, corrections, loading, maintenance, refresh
+from tickbook.sources.history import adopt
 from tickbook.sources.inputs import read_feed, read_files, stream_files
 from tickbook.store import TickStore
 from tickbook.streaming import ingest, live, rollups
@@ -45,7 +46,6 @@ FEED_STREAMS = {
 }
 
 FEED = required("--feed", help="Parquet files of feed rows")
-LOAD_ID = required("--load-id", help="names the load; running it again only finishes it")
 AS_OF = required("--as-of", moment, help="the time of the run; UTC unless it has an offset")
 ROLLUP = required("--rollup", choices=ROLLUPS)
 
@@ -56,6 +56,12 @@ def _create(spark: SparkSession, **options: str) -> None:
     TickStore.create(spark, **options)
 
 
+@COMMANDS.add("adopt", STORE, required("--history", help="Parquet files of earlier ticks"))
+def _adopt(store: TickStore, history: str) -> None:
+    """Check existing tick files and make them part of the store, without changing them."""
+    adopt(store.ticks, history)
+
+
 @COMMANDS.add(
     "ingest",
     STORE,
@@ -70,37 +76,44 @@ def _create(spark: SparkSession, **options: str) -> None:
     optional("--tz", zone),
     optional("--num-expiries", int),
     optional("--num-strikes", int),
+    switch("--whole-days", "count whole days in the volatility time too"),
+    optional("--holiday-horizon", day, default=None, help="skip holiday Fridays up to this date"),
     optional("--load-id", default=None, help="by default the request itself names the load"),
 )
 def _ingest(
-    store: TickStore, option_marks: str, underlying_marks: str, load_id: str | None, **grid: Any
+    store: TickStore,
+    option_marks: str,
+    underlying_marks: str,
+    load_id: str | None,
+    whole_days: bool,
+    holiday_horizon: date | None,
+    **grid: Any,
 ) -> str:
     """Load one fund's date range from option marks and fund prices."""
     request = LoadRequest(**grid)
-    load_id = load_id or request.load_id
-    earlier = len(loading.committed_days(store.ticks, load_id))
-    loading.ingest_marks(
+    loaded = loading.ingest_marks(
         store,
         request.to_frame(store.spark),
         read_files(store.spark, option_marks, "option_marks"),
         read_files(store.spark, underlying_marks, "underlying_marks"),
-        load_id,
+        load_id or request.load_id,
+        whole_days,
+        holiday_horizon,
     )
-    loaded = len(loading.committed_days(store.ticks, load_id)) - earlier
-    return f"loaded {loaded} trading days; earlier runs of this load had committed {earlier}"
+    return f"loaded {loaded.count()} new rows"
 
 
-@COMMANDS.add("load", STORE, FEED, LOAD_ID)
-def _load(store: TickStore, feed: str, load_id: str) -> DataFrame:
+@COMMANDS.add("load", STORE, FEED)
+def _load(store: TickStore, feed: str) -> DataFrame:
     """Load a feed by batches, and show the batches that were rejected."""
-    verdicts = loading.load_batches(store, read_feed(store.spark, feed), load_id)
+    verdicts = loading.load_batches(store, read_feed(store.spark, feed))
     return verdicts.where("status = 'rejected'").orderBy("batch_id")
 
 
-@COMMANDS.add("load-rows", STORE, FEED, LOAD_ID)
-def _load_rows(store: TickStore, feed: str, load_id: str) -> str:
+@COMMANDS.add("load-rows", STORE, FEED)
+def _load_rows(store: TickStore, feed: str) -> str:
     """Load a feed's valid rows and quarantine the others."""
-    return f"loaded {len(loading.load_rows(store, read_feed(store.spark, feed), load_id))} days"
+    return f"loaded {len(loading.load_rows(store, read_feed(store.spark, feed)))} days"
 
 
 @COMMANDS.add("reload", STORE, FEED)
@@ -129,6 +142,12 @@ def _refresh(store: TickStore, rollup: str, **bounds: datetime) -> str:
     return f"refreshed {len(refresh.refresh(store, ROLLUPS[rollup], **bounds))} days"
 
 
+@COMMANDS.add("reset-rollup", STORE, ROLLUP)
+def _reset_rollup(store: TickStore, rollup: str) -> None:
+    """Empty a rollup, such as one that a stream has kept, so that refreshes build it anew."""
+    refresh.reset(store, ROLLUPS[rollup])
+
+
 @COMMANDS.add(
     "apply-policy",
     STORE,

@@ -72,14 +72,14 @@ def switch(flag: str, meaning: str) -> Option:
     return flag, {"action": "store_true", "help": meaning}
 
 
-def named(flag: str, parse: Callable[[str], Any] = str) -> Option:
-    """A repeatable ``NAME=VALUE`` option. All of a command's are gathered in ``values``."""
+def named(flag: str, parse: Callable[[str], Any] = str, dest: str = "values") -> Option:
+    """A repeatable ``NAME=VALUE`` option. All of a command's are gathered in ``dest``."""
 
     def named_value(text: str) -> tuple[str, Any]:
         name, value = text.split("=", 1)
         return name, parse(value)
 
-    return optional(flag, named_value, dest="values", action="append", metavar="NAME=VALUE")
+    return optional(flag, named_value, dest=dest, action="append", metavar="NAME=VALUE")
 
 
 STORE = required("--store", help="the folder of the store")
@@ -88,3 +88,11 @@ TABLE = optional("--table", choices=LAYOUTS, default=TICKS.name)
 DAYS = (required("--start", day), required("--end", day))
 SOME_DAYS = (optional("--start", day), optional("--end", day, help="the first day left out"))
 BOUNDS = (optional("--start", moment), optional("--end", moment))
+SQL_WITH_VALUES = (
+    required("--query", help="SQL text with :name markers"),
+    named("--text"),
+    named("--integer", int),
+    named("--number", float),
+    named("--date", day),
+    named("--time", moment),
+)

@@ -5,19 +5,20 @@ from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickbook.commands.options import (
     BOUNDS,
     DAYS,
     FUND,
     SOME_DAYS,
+    SQL_WITH_VALUES,
     STORE,
     TABLE,
     Commands,
     Option,
     day,
     moment,
-    named,
     optional,
     required,
     switch,
@@ -25,6 +26,7 @@ from tickbook.commands.options import (
 )
 from tickbook.models import calibration, factors, smile
 from tickbook.operators import arbitrage, audits, bars, prices, reads, storage, surface, valuation
+from tickbook.operators.backtest import straddle_trades
 from tickbook.operators.correlations import closest_peers
 from tickbook.operators.sketches import quote_quantiles
 from tickbook.plans import inventory, sql
@@ -59,6 +61,7 @@ ANALYSES = {
     "implied_volatility": valuation.implied_volatilities,
     "greek_pnl_explain": valuation.explain_price_changes,
     "expiry_settlement": valuation.settlements,
+    "straddle_backtest": straddle_trades,
     "smile_fit": smile.fit_smiles,
     "surface_calibration": calibration.calibrate_surfaces,
     "term_structure_factors": factors.term_structure_factors,
@@ -69,8 +72,10 @@ ZONE = optional("--tz", zone, dest="zone", help="the zone of dates and of times
 
 @COMMANDS.add("size", STORE)
 def _size(store: TickStore) -> DataFrame:
-    """Show the stored size of the tick table."""
-    return storage.table_size(inventory.file_listing(store), TICKS.name)
+    """Show the stored size of the tick table, and the bytes that it no longer uses."""
+    by_file = inventory.file_listing(store).groupBy("table_name", "file_path")
+    size = storage.table_size(by_file.agg(F.sum("file_bytes").alias("file_bytes")), TICKS.name)
+    return size.withColumn("unused_bytes", F.lit(inventory.unused_bytes(store.ticks)))
 
 
 @COMMANDS.add("compression-stats", STORE)
@@ -90,7 +95,7 @@ def _rollup_sizes(store: TickStore) -> DataFrame:
 @COMMANDS.add("show", STORE, TABLE, *SOME_DAYS)
 def _show(store: TickStore, table: str, **days: date) -> DataFrame:
     """Show the UTC days from start up to end of any stored table, such as the quarantine."""
-    return store.table(LAYOUTS[table]).read_days(**days)
+    return scan(store.table(LAYOUTS[table]), **days)
 
 
 @COMMANDS.add("unused-folders", STORE, TABLE)
@@ -136,18 +141,7 @@ _read_command("time-range", reads.time_range, *BOUNDS, ZONE)
 _read_command("chain-as-of", reads.chain_as_of, required("--ts", moment, dest="time"), ZONE)
 
 
-@COMMANDS.add(
-    "sql",
-    STORE,
-    required("--query", help="SQL text with :name markers"),
-    named("--text"),
-    named("--integer", int),
-    named("--number", float),
-    named("--date", day),
-    named("--time", moment),
-    ZONE,
-    *SOME_DAYS,
-)
+@COMMANDS.add("sql", STORE, *SQL_WITH_VALUES, ZONE, *SOME_DAYS)
 def _sql(store: TickStore, query: str, values: Sequence = (), **options: Any) -> DataFrame:
     """Run SQL over raw_pricing, daily_ohlc, daily_open_data and expiry_pricing."""
     return sql.run_sql(store, query, dict(values), **options)

@@ -10,4 +10,8 @@ class WriteFailedError(OSError):
 
 
 class ConcurrentWriteError(RuntimeError):
-    """Another job changed the same chunks first. Running the job again is safe."""
+    """Another job changed the table first. Nothing was committed; running again is safe."""
+
+
+class KeptByStreamError(RuntimeError):
+    """A refresh would lose the rows that a stream has merged straight into the rollup."""

@@ -65,13 +65,15 @@ def violation() -> Column:
     return F.when(~is_valid(), F.concat(F.lit(AT_FAULT), bad_columns()))
 
 
-def first_violation(rows: DataFrame) -> str | None:
-    """Why the tick table would refuse one of the rows, if it would.
+def has_other_kind() -> Column:
+    """Whether the row's kind is neither null, call nor put."""
+    return F.expr(_OTHER_KIND)
 
-    Nulls are sought on their own, because Parquet rules them out from its statistics. Of clean
-    files, only ``option_kind`` is then read.
+
+def first_null(rows: DataFrame) -> str | None:
+    """Why the tick table would refuse one of the rows that hold a null, if there is one.
+
+    Parquet rules nulls out from its statistics, so no data of clean files is read.
     """
     has_null = " OR ".join(rule.broken for rule in RULES if rule.name == "not_null")
-    nulls = rows.where(has_null).select(violation())
-    kinds = rows.where(_OTHER_KIND).select(F.lit(f"{AT_FAULT}option_kind"))
-    return nulls.union(kinds).toDF("reason").agg(F.min("reason")).first()[0]
+    return rows.where(has_null).agg(F.min(violation())).first()[0]

@@ -4,15 +4,18 @@ Each check is a residual that is small for any sound row, whatever the fund's pr
 stored price and sensitivities against those that the row's own volatility gives, the forward
 against the base price and carry, and volatility and width against the at-the-money level. Their
 usual ranges are learned from quantiles, which the bad rows among the training rows barely move.
+
+A frozen feed is consistent in itself, so unchanged quotes are judged by their history instead.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickbook.functions.black import ROOT_TWO_PI, normal_cdf
-from tickbook.functions.clock import day_bucket
+from tickbook.functions.clock import day_bucket, seconds_between
 from tickbook.functions.numeric import INFINITY, double, finite_or_null, is_finite, is_positive
 from tickbook.models.saving import SavedModel
 from tickbook.operators.picks import first_rows
@@ -31,6 +34,10 @@ MIN_MARGINS = {
 }
 USUAL_RANGE = (0.05, 0.95)
 MARGIN_IN_RANGES = 3
+# A run of unchanged quotes is stale once it is less likely than this to have come about by chance.
+RUN_FALSE_ALARMS = 1e-5
+# How far the time to expiry of an unchanged quote may lag behind the clock.
+CLOCK_TOLERANCE_SECONDS = 30
 MUST_BE_POSITIVE = (
     "strike",
     "volatility",
@@ -79,15 +86,41 @@ def _residuals(ticks: DataFrame) -> DataFrame:
     return rows.select(*QUOTE_KEY, possible.alias("possible"), *checked)
 
 
+def _histories(ticks: DataFrame) -> DataFrame:
+    """Each quote with the ``earlier`` one of its day, and how long it has been ``unchanged``."""
+    needed = ("price", "volatility", "delta", "forward", "time_to_expiry", "market_width")
+    in_order = Window.partitionBy(*OPTION_KEY, day_bucket()).orderBy("time")
+    usable = ticks.where(is_finite(*needed) & is_positive("market_width"))
+    steps = first_rows(usable, QUOTE_KEY, needed).withColumns(
+        {
+            "earlier": F.lag(F.struct("time", *needed)).over(in_order),
+            "step": F.row_number().over(in_order),
+        }
+    )
+    same = F.expr("price <=> earlier.price AND volatility <=> earlier.volatility")
+    last_change = F.max(F.when(~same, F.col("step"))).over(in_order)
+    return steps.withColumn("unchanged", F.col("step") - last_change)
+
+
+def _longest_usual_run(ticks: DataFrame) -> int:
+    """Learned from how often a quote that has just changed stands still at the next tick."""
+    steps = _histories(ticks).where(F.col("step") > 1)
+    stood, moved = steps.agg(*(F.count_if(F.col("unchanged") == n) for n in (1, 0))).first()
+    return max(1, int(math.log(RUN_FALSE_ALARMS) / math.log((stood + 1) / (stood + moved + 2))))
+
+
 @dataclass(frozen=True)
 class QuoteModel(SavedModel):
-    """For each check, the lowest and highest residual that still counts as normal."""
+    """What still counts as normal."""
 
     fences: dict[str, list[float]]
+    """The lowest and highest residual of each check."""
+    longest_run: int
+    """For how many ticks in a row a quote may stay unchanged."""
 
     @classmethod
     def fit(cls, ticks: DataFrame) -> "QuoteModel":
-        """Learn the fences in one pass, without a shuffle of rows."""
+        """Learn from ticks of which most are sound."""
         ranges = (F.percentile_approx(finite_or_null(c), USUAL_RANGE, 1000) for c in MIN_MARGINS)
         usual = _residuals(ticks).agg(*ranges).first()
         fences = {}
@@ -95,7 +128,7 @@ class QuoteModel(SavedModel):
             low, high = bounds or (0.0, 0.0)
             margin = max(least, MARGIN_IN_RANGES * (high - low))
             fences[check] = [low - margin, high + margin]
-        return cls(fences)
+        return cls(fences, _longest_usual_run(ticks))
 
     def flag(self, ticks: DataFrame) -> DataFrame:
         """One row per quote and ``finding``, with a ``score`` that is above 1.
@@ -119,14 +152,15 @@ class QuoteModel(SavedModel):
         return flagged.where(F.col("score").isNull() | (F.col("score") > 1))
 
     def _stale(self, ticks: DataFrame) -> DataFrame:
-        """Quotes that stood still although the forward's move should clearly have moved them."""
-        needed = ("price", "volatility", "delta", "forward", "market_width")
-        in_order = Window.partitionBy(*OPTION_KEY, day_bucket()).orderBy("time")
-        usable = ticks.where(is_finite(*needed) & is_positive("market_width"))
-        earlier = F.lag(F.struct(*needed)).over(in_order)
-        moves = first_rows(usable, QUOTE_KEY, needed).withColumn("earlier", earlier)
-        unchanged = F.expr("price = earlier.price AND volatility = earlier.volatility")
+        """Quotes that stood still against the forward, against the clock, or for too long."""
         missed = double("earlier.delta") * (double("forward") - double("earlier.forward"))
-        score = self._score("price", F.try_divide(-missed, double("market_width"))).alias("score")
-        stale = moves.where(unchanged).select(*QUOTE_KEY, F.lit("stale").alias("finding"), score)
+        clock_stands = F.col("time_to_expiry") >= F.col("earlier.time_to_expiry")
+        lag = seconds_between("earlier.time", "time") / CLOCK_TOLERANCE_SECONDS
+        score = F.greatest(
+            self._score("price", F.try_divide(-missed, double("market_width"))),
+            F.when(clock_stands & (F.col("time_to_expiry") > 0), lag),
+            F.col("unchanged") / self.longest_run,
+        )
+        unchanged = _histories(ticks).where(F.col("unchanged") > 0)
+        stale = unchanged.select(*QUOTE_KEY, F.lit("stale").alias("finding"), score.alias("score"))
         return stale.where(F.col("score") > 1)

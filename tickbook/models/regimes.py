@@ -1,29 +1,34 @@
 """Market regimes: k-means over fund days.
 
-K-means needs many starts to avoid a poor grouping, and a pass over the data for each step of
-each would be slow. So Spark first counts the days into a grid of bounded size, the starts are
-tried on that summary, and Spark refines the best one over all days.
+K-means needs many starts to avoid a poor grouping. All of them share each pass over the days: a
+task reduces its rows for every start at once, and only a few numbers per centre come back.
 """
 
+import sys
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickbook.functions.clock import day_bucket
 from tickbook.functions.numeric import double, is_positive
 from tickbook.models.saving import SavedModel
+from tickbook.sources.scratch import cached
+
+# Tasks receive this code with the query, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 FEATURES = ("mean_volatility", "price_range", "relative_width")
 REGIMES = 4
 
 CONSTANT_BELOW = 1e-12
-MAX_CELLS = 5000
-CELLS_PER_DEVIATION = 16
 STARTS = 40
-MAX_STEPS = 50
-SETTLED = 1e-5
+# A start is done when a step would lower its cost by less than this share.
+SETTLED = 1e-4
 
 
 def fund_days(ticks: DataFrame) -> DataFrame:
@@ -46,8 +51,9 @@ class RegimeModel(SavedModel):
 
     @classmethod
     def fit(cls, days: DataFrame, regimes: int = REGIMES) -> "RegimeModel":
-        """Learn regimes, numbered by rising volatility. ``days`` is read several times."""
-        means, deviations = days.agg(
+        """Learn regimes, numbered by rising volatility. ``days`` is read twice."""
+        count, means, deviations = days.agg(
+            F.count("*"),
             F.array(*(F.coalesce(F.avg(name), F.lit(0.0)) for name in FEATURES)),
             F.array(*(F.coalesce(F.stddev_pop(name), F.lit(0.0)) for name in FEATURES)),
         ).first()
@@ -56,21 +62,15 @@ class RegimeModel(SavedModel):
             for mean, deviation in zip(means, deviations, strict=True)
         ]
         model = cls(means, weights, [[0.0] * len(FEATURES)])
-        cells = model._grid(days)
-        if not len(cells):
+        if not count:
             return model
-        start = best_centres(cells[:, 1:], cells[:, 0], regimes)
-        return replace(model, centres=start.tolist())._refined(days, regimes)
+        # Single precision keeps the draws the same whatever order the features were summed in.
+        draw = F.xxhash64(*(F.col(name).cast("float") for name in FEATURES))
+        with cached(days.select(*model._scaled(), draw).toDF(*FEATURES, "draw")) as points:
+            return replace(model, centres=_best_centres(points, _seeds(points, regimes)).tolist())
 
     def assign(self, days: DataFrame) -> DataFrame:
         """Add ``regime``, the number of the nearest centre."""
-        return days.withColumn("regime", self._nearest()["regime"])
-
-    def _scaled(self) -> list[Column]:
-        scaling = zip(FEATURES, self.offsets, self.weights, strict=True)
-        return [(F.col(name) - offset) * weight for name, offset, weight in scaling]
-
-    def _nearest(self) -> Column:
         point = self._scaled()
 
         def distance(centre: list[float]) -> Column:
@@ -80,83 +80,86 @@ class RegimeModel(SavedModel):
             F.struct(distance(centre), F.lit(regime).alias("regime"))
             for regime, centre in enumerate(self.centres)
         )
-        return F.array_min(F.array(*choices))
-
-    def _grid(self, days: DataFrame) -> np.ndarray:
-        """Count and mean point of each cell, on the finest grid with at most ``MAX_CELLS``."""
-        point, resolution = self._scaled(), CELLS_PER_DEVIATION
-        while True:
-            cell = F.array(*(F.floor(x * resolution) for x in point)).alias("cell")
-            cells = days.groupBy(cell).agg(F.count("*"), *map(F.avg, point))
-            found = cells.take(MAX_CELLS + 1)
-            if len(found) <= MAX_CELLS:
-                return np.array([row[1:] for row in sorted(found)], dtype=float)
-            resolution /= 2
-
-    def _members(self, days: DataFrame) -> list[Row]:
-        """One summary for every centre that is the nearest of some day, by rising volatility."""
-        point = self._scaled()
-        groups = days.withColumn("nearest", self._nearest()).groupBy("nearest.regime")
-        summaries = groups.agg(
-            F.count("*").alias("days"),
-            F.array(*map(F.avg, point)).alias("mean"),
-            F.sum("nearest.distance").alias("cost"),
-            F.min(F.array(*point)).alias("least"),
-            F.max(F.array(*point)).alias("greatest"),
-        )
-        return sorted(summaries.collect(), key=lambda group: group.mean)
-
-    def _refined(self, days: DataFrame, regimes: int) -> "RegimeModel":
-        """Lloyd's steps over all days, splitting a group while there are too few."""
-        model = self
-        for _ in range(MAX_STEPS):
-            groups = model._members(days)
-            used = [model.centres[group.regime] for group in groups]
-            centres = [group.mean for group in groups]
-            shifts = np.square(np.subtract(centres, used)).sum(axis=1)
-            gain = shifts @ [group.days for group in groups]
-            mixed = [group for group in groups if group.least != group.greatest]
-            if len(groups) < regimes and mixed:
-                widest = max(mixed, key=lambda group: group.cost)
-                centres.remove(widest.mean)
-                centres += [widest.least, widest.greatest]
-            elif gain <= SETTLED * sum(group.cost for group in groups):
-                break
-            model = replace(model, centres=centres)
-        return replace(model, centres=used)
-
-
-def best_centres(points: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
-    """The best of several k-means++ starts on weighted points; the same every time."""
-    if len(points) <= count:
-        return points
-    random = np.random.default_rng(0)
-    fits = (_lloyd(points, weights, _seeds(points, weights, count, random)) for _ in range(STARTS))
-    return min(fits, key=lambda centres: weights @ _distances(points, centres).min(axis=1))
+        return days.withColumn("regime", F.array_min(F.array(*choices))["regime"])
+
+    def _scaled(self) -> list[Column]:
+        scaling = zip(FEATURES, self.offsets, self.weights, strict=True)
+        return [(F.col(name) - offset) * weight for name, offset, weight in scaling]
+
+
+def _coordinates(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+    return np.column_stack([rows[name].to_numpy() for name in FEATURES])
 
 
 def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.square(points[:, None, :] - centres[None, :, :]).sum(axis=2)
 
 
-def _seeds(
-    points: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator
-) -> np.ndarray:
-    chosen, chance = [], weights
-    for _ in range(count):
-        chosen.append(random.choice(len(points), p=chance / chance.sum()))
-        chance = weights * _distances(points, points[chosen]).min(axis=1)
-    return points[chosen]
-
-
-def _lloyd(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    for _ in range(MAX_STEPS):
-        nearest = _distances(points, centres).argmin(axis=1)
-        moved = centres.copy()
-        for group in np.unique(nearest):
-            members = nearest == group
-            moved[group] = np.average(points[members], axis=0, weights=weights[members])
-        if np.array_equal(moved, centres):
-            break
-        centres = moved
+def _next_seeds(points: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """For each start, a point drawn with a chance in proportion to its squared distance.
+
+    The point with the greatest weight over an exponential variate is such a draw.
+    """
+    salts = np.random.default_rng(centres.shape[1]).integers(0, 2**64, STARTS, np.uint64) | 1
+
+    def contenders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own, draws, best = _coordinates(batch), batch["draw"].to_numpy().view(np.uint64), []
+            for start, salt in enumerate(salts):
+                weights = _distances(own, centres[start]).min(axis=1) if centres.size else 1.0
+                scores = weights / -np.log(((draws * salt >> 12) + 0.5) / 2**52)
+                point = own[scores.argmax()].tolist()
+                best.append({"start": start, "score": scores.max(), "point": point})
+            yield pa.RecordBatch.from_pylist(best)
+
+    drawn = points.mapInArrow(contenders, "start bigint, score double, point array<double>")
+    winners = drawn.groupBy("start").agg(F.max(F.struct("score", "point"))["point"]).collect()
+    return np.array([[point] for _, point in sorted(winners)])
+
+
+def _seeds(points: DataFrame, regimes: int) -> np.ndarray:
+    """K-means++ seeds by start, centre and feature."""
+    centres = np.empty((STARTS, 0, len(FEATURES)))
+    for _ in range(regimes):
+        centres = np.concatenate((centres, _next_seeds(points, centres)), axis=1)
     return centres
+
+
+def _members(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Count, cost and mean of the points nearest to each centre. One without any stays put."""
+    starts, regimes, _ = centres.shape
+    summed = ("count", "cost", *FEATURES)
+
+    def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((len(summed), starts, regimes))
+        for own in map(_coordinates, batches):
+            for start in range(starts):
+                distances = _distances(own, centres[start])
+                nearest, terms = distances.argmin(axis=1), (None, distances.min(axis=1), *own.T)
+                sums[:, start] += [np.bincount(nearest, term, regimes) for term in terms]
+        columns = dict(zip(summed, sums.reshape(len(summed), -1), strict=True))
+        yield pa.record_batch({"centre": np.arange(starts * regimes), **columns})
+
+    partial = points.mapInArrow(totals, f"centre bigint, {' double, '.join(summed)} double")
+    sums = partial.groupBy("centre").agg(*(F.sum(name).alias(name) for name in summed))
+    table = sums.toArrow().sort_by("centre")
+    counts, costs = (table[name].to_numpy().reshape(starts, regimes) for name in ("count", "cost"))
+    sizes, added = counts[..., None], _coordinates(table).reshape(centres.shape)
+    return counts, costs, np.divide(added, sizes, out=centres.copy(), where=sizes > 0)
+
+
+def _best_centres(points: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """Take Lloyd's steps until every start has settled, and keep the cheapest.
+
+    Each step lowers the cost of the starts that take it by a fixed share, so this always ends.
+    """
+    while True:
+        counts, costs, means = _members(points, centres)
+        gains = (counts * np.square(means - centres).sum(axis=2)).sum(axis=1)
+        moving = gains > SETTLED * costs.sum(axis=1) + CONSTANT_BELOW**2 * counts.sum(axis=1)
+        if not moving.any():
+            break
+        centres = np.where(moving[:, None, None], means, centres)
+    best = np.lexsort((costs.sum(axis=1).astype(np.float32), (counts == 0).sum(axis=1)))[0]
+    in_order = np.lexsort(means[best].T[::-1])
+    return centres[best][in_order[counts[best][in_order] > 0]]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickbook.functions.calendar import dates_between
 from tickbook.functions.clock import instant, utc_day
 from tickbook.functions.numeric import double, finite_sum
-from tickbook.operators.joins import fits_broadcast, join_summary, prefilter
+from tickbook.operators.joins import join_summary, prefilter
 from tickbook.operators.reads import DIRECTIONS, SERIES_END, SERIES_START
 from tickbook.operators.timeline import as_of
 from tickbook.schema import TICK_COLUMNS, TICK_KEY
@@ -71,8 +71,8 @@ def resolve_snapshots(requests: DataFrame, ticks: DataFrame) -> DataFrame:
 def strike_series(requests: DataFrame, ticks: DataFrame) -> DataFrame:
     """For every single-strike call, its ``request_id`` with each stored row it asks for.
 
-    If the calls are too many to broadcast, the series they name may still be few enough to filter
-    the wide rows before those are shuffled.
+    A call is spread over the days on which its series has rows, and joined by day, so a narrow call
+    never meets the whole history of a busy series. Other series are left out before any shuffle.
     """
     calls = _calls(requests, "one_strike_series").select(
         "request_id",
@@ -83,11 +83,13 @@ def strike_series(requests: DataFrame, ticks: DataFrame) -> DataFrame:
         F.coalesce("end_time", instant(SERIES_END)).alias("end_time"),
     )
     series = ["fund", "expiry_date", "exact_strike"]
-    rows = ticks.withColumn("exact_strike", double("strike"))
-    if fits_broadcast(calls):
-        matched = rows.join(F.broadcast(calls), series)
-    else:
-        matched = prefilter(rows, calls, series).join(calls.hint("merge"), series)
+    rows = ticks.withColumns({"exact_strike": double("strike"), "day": utc_day()})
+    rows = prefilter(rows, calls, series)
+    lives = rows.groupBy(*series).agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    first, last = F.greatest(utc_day("start_time"), "first"), F.least(utc_day("end_time"), "last")
+    days = F.explode(dates_between(first, last))
+    call_days = join_summary(calls, lives, series).withColumn("day", days)
+    matched = rows.join(call_days.hint("merge"), [*series, "day"])
     in_range = (F.col("time") >= F.col("start_time")) & (F.col("time") < F.col("end_time"))
     return matched.where(in_range).select("request_id", *TICK_COLUMNS)
 

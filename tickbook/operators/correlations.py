@@ -26,6 +26,7 @@ MIN_COMMON_DAYS = 5
 TIE_DECIMALS = 9
 FUNDS_PER_BLOCK = 1000
 CANCELLATION_LIMIT = 1e-4
+VALUES_AT_ONCE = 1 << 21
 
 PEER_SCHEMA = "fund string, peer string, common_days bigint, correlation double, score double"
 
@@ -41,6 +42,7 @@ def closest_peers(
         .agg(F.collect_list(day_return).alias("series"))
         .where(F.size("series") >= MIN_COMMON_DAYS)
         .select("fund", "series.day", "series.close_return")
+        .where(F.array_min("close_return") < F.array_max("close_return"))
     )
     series = materialize(series, "return-series")
     blocks = max(1, math.ceil(series.count() / funds_per_block))
@@ -120,7 +122,18 @@ def pairwise_correlation(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarra
     shaky = (spread_x <= CANCELLATION_LIMIT * squares_x) | (
         spread_y <= CANCELLATION_LIMIT * squares_y
     )
-    for i, j in zip(*np.nonzero(shaky & enough), strict=True):
-        pair = np.stack([left[i], right[j]])[:, (has_x[i] * has_y[j]) > 0]
-        correlation[i, j] = np.corrcoef(pair)[0, 1] if np.ptp(pair, axis=1).all() else np.nan
+    pairs = np.argwhere(shaky & enough)
+    step = max(1, VALUES_AT_ONCE // left.shape[1])
+    for start in range(0, len(pairs), step):
+        i, j = pairs[start : start + step].T
+        correlation[i, j] = _centred_correlation(left[i], right[j])
     return common, np.clip(correlation, -1, 1)
+
+
+def _centred_correlation(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The correlation of each left row with its own right row, centred on their common days."""
+    sides = np.where(np.isnan(left + right), np.nan, [left, right])
+    varies = (np.nanmax(sides, axis=2) > np.nanmin(sides, axis=2)).all(axis=0)
+    x, y = np.nan_to_num(sides - np.nanmean(sides, axis=2, keepdims=True))
+    spread = np.sqrt((x * x).sum(axis=1) * (y * y).sum(axis=1))
+    return np.divide((x * y).sum(axis=1), spread, out=np.full(len(x), np.nan), where=varies)

@@ -25,12 +25,6 @@ def with_bad_columns(feed: DataFrame) -> DataFrame:
     return feed.withColumn("bad_columns", bad_columns())
 
 
-def refused_rows(feed: DataFrame) -> DataFrame:
-    """The rows that the tick table refuses, as received, with the columns at fault."""
-    require_columns(feed.columns, FEED_SCHEMA.names)
-    return with_bad_columns(each_once(feed.where(~is_valid())))
-
-
 def _verdicts(feed: DataFrame, *columns: str) -> DataFrame:
     """Check rows before removing repeats, so that only a few narrow columns are shuffled."""
     require_columns(feed.columns, FEED_SCHEMA.names)

@@ -18,7 +18,6 @@ from tickbook.functions.calendar import (
     weekly_expiries,
 )
 from tickbook.functions.clock import SECOND, instant_of, midnight, time_of_day, wall_clock
-from tickbook.functions.numeric import ColumnOrName
 from tickbook.session import task_count
 
 
@@ -72,20 +71,20 @@ def sessions(requests: DataFrame) -> DataFrame:
     return _deal_out(trading_days(requests), "request_id", "trade_date")
 
 
-def with_expiries(days: DataFrame, holiday_horizon: ColumnOrName = "end_date") -> DataFrame:
+def with_expiries(days: DataFrame, holiday_horizon: date | None = None) -> DataFrame:
     """Add the array of the ``expiries`` quoted in each session, nearest first.
 
     By the table's convention a load knows holidays only up to its own end, so later holiday
     Fridays stay listed. A later ``holiday_horizon`` skips them too.
     """
-    expiries = weekly_expiries("trade_date", "num_expiries", holiday_horizon)
-    return days.withColumn("expiries", expiries)
+    horizon = F.greatest("end_date", F.lit(holiday_horizon))
+    return days.withColumn("expiries", weekly_expiries("trade_date", "num_expiries", horizon))
 
 
-def expiry_ladder(requests: DataFrame) -> DataFrame:
+def expiry_ladder(requests: DataFrame, holiday_horizon: date | None = None) -> DataFrame:
     """One row per trading day and expiry quoted on it: ``expiry_date``, ``expiry_index`` from 0."""
     ladder = F.posexplode("expiries").alias("expiry_index", "expiry_date")
-    return with_expiries(sessions(requests)).select("*", ladder).drop("expiries")
+    return with_expiries(sessions(requests), holiday_horizon).select("*", ladder).drop("expiries")
 
 
 def with_ticks(days: DataFrame, keep_empty_days: bool = False) -> DataFrame:
@@ -126,10 +125,10 @@ def is_listed_strike() -> Column:
     return strike.between(conventions.FIRST_STRIKE, _highest_strike()) & on_step
 
 
-def contract_grid(requests: DataFrame) -> DataFrame:
+def contract_grid(requests: DataFrame, holiday_horizon: date | None = None) -> DataFrame:
     """One row per tick, expiry, strike and kind of each request."""
     listing = requests.where(_highest_strike() >= conventions.FIRST_STRIKE)
-    ticks = with_ticks(with_expiries(sessions(listing)))
+    ticks = with_ticks(with_expiries(sessions(listing), holiday_horizon))
     first, step = F.lit(conventions.FIRST_STRIKE), F.lit(conventions.STRIKE_STEP)
     strikes = F.sequence(first, _highest_strike(), step).cast("array<float>")
     return (

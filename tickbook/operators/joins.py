@@ -6,10 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
-from tickbook.sources.scratch import materialize
-
 MAX_BROADCAST_BYTES = 64 * 1024**2
 WORD_BYTES = 8
+# At most two million rows of two longs, which is within the limit above.
+FILTER_BITS = 1 << 27
+
+
+def _may_broadcast(rows: DataFrame) -> bool:
+    return not rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
 
 
 def join_summary(
@@ -28,7 +32,7 @@ def fits_broadcast(side: DataFrame, limit: int = MAX_BROADCAST_BYTES) -> bool:
 
     Spark would go by the size of its files, and keys compress a hundredfold.
     """
-    if side.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+    if not _may_broadcast(side):
         return False
     sizes = [F.count("*") * (WORD_BYTES * (len(side.columns) + 1))]
     for field in side.schema:
@@ -44,13 +48,19 @@ def broadcast_if_small(side: DataFrame, limit: int = MAX_BROADCAST_BYTES) -> Dat
     return side.hint("broadcast" if fits_broadcast(side, limit) else "merge")
 
 
-def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Leave out the rows whose keys are not in ``wanted``, if that needs no shuffle of the rows.
+def prefilter(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], how: str = "left_semi"
+) -> DataFrame:
+    """The rows whose keys may be in ``wanted``, or with ``left_anti`` those that surely are not.
 
-    Where the distinct keys are too many to broadcast, all rows stay. So this only saves work, and
-    what follows must give the same result either way.
+    The keys are hashed into a bitmap of fixed size, so its broadcast is bounded and the rows are
+    never shuffled. The more keys there are, the more other rows slip through: one in a hundred at
+    1.3 million. So this only saves work, and what follows must not depend on it.
     """
-    distinct = materialize(wanted.select(*keys).distinct(), "wanted-keys")
-    if not fits_broadcast(distinct):
-        return rows
-    return rows.join(F.broadcast(distinct), list(keys), "left_semi")
+    bit = F.xxhash64(*keys).bitwiseAND(FILTER_BITS - 1)
+    word, offset = F.shiftright(bit, 6), bit.bitwiseAND(63).cast("int")
+    bitmap = wanted.groupBy(word.alias("filter_word")).agg(
+        F.bit_or(F.call_function("shiftleft", F.expr("1L"), offset)).alias("filter_bits")
+    )
+    is_set = (word == F.col("filter_word")) & (F.getbit("filter_bits", offset) == 1)
+    return rows.join(F.broadcast(bitmap) if _may_broadcast(rows) else bitmap, is_set, how)

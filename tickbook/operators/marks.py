@@ -5,6 +5,8 @@ which a revision has a greater ``mark_id``. Whatever belongs to a tick is worked
 per tick, and the many option marks are joined to that once.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -54,7 +56,9 @@ def with_features(
     )
 
 
-def option_features(option_marks: DataFrame, underlying_marks: DataFrame) -> DataFrame:
+def option_features(
+    option_marks: DataFrame, underlying_marks: DataFrame, whole_days: bool = False
+) -> DataFrame:
     """Derive features for any marks, numbering expiries among those marked at the same tick."""
     ladders = (
         option_marks.select(*TICK_KEY, "expiry_date")
@@ -64,7 +68,8 @@ def option_features(option_marks: DataFrame, underlying_marks: DataFrame) -> Dat
     )
     per_tick = ladders.join(_revised_prices(underlying_marks), list(TICK_KEY), "left")
     marks = join_summary(option_marks, per_tick, TICK_KEY, "left")
-    return with_features(marks.withColumn("expiry_index", _expiry_index()).drop("expiries"))
+    numbered = marks.withColumn("expiry_index", _expiry_index()).drop("expiries")
+    return with_features(numbered, whole_days=whole_days)
 
 
 def _expiry_index() -> Column:
@@ -72,10 +77,14 @@ def _expiry_index() -> Column:
 
 
 def requested_ticks(
-    requests: DataFrame, option_marks: DataFrame, underlying_marks: DataFrame
+    requests: DataFrame,
+    option_marks: DataFrame,
+    underlying_marks: DataFrame,
+    holiday_horizon: date | None = None,
 ) -> DataFrame:
     """Each request's ticks that have option marks, with their expiries and base price."""
-    ticks = grid.distinct_instants(grid.with_ticks(grid.with_expiries(grid.sessions(requests))))
+    days = grid.with_expiries(grid.sessions(requests), holiday_horizon)
+    ticks = grid.distinct_instants(grid.with_ticks(days))
     wall = wall_clock("time", F.col("tz")).alias("wall")
     ticks = ticks.select("request_id", "trade_date", *TICK_KEY, wall, "expiries", "num_strikes")
     marked = option_marks.select(*TICK_KEY).distinct()
@@ -107,10 +116,11 @@ def marks_on_grid(ticks: DataFrame, option_marks: DataFrame) -> DataFrame:
         .withColumn("expiry_index", _expiry_index())
         .where((F.col("expiry_index") >= 0) & grid.is_listed_strike())
         .withColumn("drop_reason", F.coalesce(price_fault, "mark_fault"))
+        .drop("expiries", "num_strikes", "mark_fault")
     )
 
 
-def tick_rows(on_grid: DataFrame) -> DataFrame:
+def tick_rows(on_grid: DataFrame, whole_days: bool = False) -> DataFrame:
     """The fit ones of ``marks_on_grid`` as tick rows, with their request, mark and trading day."""
     constants = {
         "expiry_time": F.lit(conventions.EXPIRY_TIME),
@@ -118,7 +128,7 @@ def tick_rows(on_grid: DataFrame) -> DataFrame:
         "contract_type": F.lit(conventions.CONTRACT_TYPE),
     }
     fit = on_grid.where(F.col("drop_reason").isNull()).withColumns(constants)
-    rows = with_features(fit, F.col("wall"))
+    rows = with_features(fit, F.col("wall"), whole_days)
     return rows.to(StructType([*(rows.schema[name] for name in ORIGIN), *TICK_SCHEMA]))
 
 

@@ -22,7 +22,7 @@ from tickbook.operators.joins import broadcast_if_small
 from tickbook.operators.picks import edge_ticks_only, last_rows
 from tickbook.operators.rollups import newest_ticks, opening_rows
 from tickbook.schema import MEASURES, OPTION_KEY, TICK_COLUMNS, TICK_KEY
-from tickbook.sources.scans import TickSource, scan, scan_from_edge, scan_ticks
+from tickbook.sources.scans import TickSource, scan, scan_from_edge, scan_near
 from tickbook.sources.scratch import materialize
 
 DIRECTIONS = {"desc": F.max, "asc": F.min}
@@ -149,7 +149,7 @@ def chains_at(source: TickSource, ticks: DataFrame) -> DataFrame:
     The ticks are settled first, so a short list filters the wide rows without shuffling them.
     """
     wanted = materialize(ticks.select(*TICK_KEY).distinct(), "wanted-ticks")
-    rows = scan_ticks(source, wanted).join(broadcast_if_small(wanted), list(TICK_KEY), "left_semi")
+    rows = scan_near(source, wanted).join(broadcast_if_small(wanted), list(TICK_KEY), "left_semi")
     return rows.select(*TICK_COLUMNS)
 
 

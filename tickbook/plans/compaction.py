@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import replace
 from datetime import date, datetime, timedelta
 
@@ -9,20 +10,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickbook.functions.clock import as_utc
-from tickbook.sources.layout import Chunk
-from tickbook.sources.manifest import Manifest, Part
+from tickbook.plans.inventory import list_files
+from tickbook.sources.commits import Commit, Holdings
+from tickbook.sources.layout import DAYS_PER_COMMIT, Chunk, between, day_groups
 from tickbook.sources.table import ChunkTable
 from tickbook.tables import COMPACT_AFTER
 
 MIN_TASK_BYTES = 8 * 1024**2
 MAX_TASK_BYTES = 256 * 1024**2
-MERGE_RATIO = 2
-CROWDED_PARTS = 32
+CROWDED_WRITES = 32
 
 
-def _loose(parts: list[Part]) -> list[Part]:
-    """Attached history is not the table's own, and is left as it is."""
-    return [part for part in parts if not part.compacted and not part.attached]
+def _loose(holdings: Holdings) -> Holdings:
+    return {write: chunks for write, chunks in holdings.items() if not write.bytes_before}
+
+
+def _loose_writes_per_chunk(table: ChunkTable) -> Counter[Chunk]:
+    return Counter(chunk for chunks in _loose(table.log().live).values() for chunk in chunks)
+
+
+def _uncompacted_sizes(table: ChunkTable, holdings: Holdings) -> Counter[Chunk]:
+    """The bytes that each chunk's rows took before any compaction."""
+    loose = list_files(table, _loose(holdings)).groupBy("chunk_day", "fund_slot").sum("file_bytes")
+    sizes = Counter({(day, slot): size for day, slot, size in loose.collect()})
+    for write, chunks in holdings.items():
+        sizes.update({chunk: write.bytes_before.get(chunk, 0) for chunk in chunks})
+    return sizes
 
 
 def _task_count(table: ChunkTable, sizes: Counter[Chunk]) -> int:
@@ -32,26 +45,23 @@ def _task_count(table: ChunkTable, sizes: Counter[Chunk]) -> int:
     return max(fewest, min(most, table.spark.sparkContext.defaultParallelism))
 
 
-def _pack(table: ChunkTable, base: Manifest, loose: list[Part]) -> set[Chunk]:
-    """Rewrite loose parts, together with their chunks' compacted parts of comparable size.
+def stage_clustered(table: ChunkTable, holdings: Holdings, tasks: int) -> Commit:
+    """Stage the rows of some writes anew, compressed harder and in one order across their files."""
+    layout = table.layout
+    chunk, order = layout.partition_columns, layout.compact_by or layout.sort_by
+    spread = table.partitioned(holdings).repartitionByRange(tasks, *chunk, *order, "position")
+    return table.write(spread.select(*layout.schema.names, *chunk), order, "zstd")
 
-    A few late rows thus never cause a large part to be rewritten, while the number of parts in a
-    chunk grows only with the logarithm of its size.
-    """
-    if not loose:
-        return set()
-    totals = table.list_files(loose).groupBy("chunk_day", "fund_slot").sum("file_bytes").collect()
-    sizes = Counter({(day, slot): size for day, slot, size in totals})
-    parts = list(loose)
-    packed = (part for part in base.in_chunks(sizes) if part.compacted)
-    for part in sorted(packed, key=lambda part: part.bytes_before):
-        if part.bytes_before <= MERGE_RATIO * sizes[part.chunk]:
-            sizes[part.chunk] += part.bytes_before
-            parts.append(part)
-
-    staged = table.stage_clustered(parts, _task_count(table, sizes))
-    table.commit(base, [replace(part, bytes_before=sizes[part.chunk]) for part in staged], parts)
-    return set(sizes)
+
+def _pack(table: ChunkTable, due: Iterable[Chunk], days_per_commit: int) -> set[Chunk]:
+    due = set(due)
+    for chunks in day_groups(due, days_per_commit):
+        base = table.log()
+        holdings = base.holding(chunks)
+        sizes = _uncompacted_sizes(table, holdings)
+        staged = stage_clustered(table, holdings, _task_count(table, sizes))
+        table.commit(base, replace(staged, bytes_before=sizes), chunks)
+    return due
 
 
 def first_young_day(as_of: datetime, older_than: timedelta = COMPACT_AFTER) -> date:
@@ -60,29 +70,28 @@ def first_young_day(as_of: datetime, older_than: timedelta = COMPACT_AFTER) -> d
 
 
 def compact(
-    table: ChunkTable, as_of: datetime, older_than: timedelta = COMPACT_AFTER
+    table: ChunkTable,
+    as_of: datetime,
+    older_than: timedelta = COMPACT_AFTER,
+    days_per_commit: int = DAYS_PER_COMMIT,
 ) -> set[Chunk]:
     """Compact the days that ended at least ``older_than`` before ``as_of``; return the chunks.
 
-    Only chunks with files that are not compacted yet are touched, so a second run does nothing.
+    Only chunks with files that are not compacted yet are touched, adopted ones included. So a
+    second run does nothing, and a stopped one keeps the groups of days that it has finished.
     """
-    base = table.manifest()
-    return _pack(table, base, _loose(base.between(end=first_young_day(as_of, older_than))))
+    due = between(_loose_writes_per_chunk(table), None, first_young_day(as_of, older_than))
+    return _pack(table, due, days_per_commit)
 
 
-def compact_crowded(table: ChunkTable, limit: int = CROWDED_PARTS) -> set[Chunk]:
+def compact_crowded(table: ChunkTable, limit: int = CROWDED_WRITES) -> set[Chunk]:
     """Compact the chunks, of any age, that ``limit`` or more small writes have added to."""
-    base = table.manifest()
-    loose = _loose(base.between())
-    writes = Counter(part.chunk for part in loose)
-    return _pack(table, base, [part for part in loose if writes[part.chunk] >= limit])
+    writes = _loose_writes_per_chunk(table)
+    return _pack(table, (chunk for chunk in writes if writes[chunk] >= limit), DAYS_PER_COMMIT)
 
 
 def read_with_state(table: ChunkTable) -> DataFrame:
     """The table's rows, with whether the file that holds each is ``compacted``."""
-    parts = table.manifest().parts
-    packed, loose = (
-        table.read([p for p in parts if p.compacted == state]).withColumn("compacted", F.lit(state))
-        for state in (True, False)
-    )
-    return packed.unionByName(loose)
+    live = table.log().live
+    packed = F.col("write_id").isin([write.write_id for write in live if write.bytes_before])
+    return table.partitioned(live).select(*table.layout.schema.names, packed.alias("compacted"))

@@ -5,14 +5,16 @@ Each job rewrites only the chunks it has rows for, and swaps them in one commit.
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickbook.functions.clock import utc_day
-from tickbook.operators.joins import broadcast_if_small
+from tickbook.operators.joins import broadcast_if_small, prefilter
 from tickbook.operators.picks import collapse_repeats, last_rows
 from tickbook.schema import MEASURES, QUOTE_KEY, TICK_SCHEMA
+from tickbook.sources.layout import DAYS_PER_COMMIT, between, day_groups
 from tickbook.sources.scratch import materialize
 from tickbook.sources.table import ChunkTable
 from tickbook.sources.writing import conform
@@ -28,10 +30,9 @@ def _replace_matching(table: ChunkTable, rows: DataFrame, keys: Sequence[str]) -
     """
     keys = list(keys)
     delivered = materialize(conform(rows, TICK_SCHEMA), "delivered")
-    base = table.manifest()
-    touched = base.in_chunks(table.layout.chunks_of(delivered))
+    base, touched = table.log(), table.layout.chunks_of(delivered)
     new = delivered.withColumn("chunk_day", utc_day())
-    old = table.read(touched).withColumn("chunk_day", utc_day())
+    old = table.read(base.holding(touched)).withColumn("chunk_day", utc_day())
     new_keys = materialize(new.select(*keys).distinct(), "delivered-keys")
     lookup = broadcast_if_small(new_keys)
     table.commit(base, table.stage(old.join(lookup, keys, "left_anti").unionByName(new)), touched)
@@ -61,16 +62,36 @@ def upsert_quotes(table: ChunkTable, feed_rows: DataFrame) -> DataFrame:
     return _replace_matching(table, newest, QUOTE_KEY).select(*QUOTE_KEY, outcome)
 
 
+def _counted_quotes(ticks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One row per quote with its counts, and those of these rows that may stand for several.
+
+    Only a hash of the key columns is shuffled for all rows, and whole rows only if it repeats.
+    """
+    hashed = ticks.withColumn("quote", F.xxhash64(*QUOTE_KEY))
+    repeated = materialize(hashed.groupBy("quote").count().where("count > 1"), "repeated-quotes")
+    collapsed = collapse_repeats(prefilter(hashed, repeated, ["quote"]))
+    collapsed = materialize(collapsed, "collapsed-quotes")
+    single = prefilter(hashed, repeated, ["quote"], "left_anti").drop("quote")
+    ones = dict.fromkeys(("copies", "versions"), F.expr("1L"))
+    return single.withColumns(ones).unionByName(collapsed), collapsed
+
+
 def remove_repeats(
-    table: ChunkTable, start: date | None = None, end: date | None = None
+    table: ChunkTable,
+    start: date | None = None,
+    end: date | None = None,
+    days_per_commit: int = DAYS_PER_COMMIT,
 ) -> DataFrame:
     """Keep one row per quote, the smallest in table order, on the days in ``[start, end)``.
 
     Chunks without repeats are not rewritten. Returns all kept rows with the number of ``copies``
     and ``versions`` that each stood for.
     """
-    base = table.manifest()
-    kept = materialize(collapse_repeats(table.read(base.between(start, end))), "kept-rows")
-    if chunks := table.layout.chunks_of(kept.where(F.col("copies") > 1)):
-        table.commit(base, table.stage(table.layout.within(kept, chunks)), base.in_chunks(chunks))
-    return kept
+    results = [collapse_repeats(table.read({}))]
+    for chunks in day_groups(between(table.log().chunks, start, end), days_per_commit):
+        base = table.log()
+        kept, collapsed = _counted_quotes(table.read(base.holding(chunks)))
+        if dirty := table.layout.chunks_of(collapsed.where(F.col("copies") > 1)):
+            table.commit(base, table.stage(table.layout.within(kept, dirty)), dirty)
+        results.append(kept)
+    return reduce(DataFrame.unionByName, results)

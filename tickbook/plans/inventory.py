@@ -1,4 +1,4 @@
-"""What a store holds on disk. Attached history is not the store's own, and is not counted."""
+"""What a store holds on disk, adopted history included."""
 
 from collections.abc import Iterable
 from functools import reduce
@@ -7,14 +7,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickbook.functions.clock import utc_day
-from tickbook.sources.manifest import Part
-from tickbook.sources.table import ChunkTable
+from tickbook.functions.numeric import finite_sum
+from tickbook.sources.commits import Holdings
+from tickbook.sources.history import history_files
+from tickbook.sources.layout import in_chunks
+from tickbook.sources.table import ChunkTable, in_holdings
+from tickbook.sources.writing import no_rows
 from tickbook.store import TickStore
 from tickbook.tables import MAINTAINED_ROLLUPS
 
-PART_SIZES = pa.schema(
-    {"write_id": "string", "chunk_day": "date32", "slot": "int32", "part_bytes_before": "int64"}
+FILES = """write_id string, chunk_day date, fund_slot int,
+    file_path string, file_bytes bigint, written_at timestamp_ltz"""
+CHUNK_SIZES = pa.schema(
+    {"write_id": "string", "chunk_day": "date32", "slot": "int32", "chunk_bytes_before": "int64"}
 )
 
 
@@ -22,39 +27,65 @@ def _tables(store: TickStore) -> list[ChunkTable]:
     return [store.ticks, *(store.table(rollup.layout) for rollup in MAINTAINED_ROLLUPS)]
 
 
-def _own_parts(table: ChunkTable) -> list[Part]:
-    return [part for part in table.manifest().parts if not part.attached]
-
-
 def _union(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def _files_in(table: ChunkTable, folders: list[str]) -> DataFrame:
+    if not folders:
+        return no_rows(table.spark, FILES)
+    found = table.spark.read.load(folders, "binaryFile", basePath=f"{table.path}/data")
+    slot = "fund_slot" if table.layout.by_fund else "int(NULL) AS fund_slot"
+    details = ("path AS file_path", "length AS file_bytes", "modificationTime AS written_at")
+    return found.selectExpr("write_id", "chunk_day", slot, *details)
+
+
+def list_files(table: ChunkTable, holdings: Holdings) -> DataFrame:
+    """Write, chunk, path, size and age of the data files of some writes, without opening them.
+
+    An adopted file may span chunks. It is listed for each, with that chunk's share of its bytes.
+    """
+    own = {write: chunks for write, chunks in holdings.items() if not write.history}
+    listed = _files_in(table, [table.folder(write.write_id) for write in own])
+    adopted = (
+        history_files(table, write)
+        .where(in_chunks(chunks))
+        .withColumn("write_id", F.lit(write.write_id))
+        .select(listed.columns)
+        for write, chunks in holdings.items()
+        if write.history
+    )
+    return _union([listed.where(in_holdings(own)), *adopted])
+
+
 def _table_listing(table: ChunkTable) -> DataFrame:
-    parts = _own_parts(table)
-    part_key = ["write_id", "chunk_day", "slot"]
-    sizes = [(p.source, p.day, p.slot or 0, p.bytes_before) for p in parts if p.compacted]
-    records = [dict(zip(PART_SIZES.names, size, strict=True)) for size in sizes]
-    compacted = table.spark.createDataFrame(pa.Table.from_pylist(records, PART_SIZES))
-    share = F.col("file_bytes") / F.sum("file_bytes").over(Window.partitionBy(*part_key))
+    live, key = table.log().live, ["write_id", "chunk_day", "slot"]
+    records = [
+        dict(zip(CHUNK_SIZES.names, (write.write_id, day, slot or 0, size), strict=True))
+        for write in live
+        for (day, slot), size in write.bytes_before.items()
+    ]
+    compacted = table.spark.createDataFrame(pa.Table.from_pylist(records, CHUNK_SIZES))
+    share = F.col("file_bytes") / F.sum("file_bytes").over(Window.partitionBy(*key))
+    before = F.when(F.col("chunk_bytes_before").isNotNull(), share * F.col("chunk_bytes_before"))
     return (
-        table.list_files(parts)
+        list_files(table, live)
         .withColumn("slot", F.coalesce("fund_slot", F.lit(0)))
-        .join(compacted, part_key, "left")
+        .join(compacted, key, "left")
         .select(
             F.lit(table.layout.name).alias("table_name"),
             "chunk_day",
             "fund_slot",
             "file_path",
             "file_bytes",
-            F.round(share * F.col("part_bytes_before")).cast("long").alias("bytes_before"),
+            F.round(before).cast("long").alias("bytes_before"),
             "written_at",
         )
     )
 
 
 def file_listing(store: TickStore) -> DataFrame:
-    """One row per committed data file of the ticks and both rollups, for the size reports.
+    """One row per committed data file and chunk of the ticks and both rollups, for size reports.
 
     A compacted chunk's earlier size is shared among its files in proportion to theirs.
     """
@@ -68,11 +99,13 @@ def rollup_views(store: TickStore) -> DataFrame:
 
 
 def _table_inventory(table: ChunkTable) -> DataFrame:
-    day = utc_day(table.layout.time_column).alias("chunk_day")
-    parts = _own_parts(table)
-    rows = table.read(parts).groupBy(day).agg(F.count("*").alias("row_count"))
-    files = table.list_files(parts).groupBy("chunk_day")
-    sizes = files.agg(F.count("*").alias("files"), F.sum("file_bytes").alias("total_bytes"))
+    live = table.log().live
+    rows = table.partitioned(live).groupBy("chunk_day").agg(F.count("*").alias("row_count"))
+    sizes = (
+        list_files(table, live)
+        .groupBy("chunk_day")
+        .agg(F.count_distinct("file_path").alias("files"), F.sum("file_bytes").alias("total_bytes"))
+    )
     return rows.join(sizes, "chunk_day").select(F.lit(table.layout.name).alias("table_name"), "*")
 
 
@@ -81,10 +114,43 @@ def daily_inventory(store: TickStore) -> DataFrame:
     return _union(map(_table_inventory, _tables(store)))
 
 
+def day_report(ticks: ChunkTable) -> DataFrame:
+    """Per UTC day of the tick table: its adopted rows, its contents and its compacted size."""
+    log = ticks.log()
+    packed = F.col("write_id").isin([write.write_id for write in log.live if write.bytes_before])
+    holds = ticks.partitioned(log.live).groupBy("chunk_day")
+    contents = holds.agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("fund").alias("funds"),
+        finite_sum("price").alias("price_sum"),
+    )
+    files = list_files(ticks, log.live).groupBy("chunk_day")
+    sizes = files.agg(
+        F.bool_and(packed).alias("compacted"),
+        F.when(F.bool_and(packed), F.sum("file_bytes")).alias("compacted_bytes"),
+    )
+    surveys = (history_files(ticks, commit) for commit in log.commits if commit.history)
+    none = no_rows(ticks.spark, "chunk_day date, row_count bigint")
+    adopted = _union([none, *(survey.select(none.columns) for survey in surveys)])
+    origins = adopted.groupBy("chunk_day").agg(F.sum("row_count").alias("history_rows"))
+    report = origins.join(contents, "chunk_day", "right").join(sizes, "chunk_day")
+    return report.fillna(0, "history_rows")
+
+
 def unused_folders(table: ChunkTable) -> list[str]:
     """Folders that the newest version does not use: replaced, never committed, or being written.
 
     Jobs never delete. These folders can go once no job that started before now is still running.
     """
-    on_disk = set(map(table.folder, table.written_parts()))
-    return sorted(on_disk - set(map(table.folder, _own_parts(table))))
+    on_disk = table.chunk_folders("w*")
+    used = {(write.write_id, chunk) for write, own in table.log().live.items() for chunk in own}
+
+    def write_of(folder: str) -> str:
+        return folder.rpartition("write_id=")[2].partition("/")[0]
+
+    return [folder for folder, chunk in on_disk.items() if (write_of(folder), chunk) not in used]
+
+
+def unused_bytes(table: ChunkTable) -> int:
+    """What removing the unused folders would free."""
+    return _files_in(table, unused_folders(table)).agg(F.sum("file_bytes")).first()[0] or 0

@@ -1,12 +1,15 @@
 """Appending to the tick table so that every row is stored exactly once.
 
-A load has an id that its caller chooses. The table records, in the same commit as the rows,
-which days each load has finished, so running a load again only does what is still missing.
-An id therefore stands for one fixed input: rows that turn up later need a load of their own.
+Feed rows and marks have ids, and the table keeps a ledger of those that it has taken. All loaders
+share it, so any of them can be stopped, repeated or given a grown input, and adds just what is
+missing. Rows without ids are loaded under a load id, by whole days.
+
+Days are committed whole and in order, several at a time so that the cluster has enough to do; a
+stop costs at most one such group.
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 from itertools import batched
@@ -14,56 +17,38 @@ from itertools import batched
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickbook.errors import ConstraintError
 from tickbook.functions.clock import ONE_DAY, in_range, utc_day
-from tickbook.operators.feed import batch_verdicts, each_once, refused_rows, valid_rows
+from tickbook.functions.constraints import is_valid
+from tickbook.operators.feed import batch_verdicts, with_bad_columns
 from tickbook.operators.joins import broadcast_if_small
 from tickbook.operators.marks import marks_on_grid, requested_ticks, tick_rows
 from tickbook.plans.parallel import side_by_side
 from tickbook.schema import FEED_SCHEMA
-from tickbook.sources.scratch import materialize
+from tickbook.sources.layout import DAYS_PER_COMMIT, days_of
+from tickbook.sources.ledger import Ledger, append_new
+from tickbook.sources.scratch import cached, materialize
 from tickbook.sources.table import ChunkTable
-from tickbook.sources.writing import distinct_days, require_columns
+from tickbook.sources.writing import distinct_days, no_rows, require_columns
 from tickbook.store import TickStore
 from tickbook.tables import DROPPED_MARKS, QUARANTINE, REJECTED_BATCHES
 
 log = logging.getLogger(__name__)
 
-DAYS_PER_COMMIT = 31
-
-
-def _progress_key(load_id: str) -> str:
-    return f"load:{load_id}"
-
+# A sender may start its numbering again, but a row that is sent again keeps its time.
+FEED_ROWS = Ledger("feed_rows", ("row_id", "sent_at"))
+BATCH_REPORTS = Ledger("batch_reports", ("batch_id", "sent_at", "row_count"))
+MARKS = Ledger("marks", ("load_id", "request_id", "mark_id"))
 
-def committed_days(table: ChunkTable, load_id: str) -> list[date]:
-    """The days that a load has finished."""
-    days = table.manifest().progress.get(_progress_key(load_id), [])
-    return sorted(map(date.fromisoformat, days))
 
-
-def _append_days(
-    table: ChunkTable,
-    days: Sequence[date],
-    rows_of: Callable[[Sequence[date]], DataFrame],
-    load_id: str,
-    days_per_commit: int,
-) -> list[date]:
-    base, key = table.manifest(), _progress_key(load_id)
-    done = set(base.progress.get(key, []))
-    pending = [day for day in days if day.isoformat() not in done]
-    if skipped := len(days) - len(pending):
-        log.info("%s: %d days are already in %s", load_id, skipped, table.layout.name)
-    for group in batched(pending, days_per_commit):
-        done.update(day.isoformat() for day in group)
-        base = table.commit(base, table.stage(rows_of(group)), progress={key: sorted(done)})
-        log.info("%s: committed %s to %s in %s", load_id, group[0], group[-1], table.layout.name)
-    return pending
+def _on_days(rows: DataFrame, moment: str, days: Sequence[date]) -> DataFrame:
+    return rows.where(in_range(moment, days[0], days[-1] + ONE_DAY))
 
 
-def _on_utc_days(rows: DataFrame, moment: str, days: Sequence[date]) -> DataFrame:
-    """The range repeats the list of days in a form that reaches the scan."""
-    near = rows.where(in_range(moment, days[0], days[-1] + ONE_DAY))
-    return near.where(utc_day(moment).isin(*days))
+def committed_days(table: ChunkTable, load_id: str) -> dict[date, int]:
+    """The days that ``append_once`` has finished for a load, with their row counts."""
+    entries = ((*key.rpartition(":"), count) for key, count in table.log().progress.items())
+    return {date.fromisoformat(day): n for name, _, day, n in entries if name == f"load:{load_id}"}
 
 
 def append_once(
@@ -71,62 +56,70 @@ def append_once(
 ) -> list[date]:
     """Append the UTC days of ``rows`` that this load has not committed yet, and return them.
 
-    Days are committed whole and in order, several at a time so that the cluster has enough to do;
-    a stop costs at most one such group.
+    Without ids, new rows cannot be told from stored ones. So if a committed day now has another
+    number of rows, the load fails before it writes anything.
     """
     require_columns(rows.columns, table.layout.schema.names)
-    moment = table.layout.time_column
-    days = distinct_days(rows, utc_day(moment))
-    return _append_days(table, days, partial(_on_utc_days, rows, moment), load_id, days_per_commit)
+    moment, base, done = table.layout.time_column, table.log(), committed_days(table, load_id)
+    counts = dict(rows.groupBy(utc_day(moment)).count().collect())
+    if None in counts:
+        raise ConstraintError("a row has no time")
+    if changed := [day for day, count in counts.items() if done.get(day, count) != count]:
+        raise ConstraintError(f"the input of {load_id} has changed since it loaded {min(changed)}")
+    pending = sorted(counts.keys() - done.keys())
+    for days in batched(pending, days_per_commit):
+        staged = table.stage(_on_days(rows, moment, days).where(utc_day(moment).isin(*days)))
+        base = table.commit(base, staged, progress={f"load:{load_id}:{d}": counts[d] for d in days})
+        log.info("%s: committed %s to %s in %s", load_id, days[0], days[-1], table.layout.name)
+    return pending
 
 
-def _append_of_feed(
-    table: ChunkTable, feed: DataFrame, choose: Callable[[DataFrame], DataFrame], load_id: str
+def _append_by_days(
+    table: ChunkTable, rows: DataFrame, ledger: Ledger, among: DataFrame, days_per_commit: int
 ) -> list[date]:
-    """``append_once`` for the rows that ``choose`` picks from a feed.
-
-    Choosing shuffles, and Spark cannot move a filter on time below that. So it is done for each
-    group of days by itself; a row's deliveries share their times, and always fall together.
-    """
-    require_columns(feed.columns, FEED_SCHEMA.names)
-    moment = table.layout.time_column
-
-    def rows_of(days: Sequence[date]) -> DataFrame:
-        return choose(_on_utc_days(feed, moment, days))
-
-    days = distinct_days(feed.dropna(subset=moment), utc_day(moment))
-    return _append_days(table, days, rows_of, load_id, DAYS_PER_COMMIT)
-
-
-def load_batches(store: TickStore, feed: DataFrame, load_id: str) -> DataFrame:
+    """``append_new`` by groups of days. The days come from ``among``, which is cheaper to read."""
+    moment, loaded = table.layout.time_column, []
+    all_days = distinct_days(among.dropna(subset=moment), utc_day(moment))
+    for days in batched(all_days, days_per_commit):
+        if commit := append_new(table, _on_days(rows, moment, days), ledger, days):
+            loaded += days_of(commit.chunks)
+            log.info("committed %s to %s in %s", days[0], days[-1], table.layout.name)
+    return loaded
+
+
+def load_batches(
+    store: TickStore, feed: DataFrame, days_per_commit: int = DAYS_PER_COMMIT
+) -> DataFrame:
     """Load a feed batch by batch: a batch with a bad row is rejected whole, and the rest go on.
 
     Returns the verdict on every batch. The rejected ones are also kept in ``rejected_batches``.
     """
     verdicts = materialize(batch_verdicts(feed), "batch-verdicts")
     rejected = verdicts.where(F.col("status") == "rejected")
-    rejected_ids = broadcast_if_small(rejected.select("batch_id"))
-
-    def accepted(rows: DataFrame) -> DataFrame:
-        return each_once(rows).join(rejected_ids, "batch_id", "left_anti")
-
+    accepted = feed.join(broadcast_if_small(rejected.select("batch_id")), "batch_id", "left_anti")
+    reports = store.table(REJECTED_BATCHES)
     side_by_side(
         store.spark,
-        partial(_append_of_feed, store.ticks, feed, accepted, load_id),
-        partial(append_once, store.table(REJECTED_BATCHES), rejected, load_id),
+        partial(_append_by_days, store.ticks, accepted, FEED_ROWS, feed, days_per_commit),
+        partial(_append_by_days, reports, rejected, BATCH_REPORTS, rejected, days_per_commit),
     )
     return verdicts
 
 
-def load_rows(store: TickStore, feed: DataFrame, load_id: str) -> list[date]:
+def load_rows(
+    store: TickStore, feed: DataFrame, days_per_commit: int = DAYS_PER_COMMIT
+) -> list[date]:
     """Load a feed row by row: bad rows go to ``quarantine``, whole and with their reasons.
 
-    Returns the days that this run committed to the tick table.
+    Returns the days that this run added ticks to.
     """
+    require_columns(feed.columns, FEED_SCHEMA.names)
+    valid, refused = feed.where(is_valid()), with_bad_columns(feed.where(~is_valid()))
+    quarantine = store.table(QUARANTINE)
     days, _ = side_by_side(
         store.spark,
-        partial(_append_of_feed, store.ticks, feed, valid_rows, load_id),
-        partial(_append_of_feed, store.table(QUARANTINE), feed, refused_rows, load_id),
+        partial(_append_by_days, store.ticks, valid, FEED_ROWS, feed, days_per_commit),
+        partial(_append_by_days, quarantine, refused, FEED_ROWS, feed, days_per_commit),
     )
     return days
 
@@ -137,30 +130,36 @@ def ingest_marks(
     option_marks: DataFrame,
     underlying_marks: DataFrame,
     load_id: str,
+    whole_days: bool = False,
+    holiday_horizon: date | None = None,
     days_per_commit: int = DAYS_PER_COMMIT,
 ) -> DataFrame:
     """Fill the requested grids from marks, derive the remaining columns and store the rows.
 
-    Commits hold whole trading days, also where a session spans two UTC days. Marks that are on
-    a grid but unfit go to ``dropped_marks``. Returns the stored rows with request and mark id.
-    """
-    ticks = materialize(requested_ticks(requests, option_marks, underlying_marks), "ticks")
-    on_grid = marks_on_grid(ticks, option_marks)
-    rows, dropped = tick_rows(on_grid), on_grid.where(F.col("drop_reason").isNotNull())
-    days = distinct_days(ticks, F.col("trade_date"))
-
-    def append(table: ChunkTable, marks: DataFrame) -> None:
-        _append_days(table, days, partial(_on_trading_days, marks), load_id, days_per_commit)
+    ``load_id`` names the set of requests: under it, each request takes each mark once. Commits hold
+    whole trading days, also where a session spans two UTC days. Marks that are on a grid but unfit
+    go to ``dropped_marks``. Returns the rows that this run stored, read back from their files with
+    their request and mark id.
 
-    side_by_side(
-        store.spark,
-        partial(append, store.ticks, rows),
-        partial(append, store.table(DROPPED_MARKS), dropped),
-    )
-    return rows.drop("trade_date")
-
-
-def _on_trading_days(rows: DataFrame, days: Sequence[date]) -> DataFrame:
-    """The range reaches the scan of the marks; no zone is a whole day away from UTC."""
-    near = rows.where(in_range("time", days[0] - ONE_DAY, days[-1] + 2 * ONE_DAY))
-    return near.where(F.col("trade_date").isin(*days))
+    ``whole_days`` counts days in the volatility time too, and ``holiday_horizon`` skips holiday
+    Fridays up to that date rather than up to each request's end.
+    """
+    wanted = requested_ticks(requests, option_marks, underlying_marks, holiday_horizon)
+    ticks, written = materialize(wanted, "ticks"), []
+    for trading_days in batched(distinct_days(ticks, F.col("trade_date")), days_per_commit):
+        # No zone is a whole day away from UTC.
+        days = (trading_days[0] - ONE_DAY, trading_days[-1] + ONE_DAY)
+        own_ticks = ticks.where(F.col("trade_date").between(trading_days[0], trading_days[-1]))
+        with cached(marks_on_grid(own_ticks, _on_days(option_marks, "time", days))) as on_grid:
+            fit = tick_rows(on_grid, whole_days).withColumn("load_id", F.lit(load_id))
+            unfit = on_grid.dropna(subset="drop_reason").withColumn("load_id", F.lit(load_id))
+            commit, _ = side_by_side(
+                store.spark,
+                partial(append_new, store.ticks, fit, MARKS, days),
+                partial(append_new, store.table(DROPPED_MARKS), unfit, MARKS, days),
+            )
+        written += [store.ticks.folder(commit.write_id)] if commit else []
+    schema = f"request_id bigint, mark_id bigint, {store.ticks.layout.schema.toDDL()}"
+    if not written:
+        return no_rows(store.spark, schema)
+    return store.spark.read.schema(schema).parquet(*written, recursiveFileLookup=True)

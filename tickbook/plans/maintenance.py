@@ -4,7 +4,6 @@ Any scheduler can call ``run_maintenance`` every twelve hours. The time is an ar
 clock, so a run that is repeated or made up later does the same.
 """
 
-from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from datetime import datetime
 from functools import partial
@@ -12,17 +11,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tickbook.functions.clock import ONE_MICROSECOND, as_utc, in_range
-from tickbook.operators.feed import refused_rows, valid_rows
 from tickbook.plans.compaction import compact
+from tickbook.plans.loading import load_rows
 from tickbook.plans.parallel import side_by_side
-from tickbook.plans.refresh import apply_policy
+from tickbook.plans.refresh import apply_policy, kept_by_stream
 from tickbook.sources import files
-from tickbook.sources.manifest import days_of
-from tickbook.sources.table import ChunkTable
 from tickbook.store import TickStore
-from tickbook.tables import MAINTAINED_ROLLUPS, QUARANTINE, Rollup
-
-SENT_BEFORE = "feed:sent_before"
+from tickbook.tables import MAINTAINED_ROLLUPS, Rollup
 
 
 @dataclass(frozen=True)
@@ -34,21 +29,9 @@ class MaintenanceReport:
     compacted_chunks: dict[str, int]
 
 
-def _load_arrivals(
-    table: ChunkTable, feed: DataFrame, as_of: datetime, select: Callable[[DataFrame], DataFrame]
-) -> int:
-    """Append what was sent since the last run. Repeats share ``sent_at``, so they fall together."""
-    base = table.manifest()
-    mark = base.progress.get(SENT_BEFORE)
-    start, end = mark and datetime.fromisoformat(mark), as_of + ONE_MICROSECOND
-    if start is not None and start >= end:
-        return 0
-    staged = table.stage(select(feed.where(in_range("sent_at", start, end))))
-    table.commit(base, staged, progress={SENT_BEFORE: end.isoformat()})
-    return len(days_of(staged))
-
-
 def _keep_rollup(store: TickStore, rollup: Rollup, as_of: datetime) -> tuple[int, int]:
+    if kept_by_stream(store, rollup):
+        return 0, 0
     refreshed = apply_policy(store, rollup, as_of)
     if rollup.compact_after is None:
         return len(refreshed), 0
@@ -56,7 +39,7 @@ def _keep_rollup(store: TickStore, rollup: Rollup, as_of: datetime) -> tuple[int
 
 
 def run_maintenance(store: TickStore, feed: DataFrame, as_of: datetime) -> MaintenanceReport:
-    """Do the run for ``as_of``. The feed must by then hold every row sent up to that time.
+    """Do the run for ``as_of``, loading all rows sent by then that no job has loaded yet.
 
     A finished run leaves its report in the store and is not repeated. An unfinished one resumes,
     since each step finds its own work done.
@@ -66,11 +49,8 @@ def run_maintenance(store: TickStore, feed: DataFrame, as_of: datetime) -> Maint
     if files.exists(spark, record):
         return MaintenanceReport(**files.read_json(spark, record))
 
-    loaded_days, _ = side_by_side(
-        spark,
-        partial(_load_arrivals, store.ticks, feed, as_of, valid_rows),
-        partial(_load_arrivals, store.table(QUARANTINE), feed, as_of, refused_rows),
-    )
+    arrived = feed.where(in_range("sent_at", None, as_of + ONE_MICROSECOND))
+    loaded_days = len(load_rows(store, arrived))
     *rollup_results, tick_chunks = side_by_side(
         spark,
         *(partial(_keep_rollup, store, rollup, as_of) for rollup in MAINTAINED_ROLLUPS),

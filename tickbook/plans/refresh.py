@@ -1,91 +1,132 @@
 """Keeping rollups in step with the ticks.
 
-A rollup records for each day which version of the tick table it reflects. A refresh leaves days
-without newer rows alone. Where rows were only appended, it reads just those and merges them into
-the stored day, so one late tick does not cost a scan of its whole day. Other days are rebuilt.
+A rollup records for each day how many commits of the tick table it reflects, so a refresh touches
+only the chunks that later commits have changed. Where those only appended rows, it reads just these
+and merges them in, and one late tick does not cost a scan of its day. Other chunks are rebuilt.
+
+A stream may keep a rollup instead, from rows that need not be in the tick table. The rollup records
+that, is then served as it is stored, and refuses to be refreshed.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import date, datetime
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickbook.functions.clock import ONE_DAY, day_bucket, in_range, utc_day
+from tickbook.errors import KeptByStreamError
+from tickbook.functions.clock import ONE_DAY, day_bucket, in_range
 from tickbook.schema import BAR_SCHEMA
-from tickbook.sources.manifest import Manifest, Part, days_of
-from tickbook.sources.scans import TickSource, scan_days
-from tickbook.sources.scratch import materialize
-from tickbook.sources.writing import distinct_days
+from tickbook.sources.commits import CommitLog, Holdings
+from tickbook.sources.layout import DAYS_PER_COMMIT, Chunk, between, day_groups, days_of
+from tickbook.sources.scans import TickSource, scan, scan_days
+from tickbook.sources.scratch import cached, materialize
+from tickbook.sources.table import ChunkTable
 from tickbook.store import TickStore
 from tickbook.tables import DAILY_OHLC, DAILY_OPEN_DATA, RefreshPolicy, Rollup, whole_days
 
-REFLECTS = "reflects"
 REACH = "reach"
 BUCKET_KEY = ["fund", "bucket"]
 
 
-def _reflected(rollup: Manifest, day: date) -> int:
-    return rollup.progress.get(REFLECTS, {}).get(day.isoformat(), 0)
-
+def _reflected(rollup: CommitLog, day: date) -> int:
+    return rollup.progress.get(f"reflects:{day}", 0)
 
-def _reflecting(rollup: Manifest, days: list[date], version: int) -> dict[str, Any]:
-    changed = {day.isoformat(): version for day in days}
-    return {REFLECTS: {**rollup.progress.get(REFLECTS, {}), **changed}}
 
+def reflecting(days: Iterable[date], version: int) -> dict[str, int]:
+    """The progress that says which version of the tick table some days reflect."""
+    return {f"reflects:{day}": version for day in days}
 
-def _unseen(rollup: Manifest, parts: list[Part]) -> list[Part]:
-    return [part for part in parts if part.last_version > _reflected(rollup, part.day)]
 
-
-def _reach(rollup: Manifest) -> date:
+def _reach(rollup: CommitLog) -> date:
     return date.fromisoformat(rollup.progress.get(REACH, date.min.isoformat()))
 
 
 def reach(store: TickStore, rollup: Rollup) -> date:
     """The cut of a rollup: refreshes have covered every earlier day. ``date.min`` before any."""
-    return _reach(store.table(rollup.layout).manifest())
+    return _reach(store.table(rollup.layout).log())
+
+
+def kept_by_stream(store: TickStore, rollup: Rollup) -> bool:
+    """Whether a stream has taken the rollup over, so that it has no cut."""
+    return reach(store, rollup) == date.max
+
+
+def stale_chunks(rollup: CommitLog, ticks: CommitLog) -> tuple[set[Chunk], set[Chunk]]:
+    """The tick chunks with changes that a rollup lacks, and those of them that were rewritten."""
+    changed, rewritten = set(), set()
+    for version, commit in enumerate(ticks.commits, start=1):
+        unseen = {c for c in commit.chunks | commit.replaces if version > _reflected(rollup, c[0])}
+        rewritten |= unseen & commit.replaces
+        if not commit.bytes_before:
+            changed |= unseen
+    return changed, changed & rewritten
+
+
+def pending_work(
+    rollup: CommitLog, ticks: CommitLog, stale: set[Chunk], rewritten: set[Chunk], by_fund: bool
+) -> tuple[Holdings, set[Chunk], set[Chunk]]:
+    """The ticks to read, the rollup chunks to merge them into, and those to rebuild from them."""
+
+    def target(chunk: Chunk) -> Chunk:
+        return chunk if by_fund else (chunk[0], None)
+
+    rebuilt = {target(c) for c in stale if c in rewritten or not _reflected(rollup, c[0])}
+
+    def is_needed(chunk: Chunk, version: int) -> bool:
+        is_new = chunk in stale and version > _reflected(rollup, chunk[0])
+        return is_new or target(chunk) in rebuilt
+
+    wanted = {
+        write: frozenset(chunk for chunk in ticks.live.get(write, ()) if is_needed(chunk, version))
+        for version, write in enumerate(ticks.commits, start=1)
+    }
+    return {w: own for w, own in wanted.items() if own}, set(map(target, stale)) - rebuilt, rebuilt
 
 
-def _reach_after(rollup: Manifest, ticks: Manifest, first: date | None, end: date | None) -> date:
+def _reach_after(rollup: CommitLog, ticks: CommitLog, first: date | None, end: date | None) -> date:
     """The cut moves to the end of a refresh unless that skipped days which none has covered."""
     current = _reach(rollup)
-    if first is not None and ticks.between(current, first):
+    if first is not None and between(ticks.chunks, current, first):
         return current
-    return max(current, end or max((day + ONE_DAY for day in ticks.days), default=current))
+    return max(current, end or max((day + ONE_DAY for day, _ in ticks.chunks), default=current))
 
 
-def pending_work(rollup: Manifest, tick_parts: list[Part]) -> tuple[list[Part], list[Part]]:
-    """The tick parts to merge into their stored days, and those to rebuild their days from."""
-    unseen = _unseen(rollup, tick_parts)
-    # A part can be merged only if its day is stored and none of its rows is in there already.
-    rebuilt = {p.day for p in unseen if not 0 < _reflected(rollup, p.day) < p.first_version}
-    return [p for p in unseen if p.day not in rebuilt], [p for p in tick_parts if p.day in rebuilt]
+def _refreshable(store: TickStore, rollup: Rollup) -> ChunkTable:
+    if kept_by_stream(store, rollup):
+        raise KeptByStreamError(f"a stream keeps {rollup.name}; reset it to rebuild it from ticks")
+    return store.table(rollup.layout)
 
 
 def refresh(
-    store: TickStore, rollup: Rollup, start: date | None = None, end: date | None = None
+    store: TickStore,
+    rollup: Rollup,
+    start: date | None = None,
+    end: date | None = None,
+    days_per_commit: int = DAYS_PER_COMMIT,
 ) -> list[date]:
-    """Bring the whole UTC days between two instants up to date, and return those that changed."""
+    """Bring the whole UTC days between two instants up to date, and return those that changed.
+
+    A stopped refresh keeps the groups of days that it has finished.
+    """
     first_day, end_day = whole_days(start, end)
-    table = store.table(rollup.layout)
-    base, ticks = table.manifest(), store.ticks.manifest()
-    appended, rebuilt = pending_work(base, ticks.between(first_day, end_day))
-    stale = days_of(appended + rebuilt)
-    cut = _reach_after(base, ticks, first_day, end_day)
-    if not stale and cut == _reach(base):
-        return []
-
-    staged = []
-    if stale:
-        rows = rollup.build_in_bulk(store.ticks.read(appended + rebuilt))
-        if appended:
-            rows = rollup.merge(rows.unionByName(table.read(base.on_days(days_of(appended)))))
-        staged = table.stage(rows)
-    progress = {**_reflecting(base, stale, ticks.version), REACH: cut.isoformat()}
-    table.commit(base, staged, base.on_days(stale), progress)
-    return stale
+    table = _refreshable(store, rollup)
+    base, ticks = table.log(), store.ticks.log()
+    changed, rewritten = stale_chunks(base, ticks)
+    groups = list(day_groups(between(changed, first_day, end_day), days_per_commit))
+    for stale in groups:
+        unread, merged, rebuilt = pending_work(base, ticks, stale, rewritten, table.layout.by_fund)
+        rows = rollup.build_in_bulk(store.ticks.read(unread))
+        if stored := base.holding(merged):
+            rows = rollup.merge(rows.unionByName(table.read(stored)))
+        done = end_day if stale is groups[-1] else days_of(stale)[-1] + ONE_DAY
+        cut = _reach_after(base, ticks, first_day, done)
+        progress = {**reflecting(days_of(stale), ticks.version), REACH: cut.isoformat()}
+        base = table.commit(base, table.stage(rows), merged | rebuilt, progress)
+    if (cut := _reach_after(base, ticks, first_day, end_day)) != _reach(base):
+        table.commit(base, progress={REACH: cut.isoformat()})
+    return days_of(set().union(*groups))
 
 
 def apply_policy(
@@ -95,19 +136,40 @@ def apply_policy(
     return refresh(store, rollup, *(policy or rollup.policy).days(as_of))
 
 
-def fold_in(
-    store: TickStore, rollup: Rollup, rows: DataFrame, progress: Mapping[str, Any]
+def reset(store: TickStore, rollup: Rollup) -> None:
+    """Empty a rollup and hand it back to the refresh job. Its stream must have been stopped."""
+    table = store.table(rollup.layout)
+    base = table.log()
+    progress = {**reflecting(days_of(base.chunks), 0), REACH: date.min.isoformat()}
+    table.commit(base, replaces=base.chunks, progress=progress)
+
+
+def merge_into(
+    table: ChunkTable,
+    summary: DataFrame,
+    merge: Callable[[DataFrame], DataFrame],
+    progress: Mapping[str, Any],
 ) -> None:
-    """Merge ticks into a rollup directly, for streams that do not go through the tick table.
+    """Merge summary rows into a table, rewriting only the chunks whose values that changes."""
+    base = table.log()
+    with cached(summary):
+        holdings = base.holding(table.layout.chunks_of(summary)) if base.live else {}
+        if not holdings:
+            table.commit(base, table.stage(summary), progress=progress)
+            return
+        stored = table.read(holdings)
+        with cached(merge(summary.unionByName(stored)).select(stored.columns)) as merged:
+            changed = table.layout.chunks_of(merged.subtract(stored))
+            staged = table.stage(table.layout.within(merged, changed)) if changed else None
+            table.commit(base, staged, changed, progress)
 
-    These days then reflect no version of that table, so a refresh would rebuild them.
-    """
-    table = store.table(rollup.layout)
-    base = table.manifest()
-    days = distinct_days(rows, utc_day())
-    built, touched = rollup.build(rows), base.on_days(days)
-    merged = rollup.merge(built.unionByName(table.read(touched))) if touched else built
-    table.commit(base, table.stage(merged), touched, {**progress, **_reflecting(base, days, 0)})
+
+def fold_in(
+    store: TickStore, rollup: Rollup, ticks: DataFrame, progress: Mapping[str, Any]
+) -> None:
+    """Merge ticks straight into a rollup, which makes the calling stream its keeper."""
+    progress = {**progress, REACH: date.max.isoformat()}
+    merge_into(store.table(rollup.layout), rollup.build(ticks), rollup.merge, progress)
 
 
 def read_realtime(
@@ -115,10 +177,10 @@ def read_realtime(
 ) -> DataFrame:
     """The UTC days in ``[start, end)``: stored ones before the cut, later ones from the ticks."""
     table = store.table(rollup.layout)
-    stored = table.manifest()
+    stored = table.log()
     cut = _reach(stored)
-    history = table.read(stored.between(start, min(cut, end or cut)))
-    tail = rollup.build(store.ticks.read_days(max(cut, start or cut), end))
+    history = table.read(stored.holding(between(stored.chunks, start, min(cut, end or cut))))
+    tail = rollup.build(scan(store.ticks, start=max(cut, start or cut), end=end))
     return history.withColumn("materialized", F.lit(True)).unionByName(
         tail.withColumn("materialized", F.lit(False))
     )
@@ -171,15 +233,16 @@ def repair_drift(store: TickStore, as_of: datetime, every_day: bool = False) ->
     Only days whose ticks have changed since their last refresh are compared, unless ``every_day``
     asks for all. Days without a wrong bar are not rewritten.
     """
-    table = store.table(DAILY_OHLC.layout)
-    base, ticks = table.manifest(), store.ticks.manifest()
-    behind_window = ticks.between(end=DAILY_OHLC.policy.days(as_of)[0])
-    days = days_of(behind_window if every_day else _unseen(base, behind_window))
-    true_bars = DAILY_OHLC.build(store.ticks.read(ticks.on_days(days)))
-    drift = materialize(_drift(true_bars, table.read(base.on_days(days))), "drift")
+    table = _refreshable(store, DAILY_OHLC)
+    base, ticks = table.log(), store.ticks.log()
+    suspect = ticks.chunks if every_day else stale_chunks(base, ticks)[0]
+    days = set(days_of(between(suspect, None, DAILY_OHLC.policy.days(as_of)[0])))
+    true_ticks = store.ticks.read(ticks.holding(c for c in ticks.chunks if c[0] in days))
+    stored_bars = table.read(base.holding((day, None) for day in days))
+    drift = materialize(_drift(DAILY_OHLC.build(true_ticks), stored_bars), "drift")
     if days:
-        wrong = base.in_chunks(table.layout.chunks_of(drift))
-        right = table.read(wrong).join(drift, BUCKET_KEY, "left_anti")
+        wrong = table.layout.chunks_of(drift)
+        right = table.read(base.holding(wrong)).join(drift, BUCKET_KEY, "left_anti")
         repaired = right.unionByName(drift.select(*BAR_SCHEMA.names))
-        table.commit(base, table.stage(repaired), wrong, _reflecting(base, days, ticks.version))
+        table.commit(base, table.stage(repaired), wrong, reflecting(days, ticks.version))
     return drift

@@ -6,60 +6,42 @@ from datetime import date, datetime, time
 from pyspark.sql import DataFrame, SparkSession
 
 from tickbook.functions.clock import as_utc, in_range
-from tickbook.plans.refresh import read_realtime
-from tickbook.schema import EXPIRY_MEASURES, TICK_EXPIRY_KEY
+from tickbook.plans.views import EXPIRY_VALUES, EXPIRY_VIEW, offer, offer_store
+from tickbook.schema import TICK_COLUMNS
 from tickbook.session import session_settings
 from tickbook.store import TickStore
 from tickbook.tables import MAINTAINED_ROLLUPS, TICKS
 
 Parameter = str | int | float | date | datetime | time | None
 
-EXPIRY_VIEW = "expiry_pricing"
 
-# Spark resolves a view given as text anew on every read, so it follows the tick view.
-CREATE_EXPIRY_VIEW = f"""
-CREATE OR REPLACE TEMPORARY VIEW {EXPIRY_VIEW} AS
-SELECT {", ".join(TICK_EXPIRY_KEY)},
-       {", ".join(f"max({name}) AS {name}" for name in EXPIRY_MEASURES)}
-FROM {TICKS.name}
-GROUP BY ALL
-"""
-
-
-def offer_ticks(ticks: DataFrame) -> None:
-    """Name a DataFrame ``raw_pricing`` in its session, with ``expiry_pricing`` on top."""
-    ticks.createOrReplaceTempView(TICKS.name)
-    ticks.sparkSession.sql(CREATE_EXPIRY_VIEW)
+def offer_tick_files(spark: SparkSession, path: str) -> None:
+    """Offer ``raw_pricing`` and ``expiry_pricing`` over whatever files are at a path when asked."""
+    quoted = path.replace("`", "``")
+    offer(spark, TICKS.name, f"SELECT {', '.join(TICK_COLUMNS)} FROM parquet.`{quoted}`")
+    offer(spark, EXPIRY_VIEW, EXPIRY_VALUES)
 
 
 def offer_views(
     source: TickStore | DataFrame, start: date | None = None, end: date | None = None
 ) -> SparkSession:
-    """Offer all four names as they stand now, and return the session that has them.
+    """Offer all four names, and return the session that has them.
 
-    A store's rollups are stored history plus a live tail; a DataFrame's are computed when read.
-    A filter in SQL skips row groups but still lists and opens every file, so for a large store,
-    ``start`` and ``end`` limit the names to a half-open range of UTC days.
+    A store's names follow its commits; see ``offer_store``. ``start`` and ``end`` limit all four to
+    a half-open range of UTC days.
     """
     if isinstance(source, TickStore):
-        ticks = source.ticks.read_days(start, end)
-        rollups = [read_realtime(source, rollup, start, end) for rollup in MAINTAINED_ROLLUPS]
-    else:
-        ticks = source.where(in_range("time", start, end))
-        rollups = [rollup.build(ticks) for rollup in MAINTAINED_ROLLUPS]
-    offer_ticks(ticks)
-    for rollup, rows in zip(MAINTAINED_ROLLUPS, rollups, strict=True):
-        rows.drop("materialized").createOrReplaceTempView(rollup.name)
+        days = f"chunk_day >= DATE '{start or date.min}' AND chunk_day < DATE '{end or date.max}'"
+        offer_store(source, days)
+        return source.spark
+    ticks = source.where(in_range("time", start, end))
+    ticks.createOrReplaceTempView(TICKS.name)
+    offer(ticks.sparkSession, EXPIRY_VIEW, EXPIRY_VALUES)
+    for rollup in MAINTAINED_ROLLUPS:
+        rollup.build(ticks).createOrReplaceTempView(rollup.name)
     return ticks.sparkSession
 
 
-def keep_views_current(store: TickStore) -> None:
-    """Offer the names to ``spark.sql``, and renew them after every commit through this store."""
-    offer_views(store)
-    for layout in (TICKS, *(rollup.layout for rollup in MAINTAINED_ROLLUPS)):
-        store.table(layout).on_commit = lambda: offer_views(store)
-
-
 def _bound(value: Parameter, zone: str) -> Parameter:
     if isinstance(value, datetime):
         return as_utc(value, zone)

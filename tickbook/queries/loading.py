@@ -62,14 +62,14 @@ def load_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bulk_load_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feed, rejecting every batch with a bad row, and report on each batch."""
-    verdicts = loading.load_batches(empty_store(spark), feed_of(spark, data_dir), "feed")
+    verdicts = loading.load_batches(empty_store(spark), feed_of(spark, data_dir))
     return verdicts.drop("sent_at", "reason")
 
 
 def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feed's valid rows, and return the quarantine with the reason for each other row."""
     store = empty_store(spark)
-    loading.load_rows(store, feed_of(spark, data_dir), "feed")
+    loading.load_rows(store, feed_of(spark, data_dir))
     shown = ("row_id", "batch_id", "sent_at", "time", "fund", "option_kind", "bad_columns")
     return store.table(QUARANTINE).read().select(*shown)
 
@@ -133,7 +133,8 @@ def database_transfer(
 ) -> DataFrame:
     """Copy the ticks into a new table of a SQL database, day by day, and read them back.
 
-    ``fund``, ``start`` and ``end`` narrow what is read back; by default it is everything.
+    ``fund``, ``start`` and ``end`` are bound into the read. By default the range is that of all
+    copied days, so every row comes back.
 
     The database is the JDBC URL in ``spark.tickbook.database.url``. A session that runs in one
     process may leave that out, and then uses the embedded Derby that comes with Spark.

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickbook.operators import arbitrage, bars, surface, valuation
+from tickbook.operators import arbitrage, backtest, bars, surface, valuation
 from tickbook.sources.inputs import read_ticks
 
 
@@ -59,3 +59,8 @@ def greek_pnl_explain(spark: SparkSession, data_dir: str) -> DataFrame:
 def expiry_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payoff of every expired option, compared with its first quoted price."""
     return valuation.settlements(read_ticks(spark, data_dir))
+
+
+def straddle_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What selling and hedging each fund's at-the-money straddle would have earned day by day."""
+    return backtest.straddle_trades(read_ticks(spark, data_dir))

@@ -143,3 +143,33 @@ FROM options JOIN {TICK_PRICES} USING (fund)
 WHERE {EXCHANGE_CLOCK}::DATE = expiry_date AND {EXCHANGE_CLOCK}::TIME <= expiry_time::TIME
 QUALIFY time = max(time) OVER (PARTITION BY {OPTION})
 """
+
+STRADDLE_BACKTEST = f"""
+WITH legs AS (
+    SELECT *, {EXCHANGE_CLOCK}::DATE AS trade_date FROM {QUOTES}
+    WHERE expiry_cycle = 'WEEKLY' AND contract_type = 'Option' AND {positive("base_price")}
+      AND {finite("strike", "price", "underlying_delta", "market_width")}
+), straddles AS (
+    SELECT fund, trade_date, time, expiry_date, expiry_time, strike, c.base_price::DOUBLE AS base,
+           c.price::DOUBLE + p.price AS price, c.market_width::DOUBLE + p.market_width AS width,
+           c.underlying_delta::DOUBLE + p.underlying_delta AS hedge
+    FROM legs c JOIN legs p USING (fund, trade_date, time, expiry_date, expiry_time, strike)
+    WHERE c.option_kind = 'call' AND p.option_kind = 'put'
+), sold AS (
+    SELECT fund, trade_date, expiry_date, expiry_time, strike FROM straddles
+    QUALIFY row_number() OVER (PARTITION BY fund, trade_date
+        ORDER BY time, expiry_date, expiry_time, abs(strike - base), strike) = 1
+), held AS (
+    SELECT *, lead(base) OVER (PARTITION BY fund, trade_date ORDER BY time) - base AS move
+    FROM straddles NATURAL JOIN sold
+), trades AS (
+    SELECT fund, trade_date, expiry_date, expiry_time, strike,
+           min(time) AS entry_time, max(time) AS exit_time,
+           arg_min(price, time) - arg_max(price, time) AS option_pnl,
+           sum(hedge * move) AS hedge_pnl, (arg_min(width, time) + arg_max(width, time)) / 2 AS cost
+    FROM held GROUP BY ALL HAVING count(*) > 1
+)
+SELECT *, option_pnl + hedge_pnl - cost AS pnl,
+       sum(pnl) OVER (PARTITION BY fund ORDER BY trade_date) AS total_pnl
+FROM trades
+"""

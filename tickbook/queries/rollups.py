@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickbook.operators import bars, sketches
 from tickbook.plans import refresh, sql
 from tickbook.plans.maintenance import run_maintenance
+from tickbook.plans.views import EXPIRY_VIEW
 from tickbook.queries.workspace import (
     feed_of,
     store_over_history,
@@ -14,13 +15,14 @@ from tickbook.queries.workspace import (
     store_with_rollup,
     valid_feed_of,
 )
-from tickbook.sources.inputs import read_ticks
+from tickbook.sources.inputs import input_path, read_ticks
 from tickbook.store import TickStore
 from tickbook.tables import (
     DAILY_OHLC,
     DAILY_OPEN_DATA,
     DAILY_OPTION_SKETCHES,
     MAINTENANCE_INTERVAL,
+    TICKS,
     Rollup,
 )
 
@@ -54,8 +56,8 @@ def daily_open_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expiry_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer and return the view with one row per tick and expiry."""
-    sql.offer_ticks(read_ticks(spark, data_dir))
-    return spark.table(sql.EXPIRY_VIEW)
+    sql.offer_tick_files(spark, input_path(data_dir, TICKS.name))
+    return spark.table(EXPIRY_VIEW)
 
 
 def weekly_ohlc(spark: SparkSession, data_dir: str) -> DataFrame:

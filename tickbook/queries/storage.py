@@ -7,22 +7,27 @@ from pyspark.sql import DataFrame, SparkSession
 from tickbook.functions.clock import utc_day
 from tickbook.operators import storage
 from tickbook.plans.compaction import compact, first_young_day, read_with_state
-from tickbook.plans.inventory import daily_inventory
+from tickbook.plans.inventory import daily_inventory, day_report
+from tickbook.plans.loading import load_rows
 from tickbook.plans.parallel import side_by_side
 from tickbook.plans.refresh import refresh
-from tickbook.queries.workspace import store_with_copy, store_with_rollup
+from tickbook.queries.workspace import (
+    feed_of,
+    store_over_history,
+    store_with_copy,
+    store_with_rollup,
+)
 from tickbook.sources.inputs import read_input
-from tickbook.sources.layout import fund_slot
 from tickbook.tables import DAILY_OHLC, DAILY_OPEN_DATA, TICKS
 
 COMPACTION_TIME = datetime(2023, 11, 25, 6, tzinfo=UTC)
+ADOPTION_TIME = datetime(2023, 12, 1, 6, tzinfo=UTC)
 
 
 def create_tick_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the ticks by UTC day and 16 fund slots, and report what lies where."""
-    stored = store_with_copy(spark, data_dir).ticks.read()
-    keys = (utc_day().alias("chunk_day"), "fund", fund_slot().alias("fund_slot"))
-    return storage.row_profile(stored, *keys).drop("price_sum")
+    stored = store_with_copy(spark, data_dir).ticks.partitioned()
+    return storage.row_profile(stored, "chunk_day", "fund", "fund_slot").drop("price_sum")
 
 
 def compact_tick_table(
@@ -35,6 +40,16 @@ def compact_tick_table(
     return storage.row_profile(read_with_state(table), *keys)
 
 
+def adopt_tick_history(
+    spark: SparkSession, data_dir: str, as_of: datetime = ADOPTION_TIME
+) -> DataFrame:
+    """Take the folder's ticks over, load the feed, compact old days, and report on each day."""
+    store = store_over_history(spark, data_dir)
+    load_rows(store, feed_of(spark, data_dir))
+    compact(store.ticks, as_of)
+    return day_report(store.ticks)
+
+
 def compact_ohlc_rollup(
     spark: SparkSession, data_dir: str, as_of: datetime = COMPACTION_TIME
 ) -> DataFrame:

@@ -1,6 +1,14 @@
 """The results of the storage queries, stated in DuckDB SQL."""
 
-from tickbook.queries.common_sql import OPTION, PRICE_SUM, ROW_SPAN, UTC_DAY, daily_bars, utc
+from tickbook.queries.common_sql import (
+    OPTION,
+    PRICE_SUM,
+    ROW_SPAN,
+    UTC_DAY,
+    VALID_FEED,
+    daily_bars,
+    utc,
+)
 
 _AMOUNTS = ", ".join(
     f"(sign(total_bytes) * ((abs(total_bytes)::HUGEINT + {1024**power // 2}) // {1024**power}))"
@@ -73,3 +81,13 @@ FROM (
     FROM raw_pricing GROUP BY ALL
 )
 """
+
+ADOPTED_DAYS = f"""
+SELECT {UTC_DAY} AS chunk_day, count(*) FILTER (adopted) AS history_rows, count(*) AS row_count,
+       count(DISTINCT fund) AS funds, {PRICE_SUM}, chunk_day <= DATE '2023-11-23' AS compacted
+FROM (
+    SELECT time, fund, price, true AS adopted FROM raw_pricing
+    UNION ALL SELECT time, fund, price, false FROM {VALID_FEED}
+)
+GROUP BY chunk_day
+"""

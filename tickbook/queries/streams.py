@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickbook.queries.workspace import empty_store, store_over_history, store_with_rollup
-from tickbook.sources.inputs import input_path, stream_files, stream_input
-from tickbook.streaming import ingest, live, marks, rollups
+from tickbook.sources.inputs import read_ticks, stream_input
+from tickbook.streaming import closed_days, ingest, live, marks, rollups
 from tickbook.tables import (
     DAILY_OHLC,
     DAILY_OPEN_DATA,
@@ -13,7 +13,6 @@ from tickbook.tables import (
     MAINTAINED_ROLLUPS,
     MATCHED_MARKS,
     TICK_SESSIONS,
-    TICKS,
 )
 
 
@@ -45,10 +44,8 @@ def stream_daily_ohlc(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_closed_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit each daily price bar once, when 14 days have passed and it can no longer change."""
     store = empty_store(spark)
-    # Files of history are in no order of time. Taken as one micro-batch, none of them is late.
-    ticks = stream_files(spark, input_path(data_dir, TICKS.name), TICKS.name, max_bytes=None)
-    rollups.emit_closed_bars(store, ticks).awaitTermination()
-    return rollups.closed_bars(store)
+    closed_days.replay_history(store, read_ticks(spark, data_dir))
+    return closed_days.closed_bars(store)
 
 
 def stream_open_data(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,11 +31,23 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in found)
 
 
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The last path of ``glob``, without fetching the others from the JVM."""
-    file_system, location = _locate(spark, pattern)
-    found = file_system.globStatus(location)
-    return found[-1].getPath().toString() if found else None
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in the one form that all spellings of it share."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a new path, at which there is nothing yet."""
+    (file_system, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    if not (file_system.mkdirs(new.getParent()) and file_system.rename(old, new)):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def remove_on_exit(spark: SparkSession, path: str) -> None:
+    """Have a folder that this session has just made removed when its JVM ends."""
+    file_system, location = _locate(spark, path)
+    file_system.deleteOnExit(location)
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
@@ -51,7 +63,7 @@ def read_json(spark: SparkSession, path: str) -> Any:
 def publish_json(spark: SparkSession, path: str, document: Any) -> None:
     """Make a new document appear whole. Raises ``FileExistsError`` rather than replace one."""
     file_system, target = _locate(spark, path)
-    draft = target.suffix(f".{uuid4().hex}.draft")
+    _, draft = _locate(spark, f"{target.getParent().toString()}/_{uuid4().hex}.draft")
     stream = file_system.create(draft, False)
     try:
         stream.write(json.dumps(document).encode())

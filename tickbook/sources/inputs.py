@@ -71,15 +71,13 @@ def stream_files(
     spark: SparkSession,
     path: str,
     name: str,
-    max_bytes: int | None = MAX_BATCH_BYTES,
+    max_bytes: int = MAX_BATCH_BYTES,
 ) -> DataFrame:
     """Stream the files at ``path`` as the input table ``name``, oldest first.
 
-    A backlog is cut into micro-batches of ``max_bytes``; ``None`` takes it in one.
+    A backlog is cut into micro-batches of ``max_bytes``, and every file is read.
     """
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name])
-    if max_bytes is not None:
-        reader = reader.option("maxBytesPerTrigger", max_bytes)
+    reader = spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxBytesPerTrigger", max_bytes)
     # The file source insists on a folder unless the path is a pattern, which may match one file.
     folder, leaf = split(path.rstrip("/"))
     return reader.parquet(f"{folder or '.'}/{{{leaf}}}")

@@ -1,12 +1,13 @@
 """How a table is declared, and which chunk each of its rows belongs in.
 
-A *chunk* is a UTC day and, for large tables, one of 16 slots that the funds are hashed into.
+A *chunk* is a Spark partition folder: a UTC day and, for large tables, one of 16 slots that the
+funds are hashed into.
 """
 
-import zlib
-from collections.abc import Collection
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,18 +16,42 @@ from pyspark.sql.types import StructType
 from tickbook.functions.clock import EPOCH, utc_day
 
 FUND_SLOTS = 16
+# It depends on the name alone, whatever characters that holds.
+FUND_SLOT_SQL = f"int(crc32(binary(fund)) % {FUND_SLOTS})"
+# Six weeks hold all days that a feed is late for, so that routine upkeep is one commit.
+DAYS_PER_COMMIT = 42
 
 Chunk = tuple[date, int | None]
 
 
 def fund_slot() -> Column:
-    """The slot of a row's fund. It depends on the name alone, whatever characters that holds."""
-    return (F.crc32(F.col("fund").cast("binary")) % FUND_SLOTS).cast("int")
+    """The slot of a row's fund."""
+    return F.expr(FUND_SLOT_SQL)
 
 
-def slot_of(fund: str) -> int:
-    """``fund_slot`` for a parameter, so that a read can choose its folders beforehand."""
-    return zlib.crc32(fund.encode()) % FUND_SLOTS
+def days_of(chunks: Iterable[Chunk]) -> list[date]:
+    """The days that the chunks lie on, ascending."""
+    return sorted({day for day, _ in chunks})
+
+
+def between(chunks: Iterable[Chunk], start: date | None, end: date | None) -> set[Chunk]:
+    """The chunks with ``start <= day < end``; either bound may be left out."""
+    return {chunk for chunk in chunks if (start or date.min) <= chunk[0] < (end or date.max)}
+
+
+def day_groups(chunks: Iterable[Chunk], size: int = DAYS_PER_COMMIT) -> Iterator[set[Chunk]]:
+    """A long job's chunks in steps of a few days, each of which is shuffled and committed alone."""
+    chunks = set(chunks)
+    for days in batched(days_of(chunks), size):
+        yield {chunk for chunk in chunks if days[0] <= chunk[0] <= days[-1]}
+
+
+def in_chunks(chunks: Iterable[Chunk]) -> Column:
+    """Whether ``chunk_day`` and ``fund_slot`` name one of the chunks."""
+    numbers = ((day - EPOCH.date()).days * FUND_SLOTS + (slot or 0) for day, slot in chunks)
+    wanted = ", ".join(map(str, sorted(numbers)))
+    number = f"unix_date(chunk_day) * {FUND_SLOTS} + coalesce(fund_slot, 0)"
+    return F.expr(f"{number} IN ({wanted})" if wanted else "false")
 
 
 @dataclass(frozen=True)
@@ -59,10 +84,6 @@ class Layout:
         """The chunks that rows belong in: at most 16 for every day of the calendar."""
         return set(map(tuple, rows.select(*self.chunk_columns()).distinct().collect()))
 
-    def within(self, rows: DataFrame, chunks: Collection[Chunk]) -> DataFrame:
-        """Those of the rows that belong in one of the chunks, of which there is at least one."""
-        day, slot = self.chunk_columns()
-        number = F.unix_date(day) * FUND_SLOTS + F.coalesce(slot, F.lit(0))
-        wanted = ((day - EPOCH.date()).days * FUND_SLOTS + (slot or 0) for day, slot in chunks)
-        numbered = rows.withColumn("chunk", number)
-        return numbered.where(f"chunk IN ({', '.join(map(str, sorted(wanted)))})").drop("chunk")
+    def within(self, rows: DataFrame, chunks: Iterable[Chunk]) -> DataFrame:
+        """Those of the rows that belong in one of the chunks."""
+        return rows.select("*", *self.chunk_columns()).where(in_chunks(chunks)).select(rows.columns)

@@ -1,46 +1,49 @@
-"""Narrowing a read of ticks, which may come from a stored table or from any DataFrame."""
+"""Narrowing a read of a stored table, or of any DataFrame of ticks.
 
-from datetime import datetime
+Spark cannot derive a day from a range of times, or a slot from a fund. These functions add such
+filters on the partition columns, and Spark skips the other folders.
+"""
+
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickbook.functions.clock import ONE_DAY, ONE_MICROSECOND, as_utc, in_range
-from tickbook.sources.layout import slot_of
-from tickbook.sources.manifest import Part, days_of
-from tickbook.sources.table import ChunkTable, with_position
+from tickbook.functions.clock import ONE_DAY, ONE_MICROSECOND, as_utc, in_range, instant, utc_day
+from tickbook.sources.layout import between, days_of, fund_slot
+from tickbook.sources.table import ChunkTable
+from tickbook.sources.writing import file_position
 
 TickSource = ChunkTable | DataFrame
 
 
-def _parts(
-    table: ChunkTable, fund: str | None, start: datetime | None, end: datetime | None
-) -> list[Part]:
-    first_day = start and as_utc(start).date()
-    end_day = end and (as_utc(end) - ONE_MICROSECOND).date() + ONE_DAY
-    parts = table.manifest().between(first_day, end_day)
-    return parts if fund is None else [p for p in parts if p.slot in (None, slot_of(fund))]
-
-
 def scan(
     source: TickSource,
     fund: str | None = None,
-    start: datetime | None = None,
-    end: datetime | None = None,
+    start: date | None = None,
+    end: date | None = None,
     positions: bool = False,
 ) -> DataFrame:
-    """The rows of a fund with ``start <= time < end``; each condition may be left out.
+    """The rows of a fund from ``start`` up to ``end``; each condition may be left out.
 
-    A stored table is opened only at the days and the slot that can hold such rows. ``positions``
-    adds the column of ``with_position``.
+    ``positions`` adds ``position``, each row's place in its file.
     """
     if isinstance(source, ChunkTable):
-        rows = source.read(_parts(source, fund, start, end), positions)
+        rows = source.partitioned()
+        moment = "time" if "time" in source.layout.schema.names else source.layout.time_column
+        if start is not None:
+            rows = rows.where(F.col("chunk_day") >= utc_day(instant(start)))
+        if end is not None:
+            rows = rows.where(F.col("chunk_day") <= utc_day(instant(as_utc(end) - ONE_MICROSECOND)))
+        if fund is not None and source.layout.by_fund:
+            rows = rows.where(F.col("fund_slot") == fund_slot())
+        rows = rows.drop("write_id", "chunk_day", "fund_slot", *([] if positions else ["position"]))
     else:
-        rows = with_position(source) if positions else source
+        rows = source.withColumn("position", file_position(source)) if positions else source
+        moment = "time"
     if fund is not None:
         rows = rows.where(F.col("fund") == fund)
-    return rows.where(in_range("time", start, end))
+    return rows.where(in_range(moment, start, end))
 
 
 def scan_from_edge(
@@ -51,7 +54,8 @@ def scan_from_edge(
     A stored table is tried one day deep, then two, four and so on, until there is a row.
     """
     if isinstance(source, ChunkTable):
-        days, depth = days_of(_parts(source, fund, start, end)), 1
+        days = days_of(between(source.log().chunks, start.date(), end.date() + ONE_DAY))
+        depth = 1
         while depth < len(days):
             near = (as_utc(days[-depth]), end) if newest else (start, as_utc(days[depth]))
             rows = scan(source, fund, *near)
@@ -64,14 +68,29 @@ def scan_from_edge(
 def scan_days(source: TickSource, ticks: DataFrame, positions: bool = False) -> DataFrame:
     """At least the rows on the fund days of ``ticks``; a stored table skips its other chunks."""
     if isinstance(source, ChunkTable):
-        return source.read(source.manifest().in_chunks(source.layout.chunks_of(ticks)), positions)
+        rows = source.partitioned(source.log().holding(source.layout.chunks_of(ticks)))
+        return rows.select(*source.layout.schema.names, *(["position"] if positions else []))
     return scan(source, positions=positions)
 
 
-def scan_ticks(source: TickSource, ticks: DataFrame) -> DataFrame:
-    """At least the rows of the given ticks. Their span of time reaches the scan as a filter."""
-    if isinstance(source, ChunkTable):
-        return source.read_near(ticks)
-    span = ticks.agg(F.unix_micros(F.min("time")), F.unix_micros(F.max("time"))).first()
-    first, last = (F.timestamp_micros(F.lit(micros).cast("long")) for micros in span)
-    return source.where(F.col("time").between(first, last))
+def scan_near(source: TickSource, rows: DataFrame) -> DataFrame:
+    """At least the rows that share their time with one of ``rows``, and their chunk if stored.
+
+    The span of the wanted times on each day reaches the scan as a filter.
+    """
+    stored = isinstance(source, ChunkTable)
+    if stored and not source.log().live:
+        return source.read()
+    moment = source.layout.time_column if stored else "time"
+    micros = F.unix_micros(moment)
+    span = F.min(micros).alias("first"), F.max(micros).alias("last")
+    if stored:
+        day, slot = source.layout.chunk_columns()
+        spans = rows.groupBy(day).agg(F.collect_set(slot).alias("slots"), *span).collect()
+        chunks = ((each.chunk_day, slot) for each in spans for slot in each.slots or [None])
+        source = source.read(source.log().holding(chunks))
+    else:
+        spans = rows.agg(*span).collect()
+    within = f"`{moment}` BETWEEN timestamp_micros({{0.first}}) AND timestamp_micros({{0.last}})"
+    conditions = [within.format(each) for each in spans if each.first is not None]
+    return source.where(" OR ".join(conditions) or "false")

@@ -9,6 +9,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from tickbook.session import runs_on_one_machine
+from tickbook.sources.files import remove_on_exit
 from tickbook.sources.writing import write_parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -33,9 +34,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared.rstrip('/')}/{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute rows once into a scratch table and return them read back, without their lineage."""
-    return write_parquet(rows, scratch_folder(rows.sparkSession, purpose))
+def materialize(rows: DataFrame, purpose: str, *partition_columns: str) -> DataFrame:
+    """Compute rows once into a scratch table and return them read back, without their lineage.
+
+    The table is a new folder of its own, which lasts as long as the application.
+    """
+    folder = scratch_folder(rows.sparkSession, purpose)
+    stored = write_parquet(rows, folder, *partition_columns)
+    remove_on_exit(rows.sparkSession, folder)
+    return stored
 
 
 @contextmanager

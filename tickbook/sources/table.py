@@ -1,54 +1,64 @@
-"""Parquet tables split by UTC day and fund slot, changed by all-or-nothing commits.
+"""Partitioned Parquet tables that change by all-or-nothing commits.
 
 On disk::
 
     <table>/data/write_id=<id>/chunk_day=2023-11-06/fund_slot=7/part-*.parquet
-    <table>/manifests/0000000012.json
+    <table>/commits/0000000012.json
 
-Spark reads and writes all rows. Nothing here deletes or overwrites a file, so a job can stop at
-any moment, and a running read keeps the version it started with.
+Spark discovers the partitions and prunes them. Nothing here deletes or overwrites a file, so a job
+can stop at any moment, and a running read keeps the version it started with. A table has one
+writer at a time; a second one fails rather than undo the first one's work.
 """
 
 import re
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import replace
 from datetime import date
 from functools import reduce
-from operator import or_
 from typing import Any
 from uuid import uuid4
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, IntegerType, StringType, StructField, StructType
 
-from tickbook.errors import ConstraintError
+from tickbook.errors import ConcurrentWriteError, ConstraintError
 from tickbook.functions.clock import ONE_DAY, in_range, utc_day
-from tickbook.functions.constraints import AT_FAULT, first_violation, is_valid, violation
-from tickbook.session import session_settings
+from tickbook.functions.constraints import AT_FAULT, is_valid, violation
 from tickbook.sources import files
-from tickbook.sources.layout import Layout, fund_slot
-from tickbook.sources.manifest import Manifest, Part, days_of
-from tickbook.sources.writing import SPARK_FAILURES, conform, with_retries, write_settings
+from tickbook.sources.commits import Commit, CommitLog, Holdings
+from tickbook.sources.layout import Chunk, Layout, days_of, fund_slot, in_chunks
+from tickbook.sources.writing import (
+    SPARK_FAILURES,
+    conform,
+    file_position,
+    no_rows,
+    with_retries,
+    write_settings,
+)
 
 CHUNK_FOLDER = re.compile(r"chunk_day=(?P<day>[\d-]+)(/fund_slot=(?P<slot>\d+))?$")
-FILE_SCHEMA = "path string, modificationTime timestamp_ltz, length bigint, content binary"
-MAX_TIME_SPANS = 32
-PATTERN_CHARACTERS = frozenset("*?[]{}\\")
+PATTERN_CHARACTERS = frozenset("*?[]{}\\`")
+PARTITION_FIELDS = (
+    StructField("write_id", StringType()),
+    StructField("chunk_day", DateType()),
+    StructField("fund_slot", IntegerType()),
+)
 REFUSAL = "refused a row: "
 
 
-def with_position(rows: DataFrame) -> DataFrame:
-    """Add ``position``: a row's place in its file, or 0 if the rows do not come from files.
+def new_write_id() -> str:
+    """A folder name that no other write has, and that Spark cannot take for a number."""
+    return f"w{uuid4().hex}"
 
-    As the last sort key it lets Spark split a mass of equal rows between tasks, and unlike a
-    random salt it is the same when a lost task runs again.
-    """
-    try:
-        position = rows.metadataColumn("_metadata")["row_index"]
-        return rows.withColumn("position", position)
-    except AnalysisException:
-        return rows.withColumn("position", F.lit(0).cast("long"))
+
+def in_holdings(holdings: Holdings) -> Column:
+    """A filter on the partitions of the given writes that leaves out their other chunks."""
+    unwanted = F.when(F.lit(False), False)
+    for write, chunks in holdings.items():
+        if others := write.chunks - chunks:
+            unwanted = unwanted.when(F.col("write_id") == write.write_id, in_chunks(others))
+    return ~unwanted.otherwise(False)
 
 
 class ChunkTable:
@@ -60,199 +70,130 @@ class ChunkTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.layout = layout
-        self.on_commit: Callable[[], object] | None = None
-        self._manifest = self._open()
-
-    def manifest(self) -> Manifest:
-        """The newest version, whoever committed it."""
-        version = self._manifest.version
-        while files.exists(self.spark, self._manifest_path(version + 1)):
-            version += 1
-        if version != self._manifest.version:
-            self._manifest = self._load(self._manifest_path(version))
-        return self._manifest
-
-    def folder(self, part: Part) -> str:
-        """Where the files of a part lie."""
-        slot = "" if part.slot is None else f"/fund_slot={part.slot}"
-        return f"{self.path}/data/write_id={part.source}/chunk_day={part.day}{slot}"
-
-    def written_parts(self, write_id: str = "*") -> list[Part]:
-        """The parts found on disk, committed or not."""
+        self._log = CommitLog()
+        if not self.log().commits:
+            self.commit(self._log)
+
+    def log(self) -> CommitLog:
+        """All commits so far, whoever made them."""
+        commits = list(self._log.commits)
+        while files.exists(self.spark, path := self._commit_path(len(commits) + 1)):
+            entry = files.read_json(self.spark, path)
+            if entry.get("columns", self._columns) != self._columns:
+                raise ConstraintError(f"{self.path} holds a table with other columns")
+            commits.append(Commit.from_json(entry))
+        if len(commits) > self._log.version:
+            self._log = CommitLog(tuple(commits))
+        return self._log
+
+    def folder(self, write_id: str, area: str = "data") -> str:
+        """Where the files of a write lie, or those that describe it."""
+        return f"{self.path}/{area}/write_id={write_id}"
+
+    def chunk_folders(self, write_id: str) -> dict[str, Chunk]:
+        """The partition folders found on disk for a write, committed or not."""
         levels = "".join(f"/{name}=*" for name in self.layout.partition_columns)
-        folders = files.glob(self.spark, f"{self.path}/data/write_id={write_id}{levels}")
-        return [_part_at(folder) for folder in folders]
-
-    def read(self, parts: Collection[Part] | None = None, positions: bool = False) -> DataFrame:
-        """The committed rows, or those of some parts; other folders are not even listed."""
-        parts = self.manifest().parts if parts is None else parts
-        pieces = [
-            self._read_attached(path, [part for part in parts if part.source == path])
-            for path in sorted({part.source for part in parts if part.attached})
-        ]
-        own = [part for part in parts if not part.attached]
-        if own or not pieces:
-            pieces.append(self._scan("parquet", self.layout.schema, own))
-        return reduce(DataFrame.unionByName, map(with_position, pieces) if positions else pieces)
-
-    def read_days(self, start: date | None = None, end: date | None = None) -> DataFrame:
-        """The rows of the UTC days in ``[start, end)``; either bound may be left out."""
-        return self.read(self.manifest().between(start, end))
-
-    def read_near(self, rows: DataFrame) -> DataFrame:
-        """At least the stored rows that share their chunk and their time with one of ``rows``."""
-        manifest, moment = self.manifest(), self.layout.time_column
-        if not manifest.parts:
-            return self.read([])
-        micros = F.unix_micros(moment)
-        by_chunk = rows.groupBy(*self.layout.chunk_columns())
-        found = by_chunk.agg(F.min(micros), F.max(micros)).collect()
-        near = self.read(manifest.in_chunks((day, slot) for day, slot, _, _ in found))
-        spans = {(first, last) for _, _, first, last in found}
-        if not 0 < len(spans) <= MAX_TIME_SPANS:
-            return near
-        within = "`{}` BETWEEN timestamp_micros({}) AND timestamp_micros({})"
-        return near.where(reduce(or_, (F.expr(within.format(moment, *span)) for span in spans)))
-
-    def list_files(self, parts: Collection[Part]) -> DataFrame:
-        """Chunk, write, path, size and age of the parts' data files, without opening them."""
-        found = self._scan("binaryFile", StructType.fromDDL(FILE_SCHEMA), parts)
-        level = {
-            name: F.nullif(F.regexp_extract("path", f".*/{name}=([^/]+)/", 1), F.lit(""))
-            for name in ("write_id", "chunk_day", "fund_slot")
+        found = map(CHUNK_FOLDER.search, files.glob(self.spark, self.folder(write_id) + levels))
+        return {
+            match.string: (date.fromisoformat(match["day"]), match["slot"] and int(match["slot"]))
+            for match in found
         }
-        return found.select(
-            level["chunk_day"].cast("date").alias("chunk_day"),
-            level["fund_slot"].cast("int").alias("fund_slot"),
-            level["write_id"].alias("write_id"),
-            F.col("path").alias("file_path"),
-            F.col("length").alias("file_bytes"),
-            F.col("modificationTime").alias("written_at"),
-        )
-
-    def stage(self, rows: DataFrame) -> list[Part]:
-        """Write rows where no reader looks yet. A large chunk is spread over many tasks."""
-        spread = self._with_chunks(rows).hint("rebalance", *self.layout.partition_columns)
-        return self._write(spread, self.layout.sort_by, "snappy")
-
-    def stage_clustered(self, parts: Collection[Part], tasks: int) -> list[Part]:
-        """Stage the rows of parts anew, compressed harder and in one order across their files."""
-        placed = self.read(parts, positions=True).select("*", *self.layout.chunk_columns())
-        chunk, order = self.layout.partition_columns, self.layout.compact_by or self.layout.sort_by
-        spread = placed.repartitionByRange(tasks, *chunk, *order, "position")
-        return self._write(spread.select(*self.layout.schema.names, *chunk), order, "zstd")
-
-    def commit(
-        self,
-        base: Manifest,
-        added: Collection[Part] = (),
-        removed: Collection[Part] = (),
-        progress: Mapping[str, Any] | None = None,
-    ) -> Manifest:
-        """Swap parts and record progress in one step. ``base`` is the version the job read."""
-        while True:
-            committed = self.manifest().successor(base, added, removed, progress or {})
-            if self._publish(committed):
-                break
-        if self.on_commit:
-            self.on_commit()
-        return committed
-
-    def append(self, rows: DataFrame) -> None:
-        """Add rows by column name, all or none."""
-        self.commit(self.manifest(), self.stage(rows))
 
-    def attach(self, path: str) -> None:
-        """Adopt Parquet history where it lies, without copying it. Attaching twice adds nothing.
+    def partitioned(self, holdings: Holdings | None = None) -> DataFrame:
+        """The committed rows, or those of some writes, with partition columns and ``position``."""
+        holdings = self.log().live if holdings is None else holdings
+        own = {write: chunks for write, chunks in holdings.items() if not write.history}
+        adopted = [self._adopted(write, holdings[write]) for write in holdings if write.history]
+        return reduce(DataFrame.unionByName, adopted, self._written(own))
 
-        The files must never change. A chunk moves into the table's own folders when a job first
-        replaces its rows.
-        """
-        base, key = self.manifest(), f"attached:{path}"
-        if key in base.progress:
-            return
-        history = self.spark.read.schema(self.layout.schema).parquet(path)
-        if self.layout.checked and (reason := first_violation(history)):
-            raise ConstraintError(f"{self.layout.name} {REFUSAL}{reason}")
-        parts = [Part(path, *chunk, attached=True) for chunk in self.layout.chunks_of(history)]
-        self.commit(base, parts, progress={key: True})
+    def read(self, holdings: Holdings | None = None) -> DataFrame:
+        """The committed rows, or those of some writes."""
+        return self.partitioned(holdings).drop("write_id", "chunk_day", "fund_slot", "position")
 
-    def _manifest_path(self, version: int) -> str:
-        return f"{self.path}/manifests/{version:010d}.json"
-
-    def _open(self) -> Manifest:
-        while not (newest := files.last_match(self.spark, f"{self.path}/manifests/*.json")):
-            if self._publish(Manifest()):
-                return self._manifest
-        return self._load(newest)
-
-    def _load(self, path: str) -> Manifest:
-        document = files.read_json(self.spark, path)
-        if document["columns"] != self.layout.schema.simpleString():
-            raise ConstraintError(f"{self.path} holds a table with other columns")
-        return Manifest.from_json(document)
-
-    def _publish(self, manifest: Manifest) -> bool:
-        """False if another writer took the version number first."""
-        document = {"columns": self.layout.schema.simpleString(), **manifest.to_json()}
-        try:
-            files.publish_json(self.spark, self._manifest_path(manifest.version), document)
-        except FileExistsError:
-            return False
-        self._manifest = manifest
-        return True
-
-    def _scan(self, file_format: str, schema: StructType, parts: Collection[Part]) -> DataFrame:
-        if not parts:
-            return _no_rows(self.spark, schema)
-        folders = [self.folder(part) for part in parts]
-        # Spark would start one listing task for every folder; one for every core is enough.
-        listers = str(self.spark.sparkContext.defaultParallelism)
-        setting = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listers}
-        with session_settings(self.spark, setting):
-            return self.spark.read.load(folders, file_format, schema, recursiveFileLookup=True)
-
-    def _read_attached(self, path: str, parts: list[Part]) -> DataFrame:
-        days, history = days_of(parts), self.spark.read.schema(self.layout.schema).parquet(path)
-        near = history.where(in_range(self.layout.time_column, days[0], days[-1] + ONE_DAY))
-        return self.layout.within(near, [part.chunk for part in parts])
-
-    def _with_chunks(self, rows: DataFrame) -> DataFrame:
-        """Add the partition columns. Bad rows fail here, ahead of the shuffle and of any file."""
+    def placed(self, rows: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+        """The table's columns, ``extra`` ones and the partition columns. Bad rows fail here."""
         day = utc_day(self.layout.time_column)
         if self.layout.checked:
             refuse = F.raise_error(F.concat(F.lit(REFUSAL), violation()))
             day = F.when(is_valid(), day).otherwise(refuse)
-        placed = conform(rows, self.layout.schema).withColumn("chunk_day", day)
+        more = [rows.schema[name] for name in extra if name not in self.layout.schema.names]
+        schema = StructType([*self.layout.schema, *more])
+        placed = conform(rows, schema).withColumn("chunk_day", day)
         return placed.withColumn("fund_slot", fund_slot()) if self.layout.by_fund else placed
 
-    def _write(self, placed: DataFrame, order: tuple[str, ...], codec: str) -> list[Part]:
+    def write(self, placed: DataFrame, order: Sequence[str] = (), codec: str = "snappy") -> Commit:
+        """Write placed rows, as they are dealt to tasks, where no reader looks yet."""
         partition_columns = self.layout.partition_columns
-        ordered = placed.sortWithinPartitions(*partition_columns, *order)
+        ordered = placed.sortWithinPartitions(*partition_columns, *(order or self.layout.sort_by))
 
-        def attempt() -> list[Part]:
-            write_id = uuid4().hex
+        def attempt() -> Commit:
+            write_id = new_write_id()
             writer = ordered.write.partitionBy(*partition_columns)
             try:
                 with write_settings(self.spark):
-                    writer.parquet(f"{self.path}/data/write_id={write_id}", compression=codec)
+                    writer.parquet(self.folder(write_id), compression=codec)
             except SPARK_FAILURES as failure:
                 refusal = re.search(f"{REFUSAL}{AT_FAULT}[a-z_,]+", str(failure))
                 if refusal:
                     raise ConstraintError(f"{self.layout.name} {refusal[0]}") from None
                 raise
-            return self.written_parts(write_id)
+            return Commit(write_id, frozenset(self.chunk_folders(write_id).values()))
 
         return with_retries(attempt, f"write to {self.layout.name}")
 
+    def stage(self, rows: DataFrame) -> Commit:
+        """Place and write rows. A large chunk is spread over many tasks."""
+        return self.write(self.placed(rows).hint("rebalance", *self.layout.partition_columns))
 
-def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty DataFrame that the optimizer knows to be empty."""
-    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
-
+    def commit(
+        self,
+        base: CommitLog,
+        staged: Commit | None = None,
+        replaces: Iterable[Chunk] = (),
+        progress: Mapping[str, Any] | None = None,
+    ) -> CommitLog:
+        """Make a write count and record progress in one step. ``base`` is what the job read."""
+        commit = replace(staged or Commit(), replaces=frozenset(replaces), progress=progress or {})
+        entry = {"version": base.version + 1, **commit.to_json()}
+        if not base.commits:
+            entry["columns"] = self._columns
+        try:
+            files.publish_json(self.spark, self._commit_path(entry["version"]), entry)
+        except FileExistsError:
+            raise ConcurrentWriteError(f"another job has changed {self.layout.name}") from None
+        self._log = CommitLog((*base.commits, commit))
+        return self._log
 
-def _part_at(folder: str) -> Part:
-    write_id = folder.rpartition("write_id=")[2].partition("/")[0]
-    chunk = CHUNK_FOLDER.search(folder)
-    slot = None if chunk["slot"] is None else int(chunk["slot"])
-    return Part(write_id, date.fromisoformat(chunk["day"]), slot)
+    def append(self, rows: DataFrame) -> None:
+        """Add rows by column name, all or none."""
+        staged = self.stage(rows)
+        self.commit(self.log(), staged)
+
+    @property
+    def _columns(self) -> str:
+        return self.layout.schema.simpleString()
+
+    def _commit_path(self, version: int) -> str:
+        return f"{self.path}/commits/{version:010d}.json"
+
+    def _written(self, holdings: Holdings) -> DataFrame:
+        schema = StructType([*self.layout.schema, *PARTITION_FIELDS])
+        if not holdings:
+            return no_rows(self.spark, schema).withColumn("position", F.expr("0L"))
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
+        rows = reader.parquet(*(self.folder(write.write_id) for write in holdings))
+        return rows.withColumn("position", file_position(rows)).where(in_holdings(holdings))
+
+    def _adopted(self, write: Commit, chunks: frozenset[Chunk]) -> DataFrame:
+        rows = self.spark.read.schema(self.layout.schema).parquet(write.history)
+        placed = rows.select(
+            "*",
+            F.lit(write.write_id).alias("write_id"),
+            *self.layout.chunk_columns(),
+            file_position(rows).alias("position"),
+        )
+        if chunks == write.chunks:
+            return placed
+        days = days_of(chunks)
+        near = in_range(self.layout.time_column, days[0], days[-1] + ONE_DAY)
+        return placed.where(near & in_chunks(chunks))

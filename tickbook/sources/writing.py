@@ -56,6 +56,12 @@ def write_parquet(rows: DataFrame, path: str, *partition_columns: str) -> DataFr
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+
+
 def file_position(rows: DataFrame) -> Column:
     """A row's place in its file, or 0 if the rows do not come from files.
 

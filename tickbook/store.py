@@ -3,6 +3,7 @@
 from pyspark.sql import SparkSession
 
 from tickbook.sources import files
+from tickbook.sources.history import adopt
 from tickbook.sources.layout import Layout
 from tickbook.sources.table import ChunkTable
 from tickbook.tables import MAINTAINED_ROLLUPS, TICKS
@@ -26,7 +27,7 @@ class TickStore:
         for layout in (TICKS, *(rollup.layout for rollup in MAINTAINED_ROLLUPS)):
             store.table(layout)
         if history is not None:
-            store.ticks.attach(history)
+            adopt(store.ticks, history)
         return store
 
     @classmethod

@@ -1,17 +1,17 @@
 """Applying each micro-batch to stored tables exactly once, although Spark may deliver it twice."""
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager, suppress
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from tickbook.errors import ConcurrentWriteError
 from tickbook.plans.compaction import compact_crowded
 from tickbook.schema import FEED_SCHEMA
 from tickbook.sources.layout import Layout
+from tickbook.sources.scans import scan_near
 from tickbook.sources.scratch import cached
 from tickbook.sources.table import ChunkTable
 from tickbook.store import TickStore
@@ -37,15 +37,14 @@ class MicroBatch:
 
     def is_in(self, table: ChunkTable) -> bool:
         """Whether an earlier delivery of this batch was already committed to the table."""
-        return table.manifest().progress.get(self.stream_id, -1) >= self.number
+        return table.log().progress.get(self.stream_id, -1) >= self.number
 
     def append(self, table: ChunkTable, rows: DataFrame) -> None:
         """Add rows to a table, unless this batch already has, and keep its small files few."""
-        base = table.manifest()
+        base = table.log()
         if not self.is_in(table):
             table.commit(base, table.stage(rows), progress=self.progress)
-        with suppress(ConcurrentWriteError):
-            compact_crowded(table)
+        compact_crowded(table)
 
     @contextmanager
     def first_seen(self, rows: DataFrame, key: str, moment: str) -> Iterator[DataFrame]:
@@ -58,7 +57,7 @@ class MicroBatch:
         keys = [key, moment]
         schema = StructType([FEED_SCHEMA[name] for name in keys])
         ledger = self.own.table(Layout(f"seen_{key}", schema, moment, sort_by=(moment, key)))
-        fresh = rows.dropDuplicates(keys).join(ledger.read_near(rows), keys, "left_anti")
+        fresh = rows.dropDuplicates(keys).join(scan_near(ledger, rows), keys, "left_anti")
         with cached(fresh):
             yield fresh
             self.append(ledger, fresh)

@@ -6,8 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tickbook.functions.constraints import is_valid
-from tickbook.operators.feed import with_bad_columns
+from tickbook.plans.compaction import compact_crowded
+from tickbook.plans.loading import load_rows
 from tickbook.plans.parallel import side_by_side
 from tickbook.plans.refresh import refresh
 from tickbook.store import TickStore
@@ -16,15 +16,12 @@ from tickbook.tables import QUARANTINE, Rollup
 
 
 def _load(batch: MicroBatch, rollups: Sequence[Rollup]) -> None:
+    """A replayed batch finds its rows in the ledger that all loaders share."""
     store = batch.store
-    with batch.first_seen(batch.rows, "row_id", "sent_at") as rows:
-        refused = with_bad_columns(rows.where(~is_valid()))
-        side_by_side(
-            store.spark,
-            partial(batch.append, store.ticks, rows.where(is_valid())),
-            partial(batch.append, store.table(QUARANTINE), refused),
-        )
+    load_rows(store, batch.rows)
     side_by_side(store.spark, *(partial(refresh, store, rollup) for rollup in rollups))
+    for table in (store.ticks, store.table(QUARANTINE)):
+        compact_crowded(table)
 
 
 def ingest(

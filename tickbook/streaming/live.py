@@ -13,6 +13,7 @@ from tickbook.operators.feed import each_once
 from tickbook.operators.rollups import newest_chains
 from tickbook.operators.sessions import MAX_GAP, merge_sessions
 from tickbook.schema import TICK_KEY
+from tickbook.sources.layout import between
 from tickbook.sources.writing import distinct_days
 from tickbook.store import TickStore
 from tickbook.streaming.batches import MicroBatch, for_each_batch
@@ -21,12 +22,12 @@ from tickbook.tables import LIVE_CHAINS, TICK_SESSIONS
 
 def _merge_chains(batch: MicroBatch) -> None:
     table = batch.store.table(LIVE_CHAINS)
-    base = table.manifest()
+    base = table.log()
     if batch.is_in(table):
         return
     slots = {slot for _, slot in table.layout.chunks_of(batch.rows)}
-    touched = [part for part in base.parts if part.slot in slots]
-    chains = each_once(newest_chains(batch.rows.unionByName(table.read(touched))))
+    touched = {(day, slot) for day, slot in base.chunks if slot in slots}
+    chains = each_once(newest_chains(batch.rows.unionByName(table.read(base.holding(touched)))))
     table.commit(base, table.stage(chains), touched, batch.progress)
 
 
@@ -56,15 +57,16 @@ def _merge_sessions(batch: MicroBatch, max_gap: timedelta) -> None:
         batch.first_seen(batch.rows, "row_id", "sent_at") as rows,
         batch.first_seen(rows, *TICK_KEY) as ticks,
     ):
-        base = table.manifest()
+        base = table.log()
         days = [] if batch.is_in(table) else distinct_days(rows, utc_day())
         if days:
             # Sessions are stored by their end, so those that ended earlier are never read.
-            touched = base.between(start=(as_utc(days[0]) - max_gap).date())
+            touched = between(base.chunks, (as_utc(days[0]) - max_gap).date(), None)
+            stored = table.read(base.holding(touched))
             arrived = _pieces(rows, ticks=0, row_count=1).unionByName(
                 _pieces(ticks, ticks=1, row_count=0)
             )
-            sessions = merge_sessions(arrived.unionByName(table.read(touched)), max_gap)
+            sessions = merge_sessions(arrived.unionByName(stored), max_gap)
             table.commit(base, table.stage(sessions), touched, batch.progress)
 
 

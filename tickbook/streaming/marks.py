@@ -14,6 +14,7 @@ from tickbook.functions.numeric import is_positive
 from tickbook.plans.parallel import side_by_side
 from tickbook.schema import TICK_KEY
 from tickbook.sources.layout import Layout
+from tickbook.sources.scans import scan_near
 from tickbook.store import TickStore
 from tickbook.streaming.batches import MicroBatch, for_each_batch
 from tickbook.tables import MATCHED_MARKS
@@ -34,9 +35,9 @@ def _match(batch: MicroBatch) -> None:
     prices = batch.rows.dropna(subset="base_mark_id").select(*PRICE_COLUMNS)
 
     # A pair is found by the batch that brings its later half.
-    all_prices = prices.unionByName(seen_prices.read_near(options))
+    all_prices = prices.unionByName(scan_near(seen_prices, options))
     matches = options.join(all_prices, list(TICK_KEY)).unionByName(
-        seen_options.read_near(prices).join(prices, list(TICK_KEY))
+        scan_near(seen_options, prices).join(prices, list(TICK_KEY))
     )
     batch.append(batch.store.table(MATCHED_MARKS), matches)
     side_by_side(

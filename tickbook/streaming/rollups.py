@@ -1,8 +1,8 @@
 """Rollups that follow the feed directly, without waiting for a refresh.
 
 Rows may be weeks late, which is too long to hold groups in streaming state. So the stored table
-is the state: each micro-batch is summarised and merged into just the days it touches. A rollup
-has one keeper at a time, either its stream or the refresh job.
+is the state: each micro-batch is summarised and merged into just the chunks that it changes. From
+its first batch on, the stream is the rollup's keeper, and refreshes leave the rollup alone.
 """
 
 from collections import Counter
@@ -14,18 +14,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickbook.functions.clock import ONE_MICROSECOND
 from tickbook.functions.constraints import is_valid
-from tickbook.operators.bars import bar_columns
 from tickbook.operators.rollups import expiry_values
-from tickbook.plans.refresh import fold_in
-from tickbook.schema import BAR_SCHEMA, EXPIRY_SCHEMA, TICK_KEY
-from tickbook.sources.writing import write_settings
+from tickbook.plans.refresh import fold_in, merge_into
+from tickbook.schema import EXPIRY_SCHEMA, TICK_KEY
 from tickbook.store import TickStore
-from tickbook.streaming.batches import MicroBatch, configured, for_each_batch, stream_folder
+from tickbook.streaming.batches import MicroBatch, for_each_batch
 from tickbook.tables import DAILY_OHLC, DAILY_OPEN_DATA, LIVE_EXPIRIES
 
 MAX_LATENESS = DAILY_OHLC.policy.start_offset
 VERDICTS = "stream_verdicts"
-CLOSED_BARS = "closed_bars"
 
 
 def _merge_bars(batch: MicroBatch) -> None:
@@ -57,7 +54,7 @@ def follow_daily_bars(
 
 def verdict_counts(store: TickStore) -> Counter[str]:
     """How many rows ``follow_daily_bars`` has found ``accepted``, ``invalid`` or ``too_late``."""
-    return Counter(store.table(DAILY_OHLC.layout).manifest().progress.get(VERDICTS, {}))
+    return Counter(store.table(DAILY_OHLC.layout).log().progress.get(VERDICTS, {}))
 
 
 def _merge_opening_rows(batch: MicroBatch) -> None:
@@ -75,43 +72,11 @@ def follow_opening_rows(
 
 def _merge_expiries(batch: MicroBatch) -> None:
     table = batch.store.table(LIVE_EXPIRIES)
-    base = table.manifest()
-    if batch.is_in(table):
-        return
-    touched = base.in_chunks(table.layout.chunks_of(batch.rows))
-    merged = expiry_values(batch.rows.unionByName(table.read(touched)))
-    table.commit(base, table.stage(merged), touched, batch.progress)
+    if not batch.is_in(table):
+        merge_into(table, expiry_values(batch.rows), expiry_values, batch.progress)
 
 
 def follow_expiries(store: TickStore, feed: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep ``live_expiries`` current: the expiry-level values of every tick."""
     valid = feed.where(is_valid()).select(*EXPIRY_SCHEMA.names)
     return for_each_batch(store, LIVE_EXPIRIES.name, valid, _merge_expiries, every)
-
-
-def emit_closed_bars(
-    store: TickStore,
-    ticks: DataFrame,
-    every: str | None = None,
-    max_lateness: timedelta = MAX_LATENESS,
-) -> StreamingQuery:
-    """Append each daily bar once, when the newest tick is ``max_lateness`` past the day's end.
-
-    State is one bar per fund and open day; the watermark drops it as the bar is emitted.
-    """
-    bars = (
-        ticks.withWatermark("time", f"{max_lateness // ONE_MICROSECOND} microseconds")
-        .groupBy("fund", F.window("time", "24 hours"))
-        .agg(*bar_columns("base_price"))
-        .withColumn("bucket", F.col("window.start"))
-        .select(*BAR_SCHEMA.names)
-    )
-    folder = stream_folder(store, CLOSED_BARS)
-    writer = configured(bars.writeStream.format("parquet"), folder, every)
-    with write_settings(store.spark):
-        return writer.start(f"{store.path}/{CLOSED_BARS}")
-
-
-def closed_bars(store: TickStore) -> DataFrame:
-    """The bars that ``emit_closed_bars`` has emitted."""
-    return store.spark.read.schema(BAR_SCHEMA).parquet(f"{store.path}/{CLOSED_BARS}")

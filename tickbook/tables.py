@@ -59,10 +59,10 @@ class Rollup:
     policy: RefreshPolicy
     compact_after: timedelta | None = None
     candidates: Callable[[DataFrame], DataFrame] | None = None
-    """Runs a cheap job that leaves out ticks which cannot matter."""
+    """Leaves out, by a narrow pass, the ticks that cannot matter."""
 
     def build_in_bulk(self, ticks: DataFrame) -> DataFrame:
-        """The same as ``build``, and faster for whole days of ticks, but not lazy."""
+        """The same as ``build``, and faster for whole days of ticks."""
         return self.build(self.candidates(ticks) if self.candidates else ticks)
 
     @property
@@ -90,7 +90,7 @@ DAILY_OHLC = Rollup(
 )
 
 DAILY_OPEN_DATA = Rollup(
-    Layout("daily_open_data", OPENING_SCHEMA, time_column="bucket", sort_by=OPTION_KEY),
+    Layout("daily_open_data", OPENING_SCHEMA, "bucket", sort_by=OPTION_KEY, by_fund=True),
     build=opening_rows,
     merge=opening_rows,
     policy=RefreshPolicy(start_offset=None, end_offset=timedelta(days=1)),
@@ -167,7 +167,7 @@ LIVE_CHAINS = Layout(
     by_fund=True,
 )
 
-LIVE_EXPIRIES = Layout("live_expiries", EXPIRY_SCHEMA, time_column="time", sort_by=TICK_KEY)
+LIVE_EXPIRIES = Layout("live_expiries", EXPIRY_SCHEMA, "time", sort_by=TICK_KEY, by_fund=True)
 
 TICK_SESSIONS = Layout(
     "tick_sessions", SESSION_SCHEMA, time_column="last_time", sort_by=("fund", "first_time")
