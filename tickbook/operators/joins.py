@@ -2,9 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 MAX_BROADCAST_BYTES = 64 * 1024**2
 WORD_BYTES = 8
@@ -27,6 +27,19 @@ def join_summary(
     return rows.join(summary.hint("rebalance"), list(keys), how)
 
 
+def _bytes_in_memory(value: Column, kind: DataType) -> Column:
+    """A word for every value, however deeply nested, plus the bytes of its texts."""
+    content = F.lit(0)
+    if isinstance(kind, StringType | BinaryType):
+        content = F.octet_length(value) + WORD_BYTES
+    elif isinstance(kind, StructType):
+        content = sum(_bytes_in_memory(value[field.name], field.dataType) for field in kind)
+    elif isinstance(kind, ArrayType):
+        items = F.transform(value, lambda item: _bytes_in_memory(item, kind.elementType))
+        content = F.aggregate(items, F.lit(2 * WORD_BYTES), lambda total, size: total + size)
+    return F.coalesce(content, F.lit(0)) + WORD_BYTES
+
+
 def fits_broadcast(side: DataFrame, limit: int = MAX_BROADCAST_BYTES) -> bool:
     """Measure whether a stored join side is small in memory, unless broadcasts are turned off.
 
@@ -34,13 +47,8 @@ def fits_broadcast(side: DataFrame, limit: int = MAX_BROADCAST_BYTES) -> bool:
     """
     if not _may_broadcast(side):
         return False
-    sizes = [F.count("*") * (WORD_BYTES * (len(side.columns) + 1))]
-    for field in side.schema:
-        if isinstance(field.dataType, StringType):
-            sizes.append(F.sum(F.octet_length(field.name) + WORD_BYTES))
-        elif isinstance(field.dataType, ArrayType):
-            sizes.append(F.sum((F.array_size(field.name) + 2) * WORD_BYTES))
-    return sum(filter(None, side.agg(*sizes).first())) <= limit
+    size = _bytes_in_memory(F.struct("*"), side.schema)
+    return (side.agg(F.sum(size)).first()[0] or 0) <= limit
 
 
 def broadcast_if_small(side: DataFrame, limit: int = MAX_BROADCAST_BYTES) -> DataFrame:
