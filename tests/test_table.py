@@ -125,6 +125,13 @@ def test_a_commit_does_not_grow_with_the_table(store):
     assert first.stat().st_size == last.stat().st_size
 
 
+def test_a_long_record_is_read_whole_and_in_order(spark, store):
+    for number in range(120):
+        store.ticks.commit(store.ticks.log(), progress={"last": number})
+    reopened = TickStore.open(spark, store.path).ticks.log()
+    assert [commit.progress["last"] for commit in reopened.commits[1:]] == list(range(120))
+
+
 def test_two_runs_of_one_job_conflict(store):
     base = store.ticks.log()
     store.ticks.commit(base, progress={"job": 1})

@@ -81,7 +81,7 @@ def _append_by_days(
     moment, loaded = table.layout.time_column, []
     all_days = distinct_days(among.dropna(subset=moment), utc_day(moment))
     for days in batched(all_days, days_per_commit):
-        if commit := append_new(table, _on_days(rows, moment, days), ledger, days):
+        if commit := append_new(table, _on_days(rows, moment, days), ledger):
             loaded += days_of(commit.chunks)
             log.info("committed %s to %s in %s", days[0], days[-1], table.layout.name)
     return loaded
@@ -155,8 +155,8 @@ def ingest_marks(
             unfit = on_grid.dropna(subset="drop_reason").withColumn("load_id", F.lit(load_id))
             commit, _ = side_by_side(
                 store.spark,
-                partial(append_new, store.ticks, fit, MARKS, days),
-                partial(append_new, store.table(DROPPED_MARKS), unfit, MARKS, days),
+                partial(append_new, store.ticks, fit, MARKS),
+                partial(append_new, store.table(DROPPED_MARKS), unfit, MARKS),
             )
         written += [store.ticks.folder(commit.write_id)] if commit else []
     schema = f"request_id bigint, mark_id bigint, {store.ticks.layout.schema.toDDL()}"

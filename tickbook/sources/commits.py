@@ -36,8 +36,6 @@ class Commit:
     """Of a compaction, which changes no row: each chunk's earlier size."""
     history: str | None = None
     """Of an adoption: where the files lie."""
-    ledger: str | None = None
-    """Of a load: the name of the ledger that lists the keys of its rows."""
 
     def to_json(self) -> dict[str, Any]:
         sizes = [size for _, size in sorted(self.bytes_before.items())]
@@ -54,7 +52,6 @@ class Commit:
             entry["progress"],
             dict(zip(chunks, entry["bytes_before"], strict=False)),
             entry["history"],
-            entry["ledger"],
         )
 
 

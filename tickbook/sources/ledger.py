@@ -2,18 +2,17 @@
 
 Beside every such write lies a narrow list of its rows' keys. The commit that makes the rows count
 makes the list count too, so the two never disagree. The lists outlast compaction and corrections:
-a row that was loaded and later replaced is not loaded again.
+a row that was loaded and later replaced is not loaded again. A load consults only the lists whose
+times overlap its own.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from datetime import date
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import TimestampType
 
-from tickbook.functions.clock import ONE_DAY, in_range
 from tickbook.operators.joins import broadcast_if_small
 from tickbook.session import task_count
 from tickbook.sources.commits import Commit, CommitLog
@@ -24,6 +23,8 @@ from tickbook.sources.writing import write_parquet
 
 ROWS_PER_TASK = 2_000_000
 
+Spans = dict[str, list[int]]
+
 
 @dataclass(frozen=True)
 class Ledger:
@@ -37,19 +38,32 @@ class Ledger:
         return f"ledgers/{self.name}"
 
 
+def _spans(keys: DataFrame) -> Spans:
+    """The first and last microsecond in each column of times; nothing if there are no rows."""
+    names = [field.name for field in keys.schema if isinstance(field.dataType, TimestampType)]
+    ends = (F.array(F.min(F.unix_micros(name)), F.max(F.unix_micros(name))) for name in names)
+    spans = zip(names, keys.agg(*ends).first(), strict=True)
+    return {name: span for name, span in spans if span[0] is not None}
+
+
+def _overlap(one: Spans, other: Spans) -> bool:
+    return all(one[name][0] <= other[name][1] and other[name][0] <= one[name][1] for name in one)
+
+
 def _known_keys(
-    table: ChunkTable, base: CommitLog, ledger: Ledger, schema: StructType, days: Sequence[date]
+    table: ChunkTable, base: CommitLog, ledger: Ledger, asked: DataFrame
 ) -> DataFrame | None:
-    """The keys loaded earlier for a range of UTC days, if there can be any."""
-    folders = [
-        table.folder(commit.write_id, ledger.area)
-        for commit in base.commits
-        if commit.ledger == ledger.name and any(days[0] <= d <= days[-1] for d, _ in commit.chunks)
-    ]
-    if not folders:
+    """The listed keys that lie in the same spans of time as the asked ones, if there are any."""
+    earlier = {c.write_id: own for c in base.commits if (own := c.progress.get(ledger.area))}
+    spans = _spans(asked) if earlier else {}
+    near = [write_id for write_id, own in earlier.items() if spans and _overlap(spans, own)]
+    if not near:
         return None
-    near = in_range(table.layout.time_column, days[0], days[-1] + ONE_DAY)
-    return table.spark.read.schema(schema).parquet(*folders).where(near).select(*ledger.keys)
+    folders = (table.folder(write_id, ledger.area) for write_id in near)
+    known = table.spark.read.schema(asked.schema).parquet(*folders)
+    for name, span in spans.items():
+        known = known.where(F.col(name).between(*(F.timestamp_micros(F.lit(end)) for end in span)))
+    return known.select(*ledger.keys)
 
 
 def _task_of_chunk(sizes: dict[Chunk, int], keys: Sequence[str]) -> Column:
@@ -74,18 +88,15 @@ def _stage_distinct(
     return table.write(numbered.where("copy = 1").drop("task", "copy"))
 
 
-def append_new(
-    table: ChunkTable, rows: DataFrame, ledger: Ledger, days: Sequence[date]
-) -> Commit | None:
+def append_new(table: ChunkTable, rows: DataFrame, ledger: Ledger) -> Commit | None:
     """Append, in one commit, the rows whose keys the ledger lacks. ``None`` if there are none.
 
-    The rows lie on the UTC days from the first to the last of ``days``. The written files hold the
-    keys too, even if the table does not declare them.
+    The written files hold the keys too, even if the table does not declare them.
     """
     layout, base, keys = table.layout, table.log(), list(ledger.keys)
     listed = list(dict.fromkeys((layout.time_column, *keys)))
     fresh = rows.select(*listed, *layout.chunk_columns())
-    known = _known_keys(table, base, ledger, fresh.select(listed).schema, days)
+    known = _known_keys(table, base, ledger, rows.select(listed))
     if known is not None:
         fresh = fresh.join(known.hint("merge"), keys, "left_anti")
     with cached(fresh):
@@ -96,4 +107,5 @@ def append_new(
             rows = rows.join(broadcast_if_small(fresh.select(keys)), keys, "left_semi")
         staged = _stage_distinct(table, rows, keys, {(day, slot): n for day, slot, n in counts})
         write_parquet(fresh.select(listed), table.folder(staged.write_id, ledger.area))
-    return table.commit(base, replace(staged, ledger=ledger.name)).commits[-1]
+        table.commit(base, staged, progress={ledger.area: _spans(fresh)})
+    return staged

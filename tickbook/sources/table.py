@@ -10,11 +10,13 @@ can stop at any moment, and a running read keeps the version it started with. A
 writer at a time; a second one fails rather than undo the first one's work.
 """
 
+import json
 import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import replace
 from datetime import date
-from functools import reduce
+from functools import cached_property, reduce
+from itertools import count
 from typing import Any
 from uuid import uuid4
 
@@ -44,6 +46,7 @@ PARTITION_FIELDS = (
     StructField("chunk_day", DateType()),
     StructField("fund_slot", IntegerType()),
 )
+LONG_BACKLOG = 100
 REFUSAL = "refused a row: "
 
 
@@ -76,14 +79,11 @@ class ChunkTable:
 
     def log(self) -> CommitLog:
         """All commits so far, whoever made them."""
-        commits = list(self._log.commits)
-        while files.exists(self.spark, path := self._commit_path(len(commits) + 1)):
-            entry = files.read_json(self.spark, path)
-            if entry.get("columns", self._columns) != self._columns:
-                raise ConstraintError(f"{self.path} holds a table with other columns")
-            commits.append(Commit.from_json(entry))
-        if len(commits) > self._log.version:
-            self._log = CommitLog(tuple(commits))
+        entries = self._entries_after(self._log.version)
+        if any(entry.get("columns", self._columns) != self._columns for entry in entries):
+            raise ConstraintError(f"{self.path} holds a table with other columns")
+        if entries:
+            self._log = CommitLog((*self._log.commits, *map(Commit.from_json, entries)))
         return self._log
 
     def folder(self, write_id: str, area: str = "data") -> str:
@@ -169,13 +169,25 @@ class ChunkTable:
         staged = self.stage(rows)
         self.commit(self.log(), staged)
 
-    @property
+    @cached_property
     def _columns(self) -> str:
         return self.layout.schema.simpleString()
 
     def _commit_path(self, version: int) -> str:
         return f"{self.path}/commits/{version:010d}.json"
 
+    def _entries_after(self, version: int) -> list[dict[str, Any]]:
+        """New entries of the record. Spark fetches a long backlog in parallel."""
+        fetched, entries = {}, []
+        if files.exists(self.spark, self._commit_path(version + LONG_BACKLOG)):
+            lines = self.spark.read.text(f"{self.path}/commits").collect()
+            fetched = {entry["version"]: entry for entry in (json.loads(line) for (line,) in lines)}
+        for number in count(version + 1):
+            path = self._commit_path(number)
+            if number not in fetched and not files.exists(self.spark, path):
+                return entries
+            entries.append(fetched.get(number) or files.read_json(self.spark, path))
+
     def _written(self, holdings: Holdings) -> DataFrame:
         schema = StructType([*self.layout.schema, *PARTITION_FIELDS])
         if not holdings:
