@@ -27,6 +27,7 @@ from tickbook.llm.shingles import hash_all, shingles
 from tickbook.sources.scratch import materialize
 
 ITEMS_PER_CHECK = 256
+WORD_MIXER = np.uint64(0x9E3779B97F4A7C15)
 FILTER_BITS_PER_KEY = 256
 MAX_FILTER_BITS = 1 << 28
 FILTER_SHIFTS = (0, 12, 24)
@@ -51,29 +52,38 @@ class Search:
         block = 1 << partition
         band_misses = 1 - self.min_containment * block / (2 * block - 1)
         bands = ceil(log(self.miss_rate) / log(band_misses)) if band_misses else 1
-        return hash_all(b"%d %d" % (partition, band) for band in range(bands)) | np.uint64(1)
+        return hash_all(b"%d" % band for band in range(bands)) | np.uint64(1)
 
-    def shingle_runs(self, texts: pa.Array) -> Iterator[Iterator[bytes]]:
-        """Each text's shingles. Words are runs of letters and digits, in lower case."""
-        spaced = pc.replace_substring_regex(pc.utf8_lower(texts), OTHER_PUNCTUATION, " ")
-        for text in spaced.cast(pa.large_binary()).to_pylist():
-            yield shingles(text.translate(ASCII_PUNCTUATION_TO_SPACE).split(), self.shingle_words)
+    def hashes(self, words: list[bytes]) -> np.ndarray:
+        """One hash per shingle, mixed from the hashes of its words."""
+        own, length = hash_all(words), min(self.shingle_words, len(words))
+        mixed = own[: len(own) - length + 1]
+        for skip in range(1, length):
+            mixed = mixed * WORD_MIXER + own[skip : skip + len(mixed)]
+        return mixed
 
 
 STANDARD_SEARCH = Search()
 
 
+def _words(texts: pa.Array) -> Iterator[list[bytes]]:
+    """Each text's runs of letters and digits, in lower case."""
+    spaced = pc.replace_substring_regex(pc.utf8_lower(texts), OTHER_PUNCTUATION, " ")
+    for text in spaced.cast(pa.large_binary()).to_pylist():
+        yield text.translate(ASCII_PUNCTUATION_TO_SPACE).split()
+
+
 def _signed_items(benchmark: DataFrame, search: Search) -> DataFrame:
     """Each distinct item with words: its size partition and its signature, as bucket keys."""
 
     def sign(texts: pa.Array) -> tuple[list[int], list[np.ndarray]]:
         partitions, signatures = [], []
-        for run in search.shingle_runs(texts):
-            hashes = hash_all(set(run))
+        for words in _words(texts):
+            hashes = np.unique(search.hashes(words))
             partitions.append(len(hashes).bit_length() - 1)
             multipliers = search.multipliers(partitions[-1]) if len(hashes) else []
             minima = [(hashes * multiplier).min() for multiplier in multipliers]
-            signatures.append(np.array(minima, np.uint64).view(np.int64))
+            signatures.append(np.array(minima, np.uint64).view(np.int64) ^ partitions[-1])
         return partitions, signatures
 
     items = benchmark.groupBy(valid_text().alias("text")).agg(F.min("item_id").alias("item_id"))
@@ -114,39 +124,56 @@ def _blocks(sizes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     return owners, (ends - sizes)[owners] + ordinals * width
 
 
-def _document_buckets(
+def _block_buckets(
+    runs: list[np.ndarray], partitions: Sequence[int], table: np.ndarray, search: Search
+) -> pa.ListArray:
+    """For each run of shingle hashes, the keys of its block signatures that pass the filter.
+
+    Blocks nest, so each partition takes its minima from those of the next smaller one.
+    """
+    hashes, sizes = np.concatenate(runs), np.array([len(run) for run in runs])
+    levels, finer = [], np.arange(len(hashes))
+    for partition in sorted(partitions):
+        owners, starts = _blocks(sizes, 1 << partition)
+        bands = len(search.multipliers(partition))
+        levels.append((partition, bands, owners, np.searchsorted(finer, starts)))
+        finer = starts
+    hits = [np.empty((0, 2), np.int64)]
+    for band, multiplier in enumerate(search.multipliers(max(partitions, default=0))):
+        minima = hashes * multiplier
+        for partition, bands, owners, firsts in levels:
+            minima = np.minimum.reduceat(minima, firsts)
+            if band < bands:
+                keys = minima.view(np.int64) ^ partition
+                places = _passing(keys, table)
+                hits.append(np.column_stack((owners[places], keys[places])))
+    owners, keys = np.unique(np.concatenate(hits), axis=0).T
+    return list_array(np.bincount(owners, minlength=len(runs)), keys)
+
+
+def _suspects(
     docs: DataFrame, partitions: Sequence[int], table: np.ndarray, search: Search
 ) -> DataFrame:
-    """The keys of each document's block signatures that some item may share."""
+    """The few documents with ``buckets`` that an item may share. They keep their ``text``."""
     shared_table = docs.sparkSession.sparkContext.broadcast(table)
-    multipliers = {partition: search.multipliers(partition) for partition in partitions}
 
     def probe(texts: pa.Array) -> tuple[pa.ListArray]:
-        runs = [hash_all(run) for run in search.shingle_runs(texts)]
-        hashes, sizes = np.concatenate(runs), np.array([len(run) for run in runs])
-        hits = [np.empty((0, 2), np.int64)]
-        for partition, bands in multipliers.items():
-            owners, starts = _blocks(sizes, 1 << partition)
-            for multiplier in bands:
-                minima = np.minimum.reduceat(hashes * multiplier, starts).view(np.int64)
-                places = _passing(minima, shared_table.value)
-                hits.append(np.column_stack((owners[places], minima[places])))
-        owners, keys = np.unique(np.concatenate(hits), axis=0).T
-        return (list_array(np.bincount(owners, minlength=len(runs)), keys),)
-
-    probed = batched(lambda: probe, "buckets array<bigint>", valid_text())
-    listed = docs.select(document_key(), probed["buckets"].alias("buckets"))
-    return listed.select("key", F.explode_outer("buckets").alias("bucket")).dropna(subset="bucket")
-
-
-def _verified(docs: DataFrame, candidates: DataFrame, search: Search) -> DataFrame:
+        runs = [search.hashes(words) for words in _words(texts)]
+        return (_block_buckets(runs, partitions, shared_table.value, search),)
+
+    probed = batched(lambda: probe, "buckets array<bigint>", F.col("text"))
+    texts = docs.select(document_key(), valid_text().alias("text"))
+    return with_fields(texts, probed).where(F.size("buckets") > 0).dropDuplicates(["key"])
+
+
+def _verified(suspects: DataFrame, candidates: DataFrame, search: Search) -> DataFrame:
     """Count the shingles that candidates share, on their words rather than on hashes."""
 
     def compare(texts: pa.Array, wanted: pa.Array) -> tuple[list[list[int]], list[list[int]]]:
         sizes, shared = [], []
-        for run, item_texts in zip(search.shingle_runs(texts), wanted, strict=True):
-            items = [set(item) for item in search.shingle_runs(item_texts.values)]
-            present = set().union(*items).intersection(run)
+        for words, item_texts in zip(_words(texts), wanted, strict=True):
+            items = [set(shingles(own, search.shingle_words)) for own in _words(item_texts.values)]
+            present = set().union(*items).intersection(shingles(words, search.shingle_words))
             sizes.append([len(item) for item in items])
             shared.append([len(item & present) for item in items])
         return sizes, shared
@@ -155,30 +182,30 @@ def _verified(docs: DataFrame, candidates: DataFrame, search: Search) -> DataFra
     checks = (
         candidates.withColumn("check", F.ceil(place / ITEMS_PER_CHECK))
         .groupBy("key", "check")
-        .agg(F.collect_list(F.struct("item_id", "item", "text")).alias("items"))
+        .agg(F.collect_list(F.struct("item_id", "text")).alias("items"))
     )
-    texts = docs.select(document_key(), "text")
-    suspects = join_side(candidates.select("key").distinct(), "suspect-documents")
-    paired = texts.join(suspects, "key", "left_semi").join(join_side(checks, "leak-checks"), "key")
+    paired = suspects.select("key", "text").join(checks.hint("merge"), "key")
     fields = "item_shingles array<bigint>, shared_shingles array<bigint>"
-    counts = batched(lambda: compare, fields, valid_text(), F.col("items.text"))
+    counts = batched(lambda: compare, fields, F.col("text"), F.col("items.text"))
     each_item = F.inline(F.arrays_zip("items", "item_shingles", "shared_shingles"))
     pairs = with_fields(paired, counts).select("key", each_item)
     return (
-        pairs.select("key", "items.item_id", "items.item", "item_shingles", "shared_shingles")
+        pairs.select("key", "items.item_id", "item_shingles", "shared_shingles")
         .withColumn("containment", F.col("shared_shingles") / F.col("item_shingles"))
         .where(F.col("containment") >= search.min_containment)
     )
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, search: Search) -> DataFrame:
+    """The corpus is read once, and only suspects are ever shuffled."""
     items = materialize(_signed_items(benchmark, search), "benchmark-signatures")
     partitions = [partition for (partition,) in items.select("partition").distinct().collect()]
     buckets = join_side(items.select("item", F.explode("buckets").alias("bucket")), "item-buckets")
-    probes = _document_buckets(docs, partitions, _bucket_filter(buckets), search)
-    pairs = materialize(probes.join(buckets, "bucket").select("key", "item").distinct(), "suspects")
+    suspects = materialize(_suspects(docs, partitions, _bucket_filter(buckets), search), "suspects")
+    probes = suspects.select("key", F.explode("buckets").alias("bucket"))
+    pairs = probes.join(buckets, "bucket").select("key", "item").distinct()
     item_texts = join_side(items.select("item", "item_id", "text"), "item-texts")
-    return _verified(docs, pairs.join(item_texts, "item"), search)
+    return _verified(suspects, pairs.join(item_texts, "item"), search)
 
 
 def find_leaks(
@@ -193,7 +220,7 @@ def find_leaks(
     only a document of just those words. Items with equal texts are reported under their smallest
     id, and repeated document rows once. Ids may be null. Other columns are ignored.
     """
-    found = _leaks(docs, benchmark, search).distinct()
+    found = _leaks(docs, benchmark, search)
     return found.select("key.doc_id", "item_id", "item_shingles", "shared_shingles", "containment")
 
 
