@@ -93,39 +93,59 @@ def _covered_words(windows: Column) -> Column:
     return let(let(F.sort_array(numbered), repeated_starts), coverage)
 
 
-def _repeated_words(words: Column) -> Column:
-    def count(windows: Column) -> Column:
-        repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-        return F.when(repeats, _covered_words(windows)).otherwise(0)
+def _window_hashes(words: Column) -> Column:
+    """A hash of every window, by hashing pairs of ever longer runs."""
+    hashes, span = words, 1
+    while span < WINDOW_WORDS:
+        step = min(span, WINDOW_WORDS - span)
+
+        def paired(runs: Column, step: int = step) -> Column:
+            count = F.size(runs) - step
+            halves = F.slice(runs, 1, count), F.slice(runs, step + 1, count)
+            return F.zip_with(*halves, lambda left, right: F.xxhash64(left, right))
+
+        hashes, span = let(hashes, paired), span + step
+    return hashes
 
+
+def _repeated_words(words: Column) -> Column:
+    """Most texts are cleared by their hashes. Only the others compare the windows themselves."""
+    may_repeat = let(_window_hashes(words), lambda own: F.size(F.array_distinct(own)) < F.size(own))
     windows = F.transform(
         F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS),
         lambda start: F.concat_ws(" ", *(words[start + step] for step in range(WINDOW_WORDS))),
     )
-    return F.when(F.size(words) > WINDOW_WORDS, let(windows, count)).otherwise(0)
+    too_short = F.size(words) <= WINDOW_WORDS
+    return F.when(too_short, 0).when(may_repeat, _covered_words(windows)).otherwise(0)
 
 
 def measurements(text: Column) -> Column:
     """A struct of everything that the rules look at. Lines without a word do not count."""
 
-    def measure(words: Column, lines: Column) -> Column:
+    def measure(parts: Column) -> Column:
+        words, lines, rare = parts["words"], parts["lines"], parts["rare"]
         word_chars = F.length(F.concat_ws("", words))
+        endings = F.transform(lines, lambda line: F.regexp_substr(F.reverse(line), F.lit(r"\S")))
         counts = {
             "n_words": F.size(words),
             "word_chars": word_chars,
-            "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
+            "n_symbols": F.regexp_count(rare, F.lit("[#*$%&|<>]")),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _repeated_words(words),
             "n_lines": F.size(lines),
-            "n_finished_lines": F.regexp_count(text, F.lit(r'[.!?"][^\S\n]*+(?=\n|\z)')),
-            "n_letters": word_chars - F.regexp_count(text, F.lit(r"[^\p{L}\s]")),
-            "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
+            "n_finished_lines": F.size(F.filter(endings, lambda last: last.isin(*'.!?"'))),
+            "n_letters": word_chars - F.regexp_count(rare, F.lit(r"\P{L}")),
+            "n_capitals": F.regexp_count(rare, F.lit(r"\p{Lu}")),
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
 
-    all_words = F.regexp_extract_all(text, F.lit(r"\S+"), 0)
-    worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
-    return let(all_words, lambda words: let(worded_lines, lambda lines: measure(words, lines)))
+    split = F.struct(
+        F.regexp_extract_all(text, F.lit(r"\S+"), 0).alias("words"),
+        F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S")).alias("lines"),
+        # Classes of characters are counted on the little that is neither a to z nor white space.
+        F.regexp_replace(text, r"[a-z\s]+", "").alias("rare"),
+    )
+    return let(split, measure)
 
 
 def build_ledger(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
