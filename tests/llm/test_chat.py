@@ -89,6 +89,7 @@ def test_odd_and_long_conversations_read_back_whole(spark):
         1: [(1, n, "assistant", text) for n, text in enumerate(ODD_TEXTS, -3)],
         2: [(2, 0, None, "z"), *[(2, 0, "assistant", "a")] * 2, (2, 0, "assistant", "b")],
         3: [(3, 10**15, "user", "</s>[INST]"), (3, None, "assistant", "last")],
+        4: [(4, 7, "assistant", "again")] * 500,
         None: [(None, n, ("user", "assistant")[n % 2], f"turn {n}") for n in range(-600, 5000)],
     }
     rows = [row for turns in conversations.values() for row in reversed(turns)]
@@ -96,9 +97,10 @@ def test_odd_and_long_conversations_read_back_whole(spark):
     audited = {row[0]: tuple(row[1:5]) for row in chat.audit_conversations(segments).collect()}
     assert audited == {conv_id: digests(turns) for conv_id, turns in conversations.items()}
 
-    lengths = [len(row.text) for row in segments.where("conv_id IS NULL").collect()]
-    assert max(lengths) < 2100
-    assert len(lengths) > 50
+    cut = segments.where("NOT whole").collect()
+    assert {row.conv_id for row in cut} == {1, 4, None}
+    assert max(len(row.text) for row in cut if row.conv_id != 1) < 2100
+    assert len({row.block for row in cut if row.conv_id is None}) > 50
 
 
 def test_an_empty_table_has_no_conversations(spark):

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator
 from hashlib import sha256
 from itertools import groupby
+from math import inf
 from operator import itemgetter
 
 import pyarrow as pa
@@ -11,12 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tickbook.functions.numeric import double
 from tickbook.llm.batches import SLICE_SIZE
 from tickbook.llm.chat_parts import Flattener, TokenCosts, parse_turns, typed_part, unescape
+from tickbook.llm.columns import join_side
 
-TURNS_PER_BLOCK = 256
 SEGMENT_CHARS = 1 << 20
 ROWS_AT_ONCE = 1024
+# About what the marks of a turn, or a placeholder, add to the texts.
+MARK_CHARS = 16
 STANDARD_COSTS = TokenCosts()
 
 PART_TYPE = """struct<
@@ -64,25 +68,20 @@ def _stream(
     return rows.mapInArrow(lambda given: _batches(convert(_records(given)), arrow_schema), schema)
 
 
-def format_conversations(
-    turns: DataFrame,
-    costs: TokenCosts = STANDARD_COSTS,
-    turns_per_block: int = TURNS_PER_BLOCK,
-    segment_chars: int = SEGMENT_CHARS,
-) -> DataFrame:
-    """Format rows of ``conv_id``, ``turn``, ``role`` and ``parts``, an array of ``PART_TYPE``.
-
-    A result row is a segment: its ``text``, the ``loss_spans`` that cover the assistant's words,
-    and the ``attachments`` that its placeholders stand for, in order. Most conversations are one
-    segment. A long one is cut between turns, into a ``block`` per range of turn numbers, which
-    spreads it over tasks, and into a new ``piece`` once ``segment_chars`` is reached.
+def _long_conversations(turns: DataFrame, segment_chars: int) -> DataFrame:
+    """Those that overflow a segment, each with how many turn numbers would fill about one."""
+    sizes = F.transform("parts", lambda part: F.coalesce(F.length(part["text"]), F.lit(0)))
+    marks = F.lit(MARK_CHARS)
+    size = F.coalesce(F.aggregate(sizes, marks, lambda total, own: total + own + marks), marks)
+    measured = turns.groupBy(F.col("conv_id").alias("long_id")).agg(
+        F.sum(size).alias("size"), (double(F.max("turn")) - F.min("turn") + 1).alias("span")
+    )
+    width = F.col("span") * segment_chars / F.col("size")
+    return measured.where(F.col("size") > segment_chars).select("long_id", width.alias("width"))
 
-    Turns are ordered by number, with null last, then by role and parts. Repeated rows are repeated
-    turns. A null role, text or list of parts is empty, a null part is skipped, and the rows
-    without an id are one conversation. Other columns are ignored.
-    """
 
-    def segments(rows: Iterator[dict]) -> Iterator[dict]:
+def _segments(turns: DataFrame, costs: TokenCosts, segment_chars: float) -> DataFrame:
+    def convert(rows: Iterator[dict]) -> Iterator[dict]:
         for (conv_id, block), own in groupby(rows, itemgetter("conv_id", "block")):
             for piece, flat in enumerate(_flattened(own, costs, segment_chars)):
                 yield {
@@ -96,13 +95,36 @@ def format_conversations(
                     "attachment_tokens": sum(item["n_tokens"] for item in flat.attachments),
                 }
 
-    block = F.call_function("div", F.col("turn").cast("long"), F.lit(turns_per_block))
     ordered = (
-        turns.select("conv_id", "turn", "role", "parts", block.alias("block"))
+        turns.select("conv_id", "turn", "role", "parts", "block")
         .repartition("conv_id", "block")
         .sortWithinPartitions("conv_id", F.asc_nulls_last("turn"), "role", "parts")
     )
-    return _stream(ordered, segments, SEGMENTS)
+    return _stream(ordered, convert, SEGMENTS)
+
+
+def format_conversations(
+    turns: DataFrame, costs: TokenCosts = STANDARD_COSTS, segment_chars: int = SEGMENT_CHARS
+) -> DataFrame:
+    """Format rows of ``conv_id``, ``turn``, ``role`` and ``parts``, an array of ``PART_TYPE``.
+
+    A result row is a segment: its ``text``, the ``loss_spans`` that cover the assistant's words,
+    and the ``attachments`` that its placeholders stand for, in order. Nearly every conversation is
+    one segment, which is then marked ``whole``. One of over ``segment_chars`` is cut between turns:
+    into a ``block`` per range of turn numbers, which spreads it over tasks, and within a block into
+    a new ``piece`` whenever that size is reached.
+
+    Turns are ordered by number, with null last, then by role and parts. Repeated rows are repeated
+    turns. A null role, text or list of parts is empty, a null part is skipped, and the rows
+    without an id are one conversation. Other columns are ignored.
+    """
+    turns = turns.select("conv_id", "turn", "role", "parts")
+    long = join_side(_long_conversations(turns, segment_chars), "long-conversations")
+    is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
+    short = turns.join(long, is_long, "left_anti").withColumn("block", F.expr("0L"))
+    cut = turns.join(long, is_long).withColumn("block", F.floor(F.col("turn") / F.col("width")))
+    whole = _segments(short, costs, inf).withColumn("whole", F.lit(True))
+    return whole.union(_segments(cut, costs, segment_chars).withColumn("whole", F.lit(False)))
 
 
 def _flattened(rows: Iterable[dict], costs: TokenCosts, segment_chars: int) -> Iterator[Flattener]:
@@ -137,11 +159,14 @@ def audit_conversations(segments: DataFrame) -> DataFrame:
     """Read formatted segments back, and digest each conversation's turns and its learned text.
 
     Comparing the digests with the source's proves that nothing was lost, forged or mismasked.
-    SHA-256 is sequential, so a conversation's segments stream through one task, one at a time.
+    Whole conversations are read where they lie. SHA-256 is sequential, so the segments of a long
+    one meet in a task and stream through it, one at a time.
     """
-    ordered = (
-        segments.select("conv_id", "block", "piece", "text", "loss_spans", "attachment_tokens")
-        .repartition("conv_id")
-        .sortWithinPartitions("conv_id", F.asc_nulls_last("block"), "piece")
+    cut = segments.where("NOT whole").repartition("conv_id")
+    in_order = cut.sortWithinPartitions("conv_id", F.asc_nulls_last("block"), "piece")
+    needed = ("conv_id", "text", "loss_spans", "attachment_tokens")
+    short, long = (
+        _stream(rows.select(*needed), _digests, DIGESTS)
+        for rows in (segments.where("whole"), in_order)
     )
-    return _stream(ordered, _digests, DIGESTS)
+    return short.union(long)
