@@ -8,15 +8,17 @@ from unittest.mock import Mock, patch
 import pytest
 
 from tests.awkward import awkward_tables
-from tests.builders import at, sent, tick, write_file
+from tests.builders import at, feed_frame, frame, sent, tick, write_file
 from tests.compare import assert_same_rows, records, run_duckdb
 from tests.faults import stopping_at
 from tickbook.plans.compaction import compact_crowded
+from tickbook.plans.loading import load_rows
 from tickbook.plans.refresh import refresh
+from tickbook.plans.sql import offer_views, run_sql
 from tickbook.queries import loading_sql, streams_sql
 from tickbook.sources import files
 from tickbook.sources.history import adopt
-from tickbook.sources.inputs import input_path, read_files, stream_files
+from tickbook.sources.inputs import input_path, read_files, read_ticks, stream_files
 from tickbook.streaming import closed_days, ingest, live, marks, rollups
 from tickbook.tables import (
     DAILY_OHLC,
@@ -25,6 +27,7 @@ from tickbook.tables import (
     LIVE_EXPIRIES,
     MATCHED_MARKS,
     QUARANTINE,
+    ROLLUPS,
     TICK_SESSIONS,
     TICKS,
 )
@@ -66,7 +69,8 @@ def test_shuffled_batches_and_a_replay_change_nothing(store, inbox, awkward_dir,
     feed = awkward_tables()["pricing_feed"]
     random.Random(7).shuffle(feed)
     # The second batch is committed, but Spark never hears of that and delivers it again.
-    with stopping_at(layout.name, commit=1, after=True):
+    hands_over = layout.name in ROLLUPS
+    with stopping_at(layout.name, commit=1 + hands_over, after=True):
         job(store, inbox.deliver(feed[0::3], feed[1::3])).awaitTermination()
     job(store, inbox.deliver(feed[2::3] + feed[:50])).awaitTermination()
     assert_same_rows(store.table(layout).read(), run_duckdb(awkward_dir, sql))
@@ -92,14 +96,15 @@ def test_a_stream_packs_its_small_files_and_still_knows_its_rows(store, inbox):
     assert store.table(DAILY_OHLC.layout).read().first().observations == 3
 
 
-def test_a_running_stream_picks_up_new_files(store, inbox):
+def test_a_running_stream_picks_up_new_files_and_views_show_them(spark, store, inbox):
+    offer_views(store)
     query = ingest.ingest(store, inbox.deliver(), every="100 milliseconds")
     try:
         inbox.deliver([sent(1, tick())])
         query.processAllAvailable()
     finally:
         query.stop()
-    assert store.ticks.read().count() == 1
+    assert store.ticks.read().count() == spark.table("expiry_pricing").count() == 1
 
 
 def test_refused_rows_are_counted_once(store, inbox):
@@ -112,6 +117,16 @@ def test_refused_rows_are_counted_once(store, inbox):
     assert rollups.verdict_counts(store) == {"accepted": 1, "too_late": 1, "invalid": 1}
 
 
+def test_a_stream_takes_over_all_stored_ticks_and_counts_none_of_them_again(store, inbox):
+    rows = [sent(1, tick("11-27")), sent(2, tick("11-27")), sent(3, tick("11-28"))]
+    store.ticks.append(frame([tick("11-01")]))
+    load_rows(store, feed_frame(rows[:1]))
+    rollups.follow_daily_bars(store, inbox.deliver(rows)).awaitTermination()
+    expected = DAILY_OHLC.build(frame([tick("11-01"), *rows]))
+    assert_same_rows(run_sql(store, "SELECT * FROM daily_ohlc"), expected)
+    assert_same_rows(store.table(DAILY_OHLC.layout).read(), expected)
+
+
 def test_a_late_tick_joins_two_sessions_across_midnight(store, inbox):
     def sessions_after(*rows):
         live.follow_sessions(store, inbox.deliver(rows)).awaitTermination()
@@ -150,6 +165,8 @@ def test_unordered_history_gives_every_bar_despite_a_stop(spark, store, tmp_path
     expected = run_duckdb(awkward_dir, streams_sql.STREAM_CLOSED_DAYS)
     assert_same_rows(closed_days.closed_bars(store), expected)
     assert len(list(Path(store.path).glob("streams/closed_bars/checkpoint/sources/0/[0-9]*"))) > 2
+    with pytest.raises(ValueError, match="other history"):
+        closed_days.replay_history(store, read_ticks(spark, awkward_dir))
 
 
 @pytest.mark.parametrize("stop", [("matched_marks", 0, True), ("seen_prices", 0, False)])

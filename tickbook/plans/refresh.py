@@ -27,6 +27,7 @@ from tickbook.store import TickStore
 from tickbook.tables import DAILY_OHLC, DAILY_OPEN_DATA, RefreshPolicy, Rollup, whole_days
 
 REACH = "reach"
+HANDED_OVER_AT = "handed_over_at"
 BUCKET_KEY = ["fund", "bucket"]
 
 
@@ -164,11 +165,24 @@ def merge_into(
             table.commit(base, staged, changed, progress)
 
 
+def hand_to_stream(store: TickStore, rollup: Rollup) -> CommitLog:
+    """Make a stream the rollup's keeper, after a last refresh so that no stored tick is missing.
+
+    Returns the commits of the tick table that the rollup held at that moment, also on later calls.
+    """
+    table = store.table(rollup.layout)
+    if not kept_by_stream(store, rollup):
+        version = store.ticks.log().version
+        refresh(store, rollup)
+        table.commit(table.log(), progress={REACH: date.max.isoformat(), HANDED_OVER_AT: version})
+    return CommitLog(store.ticks.log().commits[: table.log().progress[HANDED_OVER_AT]])
+
+
 def fold_in(
     store: TickStore, rollup: Rollup, ticks: DataFrame, progress: Mapping[str, Any]
 ) -> None:
     """Merge ticks straight into a rollup, which makes the calling stream its keeper."""
-    progress = {**progress, REACH: date.max.isoformat()}
+    hand_to_stream(store, rollup)
     merge_into(store.table(rollup.layout), rollup.build(ticks), rollup.merge, progress)
 
 

@@ -37,6 +37,10 @@ class Ledger:
     def area(self) -> str:
         return f"ledgers/{self.name}"
 
+    def listed(self, table: ChunkTable) -> list[str]:
+        """The columns of the lists: the keys, and the time by which they are looked up."""
+        return list(dict.fromkeys((table.layout.time_column, *self.keys)))
+
 
 def _spans(keys: DataFrame) -> Spans:
     """The first and last microsecond in each column of times; nothing if there are no rows."""
@@ -66,9 +70,14 @@ def _known_keys(
     return known.select(*ledger.keys)
 
 
-def _task_of_chunk(sizes: dict[Chunk, int], keys: Sequence[str]) -> Column:
+def without_known(table: ChunkTable, log: CommitLog, ledger: Ledger, rows: DataFrame) -> DataFrame:
+    """The rows that none of the given commits has loaded."""
+    known = _known_keys(table, log, ledger, rows.select(ledger.listed(table)))
+    return rows if known is None else rows.join(known.hint("merge"), list(ledger.keys), "left_anti")
+
+
+def _task_of_chunk(shares: dict[Chunk, int], keys: Sequence[str]) -> Column:
     """Deals the rows of a large chunk to several tasks by key, so that copies still meet."""
-    shares = {chunk: 1 << ((n - 1) // ROWS_PER_TASK).bit_length() for chunk, n in sizes.items()}
     tasks = F.lit(1)
     for share in set(shares.values()) - {1}:
         tasks = F.when(in_chunks(c for c in shares if shares[c] == share), share).otherwise(tasks)
@@ -80,9 +89,11 @@ def _stage_distinct(
 ) -> Commit:
     """One shuffle and one sort both remove the copies and arrange the files."""
     chunk = table.layout.partition_columns
-    dealt = table.placed(rows, keys).withColumn("task", _task_of_chunk(sizes, keys))
+    shares = {own: 1 << ((size - 1) // ROWS_PER_TASK).bit_length() for own, size in sizes.items()}
+    tasks = min(task_count(table.spark), 2 * sum(shares.values()))
+    dealt = table.placed(rows, keys).withColumn("task", _task_of_chunk(shares, keys))
     copies = Window.partitionBy(*dict.fromkeys((*chunk, *table.layout.sort_by, *keys, "task")))
-    numbered = dealt.repartition(task_count(table.spark), *chunk, "task").withColumn(
+    numbered = dealt.repartition(tasks, *chunk, "task").withColumn(
         "copy", F.row_number().over(copies.orderBy("task"))
     )
     return table.write(numbered.where("copy = 1").drop("task", "copy"))
@@ -93,9 +104,8 @@ def append_new(table: ChunkTable, rows: DataFrame, ledger: Ledger) -> Commit | N
 
     The written files hold the keys too, even if the table does not declare them.
     """
-    layout, base, keys = table.layout, table.log(), list(ledger.keys)
-    listed = list(dict.fromkeys((layout.time_column, *keys)))
-    fresh = rows.select(*listed, *layout.chunk_columns())
+    base, keys, listed = table.log(), list(ledger.keys), ledger.listed(table)
+    fresh = rows.select(*listed, *table.layout.chunk_columns())
     known = _known_keys(table, base, ledger, rows.select(listed))
     if known is not None:
         fresh = fresh.join(known.hint("merge"), keys, "left_anti")

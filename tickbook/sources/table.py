@@ -74,6 +74,7 @@ class ChunkTable:
         self.path = path.rstrip("/")
         self.layout = layout
         self._log = CommitLog()
+        self._listed: tuple[int, DataFrame] | None = None
         if not self.log().commits:
             self.commit(self._log)
 
@@ -101,7 +102,12 @@ class ChunkTable:
 
     def partitioned(self, holdings: Holdings | None = None) -> DataFrame:
         """The committed rows, or those of some writes, with partition columns and ``position``."""
-        holdings = self.log().live if holdings is None else holdings
+        if holdings is None:
+            # Spark lists the files when a relation is made, so one serves until the next commit.
+            log = self.log()
+            if self._listed is None or self._listed[0] != log.version:
+                self._listed = log.version, self.partitioned(log.live)
+            return self._listed[1]
         own = {write: chunks for write, chunks in holdings.items() if not write.history}
         adopted = [self._adopted(write, holdings[write]) for write in holdings if write.history]
         return reduce(DataFrame.unionByName, adopted, self._written(own))

@@ -1,6 +1,7 @@
 """Emitting each daily price bar once, when it can no longer change."""
 
 from datetime import timedelta
+from hashlib import sha256
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,12 +51,16 @@ def _staged_periods(store: TickStore, history: DataFrame, period: timedelta) ->
     """The folder in which the history's three needed columns wait, sorted into periods once."""
     folder = stream_folder(store, CLOSED_BARS)
     record = f"{folder}/staged.json"
+    source = sha256(repr(sorted(history.inputFiles())).encode()).hexdigest()
     if not files.exists(store.spark, record):
         number = floor_div(F.unix_micros("time"), period // ONE_MICROSECOND).alias("period")
         narrow, name = history.select("time", "fund", "base_price", number), new_write_id()
         write_parquet(narrow.hint("rebalance", "period"), f"{folder}/{name}", "period")
-        files.publish_json(store.spark, record, name)
-    return f"{folder}/{files.read_json(store.spark, record)}"
+        files.publish_json(store.spark, record, {"source": source, "name": name})
+    staged = files.read_json(store.spark, record)
+    if staged["source"] != source:
+        raise ValueError("the store has replayed other history, and closed bars cannot change")
+    return f"{folder}/{staged['name']}"
 
 
 def replay_history(
@@ -68,7 +73,7 @@ def replay_history(
 
     It is delivered in periods as long as the allowed lateness, each when the last has been worked
     off. So no tick is late however a period is cut into micro-batches, and the state never holds
-    more than two periods. A stopped replay continues with the history that it began with.
+    more than two periods. A stopped replay can be run again, but not with other files.
     """
     spark, inbox = store.spark, f"{stream_folder(store, CLOSED_BARS)}/inbox"
     staged = files.glob(spark, f"{_staged_periods(store, history, max_lateness)}/period=*")

@@ -15,8 +15,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tickbook.functions.clock import ONE_MICROSECOND
 from tickbook.functions.constraints import is_valid
 from tickbook.operators.rollups import expiry_values
-from tickbook.plans.refresh import fold_in, merge_into
+from tickbook.plans.loading import FEED_ROWS
+from tickbook.plans.refresh import fold_in, hand_to_stream, merge_into
 from tickbook.schema import EXPIRY_SCHEMA, TICK_KEY
+from tickbook.sources.ledger import without_known
 from tickbook.store import TickStore
 from tickbook.streaming.batches import MicroBatch, for_each_batch
 from tickbook.tables import DAILY_OHLC, DAILY_OPEN_DATA, LIVE_EXPIRIES
@@ -32,7 +34,8 @@ def _merge_bars(batch: MicroBatch) -> None:
             counts = verdict_counts(store)
             counts.update(dict(rows.groupBy("verdict").count().collect()))
             accepted = rows.where(F.col("verdict") == "accepted")
-            fold_in(store, DAILY_OHLC, accepted, {**batch.progress, VERDICTS: counts})
+            new = without_known(store.ticks, hand_to_stream(store, DAILY_OHLC), FEED_ROWS, accepted)
+            fold_in(store, DAILY_OHLC, new, {**batch.progress, VERDICTS: counts})
 
 
 def follow_daily_bars(
