@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -49,6 +49,19 @@ def batched(start_task: Callable[[], BatchFunction], fields: str, *inputs: Colum
     return F.arrow_udf(run, schema)(arguments)
 
 
+def once_per_worker[T](spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
+    """Let the tasks that one Python worker runs share what ``build`` gives, such as a cache."""
+    # A worker holds its own copy of a broadcast for as long as its tasks use it.
+    slot = spark.sparkContext.broadcast([])
+
+    def shared() -> T:
+        if not slot.value:
+            slot.value.append(build())
+        return slot.value[0]
+
+    return shared
+
+
 def list_array(lengths: Sequence[int], values: np.ndarray) -> pa.ListArray:
     """Consecutive runs of ``values`` as lists."""
     offsets = np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))

@@ -5,12 +5,14 @@ and the columns that they add replace their namesakes. Only the machine that sub
 the tokenizer file.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickbook.llm.batches import BatchFunction, batched, list_array
+from tickbook.llm.batches import BatchFunction, batched, list_array, once_per_worker
 from tickbook.llm.columns import valid_text, with_fields
 from tickbook.llm.transducers import StreamingDecoder, StreamingEncoder
 from tickbook.llm.vocabulary import Vocabulary, broadcast_vocabulary
@@ -29,19 +31,30 @@ def _decode_all(decoder: StreamingDecoder, runs: pa.ListArray) -> list[str]:
     return [decoder.decode(run) for run in np.split(ids, offsets[1:-1] - offsets[0])]
 
 
+def _converted(
+    rows: DataFrame,
+    tokenizer_path: str,
+    converter: Callable[[Vocabulary], BatchFunction],
+    fields: str,
+    source: Column,
+) -> DataFrame:
+    tables = broadcast_vocabulary(rows.sparkSession, tokenizer_path)
+    start = once_per_worker(rows.sparkSession, lambda: converter(Vocabulary(**tables.value)))
+    return with_fields(rows, batched(start, fields, source))
+
+
 def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add ``token_ids`` for the whole ``text``, without begin or end tokens.
 
     A special string in a text is its special token. A null or empty text has no ids, and invalid
     UTF-8 is read as replacement characters.
     """
-    tables = broadcast_vocabulary(docs.sparkSession, tokenizer_path)
 
-    def start_task() -> BatchFunction:
-        encoder = StreamingEncoder(Vocabulary(**tables.value))
+    def converter(vocabulary: Vocabulary) -> BatchFunction:
+        encoder = StreamingEncoder(vocabulary)
         return lambda texts: (_encode_all(encoder, texts),)
 
-    return with_fields(docs, batched(start_task, TOKEN_IDS, valid_text()))
+    return _converted(docs, tokenizer_path, converter, TOKEN_IDS, valid_text())
 
 
 def decode(rows: DataFrame, tokenizer_path: str, readable: bool = False) -> DataFrame:
@@ -49,21 +62,18 @@ def decode(rows: DataFrame, tokenizer_path: str, readable: bool = False) -> Data
 
     A null or empty list gives the empty text, and null ids are skipped.
     """
-    tables = broadcast_vocabulary(rows.sparkSession, tokenizer_path)
 
-    def start_task() -> BatchFunction:
-        decoder = StreamingDecoder(Vocabulary(**tables.value), readable)
+    def converter(vocabulary: Vocabulary) -> BatchFunction:
+        decoder = StreamingDecoder(vocabulary, readable)
         return lambda runs: (_decode_all(decoder, runs),)
 
-    return with_fields(rows, batched(start_task, DECODED, F.coalesce("token_ids", F.array())))
+    return _converted(rows, tokenizer_path, converter, DECODED, F.coalesce("token_ids", F.array()))
 
 
 def encode_and_decode(docs: DataFrame, tokenizer_path: str, readable: bool = False) -> DataFrame:
     """``encode`` and then ``decode`` in one pass, to show what a model sees of each text."""
-    tables = broadcast_vocabulary(docs.sparkSession, tokenizer_path)
 
-    def start_task() -> BatchFunction:
-        vocabulary = Vocabulary(**tables.value)
+    def converter(vocabulary: Vocabulary) -> BatchFunction:
         encoder, decoder = StreamingEncoder(vocabulary), StreamingDecoder(vocabulary, readable)
 
         def convert(texts: pa.Array) -> tuple[pa.ListArray, list[str]]:
@@ -72,5 +82,4 @@ def encode_and_decode(docs: DataFrame, tokenizer_path: str, readable: bool = Fal
 
         return convert
 
-    fields = f"{TOKEN_IDS}, {DECODED}"
-    return with_fields(docs, batched(start_task, fields, valid_text()))
+    return _converted(docs, tokenizer_path, converter, f"{TOKEN_IDS}, {DECODED}", valid_text())

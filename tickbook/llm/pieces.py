@@ -8,7 +8,7 @@ from tokenizers import normalizers
 
 from tickbook.llm.vocabulary import Vocabulary
 
-CACHE_ENTRIES = 1 << 19
+CACHE_ENTRIES = 300_000
 MAX_CACHED_CHARS = 32
 ASTRAL = re.compile("[\U00010000-\U0010ffff]")
 # Latin letters, dashes and quotes never compose, and fold alike in all Unicode versions.
@@ -17,7 +17,10 @@ TRAILING_JAMO = range(0x1160, 0x1200)
 
 
 class PieceCache[T](dict[str, T]):
-    """Remembers what a function gives for short pieces, and starts afresh when it is full."""
+    """Remembers what a function gives for short pieces.
+
+    Frequent pieces turn up early, so it is the newest quarter that makes room when it is full.
+    """
 
     def __init__(self, compute: Callable[[str], T]) -> None:
         self.compute = compute
@@ -26,7 +29,8 @@ class PieceCache[T](dict[str, T]):
         value = self.compute(piece)
         if len(piece) <= MAX_CACHED_CHARS:
             if len(self) >= CACHE_ENTRIES:
-                self.clear()
+                for _ in range(CACHE_ENTRIES // 4):
+                    self.popitem()
             self[piece] = value
         return value
 
