@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tickbook.llm.batches import BatchFunction, batched
+from tickbook.llm.batches import BatchFunction, batched, once_per_worker
 from tickbook.llm.columns import valid_text, with_fields
 from tickbook.llm.merging import Merger
 from tickbook.llm.pieces import PieceCache, Splitter
@@ -39,8 +39,9 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """
     tables = broadcast_vocabulary(docs.sparkSession, tokenizer_path)
 
-    def start_task() -> BatchFunction:
+    def start_worker() -> BatchFunction:
         counter = TokenCounter(Vocabulary(**tables.value))
         return lambda texts: (list(map(counter.count, texts.to_pylist())),)
 
-    return with_fields(docs, batched(start_task, "n_tokens bigint", valid_text()))
+    start = once_per_worker(docs.sparkSession, start_worker)
+    return with_fields(docs, batched(start, "n_tokens bigint", valid_text()))
