@@ -18,14 +18,9 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpus import CLASHING, ODD_TEXTS, bag, documents, sample_rows
 from tickbook.llm import bpe, queries
-from tickbook.llm.merging import GONE, Merger
+from tickbook.llm.merging import GONE, Merger, sufficient_lookahead
 from tickbook.llm.token_counts import TokenCounter, count_tokens
-from tickbook.llm.transducers import (
-    LONG_PIECE,
-    StreamingDecoder,
-    StreamingEncoder,
-    sufficient_lookahead,
-)
+from tickbook.llm.transducers import LONG_PIECE, StreamingDecoder, StreamingEncoder
 from tickbook.llm.vocabulary import load_vocabulary, tokenizer_path
 
 BYTE_LEVEL, WORD_LEVEL = queries.COUNTING_TOKENIZER, queries.ENCODING_TOKENIZER
@@ -85,6 +80,26 @@ def test_an_endless_word_is_encoded_in_constant_memory(name, alphabet):
         ids += encoder.feed(text[start : start + 200])
         assert encoder.held <= encoder.lookahead + 2 * LONG_PIECE
     assert [*ids, *encoder.feed("", final=True)] == tools(name).ids(text)
+    assert tools(name).counter.count(text) == len(tools(name).ids(text))
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_under_random_merge_lists_no_later_byte_changes_a_settled_token(seed):
+    rng = random.Random(seed)
+    for _ in range(200):
+        spellings, merges = list("abc"), []
+        for _ in range(rng.randrange(1, 12)):
+            left, right = rng.choices(range(len(spellings)), k=2)
+            if (merged := spellings[left] + spellings[right]) not in spellings:
+                merges.append((left, right, len(spellings)))
+                spellings.append(merged)
+        ids = {"byte_ids": [0, 1, 2], "last_byte_ids": [0, 1, 2]}
+        own = replace(tools(BYTE_LEVEL).vocabulary, spellings=spellings, merges=merges, **ids)
+        merger, data = Merger(own), bytes(rng.choices(range(3), k=50))
+        merger.merge(whole := merger.symbols(data))
+        for cut in range(1, len(data)):
+            settled = merger.settled(data[:cut])
+            assert settled == whole[: len(settled)]
 
 
 def test_the_lookahead_covers_a_merge_list_whose_last_byte_decides_the_first():

@@ -8,10 +8,31 @@ from tickbook.llm.vocabulary import Vocabulary
 GONE = -1
 
 
+def sufficient_lookahead(vocabulary: Vocabulary) -> int:
+    """How many bytes must follow a token before no further byte can change it.
+
+    Unread bytes can take the last token away, as the left side of some merge. That can change the
+    fate of the token before it, but only in a later merge whose right side begins with the token
+    taken; and so on leftwards, in rising rank. The longest such chain, in bytes, bounds the reach
+    of the future. One more byte covers the last, which may yet turn into a word end.
+    """
+    spellings = vocabulary.spellings
+    made_at = {merged: rank for rank, (_, _, merged) in enumerate(vocabulary.merges)}
+    reach: dict[str, int] = {}
+    for rank, (left, right, _) in enumerate(vocabulary.merges):
+        if max(made_at.get(left, -1), made_at.get(right, -1)) >= rank:
+            raise ValueError("a merge uses a token that a later merge makes")
+        taken, taker = spellings[left], spellings[right]
+        chain = max(reach.get(taker[:end], 0) for end in range(1, len(taker) + 1))
+        reach[taken] = max(reach.get(taken, 0), chain + len(taken))
+    return max(reach.values(), default=0) + 1
+
+
 class Merger:
     """Applies a merge list to one piece at a time, in O(n log n) for n bytes."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
+        self.lookahead = sufficient_lookahead(vocabulary)
         self._merges = vocabulary.merges
         self._ranks = {(left, right): rank for rank, (left, right, _) in enumerate(self._merges)}
         self._byte_ids = vocabulary.byte_ids
@@ -51,3 +72,12 @@ class Merger:
             if following < end and (rank := rank_of((merged, symbols[following]))) is not None:
                 heappush(heap, (rank, place))
         return done
+
+    def settled(self, start: bytes) -> list[int]:
+        """Merge the start of a longer piece, and return the places that the rest cannot change."""
+        symbols = self.symbols(start, complete=False)
+        self.merge(symbols)
+        stable = max(0, len(start) - self.lookahead)
+        while symbols[stable] == GONE:
+            stable -= 1
+        return symbols[:stable]

@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame
 
 from tickbook.llm.batches import BatchFunction, batched, once_per_worker
 from tickbook.llm.columns import valid_text, with_fields
-from tickbook.llm.merging import Merger
+from tickbook.llm.merging import GONE, Merger
 from tickbook.llm.pieces import PieceCache, Splitter
 from tickbook.llm.vocabulary import Vocabulary, broadcast_vocabulary
 
+# A longer piece is merged a window at a time, which bounds the heap.
+WINDOW_BYTES = 1 << 14
+
 
 class TokenCounter:
     """A piece has as many tokens as it has bytes, less its merges."""
@@ -17,8 +20,14 @@ class TokenCounter:
         self._counts = PieceCache(self._count_piece)
 
     def _count_piece(self, piece: str) -> int:
-        symbols = self._merger.symbols(piece.encode())
-        return len(symbols) - self._merger.merge(symbols)
+        data, start, total = piece.encode(), 0, 0
+        window = WINDOW_BYTES + 2 * self._merger.lookahead
+        while len(data) - start > window:
+            settled = self._merger.settled(data[start : start + window])
+            total += len(settled) - settled.count(GONE)
+            start += len(settled)
+        symbols = self._merger.symbols(data[start:])
+        return total + len(symbols) - self._merger.merge(symbols)
 
     def count(self, text: str) -> int:
         """The tokens of a text; each special string in it is one."""

@@ -16,26 +16,6 @@ SPLIT_LOOKAHEAD = 3
 LONG_PIECE = 256
 
 
-def sufficient_lookahead(vocabulary: Vocabulary) -> int:
-    """How many bytes must follow a token before no further byte can change it.
-
-    Unread bytes can take the last token away, as the left side of some merge. That can change the
-    fate of the token before it, but only in a later merge whose right side begins with the token
-    taken; and so on leftwards, in rising rank. The longest such chain, in bytes, bounds the reach
-    of the future. One more byte covers the last, which may yet turn into a word end.
-    """
-    spellings = vocabulary.spellings
-    made_at = {merged: rank for rank, (_, _, merged) in enumerate(vocabulary.merges)}
-    reach: dict[str, int] = {}
-    for rank, (left, right, _) in enumerate(vocabulary.merges):
-        if max(made_at.get(left, -1), made_at.get(right, -1)) >= rank:
-            raise ValueError("a merge uses a token that a later merge makes")
-        taken, taker = spellings[left], spellings[right]
-        chain = max(reach.get(taker[:end], 0) for end in range(1, len(taker) + 1))
-        reach[taken] = max(reach.get(taken, 0), chain + len(taken))
-    return max(reach.values(), default=0) + 1
-
-
 class StreamingEncoder:
     """Turns chunks of text into token ids, each given out as soon as it can no longer change.
 
@@ -45,8 +25,8 @@ class StreamingEncoder:
     """
 
     def __init__(self, vocabulary: Vocabulary) -> None:
-        self.lookahead = sufficient_lookahead(vocabulary)
         self._splitter, self._merger = Splitter(vocabulary), Merger(vocabulary)
+        self.lookahead = self._merger.lookahead
         self._special_ids = vocabulary.special_ids
         self._packed_ids = PieceCache(lambda piece: self._closed(piece.encode()))
         self._unscanned = self._unnormalized = self._unsplit = ""
@@ -108,13 +88,9 @@ class StreamingEncoder:
     def _advance(self, more: bytes) -> None:
         """Extend the open piece, and give out its tokens that the lookahead has settled."""
         data = self._open_piece + more
-        symbols = self._merger.symbols(data, complete=False)
-        self._merger.merge(symbols)
-        stable = max(0, len(data) - self.lookahead)
-        while symbols[stable] == GONE:
-            stable -= 1
-        self._ready.extend(symbol for symbol in symbols[:stable] if symbol != GONE)
-        self._open_piece = data[stable:]
+        settled = self._merger.settled(data)
+        self._ready.extend(symbol for symbol in settled if symbol != GONE)
+        self._open_piece = data[len(settled) :]
 
     def _closed(self, data: bytes) -> bytes:
         """The packed ids of the bytes that end a piece."""
