@@ -129,9 +129,9 @@ def day_report(ticks: ChunkTable) -> DataFrame:
         F.bool_and(packed).alias("compacted"),
         F.when(F.bool_and(packed), F.sum("file_bytes")).alias("compacted_bytes"),
     )
-    surveys = (history_files(ticks, commit) for commit in log.commits if commit.history)
+    listings = (history_files(ticks, commit) for commit in log.commits if commit.history)
     none = no_rows(ticks.spark, "chunk_day date, row_count bigint")
-    adopted = _union([none, *(survey.select(none.columns) for survey in surveys)])
+    adopted = _union([none, *(own.select(none.columns) for own in listings)])
     origins = adopted.groupBy("chunk_day").agg(F.sum("row_count").alias("history_rows"))
     report = origins.join(contents, "chunk_day", "right").join(sizes, "chunk_day")
     return report.fillna(0, "history_rows")

@@ -55,14 +55,14 @@ def kept_by_stream(store: TickStore, rollup: Rollup) -> bool:
 
 
 def stale_chunks(rollup: CommitLog, ticks: CommitLog) -> tuple[set[Chunk], set[Chunk]]:
-    """The tick chunks with changes that a rollup lacks, and those of them that were rewritten."""
+    """The tick chunks with changes that a rollup lacks, and those that were rewritten since."""
     changed, rewritten = set(), set()
     for version, commit in enumerate(ticks.commits, start=1):
-        unseen = {c for c in commit.chunks | commit.replaces if version > _reflected(rollup, c[0])}
-        rewritten |= unseen & commit.replaces
         if not commit.bytes_before:
-            changed |= unseen
-    return changed, changed & rewritten
+            touched = commit.chunks | commit.replaces
+            changed |= {chunk for chunk in touched if version > _reflected(rollup, chunk[0])}
+        rewritten |= changed & commit.replaces
+    return changed, rewritten
 
 
 def pending_work(

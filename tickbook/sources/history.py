@@ -10,7 +10,7 @@ from tickbook.sources.commits import Commit
 from tickbook.sources.table import REFUSAL, ChunkTable, new_write_id
 from tickbook.sources.writing import require_columns, write_parquet
 
-SURVEYS = "history"
+LISTINGS = "history"
 
 
 def adopt(table: ChunkTable, path: str) -> None:
@@ -25,7 +25,7 @@ def adopt(table: ChunkTable, path: str) -> None:
     require_columns(spark.read.parquet(path).columns, table.layout.schema.names)
     rows, write_id = spark.read.schema(table.layout.schema).parquet(path), new_write_id()
     file = rows.metadataColumn("_metadata")
-    survey = rows.groupBy(
+    listing = rows.groupBy(
         *table.layout.chunk_columns(),
         file["file_path"].alias("file_path"),
         file["file_size"].alias("whole_bytes"),
@@ -33,8 +33,8 @@ def adopt(table: ChunkTable, path: str) -> None:
     ).agg(F.count("*").alias("row_count"), F.bool_or(has_other_kind()).alias("other_kind"))
     if reason := first_null(rows):
         raise ConstraintError(f"{table.layout.name} {REFUSAL}{reason}")
-    survey = write_parquet(survey, table.folder(write_id, SURVEYS))
-    found = survey.select("chunk_day", "fund_slot", "other_kind").distinct().collect()
+    listing = write_parquet(listing, table.folder(write_id, LISTINGS))
+    found = listing.select("chunk_day", "fund_slot", "other_kind").distinct().collect()
     if any(chunk.other_kind for chunk in found):
         raise ConstraintError(f"{table.layout.name} {REFUSAL}{AT_FAULT}option_kind")
     table.commit(base, Commit(write_id, frozenset(chunk[:2] for chunk in found), history=path))
@@ -42,9 +42,9 @@ def adopt(table: ChunkTable, path: str) -> None:
 
 def history_files(table: ChunkTable, adoption: Commit) -> DataFrame:
     """Per adopted file and chunk: ``row_count``, and those rows' share of the ``file_bytes``."""
-    survey = table.spark.read.parquet(table.folder(adoption.write_id, SURVEYS))
+    listing = table.spark.read.parquet(table.folder(adoption.write_id, LISTINGS))
     file, rows = Window.partitionBy("file_path"), F.col("row_count")
     so_far = F.sum(rows).over(file.orderBy("chunk_day", "fund_slot"))
     per_row = F.col("whole_bytes") / F.sum(rows).over(file)
     share = F.round(so_far * per_row) - F.round((so_far - rows) * per_row)
-    return survey.withColumn("file_bytes", share.cast("long"))
+    return listing.withColumn("file_bytes", share.cast("long"))
