@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tickbook.errors import KeptByStreamError
 from tickbook.functions.clock import ONE_DAY, day_bucket, in_range
 from tickbook.schema import BAR_SCHEMA
-from tickbook.sources.commits import CommitLog, Holdings
+from tickbook.sources.commits import Commit, CommitLog, Holdings
 from tickbook.sources.layout import DAYS_PER_COMMIT, Chunk, between, day_groups, days_of
 from tickbook.sources.scans import TickSource, scan, scan_days
 from tickbook.sources.scratch import cached, materialize
@@ -75,15 +75,15 @@ def pending_work(
 
     rebuilt = {target(c) for c in stale if c in rewritten or not _reflected(rollup, c[0])}
 
-    def is_needed(chunk: Chunk, version: int) -> bool:
-        is_new = chunk in stale and version > _reflected(rollup, chunk[0])
-        return is_new or target(chunk) in rebuilt
+    def is_new(chunk: Chunk, write: Commit, version: int) -> bool:
+        return chunk in stale and version > _reflected(rollup, chunk[0]) and not write.bytes_before
 
-    wanted = {
-        write: frozenset(chunk for chunk in ticks.live.get(write, ()) if is_needed(chunk, version))
-        for version, write in enumerate(ticks.commits, start=1)
-    }
-    return {w: own for w, own in wanted.items() if own}, set(map(target, stale)) - rebuilt, rebuilt
+    unread = {}
+    for version, write in enumerate(ticks.commits, start=1):
+        live = ticks.live.get(write, ())
+        if needed := {c for c in live if target(c) in rebuilt or is_new(c, write, version)}:
+            unread[write] = frozenset(needed)
+    return unread, set(map(target, stale)) - rebuilt, rebuilt
 
 
 def _reach_after(rollup: CommitLog, ticks: CommitLog, first: date | None, end: date | None) -> date:
