@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 
 from tickbook.llm.batches import list_array
 from tickbook.llm.vantage import VantageTree, bit_fields
-from tickbook.session import task_count
 
 LEAF_SIZE = 16
 MIN_SHARD_SIZE = 1 << 12
 MAX_SHARD_SIZE = 1 << 20
+SHARDS_PER_CORE = 2
 SAMPLES_PER_SHARD = 64
 MAX_SAMPLE = 1 << 20
 VISITS_AT_ONCE = 1 << 21
@@ -72,7 +72,7 @@ def plan_shards(points: DataFrame, max_distance: int, shard_size: int | None = N
     """Fit the top of the tree on at most ``MAX_SAMPLE`` fingerprints, 64 for each shard."""
     count = points.count()
     if shard_size is None:
-        even = count // task_count(points.sparkSession)
+        even = count // (SHARDS_PER_CORE * points.sparkSession.sparkContext.defaultParallelism)
         shard_size = min(MAX_SHARD_SIZE, max(MIN_SHARD_SIZE, even))
     top_depth = _depth(count, shard_size)
     fields = bit_fields(max(top_depth, _depth(count, LEAF_SIZE)))
@@ -176,7 +176,7 @@ def spanning_links(
 
     ``points`` is a stored table of distinct, non-null ``fingerprint`` values. Every pair is found,
     but a shard emits one link per fingerprint, so dense clusters give no quadratic output. The
-    shard size, by default an even share for each task, affects only the cost.
+    shard size affects only the cost: larger shards mean fewer visits to shuffle, but longer tasks.
     """
     points = points.select("fingerprint")
     plan = plan_shards(points, max_distance, shard_size)
@@ -188,10 +188,9 @@ def spanning_links(
             for start in range(0, len(values), step):
                 yield plan.parcels(values[start : start + step])
 
-    tasks = min(task_count(points.sparkSession), 2 * int(plan.first_shard[-1]))
     return (
         points.mapInArrow(route, "shard bigint, bound tinyint, points array<bigint>")
-        .repartition(tasks, "shard")
+        .repartitionById(int(plan.first_shard[-1]), F.col("shard").cast("int"))
         .sortWithinPartitions("shard", "bound")
         .mapInArrow(lambda batches: _search_shards(batches, plan), "left bigint, right bigint")
     )
