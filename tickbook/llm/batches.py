@@ -5,12 +5,14 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 SLICE_SIZE = 1 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 * SLICE_SIZE
 
 BatchFunction = Callable[..., Sequence]
 
@@ -27,12 +29,24 @@ def bounded_slices(values: pa.Array, limit: int = SLICE_SIZE) -> Iterator[slice]
         start = stop
 
 
-def batched(start_task: Callable[[], BatchFunction], fields: str, *inputs: Column) -> Column:
-    """A struct column that Python computes from ``inputs``; other columns stay in the JVM.
+def limit_batches(spark: SparkSession) -> None:
+    """Give the session a small limit on Arrow batches, unless it has been given one.
+
+    The JVM and Python both hold a batch several times over, outside the memory that Spark manages.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
+def batched(
+    rows: DataFrame, start_task: Callable[[], BatchFunction], fields: str, *inputs: Column
+) -> Column:
+    """A struct column that Python computes from the rows' ``inputs``; others stay in the JVM.
 
     ``start_task`` runs once per task. The function that it returns gets a bounded slice of each
     input and gives one sequence of values per field.
     """
+    limit_batches(rows.sparkSession)
     schema = StructType.fromDDL(fields)
     arrow_fields = list(to_arrow_type(schema))
 

@@ -40,7 +40,7 @@ def _converted(
 ) -> DataFrame:
     tables = broadcast_vocabulary(rows.sparkSession, tokenizer_path)
     start = once_per_worker(rows.sparkSession, lambda: converter(Vocabulary(**tables.value)))
-    return with_fields(rows, batched(start, fields, source))
+    return with_fields(rows, batched(rows, start, fields, source))
 
 
 def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:

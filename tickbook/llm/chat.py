@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tickbook.functions.numeric import double
-from tickbook.llm.batches import SLICE_SIZE
+from tickbook.llm.batches import SLICE_SIZE, limit_batches
 from tickbook.llm.chat_parts import Flattener, TokenCosts, parse_turns, typed_part, unescape
 from tickbook.llm.columns import join_side
 
@@ -63,6 +63,7 @@ def _stream(
     rows: DataFrame, convert: Callable[[Iterator[dict]], Iterator[dict]], fields: str
 ) -> DataFrame:
     """Pass each task's rows, in order, through a generator that adds ``fields`` to ``conv_id``."""
+    limit_batches(rows.sparkSession)
     schema = StructType([rows.schema["conv_id"], *StructType.fromDDL(fields)])
     arrow_schema = to_arrow_schema(schema)
     return rows.mapInArrow(lambda given: _batches(convert(_records(given)), arrow_schema), schema)

@@ -87,7 +87,7 @@ def _signed_items(benchmark: DataFrame, search: Search) -> DataFrame:
         return partitions, signatures
 
     items = benchmark.groupBy(valid_text().alias("text")).agg(F.min("item_id").alias("item_id"))
-    signed = batched(lambda: sign, "partition int, buckets array<bigint>", F.col("text"))
+    signed = batched(items, lambda: sign, "partition int, buckets array<bigint>", F.col("text"))
     return with_fields(items, signed).where("partition >= 0").withColumn("item", F.xxhash64("text"))
 
 
@@ -161,7 +161,7 @@ def _suspects(
         runs = [search.hashes(words) for words in _words(texts)]
         return (_block_buckets(runs, partitions, shared_table.value, search),)
 
-    probed = batched(lambda: probe, "buckets array<bigint>", F.col("text"))
+    probed = batched(docs, lambda: probe, "buckets array<bigint>", F.col("text"))
     texts = docs.select(document_key(), valid_text().alias("text"))
     return with_fields(texts, probed).where(F.size("buckets") > 0).dropDuplicates(["key"])
 
@@ -186,7 +186,7 @@ def _verified(suspects: DataFrame, candidates: DataFrame, search: Search) -> Dat
     )
     paired = suspects.select("key", "text").join(checks.hint("merge"), "key")
     fields = "item_shingles array<bigint>, shared_shingles array<bigint>"
-    counts = batched(lambda: compare, fields, F.col("text"), F.col("items.text"))
+    counts = batched(paired, lambda: compare, fields, F.col("text"), F.col("items.text"))
     each_item = F.inline(F.arrays_zip("items", "item_shingles", "shared_shingles"))
     pairs = with_fields(paired, counts).select("key", each_item)
     return (

@@ -131,7 +131,7 @@ def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
         return predict
 
     lettered = F.when(_has_letter(), F.col("text")).otherwise("")
-    return batched(start_task, PREDICTION, lettered.cast("binary"))
+    return batched(docs, start_task, PREDICTION, lettered.cast("binary"))
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -34,7 +34,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     def compute(texts: pa.Array) -> tuple[list[int]]:
         return ([fingerprint(text, shingle_words) for text in texts.to_pylist()],)
 
-    computed = batched(lambda: compute, "fingerprint bigint", whole_text().cast("binary"))
+    computed = batched(docs, lambda: compute, "fingerprint bigint", whole_text().cast("binary"))
     return docs.select(document_key(), computed["fingerprint"].alias("fingerprint"))
 
 

@@ -53,4 +53,4 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         return lambda texts: (list(map(counter.count, texts.to_pylist())),)
 
     start = once_per_worker(docs.sparkSession, start_worker)
-    return with_fields(docs, batched(start, "n_tokens bigint", valid_text()))
+    return with_fields(docs, batched(docs, start, "n_tokens bigint", valid_text()))
