@@ -12,7 +12,7 @@ crosses at most ``r`` boundaries, and visits a polylogarithmic number of leaves.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from math import comb
 
 import numpy as np
@@ -22,8 +22,12 @@ VANTAGE_TRIALS = 3
 
 
 def bit_fields(depth: int) -> list[int]:
-    """Disjoint masks of nearly equal width, one for each level of a tree."""
-    edges = [BITS * level // max(depth, 1) for level in range(depth + 1)]
+    """Disjoint masks, one for each level of a tree and the widest first.
+
+    Widths are odd, because only then does a radius cut evenly spread bits exactly in half.
+    """
+    pairs, wider = divmod((BITS - depth) // 2, max(depth, 1))
+    edges = accumulate((1 + 2 * (pairs + (level < wider)) for level in range(depth)), initial=0)
     return [(1 << high) - (1 << low) for low, high in pairwise(edges)]
 
 
