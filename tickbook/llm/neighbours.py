@@ -12,6 +12,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +25,8 @@ MAX_SHARD_SIZE = 1 << 20
 SHARDS_PER_CORE = 2
 SAMPLES_PER_SHARD = 64
 MAX_SAMPLE = 1 << 20
-VISITS_AT_ONCE = 1 << 21
+SHARD_VISITS_AT_ONCE = 1 << 21
+LEAF_VISITS_AT_ONCE = 1 << 17
 # Residents travel with this in place of a distance bound, so that they sort before visitors.
 RESIDENT = -1
 
@@ -98,6 +100,7 @@ class Shard:
         self.residents = residents[order]
         self.leaf_starts = np.searchsorted(leaves[order], np.arange(self.tree.leaf_count + 1))
         self.parents = np.arange(len(residents))
+        self.runs = sliding_window_view(np.pad(self.residents, (0, LEAF_SIZE), "edge"), LEAF_SIZE)
 
     def _roots(self, members: np.ndarray) -> np.ndarray:
         roots = self.parents[members]
@@ -112,25 +115,37 @@ class Shard:
             left, right = left[apart], right[apart]
             np.minimum.at(self.parents, np.maximum(left, right), np.minimum(left, right))
 
+    def _near_pairs(
+        self, queries: np.ndarray, reach: int, onward: bool
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Positions of queries and of residents near them. Leaves are read in runs of fixed length.
+
+        A run may reach into the next leaf, which does no harm, since every distance is exact.
+        """
+        asking, leaves, _ = self.tree.visits(queries, reach, onward)
+        at, ends = self.leaf_starts[leaves], self.leaf_starts[leaves + 1]
+        while len(at):
+            differences = self.runs[at]
+            differences ^= queries[asking, None]
+            near = np.flatnonzero(np.bitwise_count(differences) <= self.max_distance)
+            visit, offset = np.divmod(near, LEAF_SIZE)
+            yield asking[visit], np.minimum(at[visit] + offset, len(self.residents) - 1)
+            unread = np.flatnonzero(at + LEAF_SIZE < ends)
+            asking, at, ends = asking[unread], at[unread] + LEAF_SIZE, ends[unread]
+
     def _anchors(self, queries: np.ndarray, reach: int, onward: bool) -> np.ndarray:
         """One near resident of each query, or -1. All its near residents are united."""
         anchors = np.full(len(queries), -1)
-        asking, leaves, _ = self.tree.visits(queries, reach, onward)
-        at, ends = self.leaf_starts[leaves], self.leaf_starts[leaves + 1]
-        while (unread := at < ends).any():
-            asking, at, ends = asking[unread], at[unread], ends[unread]
-            near = np.bitwise_count(queries[asking] ^ self.residents[at]) <= self.max_distance
-            finders, found = asking[near], at[near]
+        for finders, found in self._near_pairs(queries, reach, onward):
             first = anchors[finders] < 0
             anchors[finders[first]] = found[first]
             self._unite(anchors[finders], found)
-            at += 1
         return anchors
 
     def links(self, queries: np.ndarray, bound: int) -> pa.RecordBatch:
         """Link each query that has a near resident to the root of that resident's group."""
         reach = self.max_distance - max(bound, 0)
-        step = max(1, VISITS_AT_ONCE // self.tree.most_visits(reach))
+        step = max(1, LEAF_VISITS_AT_ONCE // self.tree.most_visits(reach))
         anchors = np.concatenate(
             [
                 self._anchors(queries[start : start + step], reach, bound == RESIDENT)
@@ -180,7 +195,7 @@ def spanning_links(
     """
     points = points.select("fingerprint")
     plan = plan_shards(points, max_distance, shard_size)
-    step = max(1, VISITS_AT_ONCE // plan.top.most_visits(max_distance))
+    step = max(1, SHARD_VISITS_AT_ONCE // plan.top.most_visits(max_distance))
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

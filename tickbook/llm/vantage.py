@@ -109,10 +109,9 @@ class VantageTree:
         for level in self.levels:
             gaps = level.beyond_radius(queries[asking], nodes)
             outer = gaps > 0
-            across = bounds + np.where(outer, gaps, 1 - gaps)
-            crossing = across <= reach
-            if onward:
-                crossing &= ~outer | (bounds > 0)
+            across = bounds + np.maximum(gaps, 1 - gaps)
+            reached = across <= reach
+            crossing = np.flatnonzero(reached & (~outer | (bounds > 0)) if onward else reached)
             nodes = 2 * nodes + outer
             asking = np.concatenate((asking, asking[crossing]))
             nodes = np.concatenate((nodes, nodes[crossing] ^ 1))
