@@ -42,12 +42,14 @@ class Ledger:
         return list(dict.fromkeys((table.layout.time_column, *self.keys)))
 
 
-def _spans(keys: DataFrame) -> Spans:
-    """The first and last microsecond in each column of times; nothing if there are no rows."""
+def _profile(keys: DataFrame, *by: str) -> tuple[dict[tuple, int], Spans]:
+    """The rows of each group, and the first and last microsecond in each column of times."""
     names = [field.name for field in keys.schema if isinstance(field.dataType, TimestampType)]
-    ends = (F.array(F.min(F.unix_micros(name)), F.max(F.unix_micros(name))) for name in names)
-    spans = zip(names, keys.agg(*ends).first(), strict=True)
-    return {name: span for name, span in spans if span[0] is not None}
+    ends = (F.array(F.min(F.unix_micros(n)), F.max(F.unix_micros(n))).alias(n) for n in names)
+    groups = keys.groupBy(*by).agg(F.count("*").alias("size"), *ends).where("size > 0").collect()
+    moments = {name: [end for group in groups for end in group[name]] for name in names}
+    spans = {name: [min(own), max(own)] for name, own in moments.items() if own}
+    return {group[: len(by)]: group.size for group in groups}, spans
 
 
 def _overlap(one: Spans, other: Spans) -> bool:
@@ -59,7 +61,7 @@ def _known_keys(
 ) -> DataFrame | None:
     """The listed keys that lie in the same spans of time as the asked ones, if there are any."""
     earlier = {c.write_id: own for c in base.commits if (own := c.progress.get(ledger.area))}
-    spans = _spans(asked) if earlier else {}
+    spans = _profile(asked)[1] if earlier else {}
     near = [write_id for write_id, own in earlier.items() if spans and _overlap(spans, own)]
     if not near:
         return None
@@ -110,12 +112,12 @@ def append_new(table: ChunkTable, rows: DataFrame, ledger: Ledger) -> Commit | N
     if known is not None:
         fresh = fresh.join(known.hint("merge"), keys, "left_anti")
     with cached(fresh):
-        counts = fresh.groupBy("chunk_day", "fund_slot").count().collect()
-        if not counts:
+        sizes, spans = _profile(fresh, "chunk_day", "fund_slot")
+        if not sizes:
             return None
         if known is not None:
             rows = rows.join(broadcast_if_small(fresh.select(keys)), keys, "left_semi")
-        staged = _stage_distinct(table, rows, keys, {(day, slot): n for day, slot, n in counts})
+        staged = _stage_distinct(table, rows, keys, sizes)
         write_parquet(fresh.select(listed), table.folder(staged.write_id, ledger.area))
-        table.commit(base, staged, progress={ledger.area: _spans(fresh)})
+        table.commit(base, staged, progress={ledger.area: spans})
     return staged
