@@ -109,8 +109,11 @@ def test_the_sample_is_bounded_and_independent_of_the_layout():
     assert set(one.counts["en"][0]) == set(other.counts["en"][0])
 
 
-def test_a_model_too_large_to_broadcast_is_refused():
-    with patch.object(language, "MAX_MODEL_GRAMS", 10), pytest.raises(ValueError, match="large"):
+@pytest.mark.parametrize(
+    ("limit", "word"), [("MAX_MODEL_GRAMS", "large"), ("MAX_LANGUAGES", "over")]
+)
+def test_a_model_too_large_to_broadcast_is_refused(limit, word):
+    with patch.object(language, limit, 1), pytest.raises(ValueError, match=word):
         language.train(documents(LESSONS))
 
 

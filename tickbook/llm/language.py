@@ -10,12 +10,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickbook.llm.batches import BatchFunction, batched
-from tickbook.llm.columns import join_side, whole_text, with_fields
+from tickbook.llm.columns import whole_text, with_fields
 from tickbook.llm.ppm import GRAMS_AT_ONCE, MAX_ORDER, ContextTree, text_grams
+from tickbook.sources.scratch import materialize
 
 UNDETERMINED = "und"
 ORDER = 3
 TRAINING_BYTES = 4 * 1024**2
+MAX_LANGUAGES = 10_000
 MAX_MODEL_GRAMS = 8_000_000
 MIN_SCORE = 0.65
 # Above this, a model makes a text larger than its plain bytes: it does not know the language.
@@ -62,7 +64,10 @@ def _training_sample(docs: DataFrame, budget: int) -> DataFrame:
     rates = labelled.groupBy("lang").agg(
         F.greatest(F.min("draw"), 2 * budget / F.sum("size")).alias("rate")
     )
-    thinned = labelled.join(join_side(rates, "sampling-rates"), "lang").where("draw <= rate")
+    rates = materialize(rates, "sampling-rates")
+    if rates.count() > MAX_LANGUAGES:
+        raise ValueError(f"lang has over {MAX_LANGUAGES} values, so it cannot hold languages")
+    thinned = labelled.join(F.broadcast(rates), "lang").where("draw <= rate")
     so_far = F.sum("size").over(Window.partitionBy("lang").orderBy("draw"))
     ranked = thinned.distinct().withColumn("before", so_far - F.col("size"))
     return ranked.where(F.col("before") < budget).select("lang", F.col("text").cast("binary"))
