@@ -59,6 +59,7 @@ def test_a_feed_is_loaded_corrected_rolled_up_and_measured(run, tmp_path):
     as_of = "--as-of 2023-11-29T06:00"
     assert "|rho" in run(f"load {feed}")
     assert "loaded 0 days" in run(f"load-rows {feed}")
+    assert shown_rows(run("show --table quarantine --start 2023-11-28 --end 2023-11-29")) == 1
     assert "|1|1|" in run("remove-repeats")
     assert "replaced" in run(f"reload {feed}")
     assert "updated" in run(f"upsert {feed}")

@@ -10,13 +10,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickbook.functions.clock import ONE_DAY, ONE_MICROSECOND, as_utc, in_range, instant, utc_day
-from tickbook.sources.layout import between, days_of, fund_slot
+from tickbook.sources.layout import Layout, between, days_of, fund_slot
 from tickbook.sources.table import ChunkTable
 from tickbook.sources.writing import file_position
 
 TickSource = ChunkTable | DataFrame
 
 
+def _exact_time(layout: Layout) -> str:
+    """The column that a range applies to. A row's own time is finer than its bucket."""
+    has_finer = layout.time_column == "bucket" and "time" in layout.schema.names
+    return "time" if has_finer else layout.time_column
+
+
 def scan(
     source: TickSource,
     fund: str | None = None,
@@ -29,8 +35,7 @@ def scan(
     ``positions`` adds ``position``, each row's place in its file.
     """
     if isinstance(source, ChunkTable):
-        rows = source.partitioned()
-        moment = "time" if "time" in source.layout.schema.names else source.layout.time_column
+        rows, moment = source.partitioned(), _exact_time(source.layout)
         if start is not None:
             rows = rows.where(F.col("chunk_day") >= utc_day(instant(start)))
         if end is not None:
