@@ -8,7 +8,15 @@ import pytest
 
 from tests.llm.corpus import ODD_TEXTS, bag, documents, prose, sample_rows, table_frame
 from tickbook.llm import queries
-from tickbook.llm.decontamination import Search, drop_leaks, find_leaks
+from tickbook.llm.decontamination import (
+    ITEMS_PER_BUCKET,
+    Search,
+    candidate_pairs,
+    drop_leaks,
+    find_leaks,
+    find_suspects,
+    index_items,
+)
 
 FOUND = ("doc_id", "item_id", "item_shingles", "shared_shingles")
 
@@ -67,6 +75,29 @@ def test_a_document_may_hold_a_whole_benchmark():
     assert bag(find_leaks(documents(docs), benchmark(items)), *FOUND) == brute_force(docs, items)
 
 
+INSTRUCTION = prose("instruction", 30)
+
+
+def test_a_phrase_in_all_items_and_all_documents_does_not_pair_them_all():
+    items = [(n, f"{INSTRUCTION} {prose(('question', n), 14)}") for n in range(400)]
+    docs = [(n, f"{prose(n, 50)} {INSTRUCTION}") for n in range(300)]
+    index = index_items(benchmark(items))
+    pairs = candidate_pairs(find_suspects(documents([*docs, (-1, items[7][1])]), index), index)
+    assert bag(pairs, "key.doc_id") == Counter([(-1,)])
+
+
+def test_items_of_crowded_buckets_are_found_right_at_the_threshold(either_join):
+    lengths = range(1, 5 * ITEMS_PER_BUCKET)
+    crowded = [(-n, f"{INSTRUCTION} {prose(('question', n), 1 + n % 30)}") for n in lengths]
+    texts = [INSTRUCTION, *(text for _, text in ITEMS)]
+    for _, item in crowded:
+        words = item.split()
+        enough = 4 + -(-(len(words) - 4) * 4 // 5)
+        texts += map(" ".join, (words[:enough], words[: enough - 1], words[-enough:]))
+    docs, items = list(enumerate(texts)), crowded + ITEMS
+    assert bag(find_leaks(documents(docs), benchmark(items)), *FOUND) == brute_force(docs, items)
+
+
 def test_odd_rows_on_both_sides(either_join):
     item = ITEMS[3][1]
     items = benchmark([(7, item), (3, item), (None, "Two words"), (8, None), (9, ""), (10, "?!")])

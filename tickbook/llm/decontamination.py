@@ -9,6 +9,10 @@ Take an item of ``q`` shingles, of which the document has the share ``t``, in an
 hash function its smallest shingle is in the document with probability ``t``, and is then also the
 smallest of its block of ``w`` with probability at least ``q / (q + w - 1)``. That does not depend
 on the document's length, and gives each partition the number of bands that it needs.
+
+Items that share a phrase, such as an instruction, crowd into the same buckets, and every document
+with that phrase would meet them all. They are looked up by single shingles instead: if a leak may
+lack ``m`` of an item's shingles, it has one of the ``m + 1`` rarest, so none is overlooked.
 """
 
 from collections.abc import Iterator, Sequence
@@ -24,8 +28,10 @@ from pyspark.sql import functions as F
 from tickbook.llm.batches import batched, list_array
 from tickbook.llm.columns import document_key, join_side, keyed, valid_text, with_fields
 from tickbook.llm.shingles import hash_all, shingles
+from tickbook.operators.joins import join_summary
 from tickbook.sources.scratch import materialize
 
+ITEMS_PER_BUCKET = 16
 ITEMS_PER_CHECK = 256
 WORD_MIXER = np.uint64(0x9E3779B97F4A7C15)
 FILTER_BITS_PER_KEY = 256
@@ -66,6 +72,17 @@ class Search:
 STANDARD_SEARCH = Search()
 
 
+@dataclass(frozen=True)
+class ItemIndex:
+    """A benchmark's stored items and their buckets, and the kinds of key that documents need."""
+
+    search: Search
+    items: DataFrame
+    buckets: DataFrame
+    partitions: list[int]
+    has_single_shingles: bool
+
+
 def _words(texts: pa.Array) -> Iterator[list[bytes]]:
     """Each text's runs of letters and digits, in lower case."""
     spaced = pc.replace_substring_regex(pc.utf8_lower(texts), OTHER_PUNCTUATION, " ")
@@ -91,6 +108,37 @@ def _signed_items(benchmark: DataFrame, search: Search) -> DataFrame:
     return with_fields(items, signed).where("partition >= 0").withColumn("item", F.xxhash64("text"))
 
 
+def _rarest_shingles(items: DataFrame, search: Search) -> DataFrame:
+    """Per ``item``, one more shingle than a leak may lack, each a ``bucket`` of its own."""
+
+    def distinct_hashes(texts: pa.Array) -> tuple[list[np.ndarray]]:
+        return ([np.unique(search.hashes(words)).view(np.int64) for words in _words(texts)],)
+
+    hashed = batched(items, lambda: distinct_hashes, "hashes array<bigint>", F.col("text"))
+    each = with_fields(items, hashed).select(
+        "item", F.size("hashes").alias("size"), F.explode("hashes").alias("bucket")
+    )
+    counted = join_summary(each, each.groupBy("bucket").count(), ["bucket"])
+    rarer = F.row_number().over(Window.partitionBy("item").orderBy("count", "bucket")) - 1
+    ranked = counted.withColumn("share_left", (F.col("size") - rarer) / F.col("size"))
+    return ranked.where(F.col("share_left") >= search.min_containment).select("item", "bucket")
+
+
+def index_items(benchmark: DataFrame, search: Search = STANDARD_SEARCH) -> ItemIndex:
+    """File each item by its signature or, if that leads into a crowded bucket, by rare shingles."""
+    items = materialize(_signed_items(benchmark, search), "benchmark-signatures")
+    partitions = [partition for (partition,) in items.select("partition").distinct().collect()]
+    buckets = items.select("item", F.explode("buckets").alias("bucket"))
+    crowded = buckets.groupBy("bucket").count().where(F.col("count") > ITEMS_PER_BUCKET)
+    any_crowded = not crowded.isEmpty()
+    if any_crowded:
+        moved = join_summary(buckets, crowded, ["bucket"], "left_semi").select("item").distinct()
+        moved = join_side(moved, "crowded-items")
+        singles = _rarest_shingles(items.join(moved, "item", "left_semi"), search)
+        buckets = buckets.join(moved, "item", "left_anti").unionByName(singles)
+    return ItemIndex(search, items, join_side(buckets, "item-buckets"), partitions, any_crowded)
+
+
 def _bucket_filter(buckets: DataFrame) -> np.ndarray:
     """A Bloom filter of at most 32 MB, which spares the join most keys that match nothing."""
     size = min(MAX_FILTER_BITS, FILTER_BITS_PER_KEY << buckets.count().bit_length())
@@ -124,48 +172,55 @@ def _blocks(sizes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     return owners, (ends - sizes)[owners] + ordinals * width
 
 
-def _block_buckets(
-    runs: list[np.ndarray], partitions: Sequence[int], table: np.ndarray, search: Search
-) -> pa.ListArray:
-    """For each run of shingle hashes, the keys of its block signatures that pass the filter.
+def _document_keys(
+    runs: list[np.ndarray], partitions: Sequence[int], singles: bool, search: Search
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Owners and bucket keys for runs of shingle hashes, one band of one partition at a time.
 
     Blocks nest, so each partition takes its minima from those of the next smaller one.
     """
     hashes, sizes = np.concatenate(runs), np.array([len(run) for run in runs])
+    if singles:
+        yield np.repeat(np.arange(len(runs)), sizes), hashes.view(np.int64)
     levels, finer = [], np.arange(len(hashes))
     for partition in sorted(partitions):
         owners, starts = _blocks(sizes, 1 << partition)
         bands = len(search.multipliers(partition))
         levels.append((partition, bands, owners, np.searchsorted(finer, starts)))
         finer = starts
-    hits = [np.empty((0, 2), np.int64)]
     for band, multiplier in enumerate(search.multipliers(max(partitions, default=0))):
         minima = hashes * multiplier
         for partition, bands, owners, firsts in levels:
             minima = np.minimum.reduceat(minima, firsts)
             if band < bands:
-                keys = minima.view(np.int64) ^ partition
-                places = _passing(keys, table)
-                hits.append(np.column_stack((owners[places], keys[places])))
-    owners, keys = np.unique(np.concatenate(hits), axis=0).T
-    return list_array(np.bincount(owners, minlength=len(runs)), keys)
+                yield owners, minima.view(np.int64) ^ partition
 
 
-def _suspects(
-    docs: DataFrame, partitions: Sequence[int], table: np.ndarray, search: Search
-) -> DataFrame:
+def find_suspects(docs: DataFrame, index: ItemIndex) -> DataFrame:
     """The few documents with ``buckets`` that an item may share. They keep their ``text``."""
-    shared_table = docs.sparkSession.sparkContext.broadcast(table)
+    table = docs.sparkSession.sparkContext.broadcast(_bucket_filter(index.buckets))
+    search, partitions, singles = index.search, index.partitions, index.has_single_shingles
 
     def probe(texts: pa.Array) -> tuple[pa.ListArray]:
         runs = [search.hashes(words) for words in _words(texts)]
-        return (_block_buckets(runs, partitions, shared_table.value, search),)
+        hits = [np.empty((0, 2), np.int64)]
+        for owners, keys in _document_keys(runs, partitions, singles, search):
+            places = _passing(keys, table.value)
+            hits.append(np.column_stack((owners[places], keys[places])))
+        owners, keys = np.unique(np.concatenate(hits), axis=0).T
+        return (list_array(np.bincount(owners, minlength=len(runs)), keys),)
 
     probed = batched(docs, lambda: probe, "buckets array<bigint>", F.col("text"))
     texts = docs.select(document_key(), valid_text().alias("text"))
     return with_fields(texts, probed).where(F.size("buckets") > 0).dropDuplicates(["key"])
 
 
+def candidate_pairs(suspects: DataFrame, index: ItemIndex) -> DataFrame:
+    """Each suspect's ``key`` with every ``item`` that shares a bucket with it."""
+    probes = suspects.select("key", F.explode("buckets").alias("bucket"))
+    return probes.join(index.buckets, "bucket").select("key", "item").distinct()
+
+
 def _verified(suspects: DataFrame, candidates: DataFrame, search: Search) -> DataFrame:
     """Count the shingles that candidates share, on their words rather than on hashes."""
 
@@ -198,14 +253,10 @@ def _verified(suspects: DataFrame, candidates: DataFrame, search: Search) -> Dat
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, search: Search) -> DataFrame:
     """The corpus is read once, and only suspects are ever shuffled."""
-    items = materialize(_signed_items(benchmark, search), "benchmark-signatures")
-    partitions = [partition for (partition,) in items.select("partition").distinct().collect()]
-    buckets = join_side(items.select("item", F.explode("buckets").alias("bucket")), "item-buckets")
-    suspects = materialize(_suspects(docs, partitions, _bucket_filter(buckets), search), "suspects")
-    probes = suspects.select("key", F.explode("buckets").alias("bucket"))
-    pairs = probes.join(buckets, "bucket").select("key", "item").distinct()
-    item_texts = join_side(items.select("item", "item_id", "text"), "item-texts")
-    return _verified(suspects, pairs.join(item_texts, "item"), search)
+    index = index_items(benchmark, search)
+    suspects = materialize(find_suspects(docs, index), "suspects")
+    item_texts = join_side(index.items.select("item", "item_id", "text"), "item-texts")
+    return _verified(suspects, candidate_pairs(suspects, index).join(item_texts, "item"), search)
 
 
 def find_leaks(
