@@ -154,6 +154,18 @@ def test_an_ingest_joins_its_marks_once(spark, awkward_dir):
     assert joined == wide_shuffles(stored) == []
 
 
+def test_a_feed_that_is_loaded_for_a_refresh_is_shuffled_once(spark, awkward_dir):
+    real_write, shuffles = ChunkTable.write, []
+
+    def write(table, placed, *options):
+        shuffles.extend(wide_shuffles(placed))
+        return real_write(table, placed, *options)
+
+    with session_settings(spark, AS_IF_LARGE), patch.object(ChunkTable, "write", write):
+        QUERIES["ohlc_refresh_window"](spark, awkward_dir)
+    assert len(shuffles) == 1
+
+
 def test_one_request_is_expanded_by_many_tasks(spark):
     request = LoadRequest("AAA", on("11-06"), on("11-06"), num_strikes=30).to_frame(spark)
     shares = grid.contract_grid(request).groupBy(F.spark_partition_id()).count().collect()

@@ -106,6 +106,14 @@ def load_batches(
     return verdicts
 
 
+def load_valid_rows(
+    store: TickStore, feed: DataFrame, days_per_commit: int = DAYS_PER_COMMIT
+) -> list[date]:
+    """Load the feed rows that the tick table accepts, and return the days that this added to."""
+    require_columns(feed.columns, FEED_SCHEMA.names)
+    return _append_by_days(store.ticks, feed.where(is_valid()), FEED_ROWS, feed, days_per_commit)
+
+
 def load_rows(
     store: TickStore, feed: DataFrame, days_per_commit: int = DAYS_PER_COMMIT
 ) -> list[date]:
@@ -114,11 +122,10 @@ def load_rows(
     Returns the days that this run added ticks to.
     """
     require_columns(feed.columns, FEED_SCHEMA.names)
-    valid, refused = feed.where(is_valid()), with_bad_columns(feed.where(~is_valid()))
-    quarantine = store.table(QUARANTINE)
+    refused, quarantine = with_bad_columns(feed.where(~is_valid())), store.table(QUARANTINE)
     days, _ = side_by_side(
         store.spark,
-        partial(_append_by_days, store.ticks, valid, FEED_ROWS, feed, days_per_commit),
+        partial(load_valid_rows, store, feed, days_per_commit),
         partial(_append_by_days, quarantine, refused, FEED_ROWS, feed, days_per_commit),
     )
     return days

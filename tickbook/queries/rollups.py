@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickbook.operators import bars, sketches
 from tickbook.plans import refresh, sql
+from tickbook.plans.loading import load_valid_rows
 from tickbook.plans.maintenance import run_maintenance
 from tickbook.plans.views import EXPIRY_VIEW
 from tickbook.queries.workspace import (
@@ -82,7 +83,7 @@ def ohlc_refresh_window(
 ) -> DataFrame:
     """Load the feed, and bring the price bars from 14 days to 1 day back up to date."""
     store = _backfilled(spark, data_dir, DAILY_OHLC)
-    store.ticks.append(valid_feed_of(spark, data_dir))
+    load_valid_rows(store, feed_of(spark, data_dir))
     refresh.apply_policy(store, DAILY_OHLC, as_of)
     return store.table(DAILY_OHLC.layout).read()
 
@@ -92,7 +93,7 @@ def open_data_refresh(
 ) -> DataFrame:
     """Load the feed, and merge its rows of any age into the opening rows, up to 1 day back."""
     store = _backfilled(spark, data_dir, DAILY_OPEN_DATA, BACKFILL_TIME)
-    store.ticks.append(valid_feed_of(spark, data_dir))
+    load_valid_rows(store, feed_of(spark, data_dir))
     refresh.apply_policy(store, DAILY_OPEN_DATA, as_of)
     return store.table(DAILY_OPEN_DATA.layout).read()
 
@@ -100,7 +101,7 @@ def open_data_refresh(
 def ohlc_realtime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feed without a refresh, and read the price bars as history plus a live tail."""
     store = _backfilled(spark, data_dir, DAILY_OHLC, BACKFILL_TIME)
-    store.ticks.append(valid_feed_of(spark, data_dir))
+    load_valid_rows(store, feed_of(spark, data_dir))
     return refresh.read_realtime(store, DAILY_OHLC)
 
 
@@ -117,7 +118,7 @@ def repair_rollup_drift(
 ) -> DataFrame:
     """Load the feed, then repair and return the bars whose rows came too late for a refresh."""
     store = _backfilled(spark, data_dir, DAILY_OHLC)
-    store.ticks.append(valid_feed_of(spark, data_dir))
+    load_valid_rows(store, feed_of(spark, data_dir))
     return refresh.repair_drift(store, as_of)
 
 
