@@ -1,22 +1,39 @@
-"""From raw documents to token ids: five stages, each stored before the next one reads it."""
+"""From raw documents to token ids: five stages, each stored before the next one reads it.
+
+Every stage reads whole texts of any length, and turns an empty table into an empty one. All but the
+last return the columns that they were given, whatever their names, and allow nulls in any of them.
+"""
+
+from argparse import ArgumentParser
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickbook import start_session
 from tickbook.llm import bpe, decontamination, language, lines, simhash
 from tickbook.llm.columns import unpacked
 from tickbook.llm.queries import ENCODING_TOKENIZER, encoding_digests, read_table
 from tickbook.llm.vocabulary import tokenizer_path
+from tickbook.sources.files import exists
 from tickbook.sources.scratch import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are not clearly in one of the languages that the labels teach."""
+    """Drop the documents that are not clearly in one of the languages that the labels teach.
+
+    Null texts, texts without a letter and ties between languages go; without any label, all go.
+    A row with a null label is judged like any other, and repeated rows stay or go together.
+    """
     return language.keep_identified(docs, language.train(docs))
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take boilerplate lines out of the texts, and bring ``n_chars`` up to date."""
+    """Take boilerplate lines out of the texts, and bring ``n_chars`` up to date.
+
+    Every row stays, even if it loses all its lines. Null and empty texts are unchanged, and rows
+    that share an id, or have none, count as one document.
+    """
     others = F.struct("*").withField("text", F.lit("")).alias("others")
     cleaned = lines.drop_shared_lines(docs.select("doc_id", "text", others))
     document = F.col("others").withField("text", F.col("text"))
@@ -27,17 +44,27 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of SimHash near duplicates."""
+    """Keep one document of each group of SimHash near duplicates.
+
+    It is the one with the smallest id, with null last, then text hash. Repeated rows become one,
+    and so do all null, empty and blank texts.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the folder's ``benchmark`` table."""
+    """Drop the documents that contain an item of the folder's ``benchmark`` table.
+
+    Null and empty texts stay. Each row is judged by its own text, whatever its id.
+    """
     return decontamination.drop_leaks(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ids, with digests of the ids and of the text that they decode to."""
+    """Each document's token ids, with digests of the ids and of the text that they decode to.
+
+    Every row gives one, repeated rows too. A null or empty text has no tokens.
+    """
     texts = docs.select("doc_id", "text")
     converted = bpe.encode_and_decode(texts, tokenizer_path(ENCODING_TOKENIZER))
     return converted.select("doc_id", *encoding_digests(), "token_ids")
@@ -58,3 +85,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline as a job, and keep its result beyond the application's scratch tables."""
+    parser = ArgumentParser(description="Turn raw documents into token ids.")
+    parser.add_argument("--data", required=True, help="folder of documents and benchmark tables")
+    parser.add_argument("--output", required=True, help="new folder for the result, as Parquet")
+    options = parser.parse_args(arguments)
+    spark = start_session()
+    if exists(spark, options.output):
+        parser.error(f"{options.output} exists already")
+    run(spark, options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
