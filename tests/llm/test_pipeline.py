@@ -1,11 +1,13 @@
 """Every stage's decisions take effect, and clean documents pass through unchanged."""
 
+from collections import Counter
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import CLASHING, documents, prose, sample_rows
+from tests.llm.corpus import CLASHING, bag, documents, prose, sample_rows
 from tickbook.llm import queries
 from tickbook.sources.scratch import materialize
 
@@ -42,9 +44,36 @@ def test_each_stage_removes_its_own_kind_of_fault(spark, folder):
     assert all(row.n_tokens == len(row.token_ids) > 2000 for row in left["bpe_encoding"].values())
 
 
-def test_an_empty_corpus_gives_an_empty_result(spark, folder):
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("language_id", [3, 3, None, 4, 5]),
+        ("line_dedup", [1, 2, 3, 3, None, 4, 5]),
+        ("simhash_near_dedup", [1, 3, None, 4, 5]),
+        ("decontamination", [1, 2, 3, 3, None, 4]),
+        ("bpe_encoding", [1, 2, 3, 3, None, 4, 5]),
+    ],
+)
+def test_each_stage_takes_odd_rows_on_its_own(spark, folder, name, kept):
+    rows = [
+        (1, None, "en"),
+        (2, "", "en"),
+        *[(3, prose(3, 100), "en")] * 2,
+        (None, prose("unnamed", 100), "en"),
+        (4, prose(4, 100), None),
+        (5, f"{prose(5, 250_000)} {ITEM}", "en"),
+    ]
+    result = dict(corpus_pipeline.STAGES)[name](spark, documents(rows), folder)
+    assert bag(result, "doc_id") == Counter(zip(kept))
+
+
+def test_the_job_writes_an_empty_corpus_and_never_overwrites(spark, folder):
     documents([]).write.parquet(f"{folder}/documents.parquet")
-    assert corpus_pipeline.run(spark, folder).count() == 0
+    arguments = ["--data", folder, "--output", f"{folder}/tokens"]
+    corpus_pipeline.main(arguments)
+    assert spark.read.parquet(f"{folder}/tokens").select("token_ids").count() == 0
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main(arguments)
 
 
 def test_the_sample_corpus_loses_its_copies_and_leaks_and_little_else(spark, sample_dir):
