@@ -7,7 +7,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import frame, on, tick
+from tests.builders import NAN, frame, on, sent, tick, write_file
 from tests.compare import assert_same_rows, run_duckdb
 from tests.plans import executed, wide_shuffles
 from tests.test_queries import STATEMENTS
@@ -166,6 +166,26 @@ def test_a_feed_that_is_loaded_for_a_refresh_is_shuffled_once(spark, awkward_dir
     assert len(shuffles) == 1
 
 
+def test_a_large_upsert_shuffles_unmatched_rows_only_to_store_them(spark, tmp_path):
+    stored = [tick(strike=strike) for strike in (NAN, -0.0, 1.0, *map(float, range(1, 1000)))]
+    feed = [sent(n, tick(strike=k, price=2.0)) for n, k in enumerate((NAN, 0.0, 1.0, 0.5))]
+    write_file(tmp_path / "raw_pricing.parquet", stored)
+    write_file(tmp_path / "pricing_feed.parquet", feed, "pricing_feed")
+    real_write, shuffles = ChunkTable.write, []
+
+    def write(table, placed, *options):
+        shuffles.extend(wide_shuffles(placed))
+        return real_write(table, placed, *options)
+
+    too_large = patch.object(joins, "fits_broadcast", return_value=False)
+    with too_large, patch.object(ChunkTable, "write", write):
+        merged = QUERIES["upsert_corrections"](spark, str(tmp_path))
+    outcomes = dict(merged.groupBy("outcome").count().collect())
+    assert outcomes == {"kept": 998, "updated": 3, "inserted": 1}
+    assert_same_rows(merged, QUERIES["upsert_corrections"](spark, str(tmp_path)))
+    assert sum(shuffles + wide_shuffles(merged)) < 1.1 * len(stored)
+
+
 def test_one_request_is_expanded_by_many_tasks(spark):
     request = LoadRequest("AAA", on("11-06"), on("11-06"), num_strikes=30).to_frame(spark)
     shares = grid.contract_grid(request).groupBy(F.spark_partition_id()).count().collect()

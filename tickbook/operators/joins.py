@@ -72,3 +72,20 @@ def prefilter(
     )
     is_set = (word == F.col("filter_word")) & (F.getbit("filter_bits", offset) == 1)
     return rows.join(F.broadcast(bitmap) if _may_broadcast(rows) else bitmap, is_set, how)
+
+
+def join_sparse(rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A ``left``, ``left_semi`` or ``left_anti`` join with a stored side that few rows match.
+
+    If the side is too large to broadcast, only the rows that may match are shuffled, and the
+    others go round the join. The keys must have the same types on both sides.
+    """
+    keys = list(keys)
+    if fits_broadcast(side):
+        return rows.join(side.hint("broadcast"), keys, how)
+    if not _may_broadcast(rows):
+        return rows.join(side.hint("merge"), keys, how)
+    joined = prefilter(rows, side, keys).join(side.hint("merge"), keys, how)
+    if how == "left_semi":
+        return joined
+    return joined.unionByName(prefilter(rows, side, keys, "left_anti"), allowMissingColumns=True)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickbook.functions.clock import utc_day
-from tickbook.operators.joins import broadcast_if_small, prefilter
+from tickbook.operators.joins import join_sparse, prefilter
 from tickbook.operators.picks import collapse_repeats, last_rows
 from tickbook.schema import MEASURES, QUOTE_KEY, TICK_SCHEMA
 from tickbook.sources.layout import DAYS_PER_COMMIT, between, day_groups
@@ -34,10 +34,11 @@ def _replace_matching(table: ChunkTable, rows: DataFrame, keys: Sequence[str]) -
     new = delivered.withColumn("chunk_day", utc_day())
     old = table.read(base.holding(touched)).withColumn("chunk_day", utc_day())
     new_keys = materialize(new.select(*keys).distinct(), "delivered-keys")
-    lookup = broadcast_if_small(new_keys)
-    table.commit(base, table.stage(old.join(lookup, keys, "left_anti").unionByName(new)), touched)
+    kept = join_sparse(old, new_keys, keys, "left_anti")
+    table.commit(base, table.stage(kept.unionByName(new)), touched)
 
-    known = old.join(lookup, keys, "left_semi").select(*keys, F.lit(True).alias("was_stored"))
+    matched = join_sparse(old, new_keys, keys, "left_semi")
+    known = matched.select(*keys, F.lit(True).alias("was_stored"))
     sightings = new_keys.withColumn("was_stored", F.lit(False)).unionByName(known)
     return sightings.groupBy(*keys).agg(F.max("was_stored").alias("was_stored"))
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickbook.functions.clock import utc_day
 from tickbook.operators import marks
-from tickbook.operators.joins import broadcast_if_small
+from tickbook.operators.joins import join_sparse
 from tickbook.operators.storage import row_profile
 from tickbook.plans import corrections, loading
 from tickbook.queries.workspace import empty_store, feed_of, store_over_history, valid_feed_of
@@ -104,8 +104,8 @@ def upsert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed's corrected and late quotes, and return the table with each row's outcome."""
     table = store_over_history(spark, data_dir).ticks
     outcomes = corrections.upsert_quotes(table, valid_feed_of(spark, data_dir))
-    outcomes = broadcast_if_small(materialize(outcomes, "outcomes"))
-    return table.read().join(outcomes, list(QUOTE_KEY), "left").fillna("kept", "outcome")
+    outcomes = materialize(outcomes, "outcomes")
+    return join_sparse(table.read(), outcomes, QUOTE_KEY, "left").fillna("kept", "outcome")
 
 
 def remove_repeated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
