@@ -20,6 +20,7 @@ from tickbook.plans.compaction import compact, compact_crowded
 from tickbook.plans.loading import load_rows
 from tickbook.plans.maintenance import run_maintenance
 from tickbook.plans.refresh import refresh
+from tickbook.plans.views import offer_store
 from tickbook.sources.history import adopt
 from tickbook.tables import DAILY_OHLC, DAILY_OPEN_DATA, MAINTAINED_ROLLUPS, QUARANTINE
 
@@ -83,6 +84,32 @@ def test_a_late_row_brings_back_only_its_own_chunk(store):
     assert table.read().count() == 3
 
 
+def long_chain(strikes):
+    return [tick(strike=float(n), price=n / 7, delta=n / 3, vega=n / 9) for n in range(strikes)]
+
+
+def test_late_rows_leave_large_compacted_files_alone_until_they_add_up(spark, store):
+    table, rows, other = store.ticks, [], (on("11-06"), slot_of(STRANGER))
+
+    def add(more):
+        rows.extend(more)
+        table.append(frame(more))
+        assert compact(table, at("12-01")) == {OLD_CHUNK, other}
+        assert all(write.bytes_before for write in table.log().live)
+        assert len(table.log().holding([other])) == 1
+        offer_store(store)
+        assert spark.table("raw_pricing").count() == len(rows)
+        assert TickStore.open(spark, store.path).ticks.read().count() == len(rows)
+        return list(table.log().holding([OLD_CHUNK]))
+
+    (large,) = add([*long_chain(10_000), tick(fund=STRANGER)])
+    for time in ("11-06 20:00", "11-06 21:00"):
+        assert add([tick(time), tick(time, STRANGER)])[1:] == [large]
+    assert_same_rows(table.read(), frame(rows))
+    (merged,) = add([*long_chain(4_000), tick(fund=STRANGER)])
+    assert merged.bytes_before[OLD_CHUNK] > large.bytes_before[OLD_CHUNK]
+
+
 def test_a_stopped_compaction_keeps_its_finished_days(store):
     rows = [tick(day) for day in ("11-06", "11-07", "11-08")]
     store.ticks.append(frame(rows))

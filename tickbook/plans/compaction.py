@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tickbook.functions.clock import as_utc
 from tickbook.plans.inventory import list_files
-from tickbook.sources.commits import Commit, Holdings
+from tickbook.sources.commits import Commit, CommitLog, Holdings
 from tickbook.sources.layout import DAYS_PER_COMMIT, Chunk, between, day_groups
 from tickbook.sources.table import ChunkTable
 from tickbook.tables import COMPACT_AFTER
@@ -19,6 +19,8 @@ from tickbook.tables import COMPACT_AFTER
 MIN_TASK_BYTES = 8 * 1024**2
 MAX_TASK_BYTES = 256 * 1024**2
 CROWDED_WRITES = 32
+# Compacted rows are rewritten only if they are at most this many times what has come after them.
+MERGE_RATIO = 4
 
 
 def _loose(holdings: Holdings) -> Holdings:
@@ -29,13 +31,32 @@ def _loose_writes_per_chunk(table: ChunkTable) -> Counter[Chunk]:
     return Counter(chunk for chunks in _loose(table.log().live).values() for chunk in chunks)
 
 
-def _uncompacted_sizes(table: ChunkTable, holdings: Holdings) -> Counter[Chunk]:
-    """The bytes that each chunk's rows took before any compaction."""
+def _loose_sizes(table: ChunkTable, holdings: Holdings) -> Counter[Chunk]:
     loose = list_files(table, _loose(holdings)).groupBy("chunk_day", "fund_slot").sum("file_bytes")
-    sizes = Counter({(day, slot): size for day, slot, size in loose.collect()})
-    for write, chunks in holdings.items():
-        sizes.update({chunk: write.bytes_before.get(chunk, 0) for chunk in chunks})
-    return sizes
+    return Counter({(day, slot): size for day, slot, size in loose.collect()})
+
+
+def _worth_rewriting(
+    table: ChunkTable, base: CommitLog, chunks: set[Chunk]
+) -> tuple[Holdings, Counter[Chunk], dict[Chunk, int]]:
+    """The writes to pack, their bytes before any compaction, and each chunk's last one to stay.
+
+    Going back from the newest write, a chunk stops at the first compacted one that is far larger
+    than all after it. So its writes, and the rewrites of a row, grow with the log of its size.
+    """
+    holdings = base.holding(chunks)
+    taken, sizes, spared = {}, _loose_sizes(table, holdings), {}
+    for version, write in reversed(list(enumerate(base.commits, start=1))):
+        held = holdings.get(write, frozenset())
+        for chunk in held.difference(spared):
+            size = write.bytes_before.get(chunk, 0)
+            if size > MERGE_RATIO * sizes[chunk]:
+                spared[chunk] = version
+            else:
+                sizes[chunk] += size
+        if own := held.difference(spared):
+            taken[write] = own
+    return taken, sizes, spared
 
 
 def _task_count(table: ChunkTable, sizes: Counter[Chunk]) -> int:
@@ -57,10 +78,9 @@ def _pack(table: ChunkTable, due: Iterable[Chunk], days_per_commit: int) -> set[
     due = set(due)
     for chunks in day_groups(due, days_per_commit):
         base = table.log()
-        holdings = base.holding(chunks)
-        sizes = _uncompacted_sizes(table, holdings)
+        holdings, sizes, spared = _worth_rewriting(table, base, chunks)
         staged = stage_clustered(table, holdings, _task_count(table, sizes))
-        table.commit(base, replace(staged, bytes_before=sizes), chunks)
+        table.commit(base, replace(staged, bytes_before=sizes, spared=spared), chunks)
     return due
 
 
@@ -78,7 +98,8 @@ def compact(
     """Compact the days that ended at least ``older_than`` before ``as_of``; return the chunks.
 
     Only chunks with files that are not compacted yet are touched, adopted ones included. So a
-    second run does nothing, and a stopped one keeps the groups of days that it has finished.
+    second run does nothing, and a stopped one keeps the groups of days that it has finished. A few
+    late rows are compacted beside a chunk's large files, and merged with them once they add up.
     """
     due = between(_loose_writes_per_chunk(table), None, first_young_day(as_of, older_than))
     return _pack(table, due, days_per_commit)

@@ -20,7 +20,7 @@ from tickbook.tables import DAILY_OHLC, DAILY_OPEN_DATA, TICKS
 EXPIRY_VIEW = "expiry_pricing"
 CHUNKS = "array<struct<day: date, slot: int>>"
 ENTRY = f"""version int, write_id string, chunks {CHUNKS}, replaces {CHUNKS},
-    progress struct<{REACH}: date>"""
+    spared array<int>, progress struct<{REACH}: date>"""
 # A filter on a bucket that is derived from the day is a filter on the partition.
 BUCKET = f"timestamp_micros(unix_date(chunk_day) * {DAY}L)"
 
@@ -83,8 +83,9 @@ def _committed(table: ChunkTable) -> str:
     ), live AS (
         SELECT write_id, day, coalesce(slot, 0) AS slot
         FROM (SELECT version, write_id, inline(chunks) FROM record WHERE write_id > '') written
-        ANTI JOIN (SELECT version, explode(replaces) AS chunk FROM record) replaced
+        ANTI JOIN (SELECT version, spared, posexplode(replaces) AS (n, chunk) FROM record) replaced
           ON chunk = struct(day, slot) AND replaced.version > written.version
+         AND written.version > coalesce(get(spared, n), 0)
     ), committed AS (
         SELECT * FROM ({" UNION ALL ".join(sources)}) stored
         SEMI JOIN live ON stored.write_id = live.write_id AND chunk_day = day AND fund_slot = slot

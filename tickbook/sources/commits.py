@@ -36,22 +36,27 @@ class Commit:
     """Of a compaction, which changes no row: each chunk's earlier size."""
     history: str | None = None
     """Of an adoption: where the files lie."""
+    spared: Mapping[Chunk, int] = field(default_factory=dict)
+    """Of a compaction: for a chunk replaced in part, the version up to which its writes stay."""
 
     def to_json(self) -> dict[str, Any]:
         sizes = [size for _, size in sorted(self.bytes_before.items())]
+        spared = [self.spared.get(chunk, 0) for chunk in sorted(self.replaces)]
         chunks = {"chunks": _to_json(self.chunks), "replaces": _to_json(self.replaces)}
-        return {**vars(self), **chunks, "bytes_before": sizes}
+        return {**vars(self), **chunks, "bytes_before": sizes, "spared": spared}
 
     @classmethod
     def from_json(cls, entry: Mapping[str, Any]) -> "Commit":
-        chunks = _from_json(entry["chunks"])
+        chunks, replaces = _from_json(entry["chunks"]), _from_json(entry["replaces"])
+        spared = zip(replaces, entry.get("spared", ()), strict=False)
         return cls(
             entry["write_id"],
             frozenset(chunks),
-            frozenset(_from_json(entry["replaces"])),
+            frozenset(replaces),
             entry["progress"],
             dict(zip(chunks, entry["bytes_before"], strict=False)),
             entry["history"],
+            {chunk: version for chunk, version in spared if version},
         )
 
 
@@ -77,11 +82,12 @@ class CommitLog:
     @cached_property
     def live(self) -> Holdings:
         """The writes that count, with those of their chunks that nothing has replaced."""
-        live, replaced = {}, set()
-        for commit in reversed(self.commits):
-            if chunks := commit.chunks - replaced:
-                live[commit] = chunks
-            replaced |= commit.replaces
+        live, last_kept = {}, {}
+        for version, commit in reversed(list(enumerate(self.commits, start=1))):
+            if own := {c for c in commit.chunks if version <= last_kept.get(c, version)}:
+                live[commit] = frozenset(own)
+            for chunk in commit.replaces:
+                last_kept[chunk] = min(commit.spared.get(chunk, 0), last_kept.get(chunk, version))
         return live
 
     @cached_property
