@@ -6,6 +6,7 @@ from pathlib import Path
 from unittest.mock import Mock, patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.awkward import awkward_tables
 from tests.builders import at, feed_frame, frame, sent, tick, write_file
@@ -169,6 +170,16 @@ def test_unordered_history_gives_every_bar_despite_a_stop(spark, store, tmp_path
         closed_days.replay_history(store, read_ticks(spark, awkward_dir))
 
 
+def test_a_period_that_compresses_well_is_replayed_in_files_of_few_rows(spark, store):
+    copies = 400_000
+    dense = spark.range(copies, numPartitions=1).crossJoin(F.broadcast(frame([tick("11-01")])))
+    closed_days.replay_history(store, dense.drop("id").unionByName(frame([tick("11-30")])))
+    assert [bar.observations for bar in closed_days.closed_bars(store).collect()] == [copies]
+    delivered = read_files(spark, f"{store.path}/streams/closed_bars/inbox/*", TICKS.name)
+    shares = delivered.groupBy(F.input_file_name()).count().collect()
+    assert max(count for _, count in shares) < copies / 3
+
+
 @pytest.mark.parametrize("stop", [("matched_marks", 0, True), ("seen_prices", 0, False)])
 def test_marks_match_once_whichever_side_comes_first(spark, store, tmp_path, awkward_dir, stop):
     tables = awkward_tables()

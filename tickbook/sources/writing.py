@@ -48,11 +48,13 @@ def write_rows(rows: DataFrame, path: str, file_format: str) -> None:
         rows.write.options(**TEXT_OPTIONS).save(path, file_format)
 
 
-def write_parquet(rows: DataFrame, path: str, *partition_columns: str) -> DataFrame:
+def write_parquet(
+    rows: DataFrame, path: str, *partition_columns: str, **options: str | int
+) -> DataFrame:
     """Write rows to a new folder and return them read back. An existing folder is an error."""
     spark = rows.sparkSession
     with write_settings(spark):
-        rows.write.partitionBy(*partition_columns).parquet(path)
+        rows.write.options(**options).partitionBy(*partition_columns).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

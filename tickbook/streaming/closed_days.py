@@ -21,6 +21,9 @@ from tickbook.streaming.rollups import MAX_LATENESS
 from tickbook.tables import TICKS
 
 CLOSED_BARS = "closed_bars"
+# Staged ticks compress to almost nothing, so by its bytes a whole period would go to one task.
+# Spark also charges for opening each file, so this bounds the rows that a task has to sort.
+ROWS_PER_FILE = 100_000
 
 
 def emit_closed_bars(
@@ -55,7 +58,7 @@ def _staged_periods(store: TickStore, history: DataFrame, period: timedelta) ->
     if not files.exists(store.spark, record):
         number = floor_div(F.unix_micros("time"), period // ONE_MICROSECOND).alias("period")
         narrow, name = history.select("time", "fund", "base_price", number), new_write_id()
-        write_parquet(narrow.hint("rebalance", "period"), f"{folder}/{name}", "period")
+        write_parquet(narrow, f"{folder}/{name}", "period", maxRecordsPerFile=ROWS_PER_FILE)
         files.publish_json(store.spark, record, {"source": source, "name": name})
     staged = files.read_json(store.spark, record)
     if staged["source"] != source:
