@@ -110,6 +110,16 @@ def test_late_rows_leave_large_compacted_files_alone_until_they_add_up(spark, st
     assert merged.bytes_before[OLD_CHUNK] > large.bytes_before[OLD_CHUNK]
 
 
+def test_history_that_compresses_well_is_compacted_by_many_tasks(spark, store, tmp_path):
+    copies, history = 1_000_000, str(tmp_path / "history")
+    spark.range(copies).crossJoin(F.broadcast(frame([tick()]))).drop("id").write.parquet(history)
+    adopt(store.ticks, history)
+    assert compact(store.ticks, at("12-01")) == {OLD_CHUNK}
+    sizes = [pq.read_metadata(file).num_rows for file in data_files(store.ticks, "11-06")]
+    assert sum(sizes) == copies
+    assert max(sizes) < copies / 2
+
+
 def test_a_stopped_compaction_keeps_its_finished_days(store):
     rows = [tick(day) for day in ("11-06", "11-07", "11-08")]
     store.ticks.append(frame(rows))

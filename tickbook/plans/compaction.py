@@ -18,6 +18,8 @@ from tickbook.tables import COMPACT_AFTER
 
 MIN_TASK_BYTES = 8 * 1024**2
 MAX_TASK_BYTES = 256 * 1024**2
+# A row takes ten or more times its stored bytes while it is sorted, so rows are bounded too.
+MAX_TASK_ROWS = 400_000
 CROWDED_WRITES = 32
 # Compacted rows are rewritten only if they are at most this many times what has come after them.
 MERGE_RATIO = 4
@@ -59,9 +61,9 @@ def _worth_rewriting(
     return taken, sizes, spared
 
 
-def _task_count(table: ChunkTable, sizes: Counter[Chunk]) -> int:
+def _task_count(table: ChunkTable, sizes: Counter[Chunk], rows: int) -> int:
     """Use all cores, unless that would cut small chunks up or leave tasks too much to sort."""
-    fewest = math.ceil(sizes.total() / MAX_TASK_BYTES)
+    fewest = math.ceil(max(sizes.total() / MAX_TASK_BYTES, rows / MAX_TASK_ROWS))
     most = len(sizes) + sizes.total() // MIN_TASK_BYTES
     return max(fewest, min(most, table.spark.sparkContext.defaultParallelism))
 
@@ -79,7 +81,8 @@ def _pack(table: ChunkTable, due: Iterable[Chunk], days_per_commit: int) -> set[
     for chunks in day_groups(due, days_per_commit):
         base = table.log()
         holdings, sizes, spared = _worth_rewriting(table, base, chunks)
-        staged = stage_clustered(table, holdings, _task_count(table, sizes))
+        tasks = _task_count(table, sizes, table.read(holdings).count())
+        staged = stage_clustered(table, holdings, tasks)
         table.commit(base, replace(staged, bytes_before=sizes, spared=spared), chunks)
     return due
 
