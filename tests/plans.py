@@ -3,7 +3,9 @@
 from collections.abc import Iterator
 
 from py4j.java_gateway import JavaObject
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def _nodes(plan: JavaObject) -> Iterator[JavaObject]:
@@ -29,6 +31,18 @@ def files_read(rows: DataFrame) -> int:
     return sum(scan.metrics().apply("numFiles").value() for scan in executed(rows, "Scan parquet"))
 
 
+def counting_reads(rows: DataFrame, column: str) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a count of how many of them all later queries take from their source."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def is_counted(_):
+        reads.add(1)
+        return True
+
+    return rows.where(is_counted(column)), reads
+
+
 def wide_shuffles(rows: DataFrame) -> list[int]:
     """The row counts of a query's shuffles of more than twenty columns."""
     wide = (node for node in executed(rows, "Exchange") if node.output().size() > 20)

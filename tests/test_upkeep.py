@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.builders import STRANGER, at, feed_frame, frame, on, sent, slot_of, tick, write_file
 from tests.compare import assert_same_rows
 from tests.faults import stopping_at
+from tests.plans import counting_reads
 from tickbook import TickStore
 from tickbook.functions.sizes import readable_size
 from tickbook.operators import storage
@@ -22,6 +23,7 @@ from tickbook.plans.maintenance import run_maintenance
 from tickbook.plans.refresh import refresh
 from tickbook.plans.views import offer_store
 from tickbook.sources.history import adopt
+from tickbook.sources.inputs import read_feed
 from tickbook.tables import DAILY_OHLC, DAILY_OPEN_DATA, MAINTAINED_ROLLUPS, QUARANTINE
 
 OLD_CHUNK = (on("11-06"), slot_of("AAA"))
@@ -254,3 +256,29 @@ def test_maintenance_doubles_nothing_that_another_loader_has_stored(store):
     assert run_maintenance(store, feed_frame(FEED), at("11-29 18:00")).loaded_days == 0
     assert load_rows(store, feed_frame(FEED)) == []
     assert (store.ticks.read().count(), store.table(QUARANTINE).read().count()) == (3, 1)
+
+
+def test_a_run_checks_the_feed_once_and_reads_only_new_rows_again(spark, store, tmp_path):
+    old = [sent(n, tick("11-28", price=n % 4 or None), sent_at="11-28") for n in range(20)]
+    new = [sent(20, tick("11-28")), sent(21, tick("11-28", price=None))]
+    load_rows(store, feed_frame(old))
+    feed = read_feed(spark, write_file(tmp_path / "feed", old + new, "pricing_feed"))
+    feed, reads = counting_reads(feed, "batch_id")
+    run_maintenance(store, feed, at("11-29 06:00"))
+    assert reads.value == len(old) + 2 * len(new)
+    assert (store.ticks.read().count(), store.table(QUARANTINE).read().count()) == (16, 6)
+
+
+def test_maintenance_copes_with_no_rows_null_keys_and_reused_ids(store):
+    first = [
+        sent(None, tick("11-28", strike=1.0)),
+        sent(2, tick("11-28", strike=2.0)),
+        sent(None, tick("11-28", fund=None)),
+        sent(2, tick() | {"time": None}),
+        sent(3, tick("11-28")) | {"sent_at": None},
+    ]
+    later = [sent(2, tick("11-29"), sent_at="11-29"), sent(4, tick("11-28"), sent_at="11-02")]
+    for hour, feed in enumerate(([], first, first + later * 2)):
+        assert run_maintenance(store, feed_frame(feed), at(f"11-29 0{hour}")).loaded_days == hour
+    assert_same_rows(store.ticks.read(), frame(first[:2] + later))
+    assert_same_rows(store.table(QUARANTINE).read().drop("bad_columns"), feed_frame(first[2:4]))

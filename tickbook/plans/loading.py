Check the feed once per scheduled_maintenance run

Symptom: Each upkeep run of scheduled_maintenance scanned all that the feed had ever sent up to eight times.
Evidence: The tick table and the quarantine each scanned it for days, time spans, new keys and rows: 38 scans in five runs.
Fix: One pass checks the rows and caches five narrow columns for both tables; the two writes then read only the time span of the new rows.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2650 -> 2144 s, shuffle 6.57 -> 6.47 GB, spill 0.00 -> 0.00 GB, read 6.88 -> 4.05 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 6838 -> 6205 s, shuffle 40.78 -> 40.30 GB, spill 7.67 -> 5.30 GB, read 37.66 -> 22.68 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 2553 -> 2182 s, shuffle 6.57 -> 6.47 GB, spill 0.00 -> 0.00 GB, read 6.89 -> 4.05 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -9,10 +9,12 @@ stop costs at most one such group.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 from functools import partial
 from itertools import batched
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +26,7 @@ from tickbook.operators.feed import batch_verdicts, with_bad_columns
 from tickbook.operators.joins import broadcast_if_small
 from tickbook.operators.marks import marks_on_grid, requested_ticks, tick_rows
 from tickbook.plans.parallel import side_by_side
-from tickbook.schema import FEED_SCHEMA
+from tickbook.schema import FEED_SCHEMA, TICK_KEY
 from tickbook.sources.layout import DAYS_PER_COMMIT, days_of
 from tickbook.sources.ledger import Ledger, append_new
 from tickbook.sources.scratch import cached, materialize
@@ -41,6 +43,25 @@ BATCH_REPORTS = Ledger("batch_reports", ("batch_id", "sent_at", "row_count"))
 MARKS = Ledger("marks", ("load_id", "request_id", "mark_id"))
 
 
+class CheckedKeys(NamedTuple):
+    """The ledger keys, time, fund and ``valid`` of feed rows, and days that cover all of them."""
+
+    rows: DataFrame
+    days: list[date]
+
+    def where(self, condition: str) -> "CheckedKeys":
+        return CheckedKeys(self.rows.where(condition), self.days)
+
+
+@contextmanager
+def checked_keys(feed: DataFrame) -> Iterator[CheckedKeys]:
+    """Check a feed in one pass, and keep the few columns from which a load finds what it lacks."""
+    require_columns(feed.columns, FEED_SCHEMA.names)
+    with cached(feed.select(*FEED_ROWS.keys, *TICK_KEY, is_valid().alias("valid"))) as keys:
+        day = utc_day(F.when(F.col("valid"), F.col("time")).otherwise(F.col("sent_at")))
+        yield CheckedKeys(keys, distinct_days(keys.where(day.isNotNull()), day))
+
+
 def _on_days(rows: DataFrame, moment: str, days: Sequence[date]) -> DataFrame:
     return rows.where(in_range(moment, days[0], days[-1] + ONE_DAY))
 
@@ -75,13 +96,22 @@ def append_once(
 
 
 def _append_by_days(
-    table: ChunkTable, rows: DataFrame, ledger: Ledger, among: DataFrame, days_per_commit: int
+    table: ChunkTable,
+    rows: DataFrame,
+    ledger: Ledger,
+    among: DataFrame,
+    days_per_commit: int,
+    keys: CheckedKeys | None = None,
 ) -> list[date]:
-    """``append_new`` by groups of days. The days come from ``among``, which is cheaper to read."""
+    """``append_new`` by groups of days.
+
+    The days come with ``keys``, or else from ``among``, which is cheaper to read than the rows.
+    """
     moment, loaded = table.layout.time_column, []
-    all_days = distinct_days(among.dropna(subset=moment), utc_day(moment))
+    all_days = keys.days if keys else distinct_days(among.dropna(subset=moment), utc_day(moment))
     for days in batched(all_days, days_per_commit):
-        if commit := append_new(table, _on_days(rows, moment, days), ledger):
+        own_keys = _on_days(keys.rows, moment, days) if keys else None
+        if commit := append_new(table, _on_days(rows, moment, days), ledger, own_keys):
             loaded += days_of(commit.chunks)
             log.info("committed %s to %s in %s", days[0], days[-1], table.layout.name)
     return loaded
@@ -107,26 +137,38 @@ def load_batches(
 
 
 def load_valid_rows(
-    store: TickStore, feed: DataFrame, days_per_commit: int = DAYS_PER_COMMIT
+    store: TickStore,
+    feed: DataFrame,
+    days_per_commit: int = DAYS_PER_COMMIT,
+    keys: CheckedKeys | None = None,
 ) -> list[date]:
-    """Load the feed rows that the tick table accepts, and return the days that this added to."""
+    """Load the feed rows that the tick table accepts, and return the days that this added to.
+
+    ``keys`` are the feed's ``checked_keys``, if the caller has them.
+    """
     require_columns(feed.columns, FEED_SCHEMA.names)
-    return _append_by_days(store.ticks, feed.where(is_valid()), FEED_ROWS, feed, days_per_commit)
+    accepted, good_keys = feed.where(is_valid()), keys and keys.where("valid")
+    return _append_by_days(store.ticks, accepted, FEED_ROWS, feed, days_per_commit, good_keys)
 
 
 def load_rows(
-    store: TickStore, feed: DataFrame, days_per_commit: int = DAYS_PER_COMMIT
+    store: TickStore,
+    feed: DataFrame,
+    days_per_commit: int = DAYS_PER_COMMIT,
+    keys: CheckedKeys | None = None,
 ) -> list[date]:
     """Load a feed row by row: bad rows go to ``quarantine``, whole and with their reasons.
 
+    Given the feed's ``checked_keys``, it reads only the part of the feed that holds new rows.
     Returns the days that this run added ticks to.
     """
     require_columns(feed.columns, FEED_SCHEMA.names)
     refused, quarantine = with_bad_columns(feed.where(~is_valid())), store.table(QUARANTINE)
+    bad_keys = keys and keys.where("NOT valid")
     days, _ = side_by_side(
         store.spark,
-        partial(load_valid_rows, store, feed, days_per_commit),
-        partial(_append_by_days, quarantine, refused, FEED_ROWS, feed, days_per_commit),
+        partial(load_valid_rows, store, feed, days_per_commit, keys),
+        partial(_append_by_days, quarantine, refused, FEED_ROWS, feed, days_per_commit, bad_keys),
     )
     return days
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from tickbook.functions.clock import ONE_MICROSECOND, as_utc, in_range
 from tickbook.plans.compaction import compact
-from tickbook.plans.loading import load_rows
+from tickbook.plans.loading import checked_keys, load_rows
 from tickbook.plans.parallel import side_by_side
 from tickbook.plans.refresh import apply_policy, kept_by_stream
 from tickbook.sources import files
@@ -50,7 +50,8 @@ def run_maintenance(store: TickStore, feed: DataFrame, as_of: datetime) -> Maint
         return MaintenanceReport(**files.read_json(spark, record))
 
     arrived = feed.where(in_range("sent_at", None, as_of + ONE_MICROSECOND))
-    loaded_days = len(load_rows(store, arrived))
+    with checked_keys(arrived) as keys:
+        loaded_days = len(load_rows(store, arrived, keys=keys))
     *rollup_results, tick_chunks = side_by_side(
         spark,
         *(partial(_keep_rollup, store, rollup, as_of) for rollup in MAINTAINED_ROLLUPS),

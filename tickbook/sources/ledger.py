@@ -7,6 +7,7 @@ times overlap its own.
 """
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -56,6 +57,12 @@ def _overlap(one: Spans, other: Spans) -> bool:
     return all(one[name][0] <= other[name][1] and other[name][0] <= one[name][1] for name in one)
 
 
+def _within(rows: DataFrame, spans: Spans) -> DataFrame:
+    for name, span in spans.items():
+        rows = rows.where(F.col(name).between(*(F.timestamp_micros(F.lit(end)) for end in span)))
+    return rows
+
+
 def _known_keys(
     table: ChunkTable, base: CommitLog, ledger: Ledger, asked: DataFrame
 ) -> DataFrame | None:
@@ -67,9 +74,7 @@ def _known_keys(
         return None
     folders = (table.folder(write_id, ledger.area) for write_id in near)
     known = table.spark.read.schema(asked.schema).parquet(*folders)
-    for name, span in spans.items():
-        known = known.where(F.col(name).between(*(F.timestamp_micros(F.lit(end)) for end in span)))
-    return known.select(*ledger.keys)
+    return _within(known, spans).select(*ledger.keys)
 
 
 def without_known(table: ChunkTable, log: CommitLog, ledger: Ledger, rows: DataFrame) -> DataFrame:
@@ -101,21 +106,28 @@ def _stage_distinct(
     return table.write(numbered.where("copy = 1").drop("task", "copy"))
 
 
-def append_new(table: ChunkTable, rows: DataFrame, ledger: Ledger) -> Commit | None:
+def append_new(
+    table: ChunkTable, rows: DataFrame, ledger: Ledger, cached_keys: DataFrame | None = None
+) -> Commit | None:
     """Append, in one commit, the rows whose keys the ledger lacks. ``None`` if there are none.
 
-    The written files hold the keys too, even if the table does not declare them.
+    The written files hold the keys too, even if the table does not declare them. A caller that has
+    cached the keys, time and fund of exactly these rows passes them, and the rows are read once.
     """
     base, keys, listed = table.log(), list(ledger.keys), ledger.listed(table)
-    fresh = rows.select(*listed, *table.layout.chunk_columns())
-    known = _known_keys(table, base, ledger, rows.select(listed))
+    asked = rows if cached_keys is None else cached_keys
+    fresh = asked.select(*listed, *table.layout.chunk_columns())
+    known = _known_keys(table, base, ledger, asked.select(listed))
     if known is not None:
         fresh = fresh.join(known.hint("merge"), keys, "left_anti")
-    with cached(fresh):
+    is_cached = cached_keys is not None and known is None
+    with nullcontext() if is_cached else cached(fresh):
         sizes, spans = _profile(fresh, "chunk_day", "fund_slot")
         if not sizes:
             return None
         if known is not None:
+            # The spans reach the scan, which then skips what was delivered earlier.
+            rows = _within(rows, spans)
             rows = rows.join(broadcast_if_small(fresh.select(keys)), keys, "left_semi")
         staged = _stage_distinct(table, rows, keys, sizes)
         write_parquet(fresh.select(listed), table.folder(staged.write_id, ledger.area))
