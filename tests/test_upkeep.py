@@ -1,8 +1,10 @@
 """Compaction, size reports and the maintenance run."""
 
+from collections import Counter
 from datetime import timedelta
 from itertools import groupby
 from pathlib import Path
+from unittest.mock import patch
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
@@ -12,12 +14,12 @@ from pyspark.sql import functions as F
 from tests.builders import STRANGER, at, feed_frame, frame, on, sent, slot_of, tick, write_file
 from tests.compare import assert_same_rows
 from tests.faults import stopping_at
-from tests.plans import counting_reads
+from tests.plans import counting_reads, executed
 from tickbook import TickStore
 from tickbook.functions.sizes import readable_size
 from tickbook.operators import storage
 from tickbook.plans import inventory
-from tickbook.plans.compaction import compact, compact_crowded
+from tickbook.plans.compaction import compact, compact_crowded, stage_clustered
 from tickbook.plans.loading import load_rows
 from tickbook.plans.maintenance import run_maintenance
 from tickbook.plans.refresh import refresh
@@ -122,6 +124,26 @@ def test_history_that_compresses_well_is_compacted_by_many_tasks(spark, store, t
     assert max(sizes) < copies / 2
 
 
+@pytest.mark.parametrize("crowd", [0, 12_000])
+def test_only_chunks_that_exceed_a_task_are_sampled_and_cut(store, crowd):
+    days = [f"10-{day:02d}" for day in range(1, 13)]
+    rows = [tick(day, strike=float(n)) for day in days for n in range(50)] + long_chain(crowd)
+    store.ticks.append(frame(rows))
+    live, tasks = store.ticks.log().live, 4
+    counts = Counter((row["time"].date(), slot_of(row["fund"])) for row in rows)
+    with patch.object(store.ticks, "write", wraps=store.ticks.write) as write:
+        staged = stage_clustered(store.ticks, live, tasks, counts)
+    store.ticks.commit(store.ticks.log(), staged, staged.chunks)
+
+    spread = write.call_args.args[0]
+    cut = (n for n in executed(spread, "Exchange") if "range" in n.outputPartitioning().toString())
+    assert sum(node.metrics().apply("shuffleRecordsWritten").value() for node in cut) == crowd
+    shares = spread.groupBy(F.spark_partition_id()).count().collect()
+    assert max(count for _, count in shares) <= 1.2 * len(rows) / tasks
+    assert [len(data_files(store.ticks, day)) for day in days] == [1] * len(days)
+    assert_same_rows(store.ticks.read(), frame(rows))
+
+
 def test_a_stopped_compaction_keeps_its_finished_days(store):
     rows = [tick(day) for day in ("11-06", "11-07", "11-08")]
     store.ticks.append(frame(rows))

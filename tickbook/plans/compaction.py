Compact small chunks without sampling them first

Symptom: Compaction in scheduled_maintenance read every column of its rows two or three times.
Evidence: Range partitioning samples its input first; the largest compaction read 4,682,530 rows to rewrite 1,867,918.
Fix: Chunks that fit a task go to tasks whole, by their row counts; larger chunks and adopted history are still cut into ranges.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2650 -> 2144 s, shuffle 6.57 -> 6.47 GB, spill 0.00 -> 0.00 GB, read 6.88 -> 4.05 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 6838 -> 6205 s, shuffle 40.78 -> 40.30 GB, spill 7.67 -> 5.30 GB, read 37.66 -> 22.68 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 2553 -> 2182 s, shuffle 6.57 -> 6.47 GB, spill 0.00 -> 0.00 GB, read 6.89 -> 4.05 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -2,17 +2,24 @@
 
 import math
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import replace
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickbook.functions.clock import as_utc
+from tickbook.functions.clock import EPOCH, as_utc
 from tickbook.plans.inventory import list_files
 from tickbook.sources.commits import Commit, CommitLog, Holdings
-from tickbook.sources.layout import DAYS_PER_COMMIT, Chunk, between, day_groups
+from tickbook.sources.layout import (
+    DAYS_PER_COMMIT,
+    FUND_SLOTS,
+    Chunk,
+    between,
+    day_groups,
+    in_chunks,
+)
 from tickbook.sources.table import ChunkTable
 from tickbook.tables import COMPACT_AFTER
 
@@ -20,6 +27,8 @@ MIN_TASK_BYTES = 8 * 1024**2
 MAX_TASK_BYTES = 256 * 1024**2
 # A row takes ten or more times its stored bytes while it is sorted, so rows are bounded too.
 MAX_TASK_ROWS = 400_000
+# A chunk of so few rows sorts in a few megabytes, and is never worth cutting.
+MIN_CUT_ROWS = 10_000
 CROWDED_WRITES = 32
 # Compacted rows are rewritten only if they are at most this many times what has come after them.
 MERGE_RATIO = 4
@@ -68,11 +77,45 @@ def _task_count(table: ChunkTable, sizes: Counter[Chunk], rows: int) -> int:
     return max(fewest, min(most, table.spark.sparkContext.defaultParallelism))
 
 
-def stage_clustered(table: ChunkTable, holdings: Holdings, tasks: int) -> Commit:
-    """Stage the rows of some writes anew, compressed harder and in one order across their files."""
-    layout = table.layout
+def _row_counts(table: ChunkTable, holdings: Holdings) -> Counter[Chunk]:
+    counts = table.partitioned(holdings).groupBy("chunk_day", "fund_slot").count()
+    return Counter({(day, slot): count for day, slot, count in counts.collect()})
+
+
+def _deal_whole(rows: DataFrame, counts: Mapping[Chunk, int], share: int) -> DataFrame:
+    """Fill one task after another with whole chunks, as many as stay within ``share`` rows."""
+    entries, task, filled = [], 0, 0
+    for (day, slot), count in sorted(counts.items()):
+        if filled and filled + count > share:
+            task, filled = task + 1, 0
+        filled += count
+        entries.append(f"{(day - EPOCH.date()).days * FUND_SLOTS + (slot or 0)}, {task}")
+    number = F.unix_date("chunk_day") * FUND_SLOTS + F.coalesce("fund_slot", F.lit(0))
+    task_of = F.expr(f"map({', '.join(entries)})")
+    return rows.where(in_chunks(counts)).repartitionById(task + 1, task_of[number])
+
+
+def stage_clustered(
+    table: ChunkTable, holdings: Holdings, tasks: int, counts: Counter[Chunk] | None = None
+) -> Commit:
+    """Stage the rows of some writes anew, compressed harder and in one order across their files.
+
+    To cut rows into ranges, Spark reads them an extra time for a sample. So where ``counts`` gives
+    the rows of each chunk, only the chunks that exceed a task's share are cut.
+    """
+    layout, rows = table.layout, table.partitioned(holdings)
     chunk, order = layout.partition_columns, layout.compact_by or layout.sort_by
-    spread = table.partitioned(holdings).repartitionByRange(tasks, *chunk, *order, "position")
+    counts = counts or Counter()
+    share = math.ceil(counts.total() / tasks)
+    large = Counter({own: n for own, n in counts.items() if n > max(share, MIN_CUT_ROWS)})
+    small = counts - large
+    if not small:
+        spread = rows.repartitionByRange(tasks, *chunk, *order, "position")
+    else:
+        spread = _deal_whole(rows, small, share)
+        if large:
+            ranges, rest = math.ceil(large.total() / share), rows.where(in_chunks(large))
+            spread = spread.unionByName(rest.repartitionByRange(ranges, *chunk, *order, "position"))
     return table.write(spread.select(*layout.schema.names, *chunk), order, "zstd")
 
 
@@ -81,8 +124,10 @@ def _pack(table: ChunkTable, due: Iterable[Chunk], days_per_commit: int) -> set[
     for chunks in day_groups(due, days_per_commit):
         base = table.log()
         holdings, sizes, spared = _worth_rewriting(table, base, chunks)
-        tasks = _task_count(table, sizes, table.read(holdings).count())
-        staged = stage_clustered(table, holdings, tasks)
+        # Adopted files are not split by chunk, so their small chunks cannot be read on their own.
+        counts = None if any(write.history for write in holdings) else _row_counts(table, holdings)
+        rows = counts.total() if counts else table.read(holdings).count()
+        staged = stage_clustered(table, holdings, _task_count(table, sizes, rows), counts)
         table.commit(base, replace(staged, bytes_before=sizes, spared=spared), chunks)
     return due
 
