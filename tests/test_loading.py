@@ -23,6 +23,7 @@ from tests.faults import stopping_at
 from tests.plans import wide_shuffles
 from tickbook import LoadRequest, TickStore
 from tickbook.errors import ConstraintError
+from tickbook.operators import joins
 from tickbook.operators.picks import collapse_repeats
 from tickbook.plans import corrections, loading
 from tickbook.session import session_settings
@@ -251,6 +252,30 @@ def test_an_upsert_takes_the_newest_delivery_and_leaves_other_days(table):
     assert table.log().holding([(on("11-07"), slot_of("AAA"))]) == untouched
 
 
+@pytest.mark.parametrize("fits", [True, False])
+def test_an_upsert_rewrites_only_the_chunks_that_lose_a_row(table, fits):
+    feed = [sent(1, tick(price=2.0)), sent(2, tick("11-07 15:00"))]
+    late_chunk = [(on("11-07"), slot_of("AAA"))]
+    (earlier,) = table.log().holding(late_chunk)
+    with (
+        patch.object(joins, "fits_broadcast", return_value=fits),
+        patch.object(table, "write", wraps=table.write) as write,
+    ):
+        outcomes = corrections.upsert_quotes(table, feed_frame(feed * 2))
+    assert_same_rows(table.read(), frame(STORED[2:] + feed))
+    assert sorted(row.outcome for row in outcomes.collect()) == ["inserted", "updated"]
+    assert write.call_args.args[0].count() == 4
+    assert earlier in table.log().holding(late_chunk)
+    assert not set(outcomes.inputFiles()) & set(table.read({earlier: earlier.chunks}).inputFiles())
+
+
+def test_an_upsert_of_no_rows_or_of_a_null_key_changes_nothing(table):
+    assert corrections.upsert_quotes(table, feed_frame([])).count() == 0
+    with pytest.raises(ConstraintError):
+        corrections.upsert_quotes(table, feed_frame([sent(1, tick()), sent(2, tick(fund=None))]))
+    assert_same_rows(table.read(), frame(STORED))
+
+
 def test_a_correction_with_a_bad_row_changes_nothing(table):
     with pytest.raises(ConstraintError):
         corrections.reload_fund_days(table, frame([tick(delta=None)]))

@@ -74,14 +74,17 @@ def prefilter(
     return rows.join(F.broadcast(bitmap) if _may_broadcast(rows) else bitmap, is_set, how)
 
 
-def join_sparse(rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def join_sparse(
+    rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str, fits: bool | None = None
+) -> DataFrame:
     """A ``left``, ``left_semi`` or ``left_anti`` join with a stored side that few rows match.
 
     If the side is too large to broadcast, only the rows that may match are shuffled, and the
-    others go round the join. The keys must have the same types on both sides.
+    others go round the join. The keys must have the same types on both sides. ``fits`` is what
+    ``fits_broadcast`` says of the side, if the caller knows that already.
     """
     keys = list(keys)
-    if fits_broadcast(side):
+    if fits_broadcast(side) if fits is None else fits:
         return rows.join(side.hint("broadcast"), keys, how)
     if not _may_broadcast(rows):
         return rows.join(side.hint("merge"), keys, how)

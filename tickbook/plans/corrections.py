@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickbook.functions.clock import utc_day
+from tickbook.operators import joins
 from tickbook.operators.joins import join_sparse, prefilter
 from tickbook.operators.picks import collapse_repeats, last_rows
 from tickbook.schema import MEASURES, QUOTE_KEY, TICK_SCHEMA
@@ -22,23 +23,34 @@ from tickbook.sources.writing import conform
 FUND_DAY_KEY = ("fund", "chunk_day")
 
 
-def _replace_matching(table: ChunkTable, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Store rows in place of all stored ones with the same keys.
+def _replace_matching(
+    table: ChunkTable, rows: DataFrame, keys: Sequence[str], unique: bool = False
+) -> DataFrame:
+    """Store rows in place of all stored ones with the same keys. ``unique`` rows share no keys.
 
-    Returns the delivered keys and whether each ``was_stored``. The replaced files stay where
-    they are, so this report costs nothing unless someone reads it.
+    One pass over the stored keys finds those to replace. A chunk without any keeps its files and
+    just gains rows. Returns the delivered keys and whether each ``was_stored``.
     """
     keys = list(keys)
     delivered = materialize(conform(rows, TICK_SCHEMA), "delivered")
     base, touched = table.log(), table.layout.chunks_of(delivered)
     new = delivered.withColumn("chunk_day", utc_day())
-    old = table.read(base.holding(touched)).withColumn("chunk_day", utc_day())
-    new_keys = materialize(new.select(*keys).distinct(), "delivered-keys")
-    kept = join_sparse(old, new_keys, keys, "left_anti")
-    table.commit(base, table.stage(kept.unionByName(new)), touched)
-
-    matched = join_sparse(old, new_keys, keys, "left_semi")
-    known = matched.select(*keys, F.lit(True).alias("was_stored"))
+    new_keys = new.select(*keys)
+    if not unique:
+        new_keys = materialize(new_keys.distinct(), "delivered-keys")
+
+    fits = joins.fits_broadcast(new_keys)
+    found = join_sparse(table.partitioned(base.holding(touched)), new_keys, keys, "left_semi", fits)
+    located = found.select(*dict.fromkeys((*keys, "chunk_day", "fund_slot")))
+    matched = materialize(located.distinct(), "matched-keys")
+    replaced = set(map(tuple, matched.select("chunk_day", "fund_slot").distinct().collect()))
+
+    old_keys = matched.select(*keys)
+    old = table.read(base.holding(replaced)).withColumn("chunk_day", utc_day())
+    kept = join_sparse(old, old_keys, keys, "left_anti", fits or joins.fits_broadcast(old_keys))
+    table.commit(base, table.stage(kept.unionByName(new)), replaced)
+
+    known = old_keys.withColumn("was_stored", F.lit(True))
     sightings = new_keys.withColumn("was_stored", F.lit(False)).unionByName(known)
     return sightings.groupBy(*keys).agg(F.max("was_stored").alias("was_stored"))
 
@@ -60,7 +72,7 @@ def upsert_quotes(table: ChunkTable, feed_rows: DataFrame) -> DataFrame:
     """
     newest = last_rows(feed_rows, QUOTE_KEY, ("sent_at", "row_id", *MEASURES))
     outcome = F.when(F.col("was_stored"), "updated").otherwise("inserted").alias("outcome")
-    return _replace_matching(table, newest, QUOTE_KEY).select(*QUOTE_KEY, outcome)
+    return _replace_matching(table, newest, QUOTE_KEY, unique=True).select(*QUOTE_KEY, outcome)
 
 
 def _counted_quotes(ticks: DataFrame) -> tuple[DataFrame, DataFrame]:
