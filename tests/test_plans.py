@@ -15,10 +15,12 @@ from tickbook import LoadRequest
 from tickbook.operators import bars, grid, joins, marks, reads
 from tickbook.operators.joins import broadcast_if_small
 from tickbook.operators.rollups import opening_candidates, opening_rows
+from tickbook.plans import loading
 from tickbook.plans.compaction import stage_clustered
 from tickbook.queries.catalog import QUERIES
 from tickbook.schema import TICK_SCHEMA
 from tickbook.session import session_settings
+from tickbook.sources import ledger
 from tickbook.sources.inputs import read_input, read_ticks
 from tickbook.sources.table import ChunkTable
 
@@ -154,6 +156,23 @@ def test_an_ingest_joins_its_marks_once(spark, awkward_dir):
     assert joined == wide_shuffles(stored) == []
 
 
+def test_both_writes_of_an_ingest_start_from_one_filled_cache(spark, awkward_dir):
+    filled = []
+
+    def append(table, rows, *options, **named):
+        plan = rows._jdf.queryExecution().withCachedData()
+        filled.append(plan.collectLeaves().head().cacheBuilder().isCachedColumnBuffersLoaded())
+        return ledger.append_new(table, rows, *options, **named)
+
+    with (
+        patch.object(loading, "append_new", append),
+        patch.object(ledger, "cached", wraps=ledger.cached) as further_caches,
+    ):
+        QUERIES["ingest_pricing"](spark, awkward_dir)
+    assert set(filled) == {True}
+    assert further_caches.call_count == 0
+
+
 def test_a_feed_that_is_loaded_for_a_refresh_is_shuffled_once(spark, awkward_dir):
     real_write, shuffles = ChunkTable.write, []
 

@@ -200,12 +200,15 @@ def ingest_marks(
         days = (trading_days[0] - ONE_DAY, trading_days[-1] + ONE_DAY)
         own_ticks = ticks.where(F.col("trade_date").between(trading_days[0], trading_days[-1]))
         with cached(marks_on_grid(own_ticks, _on_days(option_marks, "time", days))) as on_grid:
+            # This fills the cache. Left to the two writes, each would read and join the marks.
+            if not on_grid.count():
+                continue
             fit = tick_rows(on_grid, whole_days).withColumn("load_id", F.lit(load_id))
             unfit = on_grid.dropna(subset="drop_reason").withColumn("load_id", F.lit(load_id))
             commit, _ = side_by_side(
                 store.spark,
-                partial(append_new, store.ticks, fit, MARKS),
-                partial(append_new, store.table(DROPPED_MARKS), unfit, MARKS),
+                partial(append_new, store.ticks, fit, MARKS, cached_keys=fit),
+                partial(append_new, store.table(DROPPED_MARKS), unfit, MARKS, cached_keys=unfit),
             )
         written += [store.ticks.folder(commit.write_id)] if commit else []
     schema = f"request_id bigint, mark_id bigint, {store.ticks.layout.schema.toDDL()}"
